@@ -1,0 +1,135 @@
+"""K-means passes for centres of any size, as joins and aggregations.
+
+The cells are cached twice, once for joins on the feature and once for joins on the document, so a
+pass shuffles centres, labels and partial sums but never the corpus.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termflock.operators.distances import PANEL_WIDTH, assign
+from termflock.operators.kmeans.protocol import Step, nudge
+from termflock.operators.vectors import StoredVectors, Vectors
+from termflock.plans.checkpoints import checkpoint, checkpoint_with
+from termflock.plans.joins import Lookup, SkewSplit
+from termflock.plans.layout import local_table
+
+
+@dataclass(frozen=True)
+class PinnedVectors(Vectors):
+    """Vectors whose cells are already laid out for the two joins of a pass."""
+
+    by_feature: SkewSplit
+    by_document: SkewSplit
+
+    def join_cells(self, lookup: Lookup, how: str = "inner") -> DataFrame:
+        side = self.by_feature if "feature" in lookup.on else self.by_document
+        return side.join(lookup.table, how)
+
+
+class JoinSpace:
+    """Cached cells, to be joined with up to ``k`` centres per segment."""
+
+    def __init__(self, vectors: StoredVectors, k: int, spherical: bool):
+        self.spherical = spherical
+        self.segment = vectors.segment
+        rows = vectors.rows.select("doc_id", *self.segment)
+        cells = vectors.cells.select(*rows.columns, "feature", "weight")
+        by_feature = SkewSplit.of(cells, [*self.segment, "feature"], 8 + 8 * min(k, PANEL_WIDTH))
+        by_document = SkewSplit.of(cells, ["doc_id"], 16)
+        self.vectors = PinnedVectors(rows, cells, by_feature.persist(), by_document.persist())
+
+    def close(self) -> None:
+        self.vectors.by_feature.unpersist()
+        self.vectors.by_document.unpersist()
+
+    def place(self, starts: Vectors, n_runs: int) -> list[JoinCentres]:
+        extras = [name for name in starts.keys if name not in (*self.segment, "cluster")]
+        runs = (starts.where(f"run = {run}").drop(*extras) for run in range(n_runs))
+        return [JoinCentres(self, centres.checkpoint()) for centres in runs]
+
+    def step(self, runs: list[JoinCentres]) -> list[Step]:
+        return [centres.step() for centres in runs]
+
+
+@dataclass(frozen=True, eq=False)
+class JoinCentres:
+    """Centres as a checkpointed table."""
+
+    space: JoinSpace
+    table: StoredVectors
+
+    @cached_property
+    def _labels(self) -> DataFrame:
+        return checkpoint(assign(self.space.vectors, self.table, by_dot=self.space.spherical))
+
+    def vectors(self) -> Vectors:
+        return self.table
+
+    def assignments(self) -> DataFrame:
+        return self._labels
+
+    def step(self) -> Step:
+        """Assign the documents and move the centres."""
+        keys = self.table.keys
+        members = self._labels.unionByName(self.table.rows, allowMissingColumns=True)
+        totals, overall = checkpoint_with(
+            members.groupBy(*keys).agg(
+                F.expr("count(doc_id) AS size"), F.expr("coalesce(sum(sq_dist), 0) AS error")
+            ),
+            wssse="coalesce(sum(error), 0)",
+            sizes_key=f"bit_xor(xxhash64({', '.join(keys)}, size))",
+        )
+        return Step(
+            centres=JoinCentres(self.space, self._move(totals).checkpoint()),
+            totals=lambda: totals,
+            sizes=lambda: np.array([row.size for row in sorted(totals.collect())], np.int64),
+            **overall,
+        )
+
+    def _move(self, totals: DataFrame) -> Vectors:
+        keys = self.table.keys
+        labels = Lookup(self._labels.select("doc_id", "cluster"), "doc_id")
+        members = self.space.vectors.join_cells(labels)
+        sums = checkpoint(members.groupBy(*keys, "feature").agg(F.expr("sum(weight) AS weight")))
+        if self.space.spherical:
+            scales = sums.groupBy(*keys).agg(F.expr("sqrt(sum(weight * weight)) AS scale"))
+        else:
+            scales = totals.selectExpr(*keys, "size AS scale")
+        movers = Lookup(scales.where("scale > 0"), *keys)
+        moved = Vectors(self.table.rows, sums).reweigh(movers, "weight / scale")
+        unmoved = self.table.join_cells(movers, "left_anti")
+        return Vectors(self.table.rows, moved.cells.unionByName(unmoved).where("weight != 0"))
+
+    def count_moves(self, earlier: JoinCentres) -> int:
+        before = earlier.assignments().selectExpr("doc_id", "cluster AS was")
+        return self._labels.join(before.hint("merge"), "doc_id").where("cluster != was").count()
+
+    def split(self, means: JoinCentres, parents: list[tuple[int, int]], seed: int) -> JoinCentres:
+        keys = self.table.keys
+        segments, clusters = np.array(parents, np.int32).T
+        routes = local_table(
+            self._labels.sparkSession,
+            segment=segments,
+            cluster=clusters,
+            child=np.arange(len(parents), dtype=np.int32),
+        )
+        routes = F.broadcast(routes.select(*keys, "child"))
+
+        def as_segment(table: DataFrame) -> DataFrame:
+            return table.drop(*keys).withColumnRenamed("child", "segment")
+
+        routed = self._labels.join(routes, keys).select("doc_id", "child")
+        members = self.space.vectors.attach(routed).rekey(as_segment)
+        pairs = means.table.rekey(lambda table: as_segment(table.join(routes, keys)))
+        pairs = pairs.with_key("cluster", "explode(array(0, 1))")
+        weight = F.expr(f"weight + (2 * cluster - 1) * weight * {nudge(seed)}")
+        start = Vectors(pairs.rows, pairs.cells.withColumn("weight", weight))
+        space = JoinSpace(members.checkpoint(), 2, self.space.spherical)
+        return JoinCentres(space, start.checkpoint())

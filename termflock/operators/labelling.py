@@ -1,0 +1,83 @@
+"""Label texts with the nearest of a given set of word-count centres."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termflock.functions.sparse import SparseRows, nearest
+from termflock.functions.text import tokens
+from termflock.operators.distances import assign
+from termflock.operators.features import word_counts
+from termflock.operators.vectors import Vectors
+from termflock.plans.checkpoints import checkpoint
+from termflock.plans.joins import Lookup, broadcast_limit, row_bytes
+
+Labeller = Callable[[DataFrame], DataFrame]
+
+
+def labeller(centres: Vectors) -> Labeller:
+    """Build a function that adds ``cluster`` and ``sq_dist`` to any table with a ``text``.
+
+    Centres within the broadcast limit are sent to the executors once, and labelling is then a
+    map with no shuffle. Larger centres are joined to the texts term by term.
+    """
+    cells = centres.padded().select("cluster", "feature", "weight")
+    n_clusters, n_terms, n_bytes = cells.selectExpr(
+        "size(collect_set(cluster))",
+        "approx_count_distinct(feature)",
+        f"sum({row_bytes(cells, cells.columns)})",
+    ).first()
+    if n_clusters and n_bytes + 8 * n_clusters * n_terms <= broadcast_limit(cells.sparkSession):
+        return _broadcast_labeller(cells)
+    return _join_labeller(centres.checkpoint())
+
+
+def label_texts(docs: DataFrame, centres: Vectors) -> DataFrame:
+    """Add each text's nearest ``cluster``, the lowest on a tie, and its ``sq_dist``."""
+    return labeller(centres)(docs)
+
+
+def _join_labeller(centres: Vectors) -> Labeller:
+    def label(docs: DataFrame) -> DataFrame:
+        keyed = checkpoint(docs.selectExpr("*", "monotonically_increasing_id() AS _text_id"))
+        labels = assign(word_counts(keyed.select("_text_id", "text")), centres).drop("dot")
+        return Lookup(labels, "_text_id").join_even(keyed).drop("_text_id")
+
+    return label
+
+
+def _broadcast_labeller(cells: DataFrame) -> Labeller:
+    local = cells.toArrow().to_pandas()
+    slots, clusters = pd.factorize(local["cluster"].to_numpy(), sort=True)
+    terms = pd.Index(list(dict.fromkeys(local["feature"].dropna())), dtype=object)
+    # Terms that no centre holds are looked up as -1, which is a last column of zeros.
+    matrix = np.zeros((len(clusters), len(terms) + 1))
+    matrix[slots, terms.get_indexer(local["feature"])] = local["weight"].fillna(0)
+    model = cells.sparkSession.sparkContext.broadcast((clusters, terms, matrix))
+
+    @F.arrow_udf("cluster int, sq_dist double")
+    def nearest_centre(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        clusters, terms, matrix = model.value
+        sq_norms = np.square(matrix).sum(axis=1)
+        for token_lists in batches:
+            found = nearest(_count_tokens(token_lists, terms), matrix, sq_norms)
+            columns = [clusters[found.slot], found.sq_dist]
+            yield pa.StructArray.from_arrays(columns, ["cluster", "sq_dist"])
+
+    # As a generator's input the function runs once, even when a later filter uses its result.
+    return lambda docs: docs.select("*", F.inline(F.array(nearest_centre(tokens()))))
+
+
+def _count_tokens(token_lists: pa.ListArray, terms: pd.Index) -> SparseRows:
+    encoded = token_lists.flatten().dictionary_encode()
+    width = max(len(encoded.dictionary), 1)
+    owners = pc.list_parent_indices(token_lists).to_numpy()
+    pairs, counts = np.unique(owners * width + encoded.indices.to_numpy(), return_counts=True)
+    dims = terms.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
+    lengths = np.bincount(pairs // width, minlength=len(token_lists))
+    return SparseRows(lengths, dims[pairs % width], counts.astype(np.float64))
