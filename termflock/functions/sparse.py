@@ -1,21 +1,22 @@
 """Vectorised arithmetic on the batch of sparse vectors that a task holds."""
 
+from __future__ import annotations
+
 from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from termflock.functions.numeric import TIE_TOLERANCE
 
 
-class SparseRows:
-    """Vectors in compressed-row form: row ``i`` owns the next ``lengths[i]`` cells."""
+class Runs:
+    """A flat array of cells, cut into rows: row ``i`` owns the next ``lengths[i]`` cells."""
 
-    def __init__(self, lengths: np.ndarray, dims: np.ndarray, weights: np.ndarray):
+    def __init__(self, lengths: np.ndarray):
         self.lengths = lengths
-        self.dims = dims.astype(np.intp)
-        self.weights = weights
         self._filled = lengths > 0
         self._starts = (np.cumsum(lengths) - lengths)[self._filled]
 
@@ -26,18 +27,65 @@ class SparseRows:
         """Repeat one value per row for each of the row's cells."""
         return np.repeat(per_row, self.lengths)
 
+    def row_sums(self, per_cell: np.ndarray) -> np.ndarray:
+        """Add up one value per cell within each row."""
+        sums = np.zeros(len(self), per_cell.dtype)
+        sums[self._filled] = np.add.reduceat(per_cell, self._starts)
+        return sums
+
+
+class SparseRows(Runs):
+    """Vectors in compressed-row form: each cell has a dimension and a weight."""
+
+    def __init__(self, lengths: np.ndarray, dims: np.ndarray, weights: np.ndarray):
+        super().__init__(lengths)
+        self.dims = dims.astype(np.intp, copy=False)
+        self.weights = weights
+
     def dot(self, dense: np.ndarray) -> np.ndarray:
         """Each row's dot product with one dense vector."""
-        return self._row_sums(dense.take(self.dims) * self.weights)
+        return self.row_sums(dense.take(self.dims) * self.weights)
 
     def sq_norms(self) -> np.ndarray:
         """Each row's squared Euclidean length."""
-        return self._row_sums(self.weights * self.weights)
+        return self.row_sums(self.weights * self.weights)
 
-    def _row_sums(self, per_cell: np.ndarray) -> np.ndarray:
-        sums = np.zeros(len(self))
-        sums[self._filled] = np.add.reduceat(per_cell, self._starts)
-        return sums
+    def renumber(self, dims: np.ndarray) -> SparseRows:
+        """Give each cell a new dimension, and drop the cells whose new one is negative."""
+        kept = dims >= 0
+        if kept.all():
+            return SparseRows(self.lengths, dims, self.weights)
+        return SparseRows(self.row_sums(kept.astype(np.intp)), dims[kept], self.weights[kept])
+
+    def take(self, chosen: np.ndarray) -> SparseRows:
+        """The rows for which ``chosen`` is true."""
+        cells = self.per_cell(chosen)
+        return SparseRows(self.lengths[chosen], self.dims[cells], self.weights[cells])
+
+
+def count_items(lists: pa.ListArray) -> tuple[SparseRows, pa.Array]:
+    """Count the items in each list. Dimensions are positions in the returned distinct items."""
+    encoded = lists.flatten().dictionary_encode()
+    owners = pc.list_parent_indices(lists).to_numpy()
+    pairs, counts = np.unique(owners << 32 | encoded.indices.to_numpy(), return_counts=True)
+    lengths = np.bincount(pairs >> 32, minlength=len(lists))
+    return SparseRows(lengths, pairs & (2**32 - 1), counts.astype(float)), encoded.dictionary
+
+
+def read_cells(vectors: pa.StructArray) -> tuple[SparseRows, pa.Array]:
+    """Like :func:`count_items` for pairs of lists, one of features and one of their weights."""
+    features, weights = vectors.flatten()
+    encoded = features.flatten().dictionary_encode()
+    arrays = (features.value_lengths(), encoded.indices, weights.flatten())
+    return SparseRows(*(array.to_numpy() for array in arrays)), encoded.dictionary
+
+
+def positions(wanted: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each of a few distinct ``wanted`` values stands among many ``known`` ones, or -1."""
+    matches = pc.index_in(known, value_set=wanted).fill_null(len(wanted)).to_numpy()
+    found = np.full(len(wanted) + 1, -1)
+    found[matches] = np.arange(len(known))
+    return found[:-1]
 
 
 class Nearest(NamedTuple):
@@ -48,7 +96,7 @@ class Nearest(NamedTuple):
     dot: np.ndarray
 
 
-def nearest(rows: SparseRows, centres: np.ndarray, sq_norms: Iterable) -> Nearest:
+def nearest(rows: SparseRows, centres: Iterable[np.ndarray], sq_norms: Iterable) -> Nearest:
     """Find each row's nearest centre; ties go to the first.
 
     ``sq_norms`` gives each centre's squared length, as one number or as one per row. An infinite

@@ -12,7 +12,8 @@ B     hashed TF-IDF     bisecting k-means  by count in the members
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from termflock.functions.text import single_line
 from termflock.operators import summaries
-from termflock.operators.features import Features, HashedTfIdf, TfIdf, WordCounts
+from termflock.operators.features import Weighting, fit_counts, fit_hashed_tfidf, fit_tfidf
 from termflock.operators.kmeans import DEFAULT_PASSES, DEFAULT_SEED, Fit, Tree, bisect, kmeans
 from termflock.operators.kmeans.lloyd import check_k, check_passes
 from termflock.operators.members import with_texts
@@ -37,14 +38,10 @@ HASHED_SEED = 42
 class Mode:
     """A choice of features and algorithm."""
 
-    features: type[Features]
+    fit_weighting: Callable[[DataFrame], Weighting]
+    hashed: bool = False
     bisecting: bool = False
 
-    @property
-    def hashed(self) -> bool:
-        """Whether the centres are made of buckets rather than terms."""
-        return self.features is HashedTfIdf
-
     @property
     def least_k(self) -> int:
         """The fewest clusters that may be asked for."""
@@ -57,10 +54,10 @@ class Mode:
 
 
 MODES = {
-    "W": Mode(WordCounts),
-    "T": Mode(TfIdf),
-    "K": Mode(HashedTfIdf),
-    "B": Mode(HashedTfIdf, bisecting=True),
+    "W": Mode(fit_counts),
+    "T": Mode(fit_tfidf),
+    "K": Mode(fit_hashed_tfidf, hashed=True),
+    "B": Mode(fit_hashed_tfidf, hashed=True, bisecting=True),
 }
 
 
@@ -71,7 +68,7 @@ class Clustering:
     docs: DataFrame
     mode: Mode
     k: int
-    features: Features
+    weighting: Weighting
     fit: Fit | Tree
 
     @cached_property
@@ -85,7 +82,7 @@ class Clustering:
 
     def model(self) -> Model:
         """The weighting and centres, for labelling other texts."""
-        return Model(self.features, self.fit.centres())
+        return Model(self.weighting, self.fit.centres())
 
     def describe(self, distinct_docs: bool = False) -> DataFrame:
         """The ``size``, ``error`` and ``terms`` of all ``k`` clusters.
@@ -137,9 +134,11 @@ def cluster_documents(
     check_k(k, docs.count(), chosen.least_k)
     if seed is None:
         seed = HASHED_SEED if chosen.hashed else DEFAULT_SEED
-    features = chosen.features.fit(docs)
+    weighting = chosen.fit_weighting(docs)
+    # The fitted corpus has no unseen features, and saying so saves a scan to list its own.
+    vectors = replace(weighting, unseen_idf=None).transform(docs)
     solve = bisect if chosen.bisecting else kmeans
-    return Clustering(docs, chosen, k, features, solve(features.transform(docs), k, max_passes, seed))
+    return Clustering(docs, chosen, k, weighting, solve(vectors, k, max_passes, seed))
 
 
 def cluster_text_files(

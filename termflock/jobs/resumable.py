@@ -66,8 +66,10 @@ def resumable_kmeans(
     if progress.passes == 0:
         kmeans(vectors, k, max_passes, seed, after_pass=save)
     elif not progress.converged and progress.passes < max_passes:
-        vectors = vectors.checkpoint()
-        previous = progress.centres(1) if progress.passes > 1 else _seeds(vectors, k, seed)
+        if progress.passes > 1:
+            previous = progress.centres(passes_ago=1)
+        else:
+            previous = seed_centres(vectors, k, seed)
         refine(
             vectors,
             progress.centres(),
@@ -77,7 +79,3 @@ def resumable_kmeans(
             after_pass=save,
         )
     return progress
-
-
-def _seeds(vectors: Vectors, k: int, seed: int) -> Vectors:
-    return seed_centres(vectors, k, seed).drop(*(set(vectors.keys) - {"segment"}))

@@ -7,19 +7,18 @@ documents never move, and nothing is kept between scans that a lost executor cou
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from termflock.functions.sparse import SparseRows
-from termflock.operators.vectors import StoredVectors, Vectors
+from termflock.operators.matrices import Dimensions, segments_of
+from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint
-from termflock.plans.joins import Lookup, broadcast_limit
-from termflock.plans.layout import local_table, shuffle_width, union_all
-from termflock.plans.ordering import number_rows
+from termflock.plans.joins import broadcast_limit
+from termflock.plans.layout import shuffle_width
 
 # Arrays travel as raw bytes, which the JVM hands over without touching their elements.
 BLOCK_FIELDS = {
@@ -32,7 +31,7 @@ BLOCK_FIELDS = {
 BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in BLOCK_FIELDS)
 
 SLICE_SCHEMA = "slice int, positions binary, amounts binary"
-SLICE_LENGTH = 2**14
+SLICE_LENGTH = 2**16
 BYTES_PER_SUM = 10
 
 
@@ -43,67 +42,53 @@ class Block(NamedTuple):
     segments: np.ndarray
     rows: SparseRows
 
+    def take(self, chosen: np.ndarray) -> Block:
+        """The documents for which ``chosen`` is true."""
+        return Block(self.doc_ids[chosen], self.segments[chosen], self.rows.take(chosen))
 
-def number_features(*sets: Vectors) -> tuple[DataFrame, int]:
-    """Give each feature of each segment a ``dim`` from 0, and count them.
 
-    Every segment also gets one dimension with a null feature, so none goes unlisted.
-    """
-    used = union_all(vectors.padded().select(*vectors.segment, "feature") for vectors in sets)
-    return number_rows(used.distinct(), "dim")
-
-
-def matrix_cells(spark: SparkSession, matrix, clusters: np.ndarray | None = None) -> DataFrame:
-    """The non-zero entries of a dense model as ``cluster``, ``dim`` and ``weight``.
-
-    Rows are numbered as in ``clusters``, by default from 0.
-    """
-    matrix = np.asarray(matrix)
-    slots, dims = map(np.ascontiguousarray, np.nonzero(matrix))
-    # A few rows of long arrays reach the executors much faster than one row per entry.
-    cuts = range(SLICE_LENGTH, len(dims), SLICE_LENGTH)
-    return local_table(
-        spark,
-        cluster=np.split(slots.astype(np.int32) if clusters is None else clusters[slots], cuts),
-        dim=np.split(dims, cuts),
-        weight=np.split(matrix[slots, dims], cuts),
-    ).selectExpr("inline(arrays_zip(cluster, dim, weight))")
-
-
-@dataclass(frozen=True)
 class Blocks:
-    """A table with one :class:`Block` per row."""
+    """A table with one :class:`Block` per row, checkpointed, and cached until it is closed."""
 
-    table: DataFrame
-    n_tasks: int
-    n_cells: int
+    def __init__(self, table: DataFrame):
+        self.spark = table.sparkSession
+        self._table = checkpoint(table).persist()
+        self._n_tasks = min(self._table.rdd.getNumPartitions(), shuffle_width(self.spark))
+        self._per_task = self._table.coalesce(max(self._n_tasks, 1))
 
     @classmethod
-    def pack(cls, vectors: StoredVectors, dims: Lookup) -> Blocks:
+    def pack(cls, vectors: Vectors, dims: Dimensions) -> Blocks:
         """Pack documents, with their features numbered as in ``dims``."""
-        keys = ["doc_id", *vectors.segment]
-        cells = vectors.join_cells(dims).selectExpr(*keys, "int(dim) AS feature", "weight")
-        segment = "segment" if vectors.segment else "0 AS segment"
-        packed = Vectors(vectors.rows.select(*keys), cells).packed()
-        packed = packed.selectExpr("doc_id", segment, "features", "weights")
-        table = checkpoint(packed.mapInArrow(_pack, BLOCK_SCHEMA))
-        n_tasks = min(table.rdd.getNumPartitions(), shuffle_width(table.sparkSession))
-        return cls(table, max(n_tasks, 1), vectors.n_cells)
+        table, decode = vectors.keep("doc_id", "segment").gather()
+        shared = table.sparkSession.sparkContext.broadcast(vars(dims))
+
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbering = Dimensions(**shared.value)
+            for batch in batches:
+                rows, features = decode(batch["vector"])
+                segments = segments_of(batch)
+                rows = rows.renumber(numbering.find(features, rows.dims, rows.per_cell(segments)))
+                yield pa.record_batch(_encode(Block(batch["doc_id"].to_numpy(), segments, rows)))
+
+        return cls(table.mapInArrow(pack, BLOCK_SCHEMA))
+
+    def close(self) -> None:
+        """Release the cache. The blocks stay usable, from their checkpoint."""
+        self._table.unpersist()
 
     def map(self, model: Any, columns: Callable[[Block, Any], dict], schema: str) -> DataFrame:
         """A lazy table of the arrays that ``columns(block, model)`` returns for each block."""
-        shared = self.table.sparkSession.sparkContext.broadcast(model)
+        shared = self.spark.sparkContext.broadcast(model)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _decode(batches):
                 yield pa.record_batch(columns(block, shared.value))
 
-        return self.table.mapInArrow(run, schema)
+        return self._table.mapInArrow(run, schema)
 
     def rewrite(self, model: Any, change: Callable[[Block, Any], Block]) -> Blocks:
-        """Replace each block with ``change(block, model)``."""
-        table = self.map(model, lambda *arguments: _encode(change(*arguments)), BLOCK_SCHEMA)
-        return replace(self, table=checkpoint(table))
+        """New blocks, each the result of ``change(block, model)``."""
+        return Blocks(self.map(model, lambda *arguments: _encode(change(*arguments)), BLOCK_SCHEMA))
 
     def sum(
         self, model: Any, add: Callable[[Block, Any, np.ndarray], None], length: int
@@ -113,8 +98,7 @@ class Blocks:
         Each task adds up its own blocks. Unless all the tasks' totals together are small, they
         are then merged slice by slice on the executors, and only the final array is collected.
         """
-        spark = self.table.sparkSession
-        shared = spark.sparkContext.broadcast(model)
+        shared = self.spark.sparkContext.broadcast(model)
 
         def add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros(length)
@@ -125,9 +109,9 @@ class Blocks:
         def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _to_slices(_add_slices(batches, length))
 
-        slices = self.table.coalesce(self.n_tasks).mapInArrow(add_blocks, SLICE_SCHEMA)
-        if self.n_tasks * length * BYTES_PER_SUM > broadcast_limit(spark):
-            mergers = min(self.n_tasks, length // SLICE_LENGTH + 1)
+        slices = self._per_task.mapInArrow(add_blocks, SLICE_SCHEMA)
+        if self._n_tasks * length * BYTES_PER_SUM > broadcast_limit(self.spark):
+            mergers = min(self._n_tasks, length // SLICE_LENGTH + 1)
             slices = slices.repartition(mergers, "slice").mapInArrow(merge, SLICE_SCHEMA)
         try:
             return _add_slices(slices.toArrow().to_batches(), length)
@@ -135,30 +119,18 @@ class Blocks:
             shared.destroy()
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        features, weights = batch["features"], batch["weights"]
-        rows = SparseRows(
-            features.value_lengths().to_numpy(),
-            features.flatten().to_numpy(),
-            weights.flatten().to_numpy(),
-        )
-        block = Block(batch["doc_id"].to_numpy(), batch["segment"].to_numpy(), rows)
-        yield pa.record_batch(_encode(block))
-
-
 def _encode(block: Block) -> dict[str, list[bytes]]:
     rows = block.rows
     arrays = (block.doc_ids, block.segments, rows.lengths, rows.dims, rows.weights)
     fields = zip(BLOCK_FIELDS.items(), arrays)
-    return {name: [array.astype(kind).tobytes()] for (name, kind), array in fields}
+    return {name: [array.astype(kind, copy=False).tobytes()] for (name, kind), array in fields}
 
 
 def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for row in zip(*batch.columns):
             doc_ids, segments, *cells = (
-                np.frombuffer(value.as_py(), kind)
+                np.frombuffer(value.as_buffer(), kind)
                 for value, kind in zip(row, BLOCK_FIELDS.values())
             )
             yield Block(doc_ids, segments, SparseRows(*cells))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termflock.functions.numeric import WEIGHT_DECIMALS, denoised
-from termflock.operators.vectors import Vectors
+from termflock.operators.vectors import StoredVectors, Vectors
 from termflock.plans.checkpoints import checkpoint
 from termflock.plans.joins import Lookup
 from termflock.plans.ordering import top_per_group
@@ -38,7 +38,7 @@ def centroids_with_errors(members: Vectors) -> tuple[Vectors, DataFrame]:
     moments = _moments(members)
     stored = Vectors(moments.rows, checkpoint(moments.cells))
     errors = stored.sums(error="error").select("cluster", "size", denoised("error"))
-    return Vectors(stored.rows, stored.cells.drop("error")), errors
+    return StoredVectors(stored.rows, stored.cells.drop("error")), errors
 
 
 def heaviest_features(centres: Vectors, n: int) -> DataFrame:

@@ -54,7 +54,7 @@ def assign(vectors: Vectors, centres: Vectors, by_dot: bool = False) -> DataFram
     """
     keys = vectors.keys
     centres = centres.checkpoint()
-    if centres.n_rows == 0:
+    if centres.rows.isEmpty():
         nulls = ("int(NULL) AS cluster", "double(NULL) AS sq_dist", "double(NULL) AS dot")
         return vectors.rows.selectExpr("*", *nulls)
     score = "-dot" if by_dot else "sq_dist"

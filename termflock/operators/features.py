@@ -5,13 +5,19 @@ A document table has a ``doc_id`` and a ``text``. Its other columns become keys
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property
+from math import log
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termflock.functions.sparse import SparseRows, count_items, positions
 from termflock.functions.text import DEFAULT_BUCKETS, bucket, tokens
-from termflock.operators.vectors import Vectors
+from termflock.operators.vectors import RowForm, Vectors
 from termflock.plans.joins import Lookup
 
 
@@ -42,7 +48,7 @@ def bag_of_words(docs: DataFrame, n_buckets: int | None = None) -> DataFrame:
     Features are terms, or hash buckets if ``n_buckets`` is given. Counts are the run lengths of
     the document's sorted tokens, so the corpus is not shuffled.
     """
-    keys = docs.drop("text").columns
+    keys = [name for name in docs.columns if name != "text"]
     edges = "filter(sequence(0, size(items)), i -> NOT (get(items, i - 1) <=> get(items, i)))"
     runs = """transform(slice(edges, 2, size(edges)),
                         (stop, i) -> struct(items[stop - 1] AS feature, stop - edges[i] AS n))"""
@@ -50,26 +56,10 @@ def bag_of_words(docs: DataFrame, n_buckets: int | None = None) -> DataFrame:
         docs.select(*keys, F.sort_array(_occurrences(n_buckets)).alias("items"))
         .selectExpr("*", f"{edges} AS edges", "size(items) AS n_tokens")
         .selectExpr(*keys, "n_tokens", f"inline({runs})")
-        .selectExpr(*keys, "feature", "CAST(n AS bigint) AS n", "n / n_tokens AS tf")
+        .selectExpr(*keys, "feature", "bigint(n) AS n", "n / n_tokens AS tf")
     )
 
 
-def _bag_vectors(docs: DataFrame, measure: str, n_buckets: int | None) -> Vectors:
-    rows = docs.drop("text")
-    weight = f"CAST({measure} AS double) AS weight"
-    return Vectors(rows, bag_of_words(docs, n_buckets).selectExpr(*rows.columns, "feature", weight))
-
-
-def word_counts(docs: DataFrame, n_buckets: int | None = None) -> Vectors:
-    """Vectors of raw counts per term, or per bucket, where colliding terms add up."""
-    return _bag_vectors(docs, "n", n_buckets)
-
-
-def term_frequencies(docs: DataFrame) -> Vectors:
-    """Vectors of each term's share of its document's tokens."""
-    return _bag_vectors(docs, "tf", None)
-
-
 def document_frequencies(docs: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """For each ``feature``, the number ``df`` of documents that hold it."""
     held = docs.select(F.explode(F.array_distinct(_occurrences(n_buckets))).alias("feature"))
@@ -93,73 +83,136 @@ def bucket_idf(docs: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class WordCounts:
-    """Raw term counts, with the same interface as the weightings that learn from a corpus."""
-
-    @classmethod
-    def fit(cls, docs: DataFrame) -> WordCounts:
-        """There is nothing to learn."""
-        return cls()
+class Weighting:
+    """How a text becomes a vector. The default is raw counts per term.
 
-    def transform(self, docs: DataFrame) -> Vectors:
-        """Count the terms of any documents."""
-        return word_counts(docs)
-
-
-@dataclass(frozen=True)
-class TfIdf:
-    """Term shares times unsmoothed IDF, over the exact vocabulary of the fitted corpus."""
+    Counts are taken per hash bucket if there are ``n_buckets``, divided by the text's tokens if
+    ``by_length``, multiplied by the feature's entry in ``idf`` if there is such a table, and scaled
+    to length 1 if ``unit``. Features that the table lacks get ``unseen_idf``, or else no cell.
+    """
 
-    idf: Lookup
+    n_buckets: int | None = None
+    by_length: bool = False
+    idf: Lookup | None = None
+    unseen_idf: float | None = None
+    unit: bool = False
+
+    def transform(self, docs: DataFrame) -> TextVectors:
+        """The vectors of any documents, whether or not the weighting was fitted on them."""
+        return TextVectors(docs, self)
+
+    def cells(self, docs: DataFrame) -> DataFrame:
+        """One row per document and ``feature`` with its ``weight``, for an IDF of any size."""
+        bags = bag_of_words(docs, self.n_buckets)
+        weight = "tf" if self.by_length else "double(n)"
+        if self.idf and self.unseen_idf is None:
+            bags, weight = self.idf.join(bags), f"{weight} * idf"
+        elif self.idf:
+            bags = self.idf.join(bags, "left")
+            weight = f"{weight} * coalesce(idf, {self.unseen_idf}D)"
+        rows = docs.drop("text")
+        cells = bags.selectExpr(*rows.columns, "feature", f"{weight} AS weight")
+        return Vectors(rows, cells).unit_length().cells if self.unit else cells
+
+    @cached_property
+    def decoder(self) -> Callable[[pa.ListArray], tuple[SparseRows, pa.Array]]:
+        """The same weights from batches of token lists, for an IDF within the broadcast limit."""
+        by_length, unseen, unit = self.by_length, self.unseen_idf or 0.0, self.unit
+        idf = self.idf and self.idf.table.sparkSession.sparkContext.broadcast(self.idf.local)
+
+        def decode(items: pa.ListArray) -> tuple[SparseRows, pa.Array]:
+            rows, features = count_items(items)
+            if by_length:
+                rows.weights /= rows.per_cell(items.value_lengths().to_numpy())
+            if idf:
+                factors = np.append(idf.value["idf"].to_numpy(), unseen)
+                rows.weights *= factors[positions(features, idf.value["feature"])][rows.dims]
+            if unit:
+                lengths = np.sqrt(rows.sq_norms())
+                rows.weights /= rows.per_cell(np.where(lengths > 0, lengths, 1))
+            return rows, features
+
+        return decode
+
+
+class TextVectors(Vectors):
+    """Vectors that are derived from their texts on demand, as cells or as one row each."""
+
+    def __init__(self, docs: DataFrame, weighting: Weighting):
+        self.docs = docs
+        self.weighting = weighting
+        self.rows = docs.drop("text")
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        return self.weighting.cells(self.docs)
+
+    @cached_property
+    def row_form(self) -> RowForm | None:
+        if self.weighting.idf and not self.weighting.idf.small:
+            return None
+        items = _occurrences(self.weighting.n_buckets).alias("vector")
+        return RowForm(self.docs.select(*self.keys, items), self.weighting.decoder)
+
+    def rekey(self, change: Callable[[DataFrame], DataFrame]) -> TextVectors:
+        return TextVectors(change(self.docs), self.weighting)
+
+    def unit_length(self) -> TextVectors:
+        return TextVectors(self.docs, replace(self.weighting, unit=True))
+
+    def used_features(self) -> Lookup:
+        if self.weighting.idf and self.weighting.unseen_idf is None and not self.segment:
+            return self.weighting.idf
+        held = F.explode_outer(_occurrences(self.weighting.n_buckets)).alias("feature")
+        return Lookup(self.docs.select(*self.segment, held).distinct(), *self.segment, "feature")
+
+
+def _by_feature(idf: DataFrame) -> Lookup:
+    return Lookup(idf.select("feature", "idf"), "feature")
+
+
+def fit_counts(docs: DataFrame) -> Weighting:
+    """Raw term counts, which learn nothing from ``docs``."""
+    return Weighting()
+
+
+def fit_pruned_counts(docs: DataFrame, min_docs: int, max_share: float) -> Weighting:
+    """Counts of the terms held by at least ``min_docs`` documents and at most ``max_share``."""
+    kept = term_idf(docs).where(f"df >= {min_docs} AND df <= n_docs * {max_share}D")
+    return Weighting(idf=_by_feature(kept.withColumn("idf", F.lit(1.0))))
 
-    @classmethod
-    def fit(cls, docs: DataFrame) -> TfIdf:
-        """Learn the IDF of every term in ``docs``."""
-        return cls(Lookup(term_idf(docs).select("feature", "idf"), "feature"))
 
-    def transform(self, docs: DataFrame) -> Vectors:
-        """Weigh any documents. Unknown terms count towards the length but get no cell."""
-        return term_frequencies(docs).reweigh(self.idf, "weight * idf")
+def fit_tfidf(docs: DataFrame) -> Weighting:
+    """Term shares times unsmoothed IDF, over the exact vocabulary of ``docs``."""
+    return Weighting(by_length=True, idf=_by_feature(term_idf(docs)))
 
 
-@dataclass(frozen=True)
-class HashedTfIdf:
+def fit_hashed_tfidf(docs: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> Weighting:
     """Raw bucket counts times smoothed IDF. The width is fixed however the vocabulary grows."""
-
-    idf: Lookup
-    n_docs: int
-    n_buckets: int
-
-    @classmethod
-    def fit(cls, docs: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> HashedTfIdf:
-        """Learn the IDF of every bucket that ``docs`` occupy."""
-        n_docs = docs.count()
-        idf = with_idf(document_frequencies(docs, n_buckets), n_docs, smoothing=1)
-        return cls(Lookup(idf.select("feature", "idf"), "feature"), n_docs, n_buckets)
-
-    def transform(self, docs: DataFrame) -> Vectors:
-        """Weigh any documents. A bucket that the fitted corpus left empty has a frequency of 0."""
-        weight = f"weight * coalesce(idf, ln({self.n_docs + 1}))"
-        return word_counts(docs, self.n_buckets).reweigh(self.idf, weight, "left")
+    n_docs = docs.count()
+    idf = with_idf(document_frequencies(docs, n_buckets), n_docs, smoothing=1)
+    return Weighting(n_buckets=n_buckets, idf=_by_feature(idf), unseen_idf=log(n_docs + 1))
 
 
-Features = WordCounts | TfIdf | HashedTfIdf
+def word_counts(docs: DataFrame, n_buckets: int | None = None) -> TextVectors:
+    """Vectors of raw counts per term, or per bucket, where colliding terms add up."""
+    return Weighting(n_buckets).transform(docs)
 
 
-def tfidf(docs: DataFrame) -> Vectors:
+def tfidf(docs: DataFrame) -> TextVectors:
     """The documents' TF-IDF vectors in their own corpus."""
-    return TfIdf.fit(docs).transform(docs)
+    return fit_tfidf(docs).transform(docs)
 
 
-def hashed_tfidf(docs: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> Vectors:
+def hashed_tfidf(docs: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> TextVectors:
     """The documents' hashed TF-IDF vectors in their own corpus."""
-    return HashedTfIdf.fit(docs, n_buckets).transform(docs)
+    return fit_hashed_tfidf(docs, n_buckets).transform(docs)
 
 
-def weigh_with_coverage(docs: DataFrame, fitted: TfIdf) -> DataFrame:
-    """Each document's known ``terms`` and ``weights``, and its ``n_unknown`` other tokens."""
+def weigh_with_coverage(docs: DataFrame, idf: Lookup) -> DataFrame:
+    """Each document's known ``terms`` and TF-IDF ``weights``, and its ``n_unknown`` other tokens."""
     rows = docs.drop("text")
-    bags = fitted.idf.join(bag_of_words(docs), "left").unionByName(rows, allowMissingColumns=True)
+    bags = idf.join(bag_of_words(docs), "left").unionByName(rows, allowMissingColumns=True)
     known = "IF(idf IS NULL, NULL, struct(feature, tf * idf AS weight))"
     grouped = bags.groupBy(*rows.columns).agg(
         F.expr(f"sort_array(collect_list({known})) AS known"),
@@ -178,21 +231,9 @@ def pooled_tfidf(texts: DataFrame) -> Vectors:
     terms = explode_tokens(texts.select("doc_id", "text")).withColumnRenamed("term", "feature")
     counts = Vectors(
         texts.select("doc_id").distinct(),
-        terms.groupBy("doc_id", "feature").agg(F.expr("CAST(count(*) AS double) AS weight")),
+        terms.groupBy("doc_id", "feature").agg(F.expr("double(count(*)) AS weight")),
     ).checkpoint()
     frequencies = counts.cells.groupBy("feature").agg(F.expr("count(*) AS df"))
-    idf = Lookup(with_idf(frequencies, counts.n_rows).select("feature", "idf"), "feature")
+    idf = _by_feature(with_idf(frequencies, document_count(counts.rows)))
     lengths = Lookup(counts.sums(n_tokens="weight"), "doc_id")
     return counts.reweigh(lengths, "weight / n_tokens").reweigh(idf, "weight * idf")
-
-
-def mid_frequency_terms(docs: DataFrame, min_docs: int, max_share: float) -> Lookup:
-    """The terms held by at least ``min_docs`` documents and at most ``max_share`` of them."""
-    kept = term_idf(docs).where(f"df >= {min_docs} AND df <= n_docs * {max_share}D")
-    return Lookup(kept.select("feature"), "feature")
-
-
-def unit_length(vectors: Vectors) -> Vectors:
-    """Scale every document to Euclidean length 1; zero vectors stay zero."""
-    lengths = vectors.cells.groupBy("doc_id").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
-    return vectors.reweigh(Lookup(lengths.where("length > 0"), "doc_id"), "weight / length")

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from termflock.functions.numeric import TIE_TOLERANCE, denoised
 from termflock.operators.distances import distances
-from termflock.operators.kmeans.lloyd import DEFAULT_PASSES, Fit, check_passes, iterate
-from termflock.operators.kmeans.spaces import open_space
+from termflock.operators.kmeans.lloyd import DEFAULT_PASSES, Fit, check_passes, iterate, kmeans
 from termflock.operators.vectors import Vectors
 from termflock.plans.layout import local_table, union_all
 
@@ -89,17 +88,10 @@ def bisect(vectors: Vectors, k: int, max_passes: int = DEFAULT_PASSES, seed: int
     cannot be split.
     """
     check_passes(max_passes)
-    vectors = vectors.checkpoint()
-    origin = Vectors(
-        local_table(vectors.rows.sparkSession, run=[0], cluster=np.zeros(1, np.int32)),
-        vectors.cells.limit(0).selectExpr("0L AS run", "0 AS cluster", "feature", "weight"),
-    )
-    with open_space(vectors, k) as space:
-        [step] = space.step(space.place(origin, 1))
-        [root] = iterate([Fit(step.centres)], 1)
-    tree = Tree([Node("", vectors.n_rows, root, 0, 0)])
+    root = kmeans(vectors, 1, max_passes=2, seed=seed)
+    tree = Tree([Node("", int(root.sizes().sum()), root, 0, 0)])
     level, next_level = list(tree.nodes), []
-    while (room := k - len(tree.leaves)) > 0 and (level or next_level) and vectors.n_rows > 1:
+    while (room := k - len(tree.leaves)) > 0 and (level or next_level):
         if not level:
             level, next_level = sorted(next_level, key=lambda node: (-node.size, node.path)), []
         parents = [node for node in level[:room] if node.fit is level[0].fit]

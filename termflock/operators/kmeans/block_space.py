@@ -9,12 +9,14 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from termflock.functions.sparse import Nearest, SparseRows, nearest
-from termflock.operators.blocks import Block, Blocks, matrix_cells
-from termflock.operators.kmeans.protocol import Step, nudge
+from termflock.functions.sparse import Nearest, nearest
+from termflock.operators.blocks import Block, Blocks
+from termflock.operators.kmeans.protocol import NUDGE, Step
+from termflock.operators.matrices import Dimensions, segments_of
 from termflock.operators.vectors import Vectors
 from termflock.plans.joins import Lookup, broadcast_limit
 from termflock.plans.layout import local_table
@@ -23,50 +25,43 @@ from termflock.plans.layout import local_table
 Model = tuple[np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True, eq=False)
 class BlockSpace:
-    """Cached blocks, and the table that names their dimensions."""
-
-    def __init__(self, blocks: Blocks, dims: Lookup, spherical: bool):
-        self.blocks = blocks
-        self.dims = dims
-        self.spherical = spherical
-        self.spark = blocks.table.sparkSession
-        self.segment = [name for name in dims.on if name == "segment"]
-        self.dim_segments = self.per_dim("segment") if self.segment else np.zeros(dims.n_rows, int)
-        self.n_segments = int(self.dim_segments.max(initial=0)) + 1
-        blocks.table.persist()
+    """Cached blocks and the numbering of their dimensions."""
+
+    blocks: Blocks
+    dims: Dimensions
+    segment: list[str]
+    spherical: bool
 
     def close(self) -> None:
-        self.blocks.table.unpersist()
-
-    def per_dim(self, sql: str) -> np.ndarray:
-        """Evaluate ``sql`` on the name of each dimension, in the order of their numbers."""
-        table = self.dims.table.selectExpr("dim", f"{sql} AS value").toArrow()
-        return table.sort_by("dim")["value"].to_numpy()
-
-    def place(self, starts: Vectors, n_runs: int) -> list[BlockCentres]:
-        cells = self.dims.join_even(starts.padded(), "left").selectExpr(
-            "run",
-            "segment" if self.segment else "0 AS segment",
-            "cluster",
-            "IF(feature IS NULL, -1, dim) AS dim",
-            "coalesce(weight, 0) AS weight",
-        )
-        runs, *columns = (column.to_numpy() for column in cells.toArrow().columns)
-        return [self._place(*(column[runs == run] for column in columns)) for run in range(n_runs)]
-
-    def _place(self, segments, clusters, dims, weights) -> BlockCentres:
-        names, slots = np.unique(clusters, return_inverse=True)
-        present = np.zeros((len(names), self.n_segments), bool)
-        present[slots, segments] = True
-        matrix = np.zeros((len(names), len(self.dim_segments)))
-        is_cell = dims >= 0
-        matrix[slots[is_cell], dims[is_cell]] = weights[is_cell]
-        return BlockCentres(self, names.astype(np.int32), present, matrix)
+        self.blocks.close()
+
+    def seed(self, picks: DataFrame, n_runs: int) -> list[BlockCentres]:
+        picked = picks.toArrow()
+        schema = "doc_id bigint, dim bigint, weight double"
+        cells = self.blocks.map(picked["doc_id"].to_numpy(), _cells_of, schema).toArrow()
+        return [self._seed(picked.filter(pc.field("run") == run), cells) for run in range(n_runs)]
+
+    def _seed(self, picked: pa.Table, cells: pa.Table) -> BlockCentres:
+        clusters = np.unique(picked["cluster"].to_numpy())
+        cells = cells.join(picked, "doc_id", join_type="inner")
+        weights = np.zeros((len(clusters), len(self.dims)))
+        weights[np.searchsorted(clusters, cells["cluster"]), cells["dim"]] = cells["weight"]
+        return self._centres(picked, clusters, weights)
+
+    def place(self, stored: Lookup) -> BlockCentres:
+        return self._centres(stored.local, *self.dims.to_matrix(stored.local))
+
+    def _centres(self, listed: pa.Table, clusters: np.ndarray, weights: np.ndarray) -> BlockCentres:
+        present = np.zeros((len(clusters), self.dims.n_segments), bool)
+        present[np.searchsorted(clusters, listed["cluster"]), segments_of(listed)] = True
+        return BlockCentres(self, clusters.astype(np.int32), present, weights)
 
     def step(self, runs: list[BlockCentres]) -> list[Step]:
         """Advance all runs in one scan, or in as few as the broadcast limit allows."""
-        if len(runs) > 1 and sum(run.weights.nbytes for run in runs) > broadcast_limit(self.spark):
+        n_bytes = sum(run.weights.nbytes for run in runs)
+        if len(runs) > 1 and n_bytes > broadcast_limit(self.blocks.spark):
             half = len(runs) // 2
             return self.step(runs[:half]) + self.step(runs[half:])
         models = [run.model for run in runs]
@@ -89,9 +84,8 @@ class BlockCentres:
     weights: np.ndarray
 
     def _sq_norms(self, weights: np.ndarray) -> np.ndarray:
-        space = self.space
-        sums = [np.bincount(space.dim_segments, row * row, space.n_segments) for row in weights]
-        return np.reshape(sums, self.present.shape)
+        by_segment = self.space.dims.by_segment
+        return np.reshape([by_segment.row_sums(row * row) for row in weights], self.present.shape)
 
     @cached_property
     def model(self) -> Model:
@@ -104,7 +98,7 @@ class BlockCentres:
         """Finish a pass from its totals. A centre with nothing to move to stays."""
         sums, sizes = sums.reshape(self.weights.shape), sizes.reshape(self.present.shape)
         scales = np.sqrt(self._sq_norms(sums)) if self.space.spherical else sizes
-        scales = scales.take(self.space.dim_segments, axis=1)
+        scales = np.repeat(scales, self.space.dims.by_segment.lengths, axis=1)
         weights = np.divide(sums, scales, out=self.weights.copy(), where=scales > 0)
         members = sizes[self.present].astype(np.int64)
         return Step(
@@ -118,13 +112,12 @@ class BlockCentres:
     def _rows(self, **columns: np.ndarray) -> DataFrame:
         slots, segments = np.nonzero(self.present)
         keys = {name: segments.astype(np.int32) for name in self.space.segment}
-        return local_table(self.space.spark, **keys, cluster=self.clusters[slots], **columns)
+        return local_table(self.space.blocks.spark, **keys, cluster=self.clusters[slots], **columns)
 
     def vectors(self) -> Vectors:
-        cells = matrix_cells(self.space.spark, self.weights, self.clusters)
-        named = cells.join(self.space.dims.hinted, "dim")
+        cells = self.space.dims.to_cells(self.space.blocks.spark, self.clusters, self.weights)
         rows = self._rows()
-        return Vectors(rows, named.select(*rows.columns, "feature", "weight"))
+        return Vectors(rows, cells.select(*rows.columns, "feature", "weight"))
 
     def assignments(self) -> DataFrame:
         schema = "doc_id bigint, segment int, cluster int, sq_dist double, dot double"
@@ -135,24 +128,18 @@ class BlockCentres:
         return int(self.space.blocks.sum((earlier.model, self.model), _add_moves, 1)[0])
 
     def split(self, means: BlockCentres, parents: list[tuple[int, int]], seed: int) -> BlockCentres:
-        # Every segment gets a full copy of the root's dimensions, so blocks are renumbered in place.
+        # Every segment gets a dimension for every feature, so blocks are renumbered in place.
         space = self.space
-        width = len(space.dim_segments) // space.n_segments
-        segments, clusters = np.array(parents, np.int32).T
+        width = len(space.dims.features)
+        segments, clusters = np.array(parents).T
         slots = np.searchsorted(self.clusters, clusters)
-        children = np.arange(len(parents), dtype=np.int32)
-        routes = np.full(self.present.shape, -1, np.int32)
-        routes[slots, segments] = children
+        routes = np.full(self.present.shape, -1)
+        routes[slots, segments] = np.arange(len(parents))
         blocks = space.blocks.rewrite((self.model, routes, width), _route)
-        dims = (
-            space.dims.table.where(f"dim < {width}")
-            .withColumn("segment", F.expr(f"explode(sequence(0, {children[-1]}))"))
-            .selectExpr("segment", "feature", f"segment * {width}L + dim AS dim")
-        )
-        middle = means.weights.reshape(len(self.clusters), -1, width)[slots, segments]
-        offset = middle * space.per_dim(nudge(seed))[:width]
+        middle = means.weights.reshape(*self.present.shape, width)[slots, segments]
+        offset = NUDGE * middle * space.dims.noise(seed, 1)
         return BlockCentres(
-            BlockSpace(blocks, Lookup(dims, "segment", "feature"), space.spherical),
+            BlockSpace(blocks, space.dims.repeated(len(parents)), ["segment"], space.spherical),
             clusters=np.arange(2, dtype=np.int32),
             present=np.ones((2, len(parents)), bool),
             weights=np.stack([(middle - offset).ravel(), (middle + offset).ravel()]),
@@ -198,11 +185,14 @@ def _label(block: Block, named_model: tuple[Model, np.ndarray]) -> dict:
     }
 
 
+def _cells_of(block: Block, doc_ids: np.ndarray) -> dict:
+    doc_ids, _, rows = block.take(np.isin(block.doc_ids, doc_ids))
+    return {"doc_id": rows.per_cell(doc_ids), "dim": rows.dims, "weight": rows.weights}
+
+
 def _route(block: Block, routing: tuple[Model, np.ndarray, int]) -> Block:
     model, routes, width = routing
-    rows = block.rows
-    segments = routes[_nearest(block, model).slot, block.segments]
-    kept, kept_cells = segments >= 0, rows.per_cell(segments >= 0)
+    targets = routes[_nearest(block, model).slot, block.segments]
+    doc_ids, segments, rows = block._replace(segments=targets).take(targets >= 0)
     dims = rows.per_cell(segments * width) + rows.dims % width
-    vectors = SparseRows(rows.lengths[kept], dims[kept_cells], rows.weights[kept_cells])
-    return Block(block.doc_ids[kept], segments[kept], vectors)
+    return Block(doc_ids, segments, rows.renumber(dims))

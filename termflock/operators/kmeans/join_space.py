@@ -14,19 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termflock.operators.distances import PANEL_WIDTH, assign
-from termflock.operators.kmeans.protocol import Step, nudge
-from termflock.operators.vectors import StoredVectors, Vectors
+from termflock.operators.kmeans.protocol import NUDGE, Step
+from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint, checkpoint_with
 from termflock.plans.joins import Lookup, SkewSplit
 from termflock.plans.layout import local_table
 
+LABEL_BYTES = 16
+
 
-@dataclass(frozen=True)
 class PinnedVectors(Vectors):
-    """Vectors whose cells are already laid out for the two joins of a pass."""
+    """Vectors whose cells are laid out for the two joins of a pass with up to ``k`` centres."""
 
-    by_feature: SkewSplit
-    by_document: SkewSplit
+    def __init__(self, vectors: Vectors, k: int):
+        stored = vectors.checkpoint()
+        super().__init__(stored.rows, stored.cells)
+        panel_bytes = 8 + 8 * min(k, PANEL_WIDTH)
+        self.by_feature = SkewSplit.of(self.cells, [*self.segment, "feature"], panel_bytes).persist()
+        self.by_document = SkewSplit.of(self.cells, ["doc_id"], LABEL_BYTES).persist()
 
     def join_cells(self, lookup: Lookup, how: str = "inner") -> DataFrame:
         side = self.by_feature if "feature" in lookup.on else self.by_document
@@ -36,23 +41,21 @@ class PinnedVectors(Vectors):
 class JoinSpace:
     """Cached cells, to be joined with up to ``k`` centres per segment."""
 
-    def __init__(self, vectors: StoredVectors, k: int, spherical: bool):
+    def __init__(self, vectors: Vectors, k: int, spherical: bool):
+        self.vectors = PinnedVectors(vectors, k)
         self.spherical = spherical
-        self.segment = vectors.segment
-        rows = vectors.rows.select("doc_id", *self.segment)
-        cells = vectors.cells.select(*rows.columns, "feature", "weight")
-        by_feature = SkewSplit.of(cells, [*self.segment, "feature"], 8 + 8 * min(k, PANEL_WIDTH))
-        by_document = SkewSplit.of(cells, ["doc_id"], 16)
-        self.vectors = PinnedVectors(rows, cells, by_feature.persist(), by_document.persist())
 
     def close(self) -> None:
         self.vectors.by_feature.unpersist()
         self.vectors.by_document.unpersist()
 
-    def place(self, starts: Vectors, n_runs: int) -> list[JoinCentres]:
-        extras = [name for name in starts.keys if name not in (*self.segment, "cluster")]
-        runs = (starts.where(f"run = {run}").drop(*extras) for run in range(n_runs))
-        return [JoinCentres(self, centres.checkpoint()) for centres in runs]
+    def seed(self, picks: DataFrame, n_runs: int) -> list[JoinCentres]:
+        seeds = self.vectors.attach(Lookup(picks.drop("segment"), "doc_id")).checkpoint()
+        runs = (seeds.where(f"run = {run}").keep("segment", "cluster") for run in range(n_runs))
+        return [JoinCentres(self, centres) for centres in runs]
+
+    def place(self, stored: Lookup) -> JoinCentres:
+        return JoinCentres(self, Vectors.from_padded(stored.table))
 
     def step(self, runs: list[JoinCentres]) -> list[Step]:
         return [centres.step() for centres in runs]
@@ -63,7 +66,7 @@ class JoinCentres:
     """Centres as a checkpointed table."""
 
     space: JoinSpace
-    table: StoredVectors
+    table: Vectors
 
     @cached_property
     def _labels(self) -> DataFrame:
@@ -125,11 +128,12 @@ class JoinCentres:
         def as_segment(table: DataFrame) -> DataFrame:
             return table.drop(*keys).withColumnRenamed("child", "segment")
 
-        routed = self._labels.join(routes, keys).select("doc_id", "child")
+        routed = Lookup(self._labels.join(routes, keys).select("doc_id", "child"), "doc_id")
         members = self.space.vectors.attach(routed).rekey(as_segment)
         pairs = means.table.rekey(lambda table: as_segment(table.join(routes, keys)))
         pairs = pairs.with_key("cluster", "explode(array(0, 1))")
-        weight = F.expr(f"weight + (2 * cluster - 1) * weight * {nudge(seed)}")
+        noise = f"xxhash64(feature, {seed}) / {2**63}D"
+        weight = F.expr(f"weight + (2 * cluster - 1) * {NUDGE}D * weight * {noise}")
         start = Vectors(pairs.rows, pairs.cells.withColumn("weight", weight))
-        space = JoinSpace(members.checkpoint(), 2, self.space.spherical)
+        space = JoinSpace(members, 2, self.space.spherical)
         return JoinCentres(space, start.checkpoint())

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 
 from termflock.functions.numeric import NOISE_FLOOR, denoised
 from termflock.operators.kmeans.protocol import Centres, Step
-from termflock.operators.kmeans.seeding import DEFAULT_SEED, seed_runs
+from termflock.operators.kmeans.seeding import DEFAULT_SEED, draw_seeds
 from termflock.operators.kmeans.spaces import open_space
+from termflock.operators.matrices import store_centres
 from termflock.operators.vectors import Vectors
+from termflock.plans.checkpoints import checkpoint_with
 from termflock.plans.joins import Lookup
 from termflock.plans.ordering import number_rows
 
@@ -115,11 +117,14 @@ def kmeans_runs(
     check_passes(max_passes)
     if not runs:
         return []
-    vectors = vectors.checkpoint()
-    for k, _ in runs:
-        check_k(k, k if allow_fewer else vectors.n_rows)
-    with open_space(vectors, max(k for k, _ in runs), spherical=spherical) as space:
-        starts = space.place(seed_runs(vectors, runs), len(runs))
+    ks = [k for k, _ in runs]
+    if min(ks) < 1:
+        raise ValueError(f"k must be at least 1, not {min(ks)}")
+    picks, drawn = checkpoint_with(draw_seeds(vectors, runs), n="coalesce(max(cluster) + 1, 0)")
+    if not allow_fewer:
+        check_k(max(ks), drawn["n"])
+    with open_space(vectors, drawn["n"], spherical=spherical) as space:
+        starts = space.seed(picks, len(runs))
         return iterate([Fit(start) for start in starts], max_passes, after_pass)
 
 
@@ -140,7 +145,7 @@ def kmeans_by(
     values = vectors.rows.select(key).dropna().distinct()
     segments = Lookup(number_rows(values, "segment")[0], key)
     unnamed = {"segment": segments.n_rows}
-    segmented = vectors.rekey(lambda table: segments.join(table, "left").fillna(unnamed).drop(key))
+    segmented = vectors.attach(segments, "left").rekey(lambda table: table.fillna(unnamed))
     labels = kmeans(segmented, k, max_passes, seed, allow_fewer=True).assignments()
     return Lookup(segments.table, "segment").join(labels, "left").drop("segment")
 
@@ -160,10 +165,10 @@ def refine(
     pass started from.
     """
     check_passes(max_passes - passes_made)
-    vectors, starts = vectors.checkpoint(), start.with_key("run", "0")
-    if previous is not None:
-        starts = starts.union(previous.with_key("run", "1"))
-    k = start.rows.selectExpr("size(collect_set(cluster))").first()[0]
-    with open_space(vectors, k, starts) as space:
-        placed = space.place(starts, 1 if previous is None else 2)
+    stored = [store_centres(centres) for centres in (start, previous) if centres is not None]
+    k = stored[0].table.selectExpr("size(collect_set(cluster))").first()[0]
+    if k == 0:
+        raise ValueError("there are no centres to start from")
+    with open_space(vectors, k, *stored) as space:
+        placed = [space.place(centres) for centres in stored]
         return iterate([Fit(*placed, passes=passes_made)], max_passes, after_pass)[0]

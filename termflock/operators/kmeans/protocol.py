@@ -10,11 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from termflock.operators.vectors import Vectors
+from termflock.plans.joins import Lookup
 
-
-def nudge(seed: int) -> str:
-    """SQL for the small random share by which a ``feature`` of a centre moves when it is split."""
-    return f"1e-4D * xxhash64(feature, {seed}) / {2**63}D"
+# A centre is split by moving its weights both ways by a random share of about this size.
+NUDGE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -56,8 +55,11 @@ class Centres(Protocol):
 class Space(Protocol):
     """A cached corpus."""
 
-    def place(self, starts: Vectors, n_runs: int) -> list[Centres]:
-        """Turn centres keyed by ``run``, from 0, into one placed set per run."""
+    def seed(self, picks: DataFrame, n_runs: int) -> list[Centres]:
+        """Make each picked ``doc_id`` the centre of a ``cluster`` in a ``run``, counted from 0."""
+
+    def place(self, stored: Lookup) -> Centres:
+        """Take in stored centres, which must be among those that the space was opened for."""
 
     def step(self, runs: list[Centres]) -> list[Step]:
         """Make one pass from each set of centres."""

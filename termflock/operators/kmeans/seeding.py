@@ -11,27 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termflock.functions.numeric import NOISE_FLOOR
-from termflock.operators.distances import distances
 from termflock.operators.kmeans.spaces import open_space
+from termflock.operators.scoring import Scorer
 from termflock.operators.vectors import Vectors
-from termflock.plans.checkpoints import checkpoint
+from termflock.plans.joins import Lookup
 from termflock.plans.layout import local_table
 from termflock.plans.ordering import top_per_group
 
 DEFAULT_SEED = 20181031
 
 
-def _draw(rows: DataFrame, runs: Sequence[tuple[int, int]], segment: list[str]) -> DataFrame:
+def draw_seeds(vectors: Vectors, runs: Sequence[tuple[int, int]]) -> DataFrame:
+    """For the (k, seed) at each position ``run``, the ``doc_id`` that starts each ``cluster``."""
+    segment = vectors.segment
     settings = ", ".join(f"struct({run}, {k}, '{seed}:')" for run, (k, seed) in enumerate(runs))
-    tickets = rows.selectExpr("doc_id", *segment, f"inline(array({settings})) AS (run, k, prefix)")
+    tickets = vectors.rows.selectExpr(
+        "doc_id", *segment, f"inline(array({settings})) AS (run, k, prefix)"
+    )
     largest = max(k for k, _ in runs)
     first = top_per_group(tickets, ["run", *segment], "md5(concat(prefix, doc_id))", largest)
-    return first.where("rank <= k").selectExpr("doc_id", "run", "rank - 1 AS cluster")
-
-
-def seed_runs(vectors: Vectors, runs: Sequence[tuple[int, int]]) -> Vectors:
-    """The starting centres for each (k, seed) in ``runs``, keyed by its position ``run``."""
-    return vectors.attach(_draw(vectors.rows, runs, vectors.segment))
+    return first.where("rank <= k").selectExpr("doc_id", "run", *segment, "rank - 1 AS cluster")
 
 
 def seed_centres(vectors: Vectors, k: int, seed: int = DEFAULT_SEED) -> Vectors:
@@ -39,7 +38,7 @@ def seed_centres(vectors: Vectors, k: int, seed: int = DEFAULT_SEED) -> Vectors:
 
     They are those with the smallest MD5 of ``seed:doc_id``, in that order, within each segment.
     """
-    return seed_runs(vectors, [(k, seed)]).drop("run")
+    return vectors.attach(Lookup(draw_seeds(vectors, [(k, seed)]).drop("run", "segment"), "doc_id"))
 
 
 def spread_seeds(vectors: Vectors, k: int, seed: int = DEFAULT_SEED, scans: int = 3) -> Vectors:
@@ -49,13 +48,12 @@ def spread_seeds(vectors: Vectors, k: int, seed: int = DEFAULT_SEED, scans: int
     to their squared distance from those drawn so far. The candidates, weighted by the documents
     nearest to them, are then reduced to ``k`` by k-means++.
     """
-    vectors = vectors.checkpoint()
-    picks = [row.doc_id for row in _draw(vectors.rows, [(1, seed)], []).collect()]
+    picks = [row.doc_id for row in draw_seeds(vectors, [(1, seed)]).collect()]
     if not picks:
         return _as_centres(vectors, picks)
     with open_space(vectors, 1 + 2 * k * scans) as space:
         for scan in range(scans + 1):
-            [candidates] = space.place(_as_centres(vectors, picks).with_key("run", "0"), 1)
+            [candidates] = space.seed(_numbered(vectors, picks).selectExpr("*", "0 AS run"), 1)
             labels = candidates.assignments()
             if scan < scans:
                 picks += _draw_by_distance(labels, 2 * k, seed + scan)
@@ -66,13 +64,17 @@ def spread_seeds(vectors: Vectors, k: int, seed: int = DEFAULT_SEED, scans: int
     return _as_centres(vectors, [picks[position] for position in chosen])
 
 
-def _as_centres(vectors: Vectors, doc_ids: list[int]) -> Vectors:
-    picks = local_table(
+def _numbered(vectors: Vectors, doc_ids: list[int]) -> DataFrame:
+    return local_table(
         vectors.rows.sparkSession,
         doc_id=np.array(doc_ids, np.int64),
         cluster=np.arange(len(doc_ids), dtype=np.int32),
     )
-    return vectors.rekey(lambda table: table.join(F.broadcast(picks), "doc_id"))
+
+
+def _as_centres(vectors: Vectors, doc_ids: list[int]) -> Vectors:
+    picks = F.broadcast(_numbered(vectors, doc_ids))
+    return vectors.rekey(lambda table: table.join(picks, "doc_id"))
 
 
 def _draw_by_distance(labels: DataFrame, n: int, seed: int) -> list[int]:
@@ -84,10 +86,9 @@ def _draw_by_distance(labels: DataFrame, n: int, seed: int) -> list[int]:
 
 
 def _gaps(candidates: Vectors, n: int) -> np.ndarray:
-    stored = Vectors(checkpoint(candidates.rows), checkpoint(candidates.cells))
-    points = stored.rekey(lambda table: table.withColumnRenamed("cluster", "candidate"))
+    found = Scorer(candidates).distances(candidates.rename("cluster", "candidate"))
     gaps = np.zeros((n, n))
-    for row in distances(points, stored).select("candidate", "cluster", "sq_dist").collect():
+    for row in found.select("candidate", "cluster", "sq_dist").collect():
         gaps[row.candidate, row.cluster] = row.sq_dist
     return np.where(gaps < NOISE_FLOOR, 0, gaps)
 

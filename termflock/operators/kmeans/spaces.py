@@ -2,25 +2,28 @@
 
 from contextlib import AbstractContextManager, closing
 
-from termflock.operators.blocks import Blocks, number_features
+from termflock.operators.blocks import Blocks
 from termflock.operators.kmeans.block_space import BlockSpace
 from termflock.operators.kmeans.join_space import JoinSpace
 from termflock.operators.kmeans.protocol import Space
-from termflock.operators.vectors import StoredVectors, Vectors
-from termflock.plans.joins import Lookup, broadcast_limit
+from termflock.operators.matrices import Dimensions
+from termflock.operators.vectors import Vectors
+from termflock.plans.joins import Lookup
 
 
 def open_space(
-    vectors: StoredVectors, k: int, *starts: Vectors, spherical: bool = False
+    vectors: Vectors, k: int, *starts: Lookup, spherical: bool = False
 ) -> AbstractContextManager[Space]:
     """Cache ``vectors`` for passes with up to ``k`` centres.
 
-    ``starts`` are centres that may hold features which the corpus lacks. Dense centres are
+    ``starts`` are stored centres, which may hold features that the corpus lacks. Dense centres are
     broadcast if they fit within the limit, as hashed ones do for a moderate ``k`` at any corpus
     size. An exact vocabulary outgrows it sooner or later, and the centres then stay a table.
     """
-    dims, n_dims = number_features(vectors, *starts)
-    if 8 * k * n_dims > broadcast_limit(dims.sparkSession):
+    vectors = vectors.keep("doc_id", "segment")
+    if vectors.row_form is None:
+        vectors = vectors.checkpoint()
+    dims = Dimensions.if_small(k, vectors.used_features(), *starts)
+    if dims is None:
         return closing(JoinSpace(vectors, k, spherical))
-    lookup = Lookup(dims, *vectors.segment, "feature")
-    return closing(BlockSpace(Blocks.pack(vectors, lookup), lookup, spherical))
+    return closing(BlockSpace(Blocks.pack(vectors, dims), dims, vectors.segment, spherical))

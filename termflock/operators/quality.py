@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from termflock.functions.numeric import NOISE_FLOOR, denoised
 from termflock.operators.centroids import centroids_with_errors
 from termflock.operators.distances import distances
+from termflock.operators.scoring import Scorer
 from termflock.operators.vectors import Vectors
 from termflock.plans.joins import Lookup
 from termflock.plans.layout import local_table
@@ -25,11 +26,11 @@ def silhouettes(members: Vectors) -> DataFrame:
     centroid plus their variance, so the score is exact and linear in the number of members.
     """
     centres, errors = centroids_with_errors(members)
-    points = members.rekey(lambda table: table.withColumnRenamed("cluster", "own"))
+    points = members.rename("cluster", "own")
     mean_distance = "sq_dist + error / size"
     per_member = (
         Lookup(errors, "cluster")
-        .join(distances(points, centres))
+        .join(Scorer(centres).distances(points))
         .groupBy(*points.keys)
         .agg(
             F.expr(f"max(try_divide(({mean_distance}) * size, size - 1)) FILTER (WHERE cluster = own) a"),
@@ -46,7 +47,7 @@ def separation(members: Vectors) -> DataFrame:
     """For two clusters, the ``dist`` between their centroids and their summed radii over it."""
     centres, errors = centroids_with_errors(members)
     radii = Lookup(errors.selectExpr("cluster", "sqrt(error / size) AS radius"), "cluster").hinted
-    points = centres.rekey(lambda table: table.withColumnRenamed("cluster", "cluster_a"))
+    points = centres.rename("cluster", "cluster_a")
     return (
         distances(points, centres)
         .where("cluster_a < cluster")

@@ -1,5 +1,7 @@
 """Short dense stand-ins for long sparse vectors."""
 
+from contextlib import closing
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termflock.functions.sparse import list_array
-from termflock.operators.blocks import Block, Blocks, number_features
+from termflock.operators.blocks import Block, Blocks
+from termflock.operators.matrices import Dimensions
 from termflock.operators.vectors import Vectors
-from termflock.plans.joins import Lookup, broadcast_limit
+from termflock.plans.joins import broadcast_limit
 
 # A 64-bit hash gives each feature one byte per band: a sign and one of up to 128 positions.
 BANDS = 8
@@ -57,26 +60,20 @@ def latent_coordinates(vectors: Vectors, rank: int, scans: int = 5, seed: int =
     scan multiplies a thin basis by XᵀX. Features are folded first if that basis would exceed the
     broadcast limit.
     """
-    vectors = vectors.checkpoint()
     n_directions = rank + OVERSAMPLING
-    max_dims = max(broadcast_limit(vectors.rows.sparkSession) // (8 * n_directions), n_directions)
-    numbered, n_dims = number_features(vectors)
-    if n_dims > max_dims:
-        return latent_coordinates(fold_features(vectors, max_dims - 1), rank, scans, seed)
-
-    dims = Lookup(numbered, "feature")
-    blocks = Blocks.pack(vectors, dims)
-    # Ordering by the features' hashes makes the start independent of how they were numbered.
-    hashes = dims.table.selectExpr("dim", "xxhash64(feature) AS hash").toArrow()
-    product = np.empty((n_directions, n_dims))
-    product[:, hashes.sort_by("hash")["dim"].to_numpy()] = np.random.default_rng(seed).normal(
-        size=product.shape
-    )
-    for _ in range(scans):
-        basis = np.ascontiguousarray(np.linalg.qr(product.T).Q.T)
-        product = blocks.sum(basis, _add_gram_product, basis.size).reshape(basis.shape)
+    dims = Dimensions.if_small(n_directions, vectors.used_features())
+    if dims is None:
+        width = max(broadcast_limit(vectors.rows.sparkSession) // (8 * n_directions), 1)
+        vectors = fold_features(vectors, width)
+        dims = Dimensions(pa.array(range(width), pa.int32()), np.arange(width), n_segments=1)
+
+    product = dims.noise(seed, n_directions)
+    with closing(Blocks.pack(vectors, dims)) as blocks:
+        for _ in range(scans):
+            basis = np.ascontiguousarray(np.linalg.qr(product.T).Q.T)
+            product = blocks.sum(basis, _add_gram_product, basis.size).reshape(basis.shape)
     rotation = np.linalg.eigh(basis @ product.T).eigenvectors[:, ::-1][:, :rank]
-    directions = np.zeros((rank, n_dims))
+    directions = np.zeros((rank, len(dims)))
     directions[: rotation.shape[1]] = rotation.T @ basis
     return blocks.map(directions, _coordinates, "doc_id bigint, coordinates array<double>")
 

@@ -31,8 +31,8 @@ def sweep_k(
     vectors: Vectors, ks: Sequence[int], max_passes: int = DEFAULT_PASSES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Fit every feasible ``k`` in the same scans, and compare errors and extreme cluster sizes."""
-    vectors = vectors.checkpoint()
-    ks = [k for k in ks if k <= vectors.n_rows]
+    n_docs = vectors.rows.count()
+    ks = [k for k in ks if k <= n_docs]
     fits = kmeans_runs(vectors, [(k, seed) for k in ks], max_passes)
     rows = [
         (k, fit.wssse, fit.sizes().min(), fit.sizes().max(), fit.passes) for k, fit in zip(ks, fits)

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termflock.plans.checkpoints import checkpoint_with
+from termflock.functions.sparse import SparseRows, read_cells
+from termflock.plans.checkpoints import checkpoint
 from termflock.plans.joins import Lookup
 
 
-@dataclass(frozen=True)
+class RowForm(NamedTuple):
+    """Vectors as one row each: their keys and a ``vector`` column, and how a task decodes that."""
+
+    table: DataFrame
+    decode: Callable[[pa.Array], tuple[SparseRows, pa.Array]]
+
+
 class Vectors:
     """Sparse vectors as two tables, so that no vector ever has to fit in one row.
 
@@ -20,12 +29,13 @@ class Vectors:
     documents or ``cluster`` for centres, plus any attributes. ``cells`` holds the same columns
     with a ``feature`` and its ``weight``; a feature without a cell weighs 0.
 
-    The optional key ``segment``, a small number from 0, divides vectors into sets that are
+    The optional key ``segment``, numbered from 0 without gaps, divides vectors into sets that are
     clustered independently: a document is only compared with centres of its own segment.
     """
 
-    rows: DataFrame
-    cells: DataFrame
+    def __init__(self, rows: DataFrame, cells: DataFrame):
+        self.rows = rows
+        self.cells = cells
 
     @staticmethod
     def from_cells(cells: DataFrame) -> Vectors:
@@ -34,15 +44,9 @@ class Vectors:
 
     @staticmethod
     def from_padded(table: DataFrame) -> Vectors:
-        """The inverse of :meth:`padded`."""
+        """Vectors from a stored copy of their :meth:`padded` form."""
         rows = table.where("feature IS NULL").drop("feature", "weight")
-        return Vectors(rows, table.where("feature IS NOT NULL"))
-
-    @staticmethod
-    def from_arrays(table: DataFrame, column: str) -> Vectors:
-        """Vectors from a dense array column; a value's position is its feature."""
-        values = F.expr(f"posexplode(CAST(`{column}` AS array<double>)) AS (feature, weight)")
-        return Vectors(table.drop(column), table.select("*", values).drop(column))
+        return StoredVectors(rows, table.where("feature IS NOT NULL"))
 
     @property
     def keys(self) -> list[str]:
@@ -54,8 +58,13 @@ class Vectors:
         """``["segment"]`` for segmented vectors, otherwise empty."""
         return [name for name in self.keys if name == "segment"]
 
+    @property
+    def row_form(self) -> RowForm | None:
+        """The vectors as one row each, if that takes no shuffle."""
+        return None
+
     def rekey(self, change: Callable[[DataFrame], DataFrame]) -> Vectors:
-        """Apply a transformation that involves only key columns to both tables."""
+        """Apply a transformation that involves only key columns."""
         return Vectors(change(self.rows), change(self.cells))
 
     def where(self, condition: Column | str) -> Vectors:
@@ -66,9 +75,22 @@ class Vectors:
         """Add or replace a key column, given as SQL."""
         return self.rekey(lambda table: table.withColumn(name, F.expr(value)))
 
-    def drop(self, *keys: str) -> Vectors:
-        """Remove attributes that are not needed to tell the vectors apart."""
-        return self.rekey(lambda table: table.drop(*keys))
+    def rename(self, old: str, new: str) -> Vectors:
+        """Rename a key column."""
+        return self.rekey(lambda table: table.withColumnRenamed(old, new))
+
+    def keep(self, *keys: str) -> Vectors:
+        """Drop all other key columns; ``keys`` must still tell the vectors apart."""
+        others = [name for name in self.keys if name not in keys]
+        return self.rekey(lambda table: table.drop(*others)) if others else self
+
+    def attach(self, attributes: Lookup, how: str = "inner") -> Vectors:
+        """Join a table to the keys, adding its columns to them."""
+        return self.rekey(lambda table: attributes.join(table, how))
+
+    def checkpoint(self) -> Vectors:
+        """Compute the rows and cells once, for repeated use."""
+        return StoredVectors(checkpoint(self.rows), checkpoint(self.cells))
 
     def union(self, other: Vectors) -> Vectors:
         """These vectors and the others."""
@@ -78,20 +100,25 @@ class Vectors:
         """The cells joined to a per-feature or per-vector table."""
         return lookup.join(self.cells, how)
 
-    def attach(self, attributes: DataFrame) -> Vectors:
-        """Keep the documents listed in ``attributes`` and add its columns to their keys."""
-        lookup = Lookup(attributes, "doc_id")
-        return Vectors(lookup.join_even(self.rows), self.join_cells(lookup))
-
     def reweigh(self, lookup: Lookup, weight: str, how: str = "inner") -> Vectors:
         """Recompute the weights as SQL over the cells joined to ``lookup``."""
         cells = self.join_cells(lookup, how)
         return Vectors(self.rows, cells.selectExpr(*self.keys, "feature", f"{weight} AS weight"))
 
+    def unit_length(self) -> Vectors:
+        """Scale every document to Euclidean length 1; zero vectors stay zero."""
+        lengths = self.cells.groupBy("doc_id").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+        return self.reweigh(Lookup(lengths.where("length > 0"), "doc_id"), "weight / length")
+
     def padded(self) -> DataFrame:
         """The cells plus one null cell per vector, so that grouping sees zero vectors too."""
         return self.cells.unionByName(self.rows, allowMissingColumns=True)
 
+    def used_features(self) -> Lookup:
+        """The features in use, per segment if there are any. A null may stand for no feature."""
+        on = [*self.segment, "feature"]
+        return Lookup(self.padded().select(*on).distinct(), *on)
+
     def sums(self, **terms: str) -> DataFrame:
         """One row per vector with each SQL term summed over its cells, 0 without any."""
         columns = [F.expr(f"coalesce(sum({sql}), 0) AS {name}") for name, sql in terms.items()]
@@ -108,19 +135,43 @@ class Vectors:
             *self.keys, "cells.feature AS features", "cells.weight AS weights"
         )
 
-    def checkpoint(self) -> StoredVectors:
-        """Compute the vectors once, for repeated use."""
-        rows, row_count = checkpoint_with(self.rows, n="count(*)")
-        cells, cell_count = checkpoint_with(self.cells, n="count(*)")
-        return StoredVectors(rows, cells, row_count["n"], cell_count["n"])
+    def gather(self) -> RowForm:
+        """The vectors, which must be of bounded size, as one row each; by a shuffle if need be."""
+        vector = "struct(features, weights) AS vector"
+        return self.row_form or RowForm(self.packed().selectExpr(*self.keys, vector), read_cells)
 
 
-@dataclass(frozen=True)
 class StoredVectors(Vectors):
-    """Checkpointed vectors of known size."""
+    """Vectors that are read straight from storage, so there is no point in storing them again."""
 
-    n_rows: int
-    n_cells: int
-
-    def checkpoint(self) -> StoredVectors:
+    def checkpoint(self) -> Vectors:
         return self
+
+
+class DenseVectors(Vectors):
+    """Vectors that come as an array of numbers; a value's position is its feature."""
+
+    def __init__(self, table: DataFrame, column: str):
+        self._table = table
+        self._column = column
+        self._values = f"CAST(`{column}` AS array<double>)"
+        self.rows = table.drop(column)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        return self._table.selectExpr(*self.keys, f"posexplode({self._values}) AS (feature, weight)")
+
+    @property
+    def row_form(self) -> RowForm:
+        features = f"slice(sequence(0, size({self._values})), 1, size({self._values}))"
+        vector = f"struct({features} AS features, {self._values} AS weights) AS vector"
+        return RowForm(self._table.selectExpr(*self.keys, vector), read_cells)
+
+    def rekey(self, change: Callable[[DataFrame], DataFrame]) -> DenseVectors:
+        return DenseVectors(change(self._table), self._column)
+
+    def unit_length(self) -> DenseVectors:
+        length = f"sqrt(aggregate({self._values}, 0D, (total, x) -> total + x * x))"
+        lengths = f"array_repeat({length}, size({self._values}))"
+        scaled = f"zip_with({self._values}, {lengths}, (x, length) -> IF(length > 0, x / length, 0))"
+        return DenseVectors(self._table.withColumn(self._column, F.expr(scaled)), self._column)

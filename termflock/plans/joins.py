@@ -7,7 +7,9 @@ of the corpus to one task. The same holds for a large cluster or a much-reviewed
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
@@ -16,7 +18,7 @@ from termflock.plans.checkpoints import checkpoint, checkpoint_with
 from termflock.plans.layout import shuffle_width
 
 LIMIT_SETTING = "spark.termflock.broadcastBytes"
-DEFAULT_LIMIT = 128 * 2**20
+DEFAULT_LIMIT = 256 * 2**20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -50,16 +52,23 @@ class Lookup:
         )
         self.n_rows: int = size["n_rows"]
         self._payload_bytes = size["widest"]
-        self._small = size["n_bytes"] <= broadcast_limit(table.sparkSession)
+        self.small: bool = size["n_bytes"] <= broadcast_limit(table.sparkSession)
+
+    @cached_property
+    def local(self) -> pa.Table:
+        """The table in this process's memory, which is only allowed if it is ``small``."""
+        if not self.small:
+            raise ValueError(f"the table exceeds {LIMIT_SETTING}")
+        return self.table.toArrow().combine_chunks()
 
     @property
     def hinted(self) -> DataFrame:
         """The table, marked for a broadcast if it is within the limit and for a shuffle if not."""
-        return F.broadcast(self.table) if self._small else self.table.hint("merge")
+        return F.broadcast(self.table) if self.small else self.table.hint("merge")
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the table, however uneven their keys are."""
-        if self._small:
+        if self.small:
             return self.join_even(rows, how)
         return SkewSplit.of(rows, self.on, self._payload_bytes).join(self.table, how)
 

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from termflock.operators import features, sketches
 from termflock.operators.centroids import centroids, truncate
-from termflock.operators.distances import assign
 from termflock.operators.kmeans import refine
-from termflock.operators.labelling import label_texts
 from termflock.operators.members import sample_documents
 from termflock.operators.reduction import latent_coordinates, random_projection
+from termflock.operators.scoring import Scorer
 from termflock.operators.topics import fit_topics
 from termflock.operators.trends import by_month
 from termflock.operators.tuning import best_restart
-from termflock.operators.vectors import Vectors
+from termflock.operators.vectors import DenseVectors
 from termflock.queries import inputs
 from termflock.sources.models import write_centres
 
@@ -42,7 +41,7 @@ def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """How far each cluster's reviews spread around the analyst's centre, to set outlier limits."""
-    labelled = label_texts(inputs.reviews(spark, folder), inputs.given_centres(spark, folder))
+    labelled = Scorer(inputs.given_centres(spark, folder)).label(inputs.reviews(spark, folder))
     return sketches.distance_quantiles(labelled, QUANTILES).withColumnRenamed("cluster", "topic")
 
 
@@ -51,7 +50,7 @@ def sampled_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     docs = inputs.reviews(spark, folder)
     sample = sample_documents(docs, SAMPLE_FRACTION, SAMPLE_AT_LEAST, SEED)
     fit = refine(features.word_counts(sample), inputs.given_centres(spark, folder))
-    labelled = label_texts(docs, fit.centres())
+    labelled = Scorer(fit.centres()).assign(features.word_counts(docs))
     return labelled.selectExpr("doc_id AS review_id", "cluster AS topic", "sq_dist")
 
 
@@ -60,13 +59,12 @@ def compact_centroid_assign(
 ) -> DataFrame:
     """Label the corpus from topic centroids cut to a fixed size, and write those centroids."""
     docs = inputs.reviews(spark, folder)
-    fitted = features.TfIdf.fit(docs)
+    fitted = features.fit_tfidf(docs)
     full = centroids(fitted.transform(docs.join(inputs.tags(spark, folder), "doc_id")))
     path = f"{inputs.output_folder(spark, output)}/centres"
     compact = write_centres(truncate(full, COMPACT_TERMS), path)
-    return assign(fitted.transform(docs), compact).selectExpr(
-        "doc_id AS review_id", "cluster AS topic"
-    )
+    labels = Scorer(compact).assign(fitted.transform(docs))
+    return labels.selectExpr("doc_id AS review_id", "cluster AS topic")
 
 
 def projected_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,9 +75,9 @@ def projected_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def latent_space_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster reviews by direction in a low-rank space, where related words count as similar."""
-    vectors = features.unit_length(features.tfidf(inputs.reviews(spark, folder)))
-    latent = Vectors.from_arrays(latent_coordinates(vectors, LATENT_RANK), "coordinates")
-    best, _ = best_restart(features.unit_length(latent), N_TOPICS, range(SEED, SEED + 3))
+    vectors = features.tfidf(inputs.reviews(spark, folder)).unit_length()
+    latent = DenseVectors(latent_coordinates(vectors, LATENT_RANK), "coordinates")
+    best, _ = best_restart(latent.unit_length(), N_TOPICS, range(SEED, SEED + 3))
     return best.assignments().selectExpr("doc_id AS review_id", "cluster", "sq_dist")
 
 

@@ -106,8 +106,8 @@ TFIDF_WEIGHTS_SQL = f"WITH {sql.TFIDF} SELECT doc_id AS review_id, term, weight
 
 def frozen_idf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Weigh newly added reviews in the stored corpus's TF-IDF space, and count unknown words."""
-    fitted = features.TfIdf.fit(inputs.reviews(spark, folder))
-    weighed = features.weigh_with_coverage(inputs.added_reviews(spark, folder), fitted)
+    idf = features.fit_tfidf(inputs.reviews(spark, folder)).idf
+    weighed = features.weigh_with_coverage(inputs.added_reviews(spark, folder), idf)
     return weighed.withColumnRenamed("doc_id", "event_id")
 
 

@@ -1,6 +1,5 @@
 """Variations on k-means: other starts, other features, other documents, and ways to tune it."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from termflock.operators.kmeans import (
 from termflock.operators.members import largest_cluster, members_of
 from termflock.operators.quality import agreement
 from termflock.operators.summaries import describe_by_weight
-from termflock.operators.vectors import Vectors
+from termflock.operators.vectors import DenseVectors
 from termflock.plans.joins import Lookup
 from termflock.queries import inputs, sql
 from termflock.sources.models import write_centres
@@ -82,7 +81,7 @@ def best_of_restarts(spark: SparkSession, folder: str, output: str | None = None
 
 def unit_length_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster reviews by direction, so that their length does not decide their cluster."""
-    vectors = features.unit_length(features.tfidf(inputs.reviews(spark, folder)))
+    vectors = features.tfidf(inputs.reviews(spark, folder)).unit_length()
     labels = kmeans(vectors, inputs.K, spherical=True).assignments()
     return labels.selectExpr("doc_id AS review_id", "cluster", "dot AS cosine")
 
@@ -90,10 +89,10 @@ def unit_length_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 def pruned_vocabulary_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster by word counts without the rarest and commonest terms, which keeps centres small."""
     docs = inputs.reviews(spark, folder)
-    kept = features.mid_frequency_terms(docs, MIN_REVIEWS_PER_TERM, MAX_SHARE_PER_TERM)
-    fit = kmeans(features.word_counts(docs).reweigh(kept, "weight"), inputs.K)
+    pruned = features.fit_pruned_counts(docs, MIN_REVIEWS_PER_TERM, MAX_SHARE_PER_TERM)
+    fit = kmeans(pruned.transform(docs), inputs.K)
     return describe_by_weight(fit.centres(), fit.totals()).selectExpr(
-        "cluster", "size", "error", f"{kept.n_rows}L AS n_terms", "terms"
+        "cluster", "size", "error", f"{pruned.idf.n_rows}L AS n_terms", "terms"
     )
 
 
@@ -133,7 +132,7 @@ def dense_vector_kmeans(spark: SparkSession, folder: str) -> DataFrame:
         f"""(size(embedding) = {EMBEDDING_WIDTH}
              AND forall(embedding, value -> abs(value) < float('inf'))) IS TRUE"""
     )
-    labels = kmeans(Vectors.from_arrays(table.where(is_valid), "embedding"), inputs.K).assignments()
+    labels = kmeans(DenseVectors(table.where(is_valid), "embedding"), inputs.K).assignments()
     everything = labels.unionByName(table.where(~is_valid), allowMissingColumns=True)
     return everything.selectExpr("doc_id AS vec_id", "cluster", "sq_dist")
 

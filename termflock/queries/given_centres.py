@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termflock.operators import summaries, trends
-from termflock.operators.distances import distances
 from termflock.operators.features import word_counts
-from termflock.operators.labelling import label_texts, labeller
 from termflock.operators.members import largest_cluster, members_of
 from termflock.operators.quality import purity
+from termflock.operators.scoring import Scorer
 from termflock.queries import inputs, sql
 from termflock.sources.reports import read_report, write_report
 from termflock.sources.tables import read_table
@@ -18,8 +17,8 @@ DESCRIBED = f"{LABELLED}, {sql.described('docs_labelled')}"
 
 def _label(spark: SparkSession, folder: str, *columns: str) -> tuple[DataFrame, DataFrame]:
     """The labelled reviews and the list of clusters."""
-    centres = inputs.given_centres(spark, folder)
-    return label_texts(inputs.reviews(spark, folder, *columns), centres), centres.rows
+    scorer = Scorer(inputs.given_centres(spark, folder))
+    return scorer.label(inputs.reviews(spark, folder, *columns)), scorer.clusters
 
 
 def _as_topics(table: DataFrame) -> DataFrame:
@@ -29,7 +28,8 @@ def _as_topics(table: DataFrame) -> DataFrame:
 def centre_distances(spark: SparkSession, folder: str) -> DataFrame:
     """The Euclidean distance from every review to every centre."""
     vectors = word_counts(inputs.reviews(spark, folder))
-    return distances(vectors, inputs.given_centres(spark, folder)).selectExpr(
+    found = Scorer(inputs.given_centres(spark, folder)).distances(vectors)
+    return found.selectExpr(
         "doc_id AS review_id", "cluster AS topic", "sq_dist", "sqrt(sq_dist) AS dist"
     )
 
@@ -89,9 +89,9 @@ LARGEST_CLUSTER_MEMBERS_SQL = f"""
 
 def distinct_review_report(spark: SparkSession, folder: str) -> DataFrame:
     """Describe the clusters with copies counted once, while the overall error counts them all."""
-    centres = inputs.given_centres(spark, folder)
+    scorer = Scorer(inputs.given_centres(spark, folder))
     texts = summaries.collapse_copies(read_table(spark, folder, "reviews").select("text"))
-    return summaries.describe_distinct(label_texts(texts, centres), centres.rows).selectExpr(
+    return summaries.describe_distinct(scorer.label(texts), scorer.clusters).selectExpr(
         "cluster AS topic", "size", "error", "terms", "n_docs AS n_reviews", "wssse"
     )
 
@@ -174,10 +174,10 @@ MONTHLY_TOPIC_TREND_SQL = f"""
 
 def feed_topic_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster shares and fit of stored against newly added reviews, to tell when a refit is due."""
-    centres = inputs.given_centres(spark, folder)
-    label = labeller(centres)
-    stored, added = label(inputs.reviews(spark, folder)), label(inputs.added_reviews(spark, folder))
-    return _as_topics(trends.drift(stored, added, centres.rows))
+    scorer = Scorer(inputs.given_centres(spark, folder))
+    stored = scorer.label(inputs.reviews(spark, folder))
+    added = scorer.label(inputs.added_reviews(spark, folder))
+    return _as_topics(trends.drift(stored, added, scorer.clusters))
 
 
 FEED_TOPIC_DRIFT_SQL = f"""

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from termflock.functions.numeric import denoised
 from termflock.operators import members, quality, summaries, terms, vocabulary
 from termflock.operators.centroids import centroids, centroids_with_errors, heaviest_features
-from termflock.operators.distances import assign, residuals
-from termflock.operators.features import TfIdf, tokenize
+from termflock.operators.features import fit_tfidf, tokenize
+from termflock.operators.scoring import Scorer
 from termflock.queries import inputs, sql
 from termflock.sources.files import replace_table
 
@@ -27,7 +27,7 @@ TOPIC_CENTROIDS_SQL = f"WITH {sql.TAGGED} SELECT * FROM centroids WHERE weight >
 
 def _residuals(spark: SparkSession, folder: str) -> DataFrame:
     vectors = inputs.member_vectors(spark, folder)
-    return residuals(vectors, centroids(vectors))
+    return Scorer(centroids(vectors)).residuals(vectors)
 
 
 def member_residuals(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,9 +169,9 @@ def topic_separation(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_centroid_tagging(spark: SparkSession, folder: str) -> DataFrame:
     """Suggest a topic for every untagged review: the one with the nearest centroid."""
     docs, tags = inputs.reviews(spark, folder), inputs.tags(spark, folder)
-    fitted = TfIdf.fit(docs)
+    fitted = fit_tfidf(docs)
     learned = centroids(fitted.transform(docs.join(tags, "doc_id")))
-    suggested = assign(fitted.transform(docs.join(tags, "doc_id", "left_anti")), learned)
+    suggested = Scorer(learned).assign(fitted.transform(docs.join(tags, "doc_id", "left_anti")))
     suggested = suggested.select("doc_id", "cluster", denoised("sq_dist"))
     return suggested.toDF("review_id", "topic", "sq_dist")
 
@@ -188,7 +188,7 @@ NEAREST_CENTROID_TAGGING_SQL = f"""
 def business_text_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every business's size, squared error and ten describing words, as if it were a cluster."""
     docs = inputs.reviews(spark, folder, "business_id AS cluster")
-    vectors = TfIdf.fit(docs).transform(docs.where("cluster IS NOT NULL"))
+    vectors = fit_tfidf(docs).transform(docs.where("cluster IS NOT NULL"))
     described = summaries.describe_by_weight(*centroids_with_errors(vectors))
     return described.withColumnRenamed("cluster", "business_id")
 

@@ -40,7 +40,7 @@ def hashed_tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def preview_hashed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The first reviews' vectors under the whole corpus's IDF, as a check before a long fit."""
     docs = inputs.reviews(spark, folder)
-    return _as_arrays(features.HashedTfIdf.fit(docs).transform(first_documents(docs, PREVIEW_SIZE)))
+    return _as_arrays(features.fit_hashed_tfidf(docs).transform(first_documents(docs, PREVIEW_SIZE)))
 
 
 def hash_collision_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def hash_collision_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_centroid_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """The heaviest buckets of each topic's hashed centroid, named by the words behind them."""
-    fitted = features.HashedTfIdf.fit(inputs.reviews(spark, folder))
+    fitted = features.fit_hashed_tfidf(inputs.reviews(spark, folder))
     members = inputs.members(spark, folder)
     heaviest = heaviest_features(centroids(fitted.transform(members)), TOP_TERMS)
     return name_buckets(heaviest, members, fitted.n_buckets, "cluster").selectExpr(

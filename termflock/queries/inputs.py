@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termflock.operators.changes import events_of
-from termflock.operators.features import TfIdf
+from termflock.operators.features import fit_tfidf
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import scratch_path
 from termflock.plans.layout import spread
@@ -35,7 +35,7 @@ def members(spark: SparkSession, folder: str) -> DataFrame:
 def member_vectors(spark: SparkSession, folder: str) -> Vectors:
     """TF-IDF vectors of the reviews that have a topic, with the IDF of all reviews."""
     docs = reviews(spark, folder)
-    return TfIdf.fit(docs).transform(docs.join(tags(spark, folder), "doc_id"))
+    return fit_tfidf(docs).transform(docs.join(tags(spark, folder), "doc_id"))
 
 
 def added_reviews(spark: SparkSession, folder: str) -> DataFrame:

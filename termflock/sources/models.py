@@ -7,14 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from termflock.functions.numeric import denoised
-from termflock.operators.distances import assign
-from termflock.operators.features import Features, HashedTfIdf, TfIdf, WordCounts
+from termflock.operators.features import Weighting
 from termflock.operators.kmeans import descend
+from termflock.operators.scoring import Scorer
 from termflock.operators.vectors import Vectors
 from termflock.plans.joins import Lookup
-from termflock.plans.layout import local_table
+from termflock.plans.layout import local_rows
 from termflock.sources.files import replace_table
 
+WEIGHTING_SCHEMA = "n_buckets int, by_length boolean, idf boolean, unseen_idf double, unit boolean"
+
 
 def write_centres(centres: Vectors, path: str) -> Vectors:
     """Write centres as one table, replacing any earlier one, and read them back.
@@ -28,30 +30,32 @@ def write_centres(centres: Vectors, path: str) -> Vectors:
 class Model:
     """Everything needed to label new texts: how to weigh them, and the centres to compare with."""
 
-    features: Features
+    weighting: Weighting
     centres: Vectors
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Replace each document's ``text`` with its ``cluster`` and ``sq_dist``."""
-        route = descend if "path" in self.centres.keys else assign
-        vectors = self.features.transform(docs)
-        return route(vectors, self.centres).select(*vectors.keys, "cluster", denoised("sq_dist"))
+        vectors = self.weighting.transform(docs)
+        if "path" in self.centres.keys:
+            labels = descend(vectors, self.centres)
+        else:
+            labels = Scorer(self.centres).assign(vectors)
+        return labels.select(*vectors.keys, "cluster", denoised("sq_dist"))
 
     def save(self, folder: str) -> None:
-        """Write the tables ``centres``, ``settings`` and, where there is one, ``idf``."""
+        """Write the tables ``centres``, ``weighting`` and, where there is one, ``idf``."""
         write_centres(self.centres, f"{folder}/centres")
-        settings = vars(self.features) | {"features": type(self.features).__name__}
-        if "idf" in settings:
-            replace_table(settings.pop("idf").table, f"{folder}/idf")
-        row = {name: [value] for name, value in settings.items()}
-        replace_table(local_table(self.centres.rows.sparkSession, **row), f"{folder}/settings")
+        w = self.weighting
+        if w.idf:
+            replace_table(w.idf.table, f"{folder}/idf")
+        settings = [(w.n_buckets, w.by_length, w.idf is not None, w.unseen_idf, w.unit)]
+        table = local_rows(self.centres.rows.sparkSession, settings, WEIGHTING_SCHEMA)
+        replace_table(table, f"{folder}/weighting")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Model:
         """Read what :meth:`save` wrote."""
-        settings = spark.read.parquet(f"{folder}/settings").first().asDict()
-        kinds = {kind.__name__: kind for kind in (WordCounts, TfIdf, HashedTfIdf)}
-        kind = kinds[settings.pop("features")]
-        if kind is not WordCounts:
-            settings["idf"] = Lookup(spark.read.parquet(f"{folder}/idf"), "feature")
-        return cls(kind(**settings), Vectors.from_padded(spark.read.parquet(f"{folder}/centres")))
+        settings = spark.read.schema(WEIGHTING_SCHEMA).parquet(f"{folder}/weighting").first()
+        idf = Lookup(spark.read.parquet(f"{folder}/idf"), "feature") if settings.idf else None
+        centres = Vectors.from_padded(spark.read.parquet(f"{folder}/centres"))
+        return cls(Weighting(**settings.asDict() | {"idf": idf}), centres)

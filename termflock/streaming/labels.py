@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termflock.operators.changes import events_of
-from termflock.operators.labelling import labeller
+from termflock.operators.scoring import Scorer
 from termflock.operators.vectors import Vectors
 from termflock.sources.keyed_table import KeyedTable
 from termflock.sources.versions import Versions
@@ -21,7 +21,7 @@ class LabelEvents(StreamJob):
 
     def __init__(self, centres: Vectors, folder: str):
         super().__init__(Versions(centres.rows.sparkSession, folder))
-        self._label = labeller(centres)
+        self._label = Scorer(centres).label
 
     def select(self, stream: DataFrame) -> DataFrame:
         return events_of(stream, "add", "edit").select("event_id", "review_id", "text")
@@ -38,7 +38,7 @@ class SummariseFiles(StreamJob):
 
     def __init__(self, centres: Vectors, folder: str):
         super().__init__(Versions(centres.rows.sparkSession, folder))
-        self._label = labeller(centres)
+        self._label = Scorer(centres).label
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.select("file_id", "path", "text")
@@ -60,7 +60,7 @@ class DailyVolume(StreamJob):
     def __init__(self, centres: Vectors, folder: str):
         self._days = KeyedTable(centres.rows.sparkSession, folder, "event_day", "cluster")
         super().__init__(self._days.versions)
-        self._label = labeller(centres)
+        self._label = Scorer(centres).label
 
     def select(self, stream: DataFrame) -> DataFrame:
         return events_of(stream, "add").selectExpr("date(changed_at) AS event_day", "text")

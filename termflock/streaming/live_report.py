@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termflock.operators.changes import Changes, initial_states, latest_states
-from termflock.operators.labelling import labeller
+from termflock.operators.scoring import Scorer
 from termflock.operators.summaries import describe_tally, nest_report, tally
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint
@@ -23,21 +23,20 @@ class LiveReport(StreamJob):
     def __init__(self, centres: Vectors, folder: str):
         self._reviews = KeyedTable(centres.rows.sparkSession, folder, "review_id")
         super().__init__(self._reviews.versions)
-        self._label = labeller(centres)
-        self._clusters = centres.rows.select("cluster")
+        self._scorer = Scorer(centres)
         self._report_path = f"{folder}/report"
 
     def load(self, reviews: DataFrame) -> None:
         """Label the stored reviews that the stream's changes apply to, unless that has been done."""
         if not self._reviews.exists:
-            labelled = checkpoint(self._label(initial_states(reviews, "text")))
+            labelled = checkpoint(self._scorer.label(initial_states(reviews, "text")))
             self._reviews.upsert(labelled, {"tally": tally(labelled)})
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.select("event_id", "review_id", "change_kind", "changed_at", "text")
 
     def absorb(self, records: DataFrame, batch: int) -> None:
-        incoming = checkpoint(self._label(latest_states(records, "text")))
+        incoming = checkpoint(self._scorer.label(latest_states(records, "text")))
         changes = Changes.between(self._reviews.read_matching(incoming), incoming)
         counted = (
             self.versions.read("tally")
@@ -48,7 +47,7 @@ class LiveReport(StreamJob):
         self._reviews.upsert(changes.states, {"tally": counted.where("n > 0")}, batch=batch)
 
     def publish(self) -> None:
-        described = describe_tally(self.versions.read("tally"), self._clusters)
+        described = describe_tally(self.versions.read("tally"), self._scorer.clusters)
         write_report(nest_report(described, "K-Means"), self._report_path)
 
     def assignments(self) -> DataFrame:

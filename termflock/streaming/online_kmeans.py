@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termflock.operators.changes import events_of
-from termflock.operators.labelling import label_texts
+from termflock.operators.scoring import Scorer
 from termflock.operators.summaries import tally
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint
@@ -38,7 +38,7 @@ class OnlineKMeans(StreamJob):
             if not facts or month > facts["open_month"]:
                 facts = {"open_month": month, "opened_at": self.versions.latest}
             arrivals = records.where(f"month = {month}")
-            moved = self._move(label_texts(arrivals, self.centres_at(facts["opened_at"])))
+            moved = self._move(Scorer(self.centres_at(facts["opened_at"])).label(arrivals))
             finished = batch if month == months[-1] else batch - 1
             facts = facts | {"position": [batch, month], "batch": finished}
             self.versions.commit({"centres": moved}, **facts)
