@@ -39,7 +39,7 @@ def _panel_dots(vectors: Vectors, centres: Vectors, panel: list[int]) -> DataFra
 
 def distances(vectors: Vectors, centres: Vectors) -> DataFrame:
     """One row per vector and ``cluster`` with their ``sq_dist``, ``dot`` and squared lengths."""
-    centres = centres.checkpoint()
+    centres = centres.store()
     clusters = centres.rows.selectExpr("sort_array(collect_set(cluster))").first()[0] or [0]
     panels = [clusters[i : i + PANEL_WIDTH] for i in range(0, len(clusters), PANEL_WIDTH)]
     dots = union_all(_panel_dots(vectors, centres, panel) for panel in panels)
@@ -53,7 +53,7 @@ def assign(vectors: Vectors, centres: Vectors, by_dot: bool = False) -> DataFram
     columns are null if there are no centres.
     """
     keys = vectors.keys
-    centres = centres.checkpoint()
+    centres = centres.store()
     if centres.rows.isEmpty():
         nulls = ("int(NULL) AS cluster", "double(NULL) AS sq_dist", "double(NULL) AS dot")
         return vectors.rows.selectExpr("*", *nulls)
@@ -74,7 +74,7 @@ def assign(vectors: Vectors, centres: Vectors, by_dot: bool = False) -> DataFram
 
 def residuals(members: Vectors, centres: Vectors) -> DataFrame:
     """Each member's ``sq_dist`` to the centre of its own ``cluster``, even if another is nearer."""
-    centres = centres.checkpoint()
+    centres = centres.store()
     on = [*centres.segment, "cluster", "feature"]
     weights = Lookup(centres.cells.selectExpr(*on, "weight AS centre_weight"), *on)
     sums = Vectors(members.rows, members.join_cells(weights, "left")).sums(

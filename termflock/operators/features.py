@@ -232,7 +232,7 @@ def pooled_tfidf(texts: DataFrame) -> Vectors:
     counts = Vectors(
         texts.select("doc_id").distinct(),
         terms.groupBy("doc_id", "feature").agg(F.expr("double(count(*)) AS weight")),
-    ).checkpoint()
+    ).store()
     frequencies = counts.cells.groupBy("feature").agg(F.expr("count(*) AS df"))
     idf = _by_feature(with_idf(frequencies, document_count(counts.rows)))
     lengths = Lookup(counts.sums(n_tokens="weight"), "doc_id")

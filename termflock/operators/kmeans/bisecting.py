@@ -124,7 +124,7 @@ def descend(vectors: Vectors, nodes: Vectors) -> DataFrame:
 
     The leaf that is reached need not be the nearest one overall.
     """
-    nodes = nodes.checkpoint()
+    nodes = nodes.store()
     depth = nodes.rows.selectExpr("max(length(path))").first()[0]
     visit = "struct(cluster, sq_dist, sq_norm + centre_sq_norm AS scale)"
     turn = f"""CASE WHEN NOT map_contains_key(at, path || '0') THEN ''

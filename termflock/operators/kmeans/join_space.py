@@ -27,7 +27,7 @@ class PinnedVectors(Vectors):
     """Vectors whose cells are laid out for the two joins of a pass with up to ``k`` centres."""
 
     def __init__(self, vectors: Vectors, k: int):
-        stored = vectors.checkpoint()
+        stored = vectors.store()
         super().__init__(stored.rows, stored.cells)
         panel_bytes = 8 + 8 * min(k, PANEL_WIDTH)
         self.by_feature = SkewSplit.of(self.cells, [*self.segment, "feature"], panel_bytes).persist()
@@ -50,7 +50,7 @@ class JoinSpace:
         self.vectors.by_document.unpersist()
 
     def seed(self, picks: DataFrame, n_runs: int) -> list[JoinCentres]:
-        seeds = self.vectors.attach(Lookup(picks.drop("segment"), "doc_id")).checkpoint()
+        seeds = self.vectors.attach(Lookup(picks.drop("segment"), "doc_id")).store()
         runs = (seeds.where(f"run = {run}").keep("segment", "cluster") for run in range(n_runs))
         return [JoinCentres(self, centres) for centres in runs]
 
@@ -90,7 +90,7 @@ class JoinCentres:
             sizes_key=f"bit_xor(xxhash64({', '.join(keys)}, size))",
         )
         return Step(
-            centres=JoinCentres(self.space, self._move(totals).checkpoint()),
+            centres=JoinCentres(self.space, self._move(totals).store()),
             totals=lambda: totals,
             sizes=lambda: np.array([row.size for row in sorted(totals.collect())], np.int64),
             **overall,
@@ -136,4 +136,4 @@ class JoinCentres:
         weight = F.expr(f"weight + (2 * cluster - 1) * {NUDGE}D * weight * {noise}")
         start = Vectors(pairs.rows, pairs.cells.withColumn("weight", weight))
         space = JoinSpace(members, 2, self.space.spherical)
-        return JoinCentres(space, start.checkpoint())
+        return JoinCentres(space, start.store())

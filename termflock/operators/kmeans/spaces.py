@@ -22,7 +22,7 @@ def open_space(
     """
     vectors = vectors.keep("doc_id", "segment")
     if vectors.row_form is None:
-        vectors = vectors.checkpoint()
+        vectors = vectors.store()
     dims = Dimensions.if_small(k, vectors.used_features(), *starts)
     if dims is None:
         return closing(JoinSpace(vectors, k, spherical))

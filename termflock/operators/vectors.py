@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termflock.functions.sparse import SparseRows, read_cells
-from termflock.plans.checkpoints import checkpoint
+from termflock.plans.checkpoints import scratch_table
 from termflock.plans.joins import Lookup
 
 
@@ -88,9 +88,9 @@ class Vectors:
         """Join a table to the keys, adding its columns to them."""
         return self.rekey(lambda table: attributes.join(table, how))
 
-    def checkpoint(self) -> Vectors:
+    def store(self) -> Vectors:
         """Compute the rows and cells once, for repeated use."""
-        return StoredVectors(checkpoint(self.rows), checkpoint(self.cells))
+        return StoredVectors(scratch_table(self.rows), scratch_table(self.cells))
 
     def union(self, other: Vectors) -> Vectors:
         """These vectors and the others."""
@@ -144,7 +144,7 @@ class Vectors:
 class StoredVectors(Vectors):
     """Vectors that are read straight from storage, so there is no point in storing them again."""
 
-    def checkpoint(self) -> Vectors:
+    def store(self) -> Vectors:
         return self
 
 

@@ -42,6 +42,17 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def scratch_table(table: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, for large results and for those that feed a loop.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply estimates, so in a loop they soon
+    have millions of digits and planning stalls. A written table has its true size.
+    """
+    path = scratch_path(table.sparkSession, "table")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def checkpoint_with(table: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Checkpoint ``table`` and evaluate SQL aggregates over it in the same job."""
     observation = Observation()

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +15,17 @@ def replace_table(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """``path`` as the operating system knows it, or None if it is on a remote file system."""
+    files, location = _locate(spark, path)
+    address = files.makeQualified(location).toUri()
+    return Path(address.getPath()) if address.getScheme() == "file" else None
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Create a JSON file that appears whole or not at all."""
     files, target = _locate(spark, path)

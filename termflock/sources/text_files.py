@@ -1,27 +1,51 @@
 """Corpora kept as plain text files with one document per line."""
 
+import uuid
+from collections.abc import Iterable, Iterator
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termflock.plans.checkpoints import checkpoint
 from termflock.plans.joins import Lookup
-from termflock.plans.layout import spread
 from termflock.plans.ordering import total_before
+from termflock.sources.files import mounted_path
 
-# A file that lies in a folder named file_id=<number> has that id.
-FILE_ID = "try_cast(regexp_extract(path, '/file_id=(-?[0-9]+)/[^/]*$') AS bigint) AS file_id"
+# A file has an id if it is named file_id=<number>.txt or lies in a folder named file_id=<number>.
+FILE_ID = "try_cast(regexp_extract(path, '/file_id=(-?[0-9]+)([.]txt|/[^/]*)$') AS bigint) file_id"
 
 
-def write_text_files(files: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Unpack a table of ``file_id`` and ``file_text`` into one text file per row.
+def write_text_files(files: DataFrame, folder: str) -> None:
+    """Unpack a table of ``file_id`` and ``file_text`` into ``folder``, one text file per row."""
+    files = files.select("file_id", "file_text")
+    if mounted := mounted_path(files.sparkSession, folder):
+        _write_directly(files, mounted)
+    else:
+        _write_as_partitions(files, folder)
 
-    Every file ends in a line feed, which leaves its lines as they were. Empty files hold no
-    documents and are not written.
-    """
-    without_last_feed = r"IF(endswith(file_text, '\n'), left(file_text, len(file_text) - 1), file_text)"
-    texts = spread(files, "file_id").where("file_text != ''")
-    texts = texts.selectExpr("file_id", f"{without_last_feed} AS value")
-    texts.write.mode(mode).partitionBy("file_id").text(folder)
+
+def _write_directly(files: DataFrame, folder: Path) -> None:
+    # Hadoop starts several processes for each file that it creates on a mounted file system.
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, text in zip(*batch.columns):
+                draft = folder / f".{uuid.uuid4().hex}"
+                draft.write_bytes(text.as_buffer())
+                draft.replace(folder / f"file_id={file_id}.txt")
+            yield batch.select(["file_id"])
+
+    folder.mkdir(parents=True, exist_ok=True)
+    files.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+
+
+def _write_as_partitions(files: DataFrame, folder: str) -> None:
+    # The writer ends every file with a line feed, which leaves its lines as they were. An empty
+    # file would gain a line, so it is left out.
+    value = r"IF(endswith(file_text, '\n'), left(file_text, len(file_text) - 1), file_text) value"
+    texts = files.where("file_text != ''").selectExpr("file_id", value)
+    texts.write.mode("append").partitionBy("file_id").text(folder)
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:

@@ -10,13 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from termflock.plans.checkpoints import checkpoint
 from termflock.sources.versions import Versions
 
-# Repeats may arrive arbitrarily late, so the ids seen so far are never dropped. These settings keep
-# them on disk instead of in the executors' heaps.
-STATE_DEFAULTS = {
+STREAM_DEFAULTS = {
+    # Repeats may arrive arbitrarily late, so the ids seen so far are never dropped. They are kept
+    # on disk instead of in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A batch's files are known by name, so looking them up does not need one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 
@@ -48,7 +50,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or restart the job in the background, with the given Spark trigger."""
         writer = self.select(stream).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        with _defaults(stream.sparkSession, STATE_DEFAULTS):
+        with _defaults(stream.sparkSession, STREAM_DEFAULTS):
             return writer.start(checkpointLocation=f"{self.versions.folder}/_stream")
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -34,7 +34,7 @@ def replay_files(
 ) -> DataFrame:
     """Deliver archived text files to ``inbox`` in order of id, and return the job's result."""
     for delivery in _in_order(files, "file_id", deliveries):
-        write_text_files(delivery, inbox, mode="append")
+        write_text_files(delivery, inbox)
         job = open_job()
         job.catch_up(stream_corpus(files.sparkSession, inbox))
     return job.result()
