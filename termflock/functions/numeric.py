@@ -14,6 +14,11 @@ WEIGHT_DECIMALS = 12
 DISTANCE_DECIMALS = 9
 
 
+def rank_key(sql: str, decimals: int) -> str:
+    """SQL that sorts like ``round(sql, decimals)``, without its slow decimal arithmetic."""
+    return f"rint(({sql}) * 1e{decimals}D)"
+
+
 def denoised(name: str, floor: float = NOISE_FLOOR) -> Column:
     """The named column with values below ``floor`` set to 0."""
     return F.expr(f"IF(`{name}` < {floor}D, 0D, `{name}`) AS `{name}`")

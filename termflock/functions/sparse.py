@@ -33,6 +33,10 @@ class Runs:
         sums[self._filled] = np.add.reduceat(per_cell, self._starts)
         return sums
 
+    def lists(self, per_cell: np.ndarray | pa.Array) -> pa.ListArray:
+        """One value per cell as an Arrow column with one list per row."""
+        return pa.ListArray.from_arrays(np.append(0, self.lengths).cumsum(dtype=np.int32), per_cell)
+
 
 class SparseRows(Runs):
     """Vectors in compressed-row form: each cell has a dimension and a weight."""
@@ -80,6 +84,19 @@ def read_cells(vectors: pa.StructArray) -> tuple[SparseRows, pa.Array]:
     return SparseRows(*(array.to_numpy() for array in arrays)), encoded.dictionary
 
 
+def write_cells(rows: SparseRows, features: pa.Array) -> pa.StructArray:
+    """The inverse of :func:`read_cells`, with each row's features in ascending order."""
+    owners = rows.per_cell(np.arange(len(rows)))
+    order = np.argsort(owners << 32 | ranks(features)[rows.dims])
+    columns = (features.take(rows.dims[order]), rows.weights[order])
+    return pa.StructArray.from_arrays([rows.lists(c) for c in columns], ["features", "weights"])
+
+
+def ranks(distinct: pa.Array) -> np.ndarray:
+    """Each value's position in ascending order; strings compare by code point."""
+    return np.argsort(pc.sort_indices(distinct).to_numpy())
+
+
 def positions(wanted: pa.Array, known: pa.Array) -> np.ndarray:
     """Where each of a few distinct ``wanted`` values stands among many ``known`` ones, or -1."""
     matches = pc.index_in(known, value_set=wanted).fill_null(len(wanted)).to_numpy()
@@ -118,5 +135,4 @@ def nearest(rows: SparseRows, centres: Iterable[np.ndarray], sq_norms: Iterable)
 
 def list_array(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a dense matrix as an Arrow list column."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return Runs(np.full(len(matrix), matrix.shape[1])).lists(matrix.ravel())

@@ -3,20 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SEPARATOR = " "
 DEFAULT_BUCKETS = 2**20
 
 
+def trimmed(text: str = "text") -> Column:
+    """A text without its trailing spaces, or null if it has no tokens.
+
+    Two texts have the same tokens exactly when they are equal in this form.
+    """
+    return F.expr(f"CASE WHEN `{text}` = '' OR rtrim(`{text}`) != '' THEN rtrim(`{text}`) END")
+
+
 def tokens(text: str = "text") -> Column:
     """Split a text column at every space, with no case folding or other cleaning.
 
     Leading and inner empty tokens stay and trailing ones go. An empty text is one empty token;
     a null or all-space text has none.
     """
-    return F.expr(
-        f"""CASE WHEN `{text}` = '' THEN array('')
-                 WHEN rtrim(`{text}`) != '' THEN split(rtrim(`{text}`), ' ')
-                 ELSE array() END"""
-    )
+    return F.coalesce(F.split(trimmed(text), SEPARATOR), F.array())
 
 
 def single_line(text: str = "text") -> Column:

@@ -25,7 +25,6 @@ from termflock.operators.features import Weighting, fit_counts, fit_hashed_tfidf
 from termflock.operators.kmeans import DEFAULT_PASSES, DEFAULT_SEED, Fit, Tree, bisect, kmeans
 from termflock.operators.kmeans.lloyd import check_k, check_passes
 from termflock.operators.members import with_texts
-from termflock.plans.checkpoints import checkpoint
 from termflock.sources.files import replace_table
 from termflock.sources.models import Model
 from termflock.sources.reports import write_report
@@ -90,7 +89,7 @@ class Clustering:
         With ``distinct_docs``, copies of a document count once, except in the overall ``wssse``.
         """
         if not self.mode.hashed and not distinct_docs:
-            return summaries.describe_by_weight(self.fit.centres(), self.fit.totals())
+            return self.fit.describe()
         labelled = with_texts(self.assignments, self.docs)
         clusters = self.docs.sparkSession.range(0, self.k, 1, 1).selectExpr("int(id) AS cluster")
         if not distinct_docs:
@@ -150,7 +149,7 @@ def cluster_text_files(
     """
     find_mode(mode)
     check_passes(max_passes)
-    clustering = cluster_documents(checkpoint(read_corpus(spark, path).select("doc_id", "text")), mode, k, max_passes)
+    clustering = cluster_documents(read_corpus(spark, path), mode, k, max_passes)
     write_report(clustering.report(**options), f"{output}/report")
     return clustering
 

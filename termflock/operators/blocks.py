@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from termflock.functions.sparse import SparseRows
 from termflock.operators.matrices import Dimensions, segments_of
 from termflock.operators.vectors import Vectors
-from termflock.plans.checkpoints import checkpoint
+from termflock.plans.checkpoints import checkpoint_with
 from termflock.plans.joins import broadcast_limit
 from termflock.plans.layout import shuffle_width
 
@@ -33,6 +33,7 @@ BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in BLOCK_FIELDS)
 SLICE_SCHEMA = "slice int, positions binary, amounts binary"
 SLICE_LENGTH = 2**16
 BYTES_PER_SUM = 10
+MIN_BYTES_PER_TASK = 4 * 2**20
 
 
 class Block(NamedTuple):
@@ -52,9 +53,10 @@ class Blocks:
 
     def __init__(self, table: DataFrame):
         self.spark = table.sparkSession
-        self._table = checkpoint(table).persist()
-        self._n_tasks = min(self._table.rdd.getNumPartitions(), shuffle_width(self.spark))
-        self._per_task = self._table.coalesce(max(self._n_tasks, 1))
+        self._table, size = checkpoint_with(table, n_bytes="coalesce(sum(length(weights)), 0)")
+        # Every task returns totals as large as the model, so a scan has only as many as pay off.
+        self._n_tasks = min(2 + size["n_bytes"] // MIN_BYTES_PER_TASK, shuffle_width(self.spark))
+        self._per_task = self._table.persist().coalesce(self._n_tasks)
 
     @classmethod
     def pack(cls, vectors: Vectors, dims: Dimensions) -> Blocks:

@@ -3,16 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflock.functions.numeric import WEIGHT_DECIMALS, denoised
+from termflock.functions.numeric import WEIGHT_DECIMALS, denoised, rank_key
 from termflock.operators.vectors import StoredVectors, Vectors
 from termflock.plans.checkpoints import checkpoint
 from termflock.plans.joins import Lookup
 from termflock.plans.ordering import top_per_group
 
 
-def _moments(members: Vectors) -> Vectors:
-    """Each cluster's mean, with every feature's contribution to the squared error."""
-    sizes = Lookup(members.rows.groupBy("cluster").agg(F.expr("count(*) AS size")), "cluster")
+def _sizes(members: Vectors) -> Lookup:
+    return Lookup(members.rows.groupBy("cluster").agg(F.expr("count(*) AS size")), "cluster")
+
+
+def centroids(members: Vectors) -> Vectors:
+    """The mean vector and the ``size`` of each ``cluster``; absent features count as 0."""
+    sizes = _sizes(members)
+    sums = sizes.join(members.sum_by("cluster"))
+    return Vectors(sizes.table, sums.selectExpr("cluster", "size", "feature", "weight / size weight"))
+
+
+def centroids_with_errors(members: Vectors) -> tuple[Vectors, DataFrame]:
+    """The centroids, and each cluster's ``size`` and squared ``error``, from one scan.
+
+    Members are never joined to their centroid, so this suits any number of clusters.
+    """
+    sizes = _sizes(members)
     held = members.cells.groupBy("cluster", "feature").agg(
         F.expr("count(*) AS n"),
         F.expr("sum(weight) AS total"),
@@ -21,29 +35,15 @@ def _moments(members: Vectors) -> Vectors:
     # The spread among the members with the feature, plus that between them and those without.
     # Neither part is negative, so nothing cancels in a large group of near copies.
     error = "n * variance + total * total / n * (size - n) / size AS error"
-    cells = sizes.join(held).selectExpr(
-        "cluster", "size", "feature", "total / size AS weight", error
-    )
-    return Vectors(sizes.table, cells)
-
-
-def centroids(members: Vectors) -> Vectors:
-    """The mean vector and the ``size`` of each ``cluster``; absent features count as 0."""
-    moments = _moments(members)
-    return Vectors(moments.rows, moments.cells.drop("error"))
-
-
-def centroids_with_errors(members: Vectors) -> tuple[Vectors, DataFrame]:
-    """The centroids, and each cluster's ``size`` and squared ``error``, from one scan."""
-    moments = _moments(members)
-    stored = Vectors(moments.rows, checkpoint(moments.cells))
+    cells = sizes.join(held).selectExpr("cluster", "size", "feature", "total / size weight", error)
+    stored = Vectors(sizes.table, checkpoint(cells))
     errors = stored.sums(error="error").select("cluster", "size", denoised("error"))
     return StoredVectors(stored.rows, stored.cells.drop("error")), errors
 
 
 def heaviest_features(centres: Vectors, n: int) -> DataFrame:
     """The ``n`` heaviest positive cells of each centre, by ``rank``; later features win ties."""
-    order = f"round(weight, {WEIGHT_DECIMALS}) DESC, feature DESC"
+    order = f"{rank_key('weight', WEIGHT_DECIMALS)} DESC, feature DESC"
     return top_per_group(centres.cells.where("weight > 0"), [*centres.segment, "cluster"], order, n)
 
 

@@ -12,11 +12,12 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termflock.functions.sparse import SparseRows, count_items, positions
-from termflock.functions.text import DEFAULT_BUCKETS, bucket, tokens
+from termflock.functions.text import DEFAULT_BUCKETS, SEPARATOR, bucket, tokens, trimmed
 from termflock.operators.vectors import RowForm, Vectors
 from termflock.plans.joins import Lookup
 
@@ -103,36 +104,44 @@ class Weighting:
 
     def cells(self, docs: DataFrame) -> DataFrame:
         """One row per document and ``feature`` with its ``weight``, for an IDF of any size."""
-        bags = bag_of_words(docs, self.n_buckets)
-        weight = "tf" if self.by_length else "double(n)"
-        if self.idf and self.unseen_idf is None:
-            bags, weight = self.idf.join(bags), f"{weight} * idf"
-        elif self.idf:
-            bags = self.idf.join(bags, "left")
-            weight = f"{weight} * coalesce(idf, {self.unseen_idf}D)"
         rows = docs.drop("text")
-        cells = bags.selectExpr(*rows.columns, "feature", f"{weight} AS weight")
+        weight = "tf AS weight" if self.by_length else "double(n) AS weight"
+        counted = bag_of_words(docs, self.n_buckets).selectExpr(*rows.columns, "feature", weight)
+        cells = self.apply_idf(counted)
         return Vectors(rows, cells).unit_length().cells if self.unit else cells
 
-    @cached_property
-    def decoder(self) -> Callable[[pa.ListArray], tuple[SparseRows, pa.Array]]:
-        """The same weights from batches of token lists, for an IDF within the broadcast limit."""
-        by_length, unseen, unit = self.by_length, self.unseen_idf or 0.0, self.unit
-        idf = self.idf and self.idf.table.sparkSession.sparkContext.broadcast(self.idf.local)
+    def apply_idf(self, cells: DataFrame) -> DataFrame:
+        """Multiply each ``weight`` by the IDF of its ``feature``."""
+        if self.idf is None:
+            return cells
+        joined = self.idf.join(cells, "inner" if self.unseen_idf is None else "left")
+        weight = F.expr(f"weight * coalesce(idf, {self.unseen_idf or 0}D)")
+        return joined.withColumn("weight", weight).select(*cells.columns)
+
+    def row_form(self, docs: DataFrame) -> RowForm | None:
+        """The same vectors, built batch by batch; None if the IDF is too large to broadcast."""
+        if self.idf and not self.idf.small:
+            return None
+        hashed, by_length, unit = self.n_buckets is not None, self.by_length, self.unit
+        idf, unseen_idf = self.idf and self.idf.broadcast, self.unseen_idf
 
-        def decode(items: pa.ListArray) -> tuple[SparseRows, pa.Array]:
-            rows, features = count_items(items)
+        def decode(column: pa.Array) -> tuple[SparseRows, pa.Array]:
+            rows, features = count_items(column if hashed else pc.split_pattern(column, SEPARATOR))
             if by_length:
-                rows.weights /= rows.per_cell(items.value_lengths().to_numpy())
+                rows.weights /= rows.per_cell(rows.row_sums(rows.weights))
             if idf:
-                factors = np.append(idf.value["idf"].to_numpy(), unseen)
-                rows.weights *= factors[positions(features, idf.value["feature"])][rows.dims]
+                found = positions(features, idf.value["feature"])[rows.dims]
+                rows.weights *= np.append(idf.value["idf"], unseen_idf or 0)[found]
+                if unseen_idf is None:
+                    rows = rows.renumber(np.where(found >= 0, rows.dims, -1))
             if unit:
                 lengths = np.sqrt(rows.sq_norms())
                 rows.weights /= rows.per_cell(np.where(lengths > 0, lengths, 1))
             return rows, features
 
-        return decode
+        # Whole texts reach Python about twice as fast as lists of their tokens.
+        vector = _occurrences(self.n_buckets) if hashed else trimmed()
+        return RowForm(docs.withColumn("vector", vector).drop("text"), decode)
 
 
 class TextVectors(Vectors):
@@ -149,10 +158,7 @@ class TextVectors(Vectors):
 
     @cached_property
     def row_form(self) -> RowForm | None:
-        if self.weighting.idf and not self.weighting.idf.small:
-            return None
-        items = _occurrences(self.weighting.n_buckets).alias("vector")
-        return RowForm(self.docs.select(*self.keys, items), self.weighting.decoder)
+        return self.weighting.row_form(self.docs)
 
     def rekey(self, change: Callable[[DataFrame], DataFrame]) -> TextVectors:
         return TextVectors(change(self.docs), self.weighting)
@@ -160,6 +166,20 @@ class TextVectors(Vectors):
     def unit_length(self) -> TextVectors:
         return TextVectors(self.docs, replace(self.weighting, unit=True))
 
+    def sum_by(self, *keys: str) -> DataFrame:
+        if self.weighting.unit:
+            return super().sum_by(*keys)
+        # Sums are linear, so tokens need no counting per text and the IDF is applied afterwards.
+        share = "try_divide(1, size(items))" if self.weighting.by_length else "1D"
+        totals = (
+            self.docs.select(*keys, _occurrences(self.weighting.n_buckets).alias("items"))
+            .selectExpr("*", f"{share} AS share")
+            .selectExpr(*keys, "share", "explode(items) AS feature")
+            .groupBy(*keys, "feature")
+            .agg(F.expr("sum(share) AS weight"))
+        )
+        return self.weighting.apply_idf(totals)
+
     def used_features(self) -> Lookup:
         if self.weighting.idf and self.weighting.unseen_idf is None and not self.segment:
             return self.weighting.idf

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from termflock.functions.numeric import NOISE_FLOOR
 from termflock.functions.sparse import Nearest, nearest
 from termflock.operators.blocks import Block, Blocks
 from termflock.operators.kmeans.protocol import NUDGE, Step
@@ -114,8 +115,12 @@ class BlockCentres:
         keys = {name: segments.astype(np.int32) for name in self.space.segment}
         return local_table(self.space.blocks.spark, **keys, cluster=self.clusters[slots], **columns)
 
-    def vectors(self) -> Vectors:
-        cells = self.space.dims.to_cells(self.space.blocks.spark, self.clusters, self.weights)
+    def vectors(self, heaviest: int | None = None) -> Vectors:
+        weights = self.weights
+        if heaviest and heaviest < weights.shape[1]:
+            lightest = np.partition(weights, -heaviest)[:, [-heaviest]]
+            weights = np.where(weights >= lightest - NOISE_FLOOR, weights, 0)
+        cells = self.space.dims.to_cells(self.space.blocks.spark, self.clusters, weights)
         rows = self._rows()
         return Vectors(rows, cells.select(*rows.columns, "feature", "weight"))
 

@@ -72,7 +72,7 @@ class JoinCentres:
     def _labels(self) -> DataFrame:
         return checkpoint(assign(self.space.vectors, self.table, by_dot=self.space.spherical))
 
-    def vectors(self) -> Vectors:
+    def vectors(self, heaviest: int | None = None) -> Vectors:
         return self.table
 
     def assignments(self) -> DataFrame:

@@ -12,6 +12,7 @@ from termflock.operators.kmeans.protocol import Centres, Step
 from termflock.operators.kmeans.seeding import DEFAULT_SEED, draw_seeds
 from termflock.operators.kmeans.spaces import open_space
 from termflock.operators.matrices import store_centres
+from termflock.operators.summaries import TOP_TERMS, describe_by_weight
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint_with
 from termflock.plans.joins import Lookup
@@ -67,6 +68,10 @@ class Fit:
         """The ``size`` and ``error`` of every ``cluster``, empty ones included."""
         return self._step.totals().withColumn("error", denoised("error"))
 
+    def describe(self, n: int = TOP_TERMS) -> DataFrame:
+        """:meth:`totals` with the ``n`` heaviest ``terms`` of each centre."""
+        return describe_by_weight(self.latest.vectors(heaviest=n), self.totals(), n)
+
     def assignments(self, rescore: bool = False) -> DataFrame:
         """Each document's ``cluster`` and ``sq_dist``; with ``rescore``, by the fitted centres."""
         centres = self.latest if rescore else self.assigned_to

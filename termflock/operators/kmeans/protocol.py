@@ -36,8 +36,11 @@ class Centres(Protocol):
 
     space: Space
 
-    def vectors(self) -> Vectors:
-        """The centres as a table, keyed by ``cluster``."""
+    def vectors(self, heaviest: int | None = None) -> Vectors:
+        """The centres as a table, keyed by ``cluster``.
+
+        If only each centre's ``heaviest`` features are wanted, lighter ones may be left out.
+        """
 
     def assignments(self) -> DataFrame:
         """Each ``doc_id`` with its nearest ``cluster``, ``sq_dist`` and ``dot``."""

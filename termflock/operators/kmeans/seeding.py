@@ -4,6 +4,7 @@ Every draw is a hash of the seed and the document id, so it does not depend on r
 partitioning, and a retried task draws the same again.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,13 +25,18 @@ DEFAULT_SEED = 20181031
 def draw_seeds(vectors: Vectors, runs: Sequence[tuple[int, int]]) -> DataFrame:
     """For the (k, seed) at each position ``run``, the ``doc_id`` that starts each ``cluster``."""
     segment = vectors.segment
-    settings = ", ".join(f"struct({run}, {k}, '{seed}:')" for run, (k, seed) in enumerate(runs))
-    tickets = vectors.rows.selectExpr(
-        "doc_id", *segment, f"inline(array({settings})) AS (run, k, prefix)"
-    )
+    by_seed = defaultdict(list)
+    for run, (k, seed) in enumerate(runs):
+        by_seed[seed].append(f"struct({run} AS run, {k} AS k)")
+    plan = ", ".join(f"'{seed}', array({', '.join(shared)})" for seed, shared in by_seed.items())
+    tickets = vectors.rows.selectExpr("doc_id", *segment, f"explode(map_keys(map({plan}))) AS seed")
     largest = max(k for k, _ in runs)
-    first = top_per_group(tickets, ["run", *segment], "md5(concat(prefix, doc_id))", largest)
-    return first.where("rank <= k").selectExpr("doc_id", "run", *segment, "rank - 1 AS cluster")
+    return (
+        top_per_group(tickets, ["seed", *segment], "md5(concat(seed, ':', doc_id))", largest)
+        .selectExpr("*", f"inline(map({plan})[seed])")
+        .where("rank <= k")
+        .selectExpr("doc_id", "run", *segment, "rank - 1 AS cluster")
+    )
 
 
 def seed_centres(vectors: Vectors, k: int, seed: int = DEFAULT_SEED) -> Vectors:

@@ -21,8 +21,6 @@ def open_space(
     size. An exact vocabulary outgrows it sooner or later, and the centres then stay a table.
     """
     vectors = vectors.keep("doc_id", "segment")
-    if vectors.row_form is None:
-        vectors = vectors.store()
     dims = Dimensions.if_small(k, vectors.used_features(), *starts)
     if dims is None:
         return closing(JoinSpace(vectors, k, spherical))

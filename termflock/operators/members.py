@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflock.functions.numeric import DISTANCE_DECIMALS, denoised
+from termflock.functions.numeric import DISTANCE_DECIMALS, denoised, rank_key
 from termflock.plans.joins import Lookup
 from termflock.plans.ordering import number_rows, top_per_group
 
-ROUNDED_DISTANCE = f"round(sq_dist, {DISTANCE_DECIMALS})"
+ROUNDED_DISTANCE = rank_key("sq_dist", DISTANCE_DECIMALS)
 
 
 def with_texts(labels: DataFrame, docs: DataFrame) -> DataFrame:

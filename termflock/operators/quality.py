@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termflock.functions.numeric import NOISE_FLOOR, denoised
-from termflock.operators.centroids import centroids_with_errors
-from termflock.operators.distances import distances
+from termflock.operators.centroids import centroids
 from termflock.operators.scoring import Scorer
 from termflock.operators.vectors import Vectors
 from termflock.plans.joins import Lookup
@@ -19,22 +18,29 @@ from termflock.plans.layout import local_table
 SAME_POINT = 1e-6
 
 
+def _spreads(members: Vectors) -> tuple[Scorer, Lookup]:
+    """The centroids, and each cluster's ``size`` and ``variance`` around its own."""
+    scorer = Scorer(centroids(members))
+    residuals = scorer.residuals(members).select("cluster", denoised("sq_dist")).groupBy("cluster")
+    spreads = residuals.agg(F.expr("count(*) AS size"), F.expr("avg(sq_dist) AS variance"))
+    return scorer, Lookup(spreads, "cluster")
+
+
 def silhouettes(members: Vectors) -> DataFrame:
     """Each cluster's ``size`` and mean ``silhouette`` under squared Euclidean distance.
 
     The mean squared distance from a point to a cluster's members is its squared distance to their
     centroid plus their variance, so the score is exact and linear in the number of members.
     """
-    centres, errors = centroids_with_errors(members)
+    scorer, spreads = _spreads(members)
     points = members.rename("cluster", "own")
-    mean_distance = "sq_dist + error / size"
+    to_companions = "try_divide((sq_dist + variance) * size, size - 1)"
     per_member = (
-        Lookup(errors, "cluster")
-        .join(Scorer(centres).distances(points))
+        spreads.join(scorer.distances(points))
         .groupBy(*points.keys)
         .agg(
-            F.expr(f"max(try_divide(({mean_distance}) * size, size - 1)) FILTER (WHERE cluster = own) a"),
-            F.expr(f"min({mean_distance}) FILTER (WHERE cluster != own) AS b"),
+            F.expr(f"max({to_companions}) FILTER (WHERE cluster = own) AS a"),
+            F.expr("min(sq_dist + variance) FILTER (WHERE cluster != own) AS b"),
         )
     )
     score = f"coalesce(IF(greatest(a, b) < {NOISE_FLOOR}D, 0, (b - a) / greatest(a, b)), 0)"
@@ -45,11 +51,10 @@ def silhouettes(members: Vectors) -> DataFrame:
 
 def separation(members: Vectors) -> DataFrame:
     """For two clusters, the ``dist`` between their centroids and their summed radii over it."""
-    centres, errors = centroids_with_errors(members)
-    radii = Lookup(errors.selectExpr("cluster", "sqrt(error / size) AS radius"), "cluster").hinted
-    points = centres.rename("cluster", "cluster_a")
+    scorer, spreads = _spreads(members)
+    radii = spreads.hinted.selectExpr("cluster", "sqrt(variance)")
     return (
-        distances(points, centres)
+        scorer.distances(scorer.centres.rename("cluster", "cluster_a"))
         .where("cluster_a < cluster")
         .selectExpr("cluster_a", "cluster AS cluster_b", "sqrt(sq_dist) AS dist")
         .withColumn("dist", denoised("dist", SAME_POINT))

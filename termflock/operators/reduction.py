@@ -3,8 +3,8 @@
 from contextlib import closing
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +31,23 @@ def random_projection(vectors: Vectors, width: int = 256, seed: int = 42) -> Dat
     if width % BANDS or not 1 <= band_width <= 128:
         raise ValueError(f"width must be a multiple of {BANDS} up to {128 * BANDS}, not {width}")
 
+    table, decode = vectors.gather()
+    salt = np.random.default_rng(abs(seed)).integers(2**63, dtype=np.uint64)
+
     @F.arrow_udf("array<double>")
-    def project(hashes: pa.Array, weights: pa.Array) -> pa.Array:
-        draws = hashes.flatten().to_numpy().astype("<i8").view(np.uint8).reshape(-1, BANDS)
-        owners = pc.list_parent_indices(hashes).to_numpy()[:, None]
-        positions = owners * width + np.arange(BANDS) * band_width + (draws >> 1) % band_width
-        amounts = weights.flatten().to_numpy()[:, None] * np.where(draws & 1, 1, -1) / BANDS**0.5
-        images = np.zeros((len(hashes), width))
-        np.add.at(images.reshape(-1), positions.ravel(), amounts.ravel())
-        return list_array(images)
-
-    hashed = vectors.cells.withColumn("feature", F.expr(f"xxhash64(feature, {seed})"))
-    packed = Vectors(vectors.rows, hashed).packed()
-    return packed.select(*vectors.keys, project("features", "weights").alias("projected"))
+    def project(column: pa.Array) -> pa.Array:
+        rows, features = decode(column)
+        hashes = pd.util.hash_array(pd.util.hash_array(features.to_numpy(False)) ^ salt)
+        images = np.zeros((len(rows), BANDS, band_width))
+        starts = rows.per_cell(np.arange(len(rows)) * band_width)
+        for band, draws in enumerate(hashes.astype("<u8").view(np.uint8).reshape(-1, BANDS).T):
+            places, signs = (draws >> 1) % band_width, np.where(draws & 1, 1, -1) / BANDS**0.5
+            amounts = signs[rows.dims] * rows.weights
+            sums = np.bincount(starts + places[rows.dims], amounts, len(rows) * band_width)
+            images[:, band] = sums.reshape(-1, band_width)
+        return list_array(images.reshape(-1, width))
+
+    return table.select(*vectors.keys, project("vector").alias("projected"))
 
 
 def fold_features(vectors: Vectors, width: int) -> Vectors:

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflock.functions.sparse import SparseRows, nearest, positions
+from termflock.functions.sparse import Runs, SparseRows, nearest, positions
 from termflock.operators import distances as by_joins
 from termflock.operators.features import word_counts
 from termflock.operators.matrices import Dimensions, store_centres
@@ -95,8 +95,7 @@ class Scorer:
             rows, features = decode(arrays[0])
             rows = SparseRows(rows.lengths, positions(features, known)[rows.dims], rows.weights)
             counts, *values = score(rows, Matrix(*matrix), *arrays[1:])
-            entries = pa.StructArray.from_arrays(values, ["cluster", "sq_dist"])
-            return pa.ListArray.from_arrays(np.append(0, counts).cumsum(dtype=np.int32), entries)
+            return Runs(counts).lists(pa.StructArray.from_arrays(values, ["cluster", "sq_dist"]))
 
         return table.select(*vectors.keys, F.inline(scores("vector", *columns)))
 

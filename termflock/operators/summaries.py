@@ -7,7 +7,7 @@ every ``cluster``, so that those without members are reported too.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflock.functions.text import tokens
+from termflock.functions.text import tokens, trimmed
 from termflock.operators.centroids import heaviest_features
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint
@@ -102,9 +102,8 @@ def collapse_copies(docs: DataFrame) -> DataFrame:
 
     Other columns keep their least value.
     """
-    canonical = "IF(text = '', '', nullif(rtrim(text), '')) AS text"
     others = [F.min(name).alias(name) for name in docs.columns if name != "text"]
-    return docs.groupBy(F.expr(canonical)).agg(F.expr("count(*) AS copies"), *others)
+    return docs.groupBy(trimmed().alias("text")).agg(F.expr("count(*) AS copies"), *others)
 
 
 def describe_distinct(labelled: DataFrame, clusters: DataFrame, n: int = TOP_TERMS) -> DataFrame:

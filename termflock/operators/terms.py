@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflock.functions.numeric import WEIGHT_DECIMALS
+from termflock.functions.numeric import WEIGHT_DECIMALS, rank_key
 from termflock.functions.text import bucket, tokens
 from termflock.operators.features import bag_of_words, explode_tokens
 from termflock.operators.summaries import TOP_TERMS
@@ -36,7 +36,7 @@ def most_distinctive(members: DataFrame, n: int = TOP_TERMS) -> DataFrame:
             "coalesce(try_divide(others, everyone - size), 0) AS outside",
         )
     )
-    order = f"round(inside - outside, {WEIGHT_DECIMALS}) DESC, term DESC"
+    order = f"{rank_key('inside - outside', WEIGHT_DECIMALS)} DESC, term DESC"
     return top_per_group(shares.where("inside > outside"), ["cluster"], order, n)
 
 

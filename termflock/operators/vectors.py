@@ -6,11 +6,12 @@ from collections.abc import Callable
 from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termflock.functions.sparse import SparseRows, read_cells
+from termflock.functions.sparse import SparseRows, positions, read_cells, write_cells
 from termflock.plans.checkpoints import scratch_table
 from termflock.plans.joins import Lookup
 
@@ -31,11 +32,15 @@ class Vectors:
 
     The optional key ``segment``, numbered from 0 without gaps, divides vectors into sets that are
     clustered independently: a document is only compared with centres of its own segment.
+
+    Vectors that each stem from one input row also have a ``row_form``, which lets operators work on
+    whole vectors without a shuffle.
     """
 
-    def __init__(self, rows: DataFrame, cells: DataFrame):
+    def __init__(self, rows: DataFrame, cells: DataFrame, row_form: RowForm | None = None):
         self.rows = rows
         self.cells = cells
+        self.row_form = row_form
 
     @staticmethod
     def from_cells(cells: DataFrame) -> Vectors:
@@ -58,11 +63,6 @@ class Vectors:
         """``["segment"]`` for segmented vectors, otherwise empty."""
         return [name for name in self.keys if name == "segment"]
 
-    @property
-    def row_form(self) -> RowForm | None:
-        """The vectors as one row each, if that takes no shuffle."""
-        return None
-
     def rekey(self, change: Callable[[DataFrame], DataFrame]) -> Vectors:
         """Apply a transformation that involves only key columns."""
         return Vectors(change(self.rows), change(self.cells))
@@ -105,6 +105,26 @@ class Vectors:
         cells = self.join_cells(lookup, how)
         return Vectors(self.rows, cells.selectExpr(*self.keys, "feature", f"{weight} AS weight"))
 
+    def renumber(self, ids: Lookup) -> Vectors:
+        """Replace each feature with its ``id`` in a table, leaving out those that have none."""
+        cells = self.join_cells(ids).selectExpr(*self.keys, "id AS feature", "weight")
+        if not (self.row_form and ids.small):
+            return Vectors(self.rows, cells)
+        (table, decode), shared = self.row_form, ids.broadcast
+
+        def renumbered(vectors: pa.Array) -> tuple[SparseRows, pa.Array]:
+            rows, features = decode(vectors)
+            found = positions(features, shared.value["feature"])
+            kept = np.where(found >= 0, np.cumsum(found >= 0) - 1, -1)
+            numbers = shared.value["id"].take(found[found >= 0]).combine_chunks()
+            return rows.renumber(kept[rows.dims]), numbers
+
+        return Vectors(self.rows, cells, RowForm(table, renumbered))
+
+    def sum_by(self, *keys: str) -> DataFrame:
+        """The cells of the sum of each group's vectors."""
+        return self.cells.groupBy(*keys, "feature").agg(F.expr("sum(weight) AS weight"))
+
     def unit_length(self) -> Vectors:
         """Scale every document to Euclidean length 1; zero vectors stay zero."""
         lengths = self.cells.groupBy("doc_id").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
@@ -129,6 +149,15 @@ class Vectors:
 
         Meant for vectors of bounded size, such as single texts or hashed centres.
         """
+        if self.row_form:
+            table, decode = self.row_form
+            kind = self.cells.schema["feature"].dataType.simpleString()
+
+            @F.arrow_udf(f"features array<{kind}>, weights array<double>")
+            def pack(vectors: pa.Array) -> pa.Array:
+                return write_cells(*decode(vectors))
+
+            return table.select(*self.keys, F.inline(F.array(pack("vector"))))
         cells = "collect_list(IF(feature IS NULL, NULL, struct(feature, weight)))"
         grouped = self.padded().groupBy(*self.keys).agg(F.expr(f"sort_array({cells}) AS cells"))
         return grouped.selectExpr(

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termflock.functions.text import bucket
-from termflock.operators.features import document_count, explode_tokens, tokenize, word_counts
-from termflock.operators.vectors import Vectors
+from termflock.operators.features import document_count, explode_tokens, tokenize
 from termflock.plans.joins import Lookup
 from termflock.plans.layout import local_table
 from termflock.plans.ordering import number_rows
@@ -26,15 +25,8 @@ def vocabulary(docs: DataFrame) -> DataFrame:
 
 
 def term_ids(docs: DataFrame) -> Lookup:
-    """The vocabulary as a lookup from ``feature`` to ``term_id``."""
-    return Lookup(vocabulary(docs).selectExpr("term AS feature", "term_id"), "feature")
-
-
-def count_vectors(docs: DataFrame, ids: Lookup) -> Vectors:
-    """Word-count vectors whose features are the term numbers in ``ids``."""
-    counts = word_counts(docs)
-    cells = counts.join_cells(ids).selectExpr(*counts.keys, "term_id AS feature", "weight")
-    return Vectors(counts.rows, cells)
+    """The vocabulary as a lookup from ``feature`` to ``id``."""
+    return Lookup(vocabulary(docs).selectExpr("term AS feature", "term_id AS id"), "feature")
 
 
 def profile(docs: DataFrame) -> DataFrame:

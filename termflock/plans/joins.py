@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
@@ -61,6 +62,11 @@ class Lookup:
             raise ValueError(f"the table exceeds {LIMIT_SETTING}")
         return self.table.toArrow().combine_chunks()
 
+    @cached_property
+    def broadcast(self) -> Broadcast:
+        """:attr:`local` as a broadcast variable, for use inside Python tasks."""
+        return self.table.sparkSession.sparkContext.broadcast(self.local)
+
     @property
     def hinted(self) -> DataFrame:
         """The table, marked for a broadcast if it is within the limit and for a shuffle if not."""

@@ -10,13 +10,13 @@ from pyspark.sql.types import StructType
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a file scan that has fewer splits than there are cores.
+    """Give every core a share of a file scan whose few splits would leave half of them idle.
 
     Tokenising costs far more than reading, so a small input is worth this shuffle. A large input
     already has enough splits and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def shuffle_width(spark: SparkSession) -> int:

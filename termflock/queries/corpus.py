@@ -77,7 +77,7 @@ def count_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every review as a sparse word-count vector over the sorted vocabulary."""
     docs = inputs.reviews(spark, folder)
     ids = vocabulary.term_ids(docs)
-    packed = vocabulary.count_vectors(docs, ids).packed()
+    packed = features.word_counts(docs).renumber(ids).packed()
     return packed.selectExpr(
         "doc_id AS review_id",
         f"{ids.n_rows}L AS n_terms",

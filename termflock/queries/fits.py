@@ -14,7 +14,6 @@ from termflock.operators.kmeans import (
 )
 from termflock.operators.members import largest_cluster, members_of
 from termflock.operators.quality import agreement
-from termflock.operators.summaries import describe_by_weight
 from termflock.operators.vectors import DenseVectors
 from termflock.plans.joins import Lookup
 from termflock.queries import inputs, sql
@@ -91,7 +90,7 @@ def pruned_vocabulary_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     docs = inputs.reviews(spark, folder)
     pruned = features.fit_pruned_counts(docs, MIN_REVIEWS_PER_TERM, MAX_SHARE_PER_TERM)
     fit = kmeans(pruned.transform(docs), inputs.K)
-    return describe_by_weight(fit.centres(), fit.totals()).selectExpr(
+    return fit.describe().selectExpr(
         "cluster", "size", "error", f"{pruned.idf.n_rows}L AS n_terms", "terms"
     )
 
@@ -110,7 +109,7 @@ def split_largest_topic(spark: SparkSession, folder: str) -> DataFrame:
     topic = largest_cluster(tagged)
     vectors = features.word_counts(members_of(tagged, topic).drop("cluster"))
     fit = kmeans(vectors, inputs.K, allow_fewer=True)
-    return describe_by_weight(fit.centres(), fit.totals()).select(
+    return fit.describe().select(
         "cluster", F.lit(topic).cast("int").alias("topic"), "size", "error", "terms"
     )
 

@@ -68,7 +68,9 @@ def top_terms_by_weight(spark: SparkSession, folder: str) -> DataFrame:
     """The ten heaviest dimensions of each topic's centroid, with their vocabulary numbers."""
     top = heaviest_features(centroids(inputs.member_vectors(spark, folder)), summaries.TOP_TERMS)
     numbered = vocabulary.term_ids(inputs.reviews(spark, folder)).join_even(top)
-    return numbered.selectExpr("cluster AS topic", "rank", "feature AS term", "term_id", "weight")
+    return numbered.selectExpr(
+        "cluster AS topic", "rank", "feature AS term", "id AS term_id", "weight"
+    )
 
 
 TOP_TERMS_BY_WEIGHT_SQL = f"""
