@@ -24,7 +24,7 @@ from termflock.operators import summaries
 from termflock.operators.features import Weighting, fit_counts, fit_hashed_tfidf, fit_tfidf
 from termflock.operators.kmeans import DEFAULT_PASSES, DEFAULT_SEED, Fit, Tree, bisect, kmeans
 from termflock.operators.kmeans.lloyd import check_k, check_passes
-from termflock.operators.members import with_texts
+from termflock.plans.joins import Lookup
 from termflock.sources.files import replace_table
 from termflock.sources.models import Model
 from termflock.sources.reports import write_report
@@ -83,6 +83,15 @@ class Clustering:
         """The weighting and centres, for labelling other texts."""
         return Model(self.weighting, self.fit.centres())
 
+    def labelled_texts(self) -> DataFrame:
+        """The assignments with each document's ``text``."""
+        labels = Lookup(self.assignments, "doc_id")
+        if labels.small or not self.mode.hashed:
+            return labels.join_even(self.docs)
+        # Scoring the texts once more is far cheaper than shuffling them to meet their labels.
+        labelled = self.model().predict(self.docs.selectExpr("*", "text AS original"))
+        return labelled.withColumnRenamed("original", "text")
+
     def describe(self, distinct_docs: bool = False) -> DataFrame:
         """The ``size``, ``error`` and ``terms`` of all ``k`` clusters.
 
@@ -90,7 +99,7 @@ class Clustering:
         """
         if not self.mode.hashed and not distinct_docs:
             return self.fit.describe()
-        labelled = with_texts(self.assignments, self.docs)
+        labelled = self.labelled_texts()
         clusters = self.docs.sparkSession.range(0, self.k, 1, 1).selectExpr("int(id) AS cluster")
         if not distinct_docs:
             return summaries.describe_by_count(labelled, clusters)

@@ -97,7 +97,7 @@ class FrequencyStore:
         return changes.count
 
     def idf(self, since: int = 0) -> DataFrame:
-        """Each ``feature``'s current ``df`` and ``idf``, and its ``old_df`` in version ``since``."""
+        """Each feature's current ``df`` and ``idf``, and its ``old_df`` in version ``since``."""
         old = self._versions.read("frequencies", since).selectExpr("feature", "df AS old_df")
         both = old.unionByName(self._versions.read("frequencies"), allowMissingColumns=True)
         compared = both.groupBy("feature").agg(

@@ -1,12 +1,14 @@
 """Run a table of hand-typed clustering requests against one corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from termflock.functions.text import strict_int
 from termflock.jobs.clustering import MODES, cluster_documents
-from termflock.plans.checkpoints import checkpoint_with, scratch_path
+from termflock.plans.checkpoints import scratch_path
 from termflock.plans.joins import Lookup
+from termflock.plans.layout import map_concurrently
+from termflock.sources.files import make_folder
 from termflock.sources.reports import read_report, write_report
 from termflock.sources.text_files import read_corpus
 
@@ -36,16 +38,11 @@ def run_requests(requests: DataFrame, path: str, output: str) -> DataFrame:
     arguments share one fit.
     """
     spark = requests.sparkSession
-    docs, corpus = checkpoint_with(read_corpus(spark, path).select("doc_id", "text"), n="count(*)")
-    checked = validate_requests(requests, corpus["n"])
+    docs = read_corpus(spark, path)
+    checked = validate_requests(requests, docs.count())
     valid = checked.where("status = 'done'")
     fits = Lookup(valid.groupBy(*ARGUMENTS).agg(F.expr("min(request_id) AS fit")), *ARGUMENTS)
-
-    staging = scratch_path(spark, "fits")
-    spark.range(0).write.json(f"{staging}/fit=-1")
-    for mode, k, max_passes, fit in fits.table.toLocalIterator():
-        write_report(cluster_documents(docs, mode, k, max_passes).report(), f"{staging}/fit={fit}")
-    reports = fits.join(valid).join(read_report(spark, staging, by="fit"), "fit")
+    reports = fits.join(valid).join(_run_fits(docs, fits.table), "fit")
     write_report(reports, f"{output}/reports", by="request_id")
 
     outcomes = read_report(spark, f"{output}/reports", by="request_id").selectExpr(
@@ -56,3 +53,17 @@ def run_requests(requests: DataFrame, path: str, output: str) -> DataFrame:
         "aggregate(clusters, 0D, (total, entry) -> total + entry.error) AS wssse",
     )
     return checked.select("request_id", "status").join(outcomes, "request_id", "left")
+
+
+def _run_fits(docs: DataFrame, fits: DataFrame) -> DataFrame:
+    """One report for each ``fit`` and its arguments."""
+    spark = docs.sparkSession
+    staging = scratch_path(spark, "fits")
+    make_folder(spark, staging)
+
+    def run(row: Row) -> None:
+        report = cluster_documents(docs, row.mode, row.k, row.max_passes).report()
+        write_report(report, f"{staging}/fit={row.fit}")
+
+    map_concurrently(spark, run, fits.toLocalIterator())
+    return read_report(spark, staging, by="fit")

@@ -60,7 +60,7 @@ def resumable_kmeans(
         raise ValueError(f"{folder} holds a run with {progress.versions.facts()['arguments']}")
 
     def save(fit: Fit) -> None:
-        state = Vectors(fit.totals(), fit.centres().cells).padded()
+        state = Vectors(fit.totals().coalesce(1), fit.centres().cells).padded()
         progress.versions.commit({"centres": state}, arguments=arguments, converged=fit.converged)
 
     if progress.passes == 0:

@@ -18,7 +18,8 @@ def centroids(members: Vectors) -> Vectors:
     """The mean vector and the ``size`` of each ``cluster``; absent features count as 0."""
     sizes = _sizes(members)
     sums = sizes.join(members.sum_by("cluster"))
-    return Vectors(sizes.table, sums.selectExpr("cluster", "size", "feature", "weight / size weight"))
+    means = sums.selectExpr("cluster", "size", "feature", "weight / size AS weight")
+    return Vectors(sizes.table, means)
 
 
 def centroids_with_errors(members: Vectors) -> tuple[Vectors, DataFrame]:

@@ -230,7 +230,7 @@ def hashed_tfidf(docs: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> TextVecto
 
 
 def weigh_with_coverage(docs: DataFrame, idf: Lookup) -> DataFrame:
-    """Each document's known ``terms`` and TF-IDF ``weights``, and its ``n_unknown`` other tokens."""
+    """Each document's known ``terms``, their TF-IDF ``weights``, and its ``n_unknown`` tokens."""
     rows = docs.drop("text")
     bags = idf.join(bag_of_words(docs), "left").unionByName(rows, allowMissingColumns=True)
     known = "IF(idf IS NULL, NULL, struct(feature, tf * idf AS weight))"

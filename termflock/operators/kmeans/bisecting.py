@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from contextlib import closing
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termflock.functions.numeric import TIE_TOLERANCE, denoised
-from termflock.operators.distances import distances
 from termflock.operators.kmeans.lloyd import DEFAULT_PASSES, Fit, check_passes, iterate, kmeans
+from termflock.operators.scoring import Scorer
 from termflock.operators.vectors import Vectors
 from termflock.plans.layout import local_table, union_all
 
@@ -42,7 +42,7 @@ class Tree:
         return sorted(unsplit, key=lambda node: node.path)
 
     def assignments(self) -> DataFrame:
-        """Each document's leaf, as ``cluster`` from 0 and ``path``, and ``sq_dist`` to its centre."""
+        """Each document's leaf, as ``cluster`` from 0 and as ``path``, and its ``sq_dist``."""
         return union_all(
             _rename(fit.assignments(), names).select("doc_id", "cluster", "path", "sq_dist")
             for fit, names in _names_by_fit(self.leaves)
@@ -53,7 +53,7 @@ class Tree:
         leaves = self.leaves
         ordered = leaves + [node for node in self.nodes if node not in leaves]
         parts = [
-            fit.assigned_to.vectors().rekey(lambda table, names=names: _rename(table, names))
+            fit.assigned_to.vectors().rekey(partial(_rename, nodes=names))
             for fit, names in _names_by_fit(ordered)
         ]
         return reduce(Vectors.union, parts)
@@ -125,19 +125,21 @@ def descend(vectors: Vectors, nodes: Vectors) -> DataFrame:
     The leaf that is reached need not be the nearest one overall.
     """
     nodes = nodes.store()
-    depth = nodes.rows.selectExpr("max(length(path))").first()[0]
-    visit = "struct(cluster, sq_dist, sq_norm + centre_sq_norm AS scale)"
-    turn = f"""CASE WHEN NOT map_contains_key(at, path || '0') THEN ''
-                    WHEN at[path || '0'].sq_dist - at[path || '1'].sq_dist
-                         > {TIE_TOLERANCE}D * at[path || '1'].scale THEN '1'
-                    ELSE '0' END"""
-    walk = f"aggregate(sequence(0, {depth}), '', (path, level) -> path || {turn})"
+    paths = [row.path for row in sorted(nodes.rows.select("cluster", "path").collect())]
+    numbers = {path: number for number, path in enumerate(paths)}
+    # Nodes go by their numbers. A leaf is its own child, so a walk that reaches one stays there.
+    left, right = (
+        f"array({', '.join(str(numbers.get(path + side, numbers[path])) for path in paths)})[node]"
+        for side in "01"
+    )
+    goes_right = f"sq_dists[{right}] < sq_dists[{left}] * {1 - TIE_TOLERANCE}D"
+    levels = f"sequence(0, {max(map(len, paths))})"
+    walk = f"aggregate({levels}, {numbers['']}, (node, level) -> IF({goes_right}, {right}, {left}))"
     return (
-        distances(vectors, nodes)
-        .join(F.broadcast(nodes.rows.select("cluster", "path")), "cluster")
-        .groupBy(*vectors.keys)
-        .agg(F.expr(f"map_from_entries(collect_list(struct(path, {visit}))) AS at"))
-        .selectExpr("*", f"{walk} AS path")
-        .selectExpr(*vectors.keys, "at[path].cluster AS cluster", "path", "at[path].sq_dist sq_dist")
+        Scorer(nodes)
+        .distance_lists(vectors)
+        .selectExpr("*", f"{walk} AS cluster")
+        .withColumn("path", F.get(F.lit(paths), "cluster"))
+        .selectExpr(*vectors.keys, "cluster", "path", "sq_dists[cluster] AS sq_dist")
         .withColumn("sq_dist", denoised("sq_dist"))
     )

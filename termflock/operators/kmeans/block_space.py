@@ -130,6 +130,8 @@ class BlockCentres:
         return labels if self.space.segment else labels.drop("segment")
 
     def count_moves(self, earlier: BlockCentres) -> int:
+        if len(self.clusters) <= 1:
+            return 0
         return int(self.space.blocks.sum((earlier.model, self.model), _add_moves, 1)[0])
 
     def split(self, means: BlockCentres, parents: list[tuple[int, int]], seed: int) -> BlockCentres:

@@ -29,8 +29,8 @@ class PinnedVectors(Vectors):
     def __init__(self, vectors: Vectors, k: int):
         stored = vectors.store()
         super().__init__(stored.rows, stored.cells)
-        panel_bytes = 8 + 8 * min(k, PANEL_WIDTH)
-        self.by_feature = SkewSplit.of(self.cells, [*self.segment, "feature"], panel_bytes).persist()
+        feature, panel_bytes = [*self.segment, "feature"], 8 + 8 * min(k, PANEL_WIDTH)
+        self.by_feature = SkewSplit.of(self.cells, feature, panel_bytes).persist()
         self.by_document = SkewSplit.of(self.cells, ["doc_id"], LABEL_BYTES).persist()
 
     def join_cells(self, lookup: Lookup, how: str = "inner") -> DataFrame:

@@ -9,12 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from termflock.functions.sparse import Runs, positions
+from termflock.functions.sparse import Runs, positions, ranks
 from termflock.operators.vectors import Vectors
 from termflock.plans.joins import Lookup, broadcast_limit
 from termflock.plans.layout import local_table
 
-CELLS_PER_ROW = 2**14
+CELLS_PER_ROW = 2**16
 
 
 def store_centres(centres: Vectors) -> Lookup:
@@ -82,7 +82,7 @@ class Dimensions:
     def noise(self, seed: int, n: int) -> np.ndarray:
         """``n`` standard normal draws per feature, whatever order the features are listed in."""
         draws = np.random.default_rng(abs(seed)).normal(size=(n, len(self.features)))
-        return draws[:, np.argsort(pc.sort_indices(self.features).to_numpy())]
+        return draws[:, ranks(self.features)]
 
     def to_matrix(self, centres: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The ascending cluster numbers in a table of centres, and one row of weights for each."""
@@ -105,6 +105,6 @@ class Dimensions:
             "weight": matrix[slots, dims],
         }
         # A few rows of long arrays reach the executors much faster than one row per entry.
-        offsets = np.append(np.arange(0, len(dims), CELLS_PER_ROW), len(dims)).astype(np.int32)
-        lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
+        rows = Runs(np.diff(np.arange(0, len(dims), CELLS_PER_ROW), append=len(dims)))
+        lists = {name: rows.lists(values) for name, values in columns.items()}
         return local_table(spark, **lists).selectExpr("inline(arrays_zip(*))")

@@ -70,7 +70,7 @@ def sample_members(members: DataFrame, n: int, seed: int) -> DataFrame:
 
 
 def sample_documents(docs: DataFrame, fraction: float, at_least: int, seed: int) -> DataFrame:
-    """A repeatable uniform sample of about ``fraction`` of ``docs``, but no fewer than ``at_least``."""
+    """A repeatable uniform sample: about ``fraction`` of ``docs``, and ``at_least`` so many."""
     ticket = F.expr(f"shiftrightunsigned(xxhash64(doc_id, {seed}), 2)")
     lowest = docs.select(ticket.alias("ticket")).orderBy("ticket").limit(at_least)
     enough = lowest.selectExpr("coalesce(max(ticket), 0)").first()[0]

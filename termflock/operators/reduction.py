@@ -12,6 +12,7 @@ from termflock.functions.sparse import list_array
 from termflock.operators.blocks import Block, Blocks
 from termflock.operators.matrices import Dimensions
 from termflock.operators.vectors import Vectors
+from termflock.plans.checkpoints import checkpoint
 from termflock.plans.joins import broadcast_limit
 
 # A 64-bit hash gives each feature one byte per band: a sign and one of up to 128 positions.
@@ -79,7 +80,8 @@ def latent_coordinates(vectors: Vectors, rank: int, scans: int = 5, seed: int =
     rotation = np.linalg.eigh(basis @ product.T).eigenvectors[:, ::-1][:, :rank]
     directions = np.zeros((rank, len(dims)))
     directions[: rotation.shape[1]] = rotation.T @ basis
-    return blocks.map(directions, _coordinates, "doc_id bigint, coordinates array<double>")
+    schema = "doc_id bigint, coordinates array<double>"
+    return checkpoint(blocks.map(directions, _coordinates, schema))
 
 
 def _add_gram_product(block: Block, basis: np.ndarray, totals: np.ndarray) -> None:

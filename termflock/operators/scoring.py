@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termflock.functions.sparse import Runs, SparseRows, nearest, positions
@@ -18,9 +18,12 @@ from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint
 from termflock.plans.joins import Lookup
 
+# A task holds a batch's distances to all the centres at once only for this many centres.
+MAX_LISTED = 1024
+
 
 class Matrix(NamedTuple):
-    """Dense centres. Their last column is zero and stands for the features that none of them has."""
+    """Dense centres. A last column of zeros stands for the features that none of them has."""
 
     clusters: np.ndarray
     weights: np.ndarray
@@ -45,7 +48,10 @@ class Scorer:
     def __init__(self, centres: Vectors):
         stored = store_centres(centres)
         self.centres = Vectors.from_padded(stored.table)
-        self._shared = None if centres.segment else _broadcast_if_small(stored)
+        self._n_clusters, self._shared = None, None
+        if stored.small and stored.n_rows and not centres.segment:
+            self._n_clusters = len(stored.local["cluster"].unique())
+            self._shared = _broadcast_if_small(stored, self._n_clusters)
 
     @property
     def clusters(self) -> DataFrame:
@@ -54,11 +60,20 @@ class Scorer:
 
     def distances(self, vectors: Vectors) -> DataFrame:
         """One row per vector and ``cluster``, with their ``sq_dist``."""
-        if self._can_map(vectors):
+        if self._can_list(vectors):
             return self._map(vectors, _to_every_centre)
         found = by_joins.distances(vectors, self.centres)
         return found.select(*vectors.keys, "cluster", "sq_dist")
 
+    def distance_lists(self, vectors: Vectors) -> DataFrame:
+        """One row per vector, with its ``sq_dists`` to all the centres in cluster order."""
+        if self._can_list(vectors):
+            lists = self._scores(vectors, _to_every_centre)["sq_dist"]
+            once = F.explode(F.array(lists)).alias("sq_dists")
+            return vectors.row_form.table.select(*vectors.keys, once)
+        lists = F.expr("sort_array(collect_list(struct(cluster, sq_dist))).sq_dist AS sq_dists")
+        return self.distances(vectors).groupBy(*vectors.keys).agg(lists)
+
     def assign(self, vectors: Vectors) -> DataFrame:
         """Each vector's nearest ``cluster``, the lowest on a tie, and its ``sq_dist``."""
         if self._can_map(vectors):
@@ -84,9 +99,16 @@ class Scorer:
     def _can_map(self, vectors: Vectors) -> bool:
         return self._shared is not None and vectors.row_form is not None
 
+    def _can_list(self, vectors: Vectors) -> bool:
+        return self._can_map(vectors) and self._n_clusters <= MAX_LISTED
+
     def _map(self, vectors: Vectors, score: Callable[..., Scores], *columns: str) -> DataFrame:
-        table, decode = vectors.row_form
-        shared = self._shared
+        # As a generator's input the function runs once, however often its result is used.
+        scores = F.inline(self._scores(vectors, score, *columns))
+        return vectors.row_form.table.select(*vectors.keys, scores)
+
+    def _scores(self, vectors: Vectors, score: Callable[..., Scores], *columns: str) -> Column:
+        decode, shared = vectors.row_form.decode, self._shared
         cluster_type = self.clusters.schema["cluster"].dataType.simpleString()
 
         @F.arrow_udf(f"array<struct<cluster: {cluster_type}, sq_dist: double>>")
@@ -97,13 +119,11 @@ class Scorer:
             counts, *values = score(rows, Matrix(*matrix), *arrays[1:])
             return Runs(counts).lists(pa.StructArray.from_arrays(values, ["cluster", "sq_dist"]))
 
-        return table.select(*vectors.keys, F.inline(scores("vector", *columns)))
+        return scores("vector", *columns)
 
 
-def _broadcast_if_small(stored: Lookup) -> Broadcast | None:
-    if not stored.small or stored.n_rows == 0:
-        return None
-    dims = Dimensions.if_small(len(stored.local["cluster"].unique()), stored)
+def _broadcast_if_small(stored: Lookup, k: int) -> Broadcast | None:
+    dims = Dimensions.if_small(k, stored)
     if dims is None:
         return None
     clusters, weights = dims.to_matrix(stored.local)

@@ -16,8 +16,10 @@ from termflock.plans.joins import Lookup
 REGISTER_BITS = 14
 # Counts are off by at most 0.035% of a group's tokens.
 TRACKED_TERMS = 10_000
-# Ranks are off by at most 0.05% of a group's size.
-QUANTILE_ACCURACY = 2_000
+# Term sketches are large, so a group's are first merged by this many tasks rather than by one.
+MERGERS = 256
+# Ranks are off by at most 0.1% of a group's size.
+QUANTILE_ACCURACY = 1_000
 
 
 def vocabulary_growth(docs: DataFrame, period: str) -> DataFrame:
@@ -43,17 +45,16 @@ def frequent_terms(members: DataFrame, n: int = TOP_TERMS) -> DataFrame:
     A sketch only names terms that stand out from the rest. Clusters with too few of those are
     counted exactly instead.
     """
+    tracked = max(n, TRACKED_TERMS)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {n}) AS top"
+    all_counted = "aggregate(top, 0L, (total, entry) -> total + entry.count) = n_tokens"
     sketched, found = checkpoint_with(
-        explode_tokens(members)
+        explode_tokens(members.selectExpr("*", f"spark_partition_id() % {MERGERS} AS merger"))
+        .groupBy("cluster", "merger")
+        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"))
         .groupBy("cluster")
-        .agg(
-            F.expr("count(*) AS n_tokens"),
-            F.expr(f"approx_top_k(term, {n}, {max(n, TRACKED_TERMS)}) AS top"),
-        )
-        .selectExpr(
-            "*",
-            f"size(top) = {n} OR aggregate(top, 0L, (n, t) -> n + t.count) = n_tokens AS complete",
-        ),
+        .agg(F.expr("sum(n) AS n_tokens"), F.expr(top))
+        .selectExpr("*", f"size(top) = {n} OR {all_counted} AS complete"),
         incomplete="count_if(NOT complete)",
     )
     estimates = (

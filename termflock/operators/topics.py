@@ -30,10 +30,10 @@ def fit_topics(docs: DataFrame, k: int, updates: int = 20, seed: int = 42) -> To
     n_buckets = min(MAX_BUCKETS, broadcast_limit(docs.sparkSession) // (8 * k))
     corpus = MlCorpus(word_counts(docs, n_buckets))
     model = LDA(k=k, maxIter=updates, seed=seed, learningOffset=1.0).fit(corpus.table)
-    shares = vector_to_array("topicDistribution")
     # MLlib gives a document without tokens no shares at all; it has no leaning, so they are equal.
-    shares = F.when(F.array_max(shares) > 0, shares).otherwise(F.lit([1 / k] * k))
-    mixtures = model.transform(corpus.table).select("doc_id", shares.alias("mixture"))
+    mixture = f"IF(array_max(shares) > 0, shares, array_repeat(1 / {k}, {k})) AS mixture"
+    shares = vector_to_array("topicDistribution").alias("shares")
+    mixtures = model.transform(corpus.table).select("doc_id", shares).selectExpr("doc_id", mixture)
     top = heaviest_features(corpus.name_dimensions(model.topicsMatrix().toArray().T), TOP_TERMS)
     terms = (
         name_buckets(top, docs, n_buckets)

@@ -188,7 +188,8 @@ class DenseVectors(Vectors):
 
     @cached_property
     def cells(self) -> DataFrame:
-        return self._table.selectExpr(*self.keys, f"posexplode({self._values}) AS (feature, weight)")
+        cell = f"posexplode({self._values}) AS (feature, weight)"
+        return self._table.selectExpr(*self.keys, cell)
 
     @property
     def row_form(self) -> RowForm:
@@ -199,8 +200,13 @@ class DenseVectors(Vectors):
     def rekey(self, change: Callable[[DataFrame], DataFrame]) -> DenseVectors:
         return DenseVectors(change(self._table), self._column)
 
+    def used_features(self) -> Lookup:
+        longest = self._table.groupBy(*self.segment).agg(F.expr(f"max(size({self._values})) AS n"))
+        used = longest.selectExpr("*", "posexplode_outer(array_repeat(0, n)) AS (feature, weight)")
+        return Lookup(used.drop("n", "weight"), *self.segment, "feature")
+
     def unit_length(self) -> DenseVectors:
         length = f"sqrt(aggregate({self._values}, 0D, (total, x) -> total + x * x))"
         lengths = f"array_repeat({length}, size({self._values}))"
-        scaled = f"zip_with({self._values}, {lengths}, (x, length) -> IF(length > 0, x / length, 0))"
+        scaled = f"zip_with({self._values}, {lengths}, (x, norm) -> IF(norm > 0, x / norm, 0))"
         return DenseVectors(self._table.withColumn(self._column, F.expr(scaled)), self._column)

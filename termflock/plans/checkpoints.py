@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 FOLDER_SETTING = "spark.checkpoint.dir"
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -18,8 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     long as the process.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(FOLDER_SETTING, None) or _local_folder(spark))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(spark.conf.get(FOLDER_SETTING, None) or _local_folder(spark))
     return context.getCheckpointDir()
 
 

@@ -1,13 +1,17 @@
-"""How rows are spread over tasks."""
+"""How work is spread over the cluster."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+CONCURRENT_JOBS = 4
+
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a file scan whose few splits would leave half of them idle.
@@ -25,6 +29,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def map_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """Run a Spark job for each item, a few at a time, so one's pauses are filled by the others."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in started]
+
+
 def local_table(spark: SparkSession, **columns) -> DataFrame:
     """A small DataFrame from lists or numpy arrays, built without starting Python workers."""
     return spark.createDataFrame(pa.table(columns))

@@ -30,7 +30,8 @@ REVIEW_TOKENS_SQL = f"""
 
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Size the corpus before clustering it: reviews, tokens, terms and non-zero cells."""
-    return vocabulary.profile(inputs.reviews(spark, folder)).withColumnRenamed("n_docs", "n_reviews")
+    profile = vocabulary.profile(inputs.reviews(spark, folder))
+    return profile.withColumnRenamed("n_docs", "n_reviews")
 
 
 CORPUS_PROFILE_SQL = f"""
@@ -91,7 +92,8 @@ COUNT_VECTORS_SQL = f"""
     SELECT review_id, (SELECT count(*) FROM vocabulary) AS n_terms,
            coalesce(term_ids, []) AS term_ids, coalesce(counts, []) AS counts
     FROM docs LEFT JOIN (
-        SELECT doc_id, list(term_id ORDER BY term_id) AS term_ids, list(n ORDER BY term_id) AS counts
+        SELECT doc_id, list(term_id ORDER BY term_id) AS term_ids,
+               list(n ORDER BY term_id) AS counts
         FROM docs_bags JOIN vocabulary USING (term) GROUP BY 1) USING (doc_id)"""
 
 

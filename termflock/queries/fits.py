@@ -15,7 +15,9 @@ from termflock.operators.kmeans import (
 from termflock.operators.members import largest_cluster, members_of
 from termflock.operators.quality import agreement
 from termflock.operators.vectors import DenseVectors
+from termflock.plans.checkpoints import checkpoint
 from termflock.plans.joins import Lookup
+from termflock.plans.layout import map_concurrently
 from termflock.queries import inputs, sql
 from termflock.sources.models import write_centres
 from termflock.sources.tables import read_table
@@ -98,8 +100,9 @@ def pruned_vocabulary_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """A separate word-count clustering for each business category, all fitted in the same scans."""
     directory = read_table(spark, folder, "businesses").select("business_id", "category")
-    docs = Lookup(directory, "business_id").join(inputs.reviews(spark, folder, "business_id"), "left")
-    labels = kmeans_by(features.word_counts(docs.drop("business_id")), "category", inputs.K)
+    reviews = inputs.reviews(spark, folder, "business_id")
+    docs = Lookup(directory, "business_id").join(reviews, "left")
+    labels = kmeans_by(features.word_counts(docs), "category", inputs.K)
     return labels.selectExpr("doc_id AS review_id", "category", "cluster", "sq_dist")
 
 
@@ -107,7 +110,7 @@ def split_largest_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Drill into the largest topic by clustering its reviews again on word counts."""
     tagged = inputs.members(spark, folder)
     topic = largest_cluster(tagged)
-    vectors = features.word_counts(members_of(tagged, topic).drop("cluster"))
+    vectors = features.word_counts(checkpoint(members_of(tagged, topic).drop("cluster")))
     fit = kmeans(vectors, inputs.K, allow_fewer=True)
     return fit.describe().select(
         "cluster", F.lit(topic).cast("int").alias("topic"), "size", "error", "terms"
@@ -139,7 +142,10 @@ def dense_vector_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 def feature_mode_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How far clustering by word counts and by TF-IDF agree."""
     docs = inputs.reviews(spark, folder)
-    by_counts = kmeans(features.word_counts(docs), inputs.K).assignments()
-    by_tfidf = kmeans(features.tfidf(docs), inputs.K).assignments()
+    by_counts, by_tfidf = map_concurrently(
+        spark,
+        lambda vectorize: kmeans(vectorize(docs), inputs.K).assignments(),
+        [features.word_counts, features.tfidf],
+    )
     table = agreement(by_counts, by_tfidf, inputs.K)
     return table.withColumnsRenamed({"first": "count_cluster", "second": "tfidf_cluster"})

@@ -26,7 +26,7 @@ TOPIC_CENTROIDS_SQL = f"WITH {sql.TAGGED} SELECT * FROM centroids WHERE weight >
 
 
 def _residuals(spark: SparkSession, folder: str) -> DataFrame:
-    vectors = inputs.member_vectors(spark, folder)
+    vectors = inputs.member_vectors(spark, folder, reused=True)
     return Scorer(centroids(vectors)).residuals(vectors)
 
 
@@ -36,7 +36,8 @@ def member_residuals(spark: SparkSession, folder: str) -> DataFrame:
     return found.toDF("review_id", "topic", "sq_dist")
 
 
-MEMBER_RESIDUALS_SQL = f"WITH {sql.TAGGED} SELECT doc_id AS review_id, topic, sq_dist FROM residuals"
+MEMBER_RESIDUALS_SQL = f"""
+    WITH {sql.TAGGED} SELECT doc_id AS review_id, topic, sq_dist FROM residuals"""
 
 
 def export_labelled_reviews(
@@ -112,7 +113,8 @@ DISTINCTIVE_TERMS_SQL = f"""
         JOIN sizes USING (topic))
     SELECT topic,
            row_number() OVER (
-               PARTITION BY topic ORDER BY round(inside - outside, 12) DESC, term DESC)::INT AS rank,
+               PARTITION BY topic ORDER BY round(inside - outside, 12) DESC, term DESC
+           )::INT AS rank,
            term, inside, outside
     FROM shares WHERE inside > outside QUALIFY rank <= 10"""
 
@@ -150,21 +152,23 @@ CLUSTER_OUTLIERS_SQL = f"""
 
 def sample_cluster_members(spark: SparkSession, folder: str) -> DataFrame:
     """Ten random reviews of each topic for a person to read; the same ten on every run."""
-    drawn = members.sample_members(inputs.members(spark, folder), SAMPLE_SIZE, SAMPLE_SEED)
-    return drawn.selectExpr(
+    docs = inputs.reviews(spark, folder)
+    tagged = docs.drop("text").join(inputs.tags(spark, folder), "doc_id")
+    drawn = members.sample_members(tagged, SAMPLE_SIZE, SAMPLE_SEED)
+    return members.with_texts(drawn, docs).selectExpr(
         "cluster AS topic", "rank AS draw", "doc_id AS review_id", "text", "size"
     )
 
 
 def topic_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """How well each topic is separated from the others, from -1 to 1, using every member."""
-    scores = quality.silhouettes(inputs.member_vectors(spark, folder))
+    scores = quality.silhouettes(inputs.member_vectors(spark, folder, reused=True))
     return scores.withColumnRenamed("cluster", "topic")
 
 
 def topic_separation(spark: SparkSession, folder: str) -> DataFrame:
     """The distance between topic centroids against the topics' spread, to find ones to merge."""
-    pairs = quality.separation(inputs.member_vectors(spark, folder))
+    pairs = quality.separation(inputs.member_vectors(spark, folder, reused=True))
     return pairs.withColumnsRenamed({"cluster_a": "topic_a", "cluster_b": "topic_b"})
 
 

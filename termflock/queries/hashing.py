@@ -40,7 +40,8 @@ def hashed_tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def preview_hashed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The first reviews' vectors under the whole corpus's IDF, as a check before a long fit."""
     docs = inputs.reviews(spark, folder)
-    return _as_arrays(features.fit_hashed_tfidf(docs).transform(first_documents(docs, PREVIEW_SIZE)))
+    fitted = features.fit_hashed_tfidf(docs)
+    return _as_arrays(fitted.transform(first_documents(docs, PREVIEW_SIZE)))
 
 
 def hash_collision_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termflock.operators.changes import events_of
 from termflock.operators.features import fit_tfidf
 from termflock.operators.vectors import Vectors
-from termflock.plans.checkpoints import scratch_path
+from termflock.plans.checkpoints import checkpoint, scratch_path
 from termflock.plans.layout import spread
 from termflock.sources.tables import read_table
 from termflock.sources.text_files import write_text_files
@@ -32,10 +32,14 @@ def members(spark: SparkSession, folder: str) -> DataFrame:
     return reviews(spark, folder).join(tags(spark, folder), "doc_id")
 
 
-def member_vectors(spark: SparkSession, folder: str) -> Vectors:
-    """TF-IDF vectors of the reviews that have a topic, with the IDF of all reviews."""
+def member_vectors(spark: SparkSession, folder: str, reused: bool = False) -> Vectors:
+    """TF-IDF vectors of the reviews that have a topic, with the IDF of all reviews.
+
+    If they are to be ``reused``, the texts are joined to their tags once and stored.
+    """
     docs = reviews(spark, folder)
-    return fit_tfidf(docs).transform(docs.join(tags(spark, folder), "doc_id"))
+    tagged = docs.join(tags(spark, folder), "doc_id")
+    return fit_tfidf(docs).transform(checkpoint(tagged) if reused else tagged)
 
 
 def added_reviews(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,12 +17,12 @@ PASSES_BEFORE_STOP = 3
 
 
 def _report_on_files(
-    spark: SparkSession, folder: str, mode: str, k: int, output: str | None
+    spark: SparkSession, folder: str, mode: str, k: int, output: str | None, **options: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The entries of the written report, and the assignments behind them."""
     output = inputs.output_folder(spark, output)
     corpus = inputs.unpacked_files(spark, folder)
-    clustering = cluster_text_files(spark, corpus, mode, k, DEFAULT_PASSES, output)
+    clustering = cluster_text_files(spark, corpus, mode, k, DEFAULT_PASSES, output, **options)
     return unnest_report(read_report(spark, f"{output}/report")), clustering.assignments
 
 
@@ -59,8 +59,24 @@ def hashed_bisecting_report(
     return _beside_documents(*_report_on_files(spark, folder, "B", inputs.HASHED_K, output))
 
 
+def error_share_kmeans_report(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """The TF-IDF report on the review files, with each cluster sized by its share of the error."""
+    entries, _ = _report_on_files(spark, folder, "T", inputs.K, output, size_as_error_share=True)
+    return entries
+
+
+def distinct_hashed_kmeans_report(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """The hashed k-means report on the review files, with a repeated line counted only once."""
+    entries, _ = _report_on_files(spark, folder, "K", inputs.HASHED_K, output, distinct_docs=True)
+    return entries
+
+
 def run_requested_jobs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Validate the typed requests, run the valid ones on the review files and write their reports."""
+    """Validate the typed requests, and write a report on the review files for each valid one."""
     requests = read_table(spark, folder, "run_requests")
     corpus = inputs.unpacked_files(spark, folder)
     return run_requests(requests, corpus, inputs.output_folder(spark, output))

@@ -33,7 +33,8 @@ def stream_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAM_CORPUS_FILES_SQL = f"""
     WITH {sql.labelled(sql.FILE_LINES)}
-    SELECT file_id, topic, count(*) AS size, sum(sq_dist) AS error FROM docs_labelled GROUP BY 1, 2"""
+    SELECT file_id, topic, count(*) AS size, sum(sq_dist) AS error
+    FROM docs_labelled GROUP BY 1, 2"""
 
 
 def stream_assign_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +74,7 @@ STREAM_TERM_IDF_SQL = f"""
 
 
 def stream_live_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The cluster report of the whole corpus, kept current through additions, edits and deletions."""
+    """The whole corpus's cluster report, kept current through additions, edits and deletions."""
     centres = inputs.given_centres(spark, folder)
     reviews = inputs.reviews(spark, folder).withColumnRenamed("doc_id", "review_id")
 
@@ -87,7 +88,8 @@ def stream_live_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_LIVE_CLUSTER_REPORT_SQL = f"""
-    WITH {sql.labelled(sql.MERGED_DOCS)}, {sql.described("docs_labelled")} SELECT * FROM described"""
+    WITH {sql.labelled(sql.MERGED_DOCS)}, {sql.described("docs_labelled")}
+    SELECT * FROM described"""
 
 
 def stream_online_kmeans(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,13 +4,26 @@ import json
 import uuid
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
-def replace_table(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``table`` in place of any earlier one, stale partitions included, and read it back."""
+def replacing_writer(table: DataFrame, path: str, *partition_by: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier output at ``path``, stale partitions included.
+
+    A folder that holds anything but such an output is refused, so a mistyped path loses no files.
+    """
+    files, folder = _locate(table.sparkSession, path)
+    own = ("part-", ".part-", "_", "._", *(f"{column}=" for column in partition_by))
+    for entry in files.listStatus(folder) if files.exists(folder) else []:
+        if not entry.getPath().getName().startswith(own):
+            raise FileExistsError(f"{path} is not an earlier output: it holds {entry.getPath()}")
     writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(list(partition_by)).parquet(path)
+    return writer.partitionBy(list(partition_by))
+
+
+def replace_table(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``table`` as Parquet in place of any earlier one, and read it back."""
+    replacing_writer(table, path, *partition_by).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
@@ -26,6 +39,12 @@ def mounted_path(spark: SparkSession, path: str) -> Path | None:
     return Path(address.getPath()) if address.getScheme() == "file" else None
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    files, folder = _locate(spark, path)
+    files.mkdirs(folder)
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Create a JSON file that appears whole or not at all."""
     files, target = _locate(spark, path)

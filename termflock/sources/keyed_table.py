@@ -8,12 +8,12 @@ from termflock.plans.joins import Lookup
 from termflock.plans.ordering import top_per_group
 from termflock.sources.versions import Versions
 
-# Reading slows down as changes pile up, so after this many the table is written in full again.
+# Reading slows down as changes pile up, so after this many they are merged into one.
 COMPACT_AFTER = 64
 
 
 class KeyedTable:
-    """A table kept as one full version and the rows changed since; the newest row of a key wins."""
+    """A table kept as its first version and the rows changed since; a key's newest row wins."""
 
     def __init__(self, spark: SparkSession, folder: str, *key: str):
         self.versions = Versions(spark, folder)
@@ -26,18 +26,18 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, beside: dict[str, DataFrame] | None = None, **facts) -> None:
         """Insert or replace ``rows``, one per key, in one commit with other tables and facts."""
-        n_changes = self.versions.facts()["n_changes"] + 1 if self.exists else 0
-        if n_changes > COMPACT_AFTER:
-            rows, n_changes = self._overlay(self.read(), rows), 0
-        self.versions.commit({"rows": rows, **(beside or {})}, n_changes=n_changes, **facts)
+        _, *changes = self._live_versions()
+        if len(changes) >= COMPACT_AFTER:
+            rows, changes = self._overlay(self._changed_rows(changes), rows), []
+        self.versions.commit({"rows": rows, **(beside or {})}, builds_on=changes, **facts)
 
     def read(self) -> DataFrame:
-        """The current rows. The full version is shuffled only if the changes are very many."""
-        full, *changes = self._live_versions()
-        rows = self.versions.read("rows", full)
+        """The current rows. The first version is shuffled only if the changes are very many."""
+        first, *changes = self._live_versions()
+        rows = self.versions.read("rows", first)
         if not changes:
             return rows
-        return self._overlay(rows, self._newest(self.versions.read_numbered("rows", *changes)))
+        return self._overlay(rows, self._changed_rows(changes))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose keys occur, once each, in ``wanted``."""
@@ -54,7 +54,12 @@ class KeyedTable:
         return self.read_matching(partial).unionByName(partial).groupBy(*self.key).agg(*merged)
 
     def _live_versions(self) -> list[int]:
-        return self.versions.numbers[-1 - self.versions.facts().get("n_changes", 0) :] or [0]
+        if not self.versions.latest:
+            return [0]
+        return [0, *self.versions.facts()["builds_on"], self.versions.latest]
+
+    def _changed_rows(self, changes: list[int]) -> DataFrame:
+        return self._newest(self.versions.read_numbered("rows", *changes))
 
     def _newest(self, history: DataFrame) -> DataFrame:
         return top_per_group(history, self.key, "version DESC", 1).drop("version", "rank")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termflock.sources.files import replacing_writer
+
 # The report format. The overall error is a quoted string, while each cluster's is a number.
 REPORT_SCHEMA = (
     "algorithm string, WSSSE string, "
@@ -16,8 +18,7 @@ def write_report(report: DataFrame, path: str, by: str | None = None) -> None:
     """
     keys = [by] if by else []
     objects = report.selectExpr(*keys, "algorithm", "string(wssse) AS WSSSE", "clusters")
-    writer = objects.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(keys).json(path)
+    replacing_writer(objects, path, *keys).json(path)
 
 
 def read_report(spark: SparkSession, path: str, by: str | None = None) -> DataFrame:

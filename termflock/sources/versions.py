@@ -1,11 +1,9 @@
 """Results that are saved step by step and must survive a stop at any moment."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from termflock.sources.files import find_files, read_note, write_note
+from termflock.sources.files import find_files, read_note, replacing_writer, write_note
 
 MARKER = "_COMMITTED"
 
@@ -37,7 +35,8 @@ class Versions:
         """Save ``tables`` and some JSON ``facts`` together as the next version."""
         number = 0 if self.latest is None else self.latest + 1
         for name, table in tables.items():
-            table.write.mode("overwrite").parquet(self.path(number, name))
+            path = self.path(number, name)
+            replacing_writer(table, path).parquet(path)
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
         note = {"schemas": schemas, "facts": facts}
         write_note(self.spark, self.path(number, MARKER), note)
@@ -58,9 +57,10 @@ class Versions:
         if self.latest is None:
             raise FileNotFoundError(f"nothing has been saved in {self.folder}")
         numbers = numbers or (self.latest,)
-        schema = StructType.fromJson(self._note(numbers[-1])["schemas"][name]).add("version", "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*(self.path(number, name) for number in numbers))
+        schema = StructType.fromJson(self._note(numbers[-1])["schemas"][name])
+        paths = [self.path(number, name) for number in numbers]
+        reader = self.spark.read.schema(schema.add("version", "long"))
+        return reader.option("basePath", self.folder).parquet(*paths)
 
     def _note(self, number: int) -> dict:
         if number not in self._notes:

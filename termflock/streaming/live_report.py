@@ -27,9 +27,9 @@ class LiveReport(StreamJob):
         self._report_path = f"{folder}/report"
 
     def load(self, reviews: DataFrame) -> None:
-        """Label the stored reviews that the stream's changes apply to, unless that has been done."""
+        """Label the stored reviews that the changes apply to, unless that has been done."""
         if not self._reviews.exists:
-            labelled = checkpoint(self._scorer.label(initial_states(reviews, "text")))
+            labelled = self._scorer.label(initial_states(reviews, "text"))
             self._reviews.upsert(labelled, {"tally": tally(labelled)})
 
     def select(self, stream: DataFrame) -> DataFrame:

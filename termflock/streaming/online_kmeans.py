@@ -50,7 +50,8 @@ class OnlineKMeans(StreamJob):
             earlier = self.versions.read("centres").where("size > 0").select(*counts.columns)
             counts = counts.union(earlier).groupBy("cluster", "feature").agg(F.expr("sum(n) AS n"))
         counts = checkpoint(counts)
-        sizes = Lookup(counts.where("feature IS NULL").selectExpr("cluster", "n AS size"), "cluster")
+        members = counts.where("feature IS NULL").selectExpr("cluster", "n AS size")
+        sizes = Lookup(members, "cluster")
         means = sizes.join(counts).selectExpr("*", "IF(feature IS NULL, NULL, n / size) AS weight")
         unmoved = sizes.join(self._start.padded(), "left_anti")
         return means.unionByName(unmoved, allowMissingColumns=True)

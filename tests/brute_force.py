@@ -41,7 +41,8 @@ def bucket(term, bits=20):
     state = 42
     for piece in pieces:
         block = int.from_bytes(piece, "little", signed=True) * 0xCC9E2D51 & mask
-        state = (rotate(state ^ (rotate(block, 15) * 0x1B873593 & mask), 13) * 5 + 0xE6546B64) & mask
+        state ^= rotate(block, 15) * 0x1B873593 & mask
+        state = (rotate(state, 13) * 5 + 0xE6546B64) & mask
     state ^= len(data)
     state = (state ^ state >> 16) * 0x85EBCA6B & mask
     state = (state ^ state >> 13) * 0xC2B2AE35 & mask

@@ -26,6 +26,9 @@ def spark(tmp_path_factory, pytestconfig):
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    # On tiny tables the JVM's optimising compiler takes more time than it saves.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", quick_start)
     if limit := pytestconfig.getoption("--broadcast-bytes"):
         settings[LIMIT_SETTING] = limit
     session = create_session("termflock-tests", settings)

@@ -46,7 +46,7 @@ def test_top_terms(warehouse):
         listed = [row for row in rows if row.topic == topic]
         slack = counts.total() / 1000
         assert [row.rank for row in listed] == list(range(1, min(len(counts), 10) + 1))
-        assert [r.n_estimate for r in listed] == sorted((r.n_estimate for r in listed), reverse=True)
+        assert listed == sorted(listed, key=lambda row: -row.n_estimate)
         omitted = max((counts[t] for t in counts.keys() - {r.term for r in listed}), default=0)
         for row in listed:
             assert row.n_tokens == counts.total()
@@ -120,7 +120,8 @@ def test_topic_mixtures_predict_unseen_tags(sample):
         mixtures[row.review_id][row.topic] = row.share
         words[row.topic] = row.terms
     assert mixtures.keys() == sample.texts().keys()
-    assert all(shares.sum() == pytest.approx(1) and shares.min() >= 0 for shares in mixtures.values())
+    for shares in mixtures.values():
+        assert shares.sum() == pytest.approx(1) and shares.min() >= 0
     vocabulary = set(bf.frequencies(bf.counts(sample.texts())))
     assert [len(vocabulary.intersection(terms)) for terms in words.values()] == [10] * 8
     leading = {key: shares.argmax() for key, shares in mixtures.items()}

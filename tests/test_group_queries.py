@@ -32,7 +32,10 @@ def test_silhouette_equals_the_pairwise_definition(warehouse, members):
 def test_separation(warehouse, members):
     topics = warehouse.topics()
     labels, means = np.array(list(topics.values())), members.means(topics)
-    radius = {t: bf.sq_distances(members.matrix[labels == t], [means[t]]).mean() ** 0.5 for t in means}
+    radius = {
+        topic: bf.sq_distances(members.matrix[labels == topic], [mean]).mean() ** 0.5
+        for topic, mean in means.items()
+    }
     expected = []
     for a, b in combinations(means, 2):
         dist = np.linalg.norm(means[a] - means[b])

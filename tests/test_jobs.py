@@ -5,6 +5,7 @@ import pytest
 from termflock import __main__ as command_line
 from termflock.jobs.clustering import cluster_documents, cluster_text_files
 from termflock.jobs.feed import FrequencyStore, ReviewStore
+from termflock.plans.joins import LIMIT_SETTING
 from termflock.queries.feed import MERGE_REVIEW_FEED_SQL, REFRESH_IDF_FROM_FEED_SQL
 from termflock.sources.models import Model
 from termflock.sources.tables import read_table
@@ -43,7 +44,8 @@ def test_report_options(spark):
 
     assert_same_rows(entries(), [("pizza", 3, 2 / 3), ("car", 3, 4 / 3)])
     assert_same_rows(entries(distinct_docs=True), [("pizza", 2, 5 / 9), ("car", 3, 4 / 3)])
-    assert_same_rows(entries(size_as_error_share=True), [("pizza", 333, 2 / 3), ("car", 667, 4 / 3)])
+    shares = entries(size_as_error_share=True)
+    assert_same_rows(shares, [("pizza", 333, 2 / 3), ("car", 667, 4 / 3)])
 
 
 def test_a_tree_with_too_few_leaves_still_lists_every_cluster(spark):
@@ -51,6 +53,14 @@ def test_a_tree_with_too_few_leaves_still_lists_every_cluster(spark):
     assert [(entry.id, entry.size) for entry in report.clusters] == [(1, 2), (2, 2), (3, 0), (4, 0)]
 
 
+@pytest.mark.parametrize("mode", ["K", "B"])
+def test_labels_too_many_to_broadcast_give_the_same_description(spark, configure, mode):
+    clustering = cluster_documents(documents(spark, SIX_TEXTS * 40), mode, 3)
+    expected = clustering.describe().collect()
+    configure(LIMIT_SETTING, 2000)
+    assert_same_rows(clustering.describe().collect(), expected)
+
+
 def test_command_line(spark, corpus_file, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(command_line, "create_session", lambda: spark)
     output = tmp_path / "out"

@@ -45,6 +45,27 @@ def test_tfidf_report(warehouse, lines):
     assert_same_rows(warehouse.run(reports.tfidf_kmeans_report), expected)
 
 
+def test_error_share_report(warehouse, lines):
+    expected = [list(entry) for entry in expected_entries(bf.tfidf(bf.counts(lines)))]
+    for entry in expected:
+        entry[2] = int(entry[3] * 1000 / entry[4]) if entry[3] else 1
+    max(expected, key=lambda entry: entry[3])[2] += 1000 - sum(entry[2] for entry in expected)
+    assert_same_rows(warehouse.run(reports.error_share_kmeans_report), expected)
+
+
+def test_distinct_hashed_report(warehouse, lines):
+    points = bf.Points(bf.hashed_tfidf(lines))
+    run = bf.lloyd(points.matrix, points.kmeans(8, seed=42).centres, max_passes=1)
+    distinct = {tuple(bf.tokens(text)): key for key, text in lines.items()}.values()
+    expected = []
+    for cluster in range(8):
+        keys = [key for key in distinct if run.labels[key] == cluster]
+        terms = bf.top_by_count(lines[key] for key in keys)
+        error = run.scores[keys].sum()
+        expected.append((cluster + 1, "K-Means", len(keys), error, run.wssse, terms))
+    assert_same_rows(warehouse.run(reports.distinct_hashed_kmeans_report), expected)
+
+
 def test_document_table_report(warehouse):
     documents = warehouse.table("documents")
     texts = {row.doc_id: row.text and re.sub(r"[\r\n]+", " ", row.text) for row in documents}

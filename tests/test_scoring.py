@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from termflock.operators import features
 from termflock.operators.centroids import centroids, centroids_with_errors
@@ -50,7 +49,8 @@ def test_residuals_of_unit_hashed_vectors_with_unseen_buckets(spark, either_plan
     expected = [(n, n % 3, np.square(x - means[n % 3]).sum()) for n, x in enumerate(points.matrix)]
 
     weighting = features.fit_hashed_tfidf(documents(spark, SIX_TEXTS))
-    vectors = weighting.transform(members(spark, zip(labels.values(), texts.values()))).unit_length()
+    tagged = members(spark, zip(labels.values(), texts.values()))
+    vectors = weighting.transform(tagged).unit_length()
     assert_same_rows(Scorer(centroids(vectors)).residuals(vectors).collect(), expected)
 
 

@@ -5,6 +5,7 @@ import pytest
 
 from termflock.plans.layout import local_rows
 from termflock.sources import keyed_table, text_files
+from termflock.sources.files import replace_table
 from termflock.sources.keyed_table import KeyedTable
 from termflock.sources.reports import read_report, write_report
 from termflock.sources.text_files import read_corpus, write_text_files
@@ -55,6 +56,13 @@ def test_a_report_is_one_escaped_object_that_replaces_the_last(spark, tmp_path):
     assert read_report(spark, str(tmp_path)).collect() == report.collect()
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_upserts_survive_reopening_and_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
     expected = {}
@@ -63,7 +71,7 @@ def test_upserts_survive_reopening_and_compaction(spark, tmp_path, monkeypatch):
         table.upsert(local_rows(spark, change.items(), "key int, value string"))
         expected |= change
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert [table.versions.read("rows", n).count() for n in range(5)] == [2, 2, 1, 4, 1]
+    assert [table.versions.read("rows", n).count() for n in range(5)] == [2, 2, 1, 3, 1]
     wanted = local_rows(spark, [(1,), (9,)], "key int")
     assert table.read_matching(wanted).collect() == [(1, "e")]
 

@@ -132,4 +132,5 @@ def test_online_kmeans(warehouse, followed_centres):
 
 def test_online_kmeans_stopped_between_two_months(centres, feed_with_crashes, followed_centres):
     found = feed_with_crashes(partial(OnlineKMeans, centres), MID_MONTH)
-    assert_same_rows(found.select("cluster", "feature", "weight", "size").collect(), followed_centres)
+    found = found.select("cluster", "feature", "weight", "size")
+    assert_same_rows(found.collect(), followed_centres)

@@ -104,7 +104,8 @@ def write_tables(folder, **tables):
     Path(folder).mkdir(exist_ok=True)
     for name, columns in COLUMNS.items():
         records = [dict(zip(columns, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), f"{folder}/{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, f"{folder}/{name}.parquet")
     return folder
 
 
