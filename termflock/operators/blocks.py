@@ -19,6 +19,7 @@ from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint_with
 from termflock.plans.joins import broadcast_limit
 from termflock.plans.layout import shuffle_width
+from termflock.plans.shipping import share
 
 # Arrays travel as raw bytes, which the JVM hands over without touching their elements.
 BLOCK_FIELDS = {
@@ -62,15 +63,16 @@ class Blocks:
     def pack(cls, vectors: Vectors, dims: Dimensions) -> Blocks:
         """Pack documents, with their features numbered as in ``dims``."""
         table, decode = vectors.keep("doc_id", "segment").gather()
-        shared = table.sparkSession.sparkContext.broadcast(vars(dims))
+        shared = share(table.sparkSession, dims)
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            numbering = Dimensions(**shared.value)
+            find = shared.value.find
             for batch in batches:
                 rows, features = decode(batch["vector"])
                 segments = segments_of(batch)
-                rows = rows.renumber(numbering.find(features, rows.dims, rows.per_cell(segments)))
-                yield pa.record_batch(_encode(Block(batch["doc_id"].to_numpy(), segments, rows)))
+                rows = rows.renumber(find(features, rows.dims, rows.per_cell(segments)))
+                block = Block(batch["doc_id"].to_numpy(), segments, rows)
+                yield pa.record_batch(encode_block(block))
 
         return cls(table.mapInArrow(pack, BLOCK_SCHEMA))
 
@@ -80,17 +82,17 @@ class Blocks:
 
     def map(self, model: Any, columns: Callable[[Block, Any], dict], schema: str) -> DataFrame:
         """A lazy table of the arrays that ``columns(block, model)`` returns for each block."""
-        shared = self.spark.sparkContext.broadcast(model)
+        shared = share(self.spark, model)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _decode(batches):
+            for block in decode_blocks(batches):
                 yield pa.record_batch(columns(block, shared.value))
 
         return self._table.mapInArrow(run, schema)
 
     def rewrite(self, model: Any, change: Callable[[Block, Any], Block]) -> Blocks:
         """New blocks, each the result of ``change(block, model)``."""
-        return Blocks(self.map(model, lambda *arguments: _encode(change(*arguments)), BLOCK_SCHEMA))
+        return Blocks(self.map(model, lambda *given: encode_block(change(*given)), BLOCK_SCHEMA))
 
     def sum(
         self, model: Any, add: Callable[[Block, Any, np.ndarray], None], length: int
@@ -100,11 +102,11 @@ class Blocks:
         Each task adds up its own blocks. Unless all the tasks' totals together are small, they
         are then merged slice by slice on the executors, and only the final array is collected.
         """
-        shared = self.spark.sparkContext.broadcast(model)
+        shared = share(self.spark, model)
 
         def add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros(length)
-            for block in _decode(batches):
+            for block in decode_blocks(batches):
                 add(block, shared.value, totals)
             yield _to_slices(totals)
 
@@ -121,16 +123,18 @@ class Blocks:
             shared.destroy()
 
 
-def _encode(block: Block) -> dict[str, list[bytes]]:
+def encode_block(block: Block) -> dict[str, list[bytes]]:
+    """A block as the columns of one row."""
     rows = block.rows
     arrays = (block.doc_ids, block.segments, rows.lengths, rows.dims, rows.weights)
     fields = zip(BLOCK_FIELDS.items(), arrays)
     return {name: [array.astype(kind, copy=False).tobytes()] for (name, kind), array in fields}
 
 
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+def decode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The block in each row."""
     for batch in batches:
-        for row in zip(*batch.columns):
+        for row in zip(*batch.select(list(BLOCK_FIELDS)).columns):
             doc_ids, segments, *cells = (
                 np.frombuffer(value.as_buffer(), kind)
                 for value, kind in zip(row, BLOCK_FIELDS.values())

@@ -18,7 +18,8 @@ PANEL_WIDTH = 32
 SQ_DIST = "greatest(sq_norm + centre_sq_norm - 2 * dot, 0) AS sq_dist"
 
 
-def _centre_norms(centres: Vectors) -> Lookup:
+def centre_norms(centres: Vectors) -> Lookup:
+    """Each centre's squared length, as ``centre_sq_norm``."""
     keys = [*centres.segment, "cluster"]
     norms = centres.sums(centre_sq_norm="weight * weight")
     return Lookup(norms.select(*keys, "centre_sq_norm"), *keys)
@@ -43,7 +44,7 @@ def distances(vectors: Vectors, centres: Vectors) -> DataFrame:
     clusters = centres.rows.selectExpr("sort_array(collect_set(cluster))").first()[0] or [0]
     panels = [clusters[i : i + PANEL_WIDTH] for i in range(0, len(clusters), PANEL_WIDTH)]
     dots = union_all(_panel_dots(vectors, centres, panel) for panel in panels)
-    return _centre_norms(centres).join(dots).selectExpr("*", SQ_DIST)
+    return centre_norms(centres).join(dots).selectExpr("*", SQ_DIST)
 
 
 def assign(vectors: Vectors, centres: Vectors, by_dot: bool = False) -> DataFrame:
@@ -80,4 +81,4 @@ def residuals(members: Vectors, centres: Vectors) -> DataFrame:
     sums = Vectors(members.rows, members.join_cells(weights, "left")).sums(
         sq_norm="weight * weight", dot="weight * centre_weight"
     )
-    return _centre_norms(centres).join(sums).selectExpr(*members.keys, SQ_DIST)
+    return centre_norms(centres).join(sums).selectExpr(*members.keys, SQ_DIST)

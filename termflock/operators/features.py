@@ -160,6 +160,13 @@ class TextVectors(Vectors):
     def row_form(self) -> RowForm | None:
         return self.weighting.row_form(self.docs)
 
+    @property
+    def feature_type(self) -> str:
+        return "string" if self.weighting.n_buckets is None else "int"
+
+    def fit_in_rows(self, n_bytes: int) -> bool:
+        return True
+
     def rekey(self, change: Callable[[DataFrame], DataFrame]) -> TextVectors:
         return TextVectors(change(self.docs), self.weighting)
 

@@ -14,17 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from termflock.functions.numeric import NOISE_FLOOR
-from termflock.functions.sparse import Nearest, nearest
-from termflock.operators.blocks import Block, Blocks
+from termflock.operators.blocks import Blocks
+from termflock.operators.kmeans import tasks
 from termflock.operators.kmeans.protocol import NUDGE, Step
 from termflock.operators.matrices import Dimensions, segments_of
 from termflock.operators.vectors import Vectors
 from termflock.plans.joins import Lookup, broadcast_limit
 from termflock.plans.layout import local_table
 
-# Weights by slot and dimension, and squared lengths by slot and segment.
-Model = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True, eq=False)
 class BlockSpace:
@@ -40,8 +37,7 @@ class BlockSpace:
 
     def seed(self, picks: DataFrame, n_runs: int) -> list[BlockCentres]:
         picked = picks.toArrow()
-        schema = "doc_id bigint, dim bigint, weight double"
-        cells = self.blocks.map(picked["doc_id"].to_numpy(), _cells_of, schema).toArrow()
+        cells = self.blocks.map(picked["doc_id"].to_numpy(), tasks.cells_of, tasks.CELLS).toArrow()
         return [self._seed(picked.filter(pc.field("run") == run), cells) for run in range(n_runs)]
 
     def _seed(self, picked: pa.Table, cells: pa.Table) -> BlockCentres:
@@ -66,18 +62,13 @@ class BlockSpace:
             half = len(runs) // 2
             return self.step(runs[:half]) + self.step(runs[half:])
         models = [run.model for run in runs]
-        length = sum(weights.size + 2 * sq_norms.size for weights, sq_norms in models)
-        totals = self.blocks.sum(models, _add_members, length)
-        return [run.move(*parts) for run, parts in zip(runs, _divide(totals, models))]
+        totals = self.blocks.sum(models, tasks.add_members, sum(m.n_totals for m in models))
+        return [run.move(*parts) for run, parts in zip(runs, tasks.divide(totals, models))]
 
 
 @dataclass(frozen=True, eq=False)
 class BlockCentres:
-    """Centres as a dense matrix with one row, or slot, per cluster number.
-
-    Segments own disjoint dimensions, so one row holds the like-numbered centre of every segment.
-    ``present`` says, by slot and segment, which of those centres exist.
-    """
+    """Dense centres as in :class:`tasks.Model`; ``present`` says which exist in each segment."""
 
     space: BlockSpace
     clusters: np.ndarray
@@ -89,22 +80,21 @@ class BlockCentres:
         return np.reshape([by_segment.row_sums(row * row) for row in weights], self.present.shape)
 
     @cached_property
-    def model(self) -> Model:
+    def model(self) -> tasks.Model:
         """What a task needs to assign documents."""
         # Among centres of equal length, the nearest is the one with the largest dot product.
         sq_norms = 1.0 if self.space.spherical else self._sq_norms(self.weights)
-        return self.weights, np.where(self.present, sq_norms, np.inf)
+        return tasks.Model(self.clusters, self.weights, np.where(self.present, sq_norms, np.inf))
 
     def move(self, sums: np.ndarray, sizes: np.ndarray, errors: np.ndarray) -> Step:
         """Finish a pass from its totals. A centre with nothing to move to stays."""
-        sums, sizes = sums.reshape(self.weights.shape), sizes.reshape(self.present.shape)
         scales = np.sqrt(self._sq_norms(sums)) if self.space.spherical else sizes
         scales = np.repeat(scales, self.space.dims.by_segment.lengths, axis=1)
         weights = np.divide(sums, scales, out=self.weights.copy(), where=scales > 0)
         members = sizes[self.present].astype(np.int64)
         return Step(
             centres=BlockCentres(self.space, self.clusters, self.present, weights),
-            totals=partial(self._rows, size=members, error=errors[self.present.ravel()]),
+            totals=partial(self._rows, size=members, error=errors[self.present]),
             sizes=lambda: members,
             wssse=float(errors.sum()),
             sizes_key=sizes.tobytes(),
@@ -125,14 +115,13 @@ class BlockCentres:
         return Vectors(rows, cells.select(*rows.columns, "feature", "weight"))
 
     def assignments(self) -> DataFrame:
-        schema = "doc_id bigint, segment int, cluster int, sq_dist double, dot double"
-        labels = self.space.blocks.map((self.model, self.clusters), _label, schema)
+        labels = self.space.blocks.map(self.model, tasks.label, tasks.LABELS)
         return labels if self.space.segment else labels.drop("segment")
 
     def count_moves(self, earlier: BlockCentres) -> int:
         if len(self.clusters) <= 1:
             return 0
-        return int(self.space.blocks.sum((earlier.model, self.model), _add_moves, 1)[0])
+        return int(self.space.blocks.sum([earlier.model, self.model], tasks.add_moves, 1)[0])
 
     def split(self, means: BlockCentres, parents: list[tuple[int, int]], seed: int) -> BlockCentres:
         # Every segment gets a dimension for every feature, so blocks are renumbered in place.
@@ -142,7 +131,7 @@ class BlockCentres:
         slots = np.searchsorted(self.clusters, clusters)
         routes = np.full(self.present.shape, -1)
         routes[slots, segments] = np.arange(len(parents))
-        blocks = space.blocks.rewrite((self.model, routes, width), _route)
+        blocks = space.blocks.rewrite((self.model, routes, width), tasks.regroup)
         middle = means.weights.reshape(*self.present.shape, width)[slots, segments]
         offset = NUDGE * middle * space.dims.noise(seed, 1)
         return BlockCentres(
@@ -151,55 +140,3 @@ class BlockCentres:
             present=np.ones((2, len(parents)), bool),
             weights=np.stack([(middle - offset).ravel(), (middle + offset).ravel()]),
         )
-
-
-def _divide(totals: np.ndarray, models: list[Model]) -> list[tuple]:
-    """Each run's sums, sizes and errors, as views of the flat array of a scan's totals."""
-    lengths = [(weights.size, sq_norms.size, sq_norms.size) for weights, sq_norms in models]
-    parts = np.split(totals, np.cumsum(lengths)[:-1])
-    return list(zip(parts[0::3], parts[1::3], parts[2::3]))
-
-
-def _nearest(block: Block, model: Model) -> Nearest:
-    weights, sq_norms = model
-    return nearest(block.rows, weights, (row[block.segments] for row in sq_norms))
-
-
-def _add_members(block: Block, models: list[Model], totals: np.ndarray) -> None:
-    rows = block.rows
-    for (weights, sq_norms), (sums, sizes, errors) in zip(models, _divide(totals, models)):
-        found = _nearest(block, (weights, sq_norms))
-        centre = found.slot * sq_norms.shape[1] + block.segments
-        np.add.at(sums, rows.per_cell(found.slot * weights.shape[1]) + rows.dims, rows.weights)
-        np.add.at(sizes, centre, 1.0)
-        np.add.at(errors, centre, found.sq_dist)
-
-
-def _add_moves(block: Block, models: tuple[Model, Model], totals: np.ndarray) -> None:
-    before, after = (_nearest(block, model).slot for model in models)
-    totals += np.count_nonzero(before != after)
-
-
-def _label(block: Block, named_model: tuple[Model, np.ndarray]) -> dict:
-    model, clusters = named_model
-    found = _nearest(block, model)
-    return {
-        "doc_id": block.doc_ids,
-        "segment": block.segments,
-        "cluster": clusters[found.slot],
-        "sq_dist": found.sq_dist,
-        "dot": found.dot,
-    }
-
-
-def _cells_of(block: Block, doc_ids: np.ndarray) -> dict:
-    doc_ids, _, rows = block.take(np.isin(block.doc_ids, doc_ids))
-    return {"doc_id": rows.per_cell(doc_ids), "dim": rows.dims, "weight": rows.weights}
-
-
-def _route(block: Block, routing: tuple[Model, np.ndarray, int]) -> Block:
-    model, routes, width = routing
-    targets = routes[_nearest(block, model).slot, block.segments]
-    doc_ids, segments, rows = block._replace(segments=targets).take(targets >= 0)
-    dims = rows.per_cell(segments * width) + rows.dims % width
-    return Block(doc_ids, segments, rows.renumber(dims))

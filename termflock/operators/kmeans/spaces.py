@@ -4,8 +4,8 @@ from contextlib import AbstractContextManager, closing
 
 from termflock.operators.blocks import Blocks
 from termflock.operators.kmeans.block_space import BlockSpace
-from termflock.operators.kmeans.join_space import JoinSpace
 from termflock.operators.kmeans.protocol import Space
+from termflock.operators.kmeans.table_space import TableSpace
 from termflock.operators.matrices import Dimensions
 from termflock.operators.vectors import Vectors
 from termflock.plans.joins import Lookup
@@ -23,5 +23,5 @@ def open_space(
     vectors = vectors.keep("doc_id", "segment")
     dims = Dimensions.if_small(k, vectors.used_features(), *starts)
     if dims is None:
-        return closing(JoinSpace(vectors, k, spherical))
+        return closing(TableSpace(vectors, k, spherical))
     return closing(BlockSpace(Blocks.pack(vectors, dims), dims, vectors.segment, spherical))

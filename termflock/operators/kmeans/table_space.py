@@ -1,8 +1,4 @@
-"""K-means passes for centres of any size, as joins and aggregations.
-
-The cells are cached twice, once for joins on the feature and once for joins on the document, so a
-pass shuffles centres, labels and partial sums but never the corpus.
-"""
+"""K-means passes for centres of any size, which are kept as a table."""
 
 from __future__ import annotations
 
@@ -13,64 +9,48 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflock.operators.distances import PANEL_WIDTH, assign
 from termflock.operators.kmeans.protocol import NUDGE, Step
+from termflock.operators.kmeans.table_scans import open_scan
 from termflock.operators.vectors import Vectors
-from termflock.plans.checkpoints import checkpoint, checkpoint_with
-from termflock.plans.joins import Lookup, SkewSplit
+from termflock.plans.checkpoints import checkpoint, checkpoint_with, scratch_table
+from termflock.plans.joins import Lookup
 from termflock.plans.layout import local_table
 
-LABEL_BYTES = 16
-
-
-class PinnedVectors(Vectors):
-    """Vectors whose cells are laid out for the two joins of a pass with up to ``k`` centres."""
-
-    def __init__(self, vectors: Vectors, k: int):
-        stored = vectors.store()
-        super().__init__(stored.rows, stored.cells)
-        feature, panel_bytes = [*self.segment, "feature"], 8 + 8 * min(k, PANEL_WIDTH)
-        self.by_feature = SkewSplit.of(self.cells, feature, panel_bytes).persist()
-        self.by_document = SkewSplit.of(self.cells, ["doc_id"], LABEL_BYTES).persist()
 
-    def join_cells(self, lookup: Lookup, how: str = "inner") -> DataFrame:
-        side = self.by_feature if "feature" in lookup.on else self.by_document
-        return side.join(lookup.table, how)
-
-
-class JoinSpace:
-    """Cached cells, to be joined with up to ``k`` centres per segment."""
+class TableSpace:
+    """A corpus that is laid out to meet up to ``k`` centres per segment."""
 
     def __init__(self, vectors: Vectors, k: int, spherical: bool):
-        self.vectors = PinnedVectors(vectors, k)
+        self.vectors = vectors
         self.spherical = spherical
+        self.scan = open_scan(vectors, k, spherical)
 
     def close(self) -> None:
-        self.vectors.by_feature.unpersist()
-        self.vectors.by_document.unpersist()
+        self.scan.close()
 
-    def seed(self, picks: DataFrame, n_runs: int) -> list[JoinCentres]:
-        seeds = self.vectors.attach(Lookup(picks.drop("segment"), "doc_id")).store()
+    def seed(self, picks: DataFrame, n_runs: int) -> list[TableCentres]:
+        seeds = self.vectors.attach(Lookup(picks.select("doc_id").distinct(), "doc_id")).store()
+        seeds = seeds.attach(Lookup(picks.drop("segment"), "doc_id"))
         runs = (seeds.where(f"run = {run}").keep("segment", "cluster") for run in range(n_runs))
-        return [JoinCentres(self, centres) for centres in runs]
+        return [TableCentres(self, centres) for centres in runs]
 
-    def place(self, stored: Lookup) -> JoinCentres:
-        return JoinCentres(self, Vectors.from_padded(stored.table))
+    def place(self, stored: Lookup) -> TableCentres:
+        return TableCentres(self, Vectors.from_padded(stored.table))
 
-    def step(self, runs: list[JoinCentres]) -> list[Step]:
+    def step(self, runs: list[TableCentres]) -> list[Step]:
         return [centres.step() for centres in runs]
 
 
 @dataclass(frozen=True, eq=False)
-class JoinCentres:
-    """Centres as a checkpointed table."""
+class TableCentres:
+    """Centres as a stored table."""
 
-    space: JoinSpace
+    space: TableSpace
     table: Vectors
 
     @cached_property
     def _labels(self) -> DataFrame:
-        return checkpoint(assign(self.space.vectors, self.table, by_dot=self.space.spherical))
+        return checkpoint(self.space.scan.labels(self.table))
 
     def vectors(self, heaviest: int | None = None) -> Vectors:
         return self.table
@@ -81,26 +61,27 @@ class JoinCentres:
     def step(self) -> Step:
         """Assign the documents and move the centres."""
         keys = self.table.keys
-        members = self._labels.unionByName(self.table.rows, allowMissingColumns=True)
+        sums = checkpoint(
+            self.space.scan.partial_sums(self.table)
+            .unionByName(self.table.rows, allowMissingColumns=True)
+            .groupBy(*keys, "feature")
+            .agg(*(F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in ("weight", "size", "error")))
+        )
         totals, overall = checkpoint_with(
-            members.groupBy(*keys).agg(
-                F.expr("count(doc_id) AS size"), F.expr("coalesce(sum(sq_dist), 0) AS error")
-            ),
+            sums.where("feature IS NULL").select(*keys, "size", "error"),
             wssse="coalesce(sum(error), 0)",
             sizes_key=f"bit_xor(xxhash64({', '.join(keys)}, size))",
         )
+        moved = self._move(sums.where("weight != 0").drop("size", "error"), totals)
         return Step(
-            centres=JoinCentres(self.space, self._move(totals).store()),
+            centres=TableCentres(self.space, Vectors.from_padded(scratch_table(moved.padded()))),
             totals=lambda: totals,
             sizes=lambda: np.array([row.size for row in sorted(totals.collect())], np.int64),
             **overall,
         )
 
-    def _move(self, totals: DataFrame) -> Vectors:
+    def _move(self, sums: DataFrame, totals: DataFrame) -> Vectors:
         keys = self.table.keys
-        labels = Lookup(self._labels.select("doc_id", "cluster"), "doc_id")
-        members = self.space.vectors.join_cells(labels)
-        sums = checkpoint(members.groupBy(*keys, "feature").agg(F.expr("sum(weight) AS weight")))
         if self.space.spherical:
             scales = sums.groupBy(*keys).agg(F.expr("sqrt(sum(weight * weight)) AS scale"))
         else:
@@ -108,13 +89,13 @@ class JoinCentres:
         movers = Lookup(scales.where("scale > 0"), *keys)
         moved = Vectors(self.table.rows, sums).reweigh(movers, "weight / scale")
         unmoved = self.table.join_cells(movers, "left_anti")
-        return Vectors(self.table.rows, moved.cells.unionByName(unmoved).where("weight != 0"))
+        return Vectors(self.table.rows, moved.cells.unionByName(unmoved))
 
-    def count_moves(self, earlier: JoinCentres) -> int:
+    def count_moves(self, earlier: TableCentres) -> int:
         before = earlier.assignments().selectExpr("doc_id", "cluster AS was")
         return self._labels.join(before.hint("merge"), "doc_id").where("cluster != was").count()
 
-    def split(self, means: JoinCentres, parents: list[tuple[int, int]], seed: int) -> JoinCentres:
+    def split(self, means: TableCentres, parents: list[tuple[int, int]], seed: int) -> TableCentres:
         keys = self.table.keys
         segments, clusters = np.array(parents, np.int32).T
         routes = local_table(
@@ -129,11 +110,10 @@ class JoinCentres:
             return table.drop(*keys).withColumnRenamed("child", "segment")
 
         routed = Lookup(self._labels.join(routes, keys).select("doc_id", "child"), "doc_id")
-        members = self.space.vectors.attach(routed).rekey(as_segment)
+        members = self.space.vectors.attach(routed).rekey(as_segment).rekey(scratch_table)
         pairs = means.table.rekey(lambda table: as_segment(table.join(routes, keys)))
         pairs = pairs.with_key("cluster", "explode(array(0, 1))")
         noise = f"xxhash64(feature, {seed}) / {2**63}D"
         weight = F.expr(f"weight + (2 * cluster - 1) * {NUDGE}D * weight * {noise}")
         start = Vectors(pairs.rows, pairs.cells.withColumn("weight", weight))
-        space = JoinSpace(members, 2, self.space.spherical)
-        return JoinCentres(space, start.store())
+        return TableCentres(TableSpace(members, 2, self.space.spherical), start.store())

@@ -17,6 +17,7 @@ from termflock.operators.matrices import Dimensions, store_centres
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint
 from termflock.plans.joins import Lookup
+from termflock.plans.shipping import share
 
 # A task holds a batch's distances to all the centres at once only for this many centres.
 MAX_LISTED = 1024
@@ -116,7 +117,7 @@ class Scorer:
             known, matrix = shared.value
             rows, features = decode(arrays[0])
             rows = SparseRows(rows.lengths, positions(features, known)[rows.dims], rows.weights)
-            counts, *values = score(rows, Matrix(*matrix), *arrays[1:])
+            counts, *values = score(rows, matrix, *arrays[1:])
             return Runs(counts).lists(pa.StructArray.from_arrays(values, ["cluster", "sq_dist"]))
 
         return scores("vector", *columns)
@@ -127,8 +128,8 @@ def _broadcast_if_small(stored: Lookup, k: int) -> Broadcast | None:
     if dims is None:
         return None
     clusters, weights = dims.to_matrix(stored.local)
-    matrix = (clusters, np.pad(weights, ((0, 0), (0, 1))), np.square(weights).sum(axis=1))
-    return stored.table.sparkSession.sparkContext.broadcast((dims.features, matrix))
+    matrix = Matrix(clusters, np.pad(weights, ((0, 0), (0, 1))), np.square(weights).sum(axis=1))
+    return share(stored.table.sparkSession, (dims.features, matrix))
 
 
 def _to_every_centre(rows: SparseRows, matrix: Matrix) -> Scores:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termflock.functions.sparse import SparseRows, positions, read_cells, write_cells
 from termflock.plans.checkpoints import scratch_table
-from termflock.plans.joins import Lookup
+from termflock.plans.joins import Lookup, row_bytes
 
 
 class RowForm(NamedTuple):
@@ -63,6 +63,18 @@ class Vectors:
         """``["segment"]`` for segmented vectors, otherwise empty."""
         return [name for name in self.keys if name == "segment"]
 
+    @property
+    def feature_type(self) -> str:
+        """The SQL type of a feature."""
+        return self.cells.schema["feature"].dataType.simpleString()
+
+    def fit_in_rows(self, n_bytes: int) -> bool:
+        """Whether every vector stems from one row, or would take at most ``n_bytes`` as one."""
+        if self.row_form:
+            return True
+        size = F.expr(f"sum({row_bytes(self.cells, ['feature', 'weight'])}) AS size")
+        return self.cells.groupBy(*self.keys).agg(size).where(f"size > {n_bytes}").isEmpty()
+
     def rekey(self, change: Callable[[DataFrame], DataFrame]) -> Vectors:
         """Apply a transformation that involves only key columns."""
         return Vectors(change(self.rows), change(self.cells))
@@ -151,9 +163,8 @@ class Vectors:
         """
         if self.row_form:
             table, decode = self.row_form
-            kind = self.cells.schema["feature"].dataType.simpleString()
 
-            @F.arrow_udf(f"features array<{kind}>, weights array<double>")
+            @F.arrow_udf(f"features array<{self.feature_type}>, weights array<double>")
             def pack(vectors: pa.Array) -> pa.Array:
                 return write_cells(*decode(vectors))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from termflock.plans.checkpoints import checkpoint, checkpoint_with
-from termflock.plans.layout import shuffle_width
+from termflock.plans.layout import persist_by
 
 LIMIT_SETTING = "spark.termflock.broadcastBytes"
 DEFAULT_LIMIT = 256 * 2**20
@@ -124,9 +124,7 @@ class SkewSplit:
 
     def persist(self) -> SkewSplit:
         """Cache both parts, the cold one by key, so that later joins move only the other side."""
-        cold = self.cold.repartition(shuffle_width(self.cold.sparkSession), *self.on)
-        cold = cold.sortWithinPartitions(*self.on)
-        return replace(self, hot=self.hot.persist(), cold=cold.persist())
+        return replace(self, hot=self.hot.persist(), cold=persist_by(self.cold, *self.on))
 
     def unpersist(self) -> None:
         """Release what :meth:`persist` cached."""

@@ -29,6 +29,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def persist_by(table: DataFrame, *keys: str) -> DataFrame:
+    """Cache ``table`` partitioned and sorted by ``keys``, so joins on them leave it in place."""
+    partitioned = table.repartition(shuffle_width(table.sparkSession), *keys)
+    return partitioned.sortWithinPartitions(*keys).persist()
+
+
 def map_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Run a Spark job for each item, a few at a time, so one's pauses are filled by the others."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -14,8 +14,8 @@ from termflock.operators.kmeans import (
     spread_seeds,
 )
 from termflock.operators.kmeans.block_space import BlockSpace
-from termflock.operators.kmeans.join_space import JoinSpace
-from termflock.plans.joins import LIMIT_SETTING
+from termflock.operators.kmeans.table_scans import JoinScan, RoutedScan
+from termflock.plans.joins import DEFAULT_LIMIT, LIMIT_SETTING
 from tests import brute_force as bf
 from tests.comparing import assert_same_rows
 from tests.corpora import SIX_TEXTS, centres, documents, labels_of, members
@@ -49,7 +49,9 @@ def test_at_the_cap_errors_refer_to_the_centres_before_they_moved(spark):
     assert sum(row.sq_dist for row in fit.assignments(rescore=True).collect()) == pytest.approx(2)
 
 
-def test_an_empty_cluster_keeps_its_centre_and_can_recover(spark, either_plan):
+@pytest.mark.parametrize("limit", [DEFAULT_LIMIT, 100, 16])
+def test_an_empty_cluster_keeps_its_centre_and_can_recover(spark, configure, limit):
+    configure(LIMIT_SETTING, limit)
     sizes = []
     fit = from_documents(spark, 0, 2, after_pass=lambda fit: sizes.append(fit.sizes().tolist()))
     assert sizes[0] == [6, 0] and fit.converged
@@ -73,18 +75,19 @@ def test_members_that_trade_places_do_not_end_the_run(spark):
 
 
 @pytest.mark.parametrize("spherical", [False, True])
-def test_centres_beyond_the_broadcast_limit_give_the_same_fit(spark, configure, spherical):
+@pytest.mark.parametrize("scan", [RoutedScan, JoinScan])
+def test_centres_beyond_the_broadcast_limit_give_the_same_fit(spark, configure, spherical, scan):
+    # The last text is a giant. As plain cells it is too large to be gathered into one row.
+    texts = [*TEXTS, " ".join(f"rare{n}" for n in range(150))]
+    points = bf.Points(bf.tfidf(bf.counts(dict(enumerate(texts)))))
     configure(LIMIT_SETTING, 2000)
-    points, vectors = bf.Points(bf.tfidf(BAGS)), tfidf(documents(spark, TEXTS))
+    vectors = tfidf(documents(spark, texts))
     if spherical:
         points.matrix, vectors = bf.unit_rows(points.matrix), vectors.unit_length()
     run = points.kmeans(4, max_passes=2, spherical=spherical)
-    fit = kmeans(vectors, 4, max_passes=2, spherical=spherical)
+    fit = kmeans(vectors.store() if scan is JoinScan else vectors, 4, 2, spherical=spherical)
 
-    space = fit.latest.space
-    assert isinstance(space, JoinSpace)
-    for split in (space.vectors.by_feature, space.vectors.by_document):
-        assert not split.hot.isEmpty() and not split.cold.isEmpty()
+    assert isinstance(fit.latest.space.scan, scan)
     found = fit.assignments().selectExpr("doc_id", "cluster", "-dot" if spherical else "sq_dist")
     assert_same_rows(found.collect(), zip(points.ids, run.labels, run.scores))
     assert fit.count_moves() == run.trace[-1][1]
@@ -101,7 +104,9 @@ def test_runs_that_only_fit_a_few_at_a_time_take_turns(spark, configure):
     assert [fit.wssse for fit in fits] == pytest.approx(expected)
 
 
-def test_groups_are_fitted_independently(spark, either_plan):
+@pytest.mark.parametrize("limit", [DEFAULT_LIMIT, 1000, 16])
+def test_groups_are_fitted_independently(spark, configure, limit):
+    configure(LIMIT_SETTING, limit)
     groups = [None] * 2 + [1] * 38 + [2] * 20 + [3] * 2 + [2] * (len(TEXTS) - 62)
     vectors = word_counts(members(spark, zip(groups, TEXTS)).withColumnRenamed("cluster", "kind"))
     expected = []
@@ -146,7 +151,9 @@ def test_a_corpus_of_copies_is_one_leaf(spark):
     assert sorted(tree.assignments().collect()) == [(0, 0, "", 0.0), (1, 0, "", 0.0)]
 
 
-def test_descending_the_tree_reproduces_the_fit(spark, either_plan):
+@pytest.mark.parametrize("limit", [DEFAULT_LIMIT, 100, 16])
+def test_descending_the_tree_reproduces_the_fit(spark, configure, limit):
+    configure(LIMIT_SETTING, limit)
     vectors = hashed_tfidf(documents(spark, SIX_TEXTS))
     tree = bisect(vectors, 3, max_passes=1)
     assert len(tree.leaves) == 3

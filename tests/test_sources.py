@@ -45,7 +45,7 @@ def test_a_report_is_one_escaped_object_that_replaces_the_last(spark, tmp_path):
         "algorithm string, wssse double, "
         "clusters array<struct<id: int, size: bigint, error: double, terms: array<string>>>"
     )
-    terms = ['a"b', "back\\slash", "\t\x01", " ", "\U0001f44d", ""]
+    terms = ['a"b', "back\\slash", "\t\x01", "\N{LINE SEPARATOR}", "\U0001f44d", ""]
     for wssse in (1.0, 0.1 + 0.2):
         entries = [{"id": 1, "size": 2, "error": wssse, "terms": terms}]
         report = local_rows(spark, [("K-Means", wssse, entries)], schema)

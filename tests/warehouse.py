@@ -46,10 +46,10 @@ ODD_TEXTS = [
     "   ",
     " pizza  Good ",
     " pizza  Good",
-    "car\ttire no break line break",
+    "car\ttire no\u00a0break line\u2028break",
     'say "pizza" 14" back\\slash \x01bell',
     "null NaN 007",
-    "café café ～ \U0001f44d İ",
+    "caf\u00e9 cafe\u0301 \uff5e \U0001f44d \u0130",
     "good pizza crust",
     "crust pizza good",
     "solitary",
