@@ -6,6 +6,7 @@ documents never move, and nothing is kept between scans that a lost executor cou
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, NamedTuple
 
@@ -21,20 +22,13 @@ from termflock.plans.joins import broadcast_limit
 from termflock.plans.layout import shuffle_width
 from termflock.plans.shipping import share
 
-# Arrays travel as raw bytes, which the JVM hands over without touching their elements.
-BLOCK_FIELDS = {
-    "doc_ids": np.int64,
-    "segments": np.int32,
-    "lengths": np.int32,
-    "dims": np.int32,
-    "weights": np.float64,
-}
-BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in BLOCK_FIELDS)
+# A block travels as raw bytes, which the JVM hands over without touching its elements.
+BLOCK_SCHEMA = "arrays binary"
 
 SLICE_SCHEMA = "slice int, positions binary, amounts binary"
 SLICE_LENGTH = 2**16
 BYTES_PER_SUM = 10
-MIN_BYTES_PER_TASK = 4 * 2**20
+MIN_BYTES_PER_TASK = 3 * 2**20
 
 
 class Block(NamedTuple):
@@ -54,7 +48,7 @@ class Blocks:
 
     def __init__(self, table: DataFrame):
         self.spark = table.sparkSession
-        self._table, size = checkpoint_with(table, n_bytes="coalesce(sum(length(weights)), 0)")
+        self._table, size = checkpoint_with(table, n_bytes="coalesce(sum(length(arrays)), 0)")
         # Every task returns totals as large as the model, so a scan has only as many as pay off.
         self._n_tasks = min(2 + size["n_bytes"] // MIN_BYTES_PER_TASK, shuffle_width(self.spark))
         self._per_task = self._table.persist().coalesce(self._n_tasks)
@@ -124,24 +118,35 @@ class Blocks:
 
 
 def encode_block(block: Block) -> dict[str, list[bytes]]:
-    """A block as the columns of one row."""
-    rows = block.rows
-    arrays = (block.doc_ids, block.segments, rows.lengths, rows.dims, rows.weights)
-    fields = zip(BLOCK_FIELDS.items(), arrays)
-    return {name: [array.astype(kind, copy=False).tobytes()] for (name, kind), array in fields}
+    """A block as the column of one row."""
+    rows, buffer = block.rows, io.BytesIO()
+    for array in (block.doc_ids, block.segments, rows.lengths, rows.dims, rows.weights):
+        np.save(buffer, _narrowed(array))
+    return {"arrays": [buffer.getvalue()]}
 
 
 def decode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """The block in each row."""
     for batch in batches:
-        for row in zip(*batch.select(list(BLOCK_FIELDS)).columns):
+        for value in batch["arrays"]:
+            buffer = pa.BufferReader(value.as_buffer())
             doc_ids, segments, *cells = (
-                np.frombuffer(value.as_buffer(), kind)
-                for value, kind in zip(row, BLOCK_FIELDS.values())
+                np.load(buffer).astype(kind, copy=False)
+                for kind in (np.int64, np.int32, np.intp, np.intp, np.float64)
             )
             yield Block(doc_ids, segments, SparseRows(*cells))
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The same values in the smallest type that holds them exactly."""
+    for kind in (np.uint8, np.uint16, np.uint32, np.float32):
+        with np.errstate(invalid="ignore", over="ignore"):
+            narrow = values.astype(kind)
+            if np.array_equal(narrow.astype(values.dtype), values):
+                return narrow
+    return values
+
+
 def _to_slices(totals: np.ndarray) -> pa.RecordBatch:
     parts = np.split(totals, range(SLICE_LENGTH, len(totals), SLICE_LENGTH))
     filled = [np.flatnonzero(part != 0) for part in parts]

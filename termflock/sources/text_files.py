@@ -79,7 +79,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_corpus(spark: SparkSession, folder: str, max_files: int = 1000) -> DataFrame:
+def stream_corpus(spark: SparkSession, folder: str, max_files: int = 100_000) -> DataFrame:
     """Stream a folder's lines as ``file_id``, ``path`` and ``text``; batches hold whole files."""
     lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(
         folder, recursiveFileLookup=True
