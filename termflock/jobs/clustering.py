@@ -13,7 +13,7 @@ B     hashed TF-IDF     bisecting k-means  by count in the members
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,8 +143,7 @@ def cluster_documents(
     if seed is None:
         seed = HASHED_SEED if chosen.hashed else DEFAULT_SEED
     weighting = chosen.fit_weighting(docs)
-    # The fitted corpus has no unseen features, and saying so saves a scan to list its own.
-    vectors = replace(weighting, unseen_idf=None).transform(docs)
+    vectors = weighting.transform_fitted(docs)
     solve = bisect if chosen.bisecting else kmeans
     return Clustering(docs, chosen, k, weighting, solve(vectors, k, max_passes, seed))
 

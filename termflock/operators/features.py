@@ -102,6 +102,10 @@ class Weighting:
         """The vectors of any documents, whether or not the weighting was fitted on them."""
         return TextVectors(docs, self)
 
+    def transform_fitted(self, docs: DataFrame) -> TextVectors:
+        """The vectors of the fitted corpus, whose features need no scan to be listed."""
+        return TextVectors(docs, replace(self, unseen_idf=None))
+
     def cells(self, docs: DataFrame) -> DataFrame:
         """One row per document and ``feature`` with its ``weight``, for an IDF of any size."""
         rows = docs.drop("text")
@@ -233,7 +237,7 @@ def tfidf(docs: DataFrame) -> TextVectors:
 
 def hashed_tfidf(docs: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> TextVectors:
     """The documents' hashed TF-IDF vectors in their own corpus."""
-    return fit_hashed_tfidf(docs, n_buckets).transform(docs)
+    return fit_hashed_tfidf(docs, n_buckets).transform_fitted(docs)
 
 
 def weigh_with_coverage(docs: DataFrame, idf: Lookup) -> DataFrame:

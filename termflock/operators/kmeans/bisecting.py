@@ -88,9 +88,9 @@ def bisect(vectors: Vectors, k: int, max_passes: int = DEFAULT_PASSES, seed: int
     cannot be split.
     """
     check_passes(max_passes)
-    root = kmeans(vectors, 1, max_passes=2, seed=seed)
+    root = kmeans(vectors, 1, max_passes=2, seed=seed, allow_fewer=True)
     tree = Tree([Node("", int(root.sizes().sum()), root, 0, 0)])
-    level, next_level = list(tree.nodes), []
+    level, next_level = [node for node in tree.nodes if node.size > 1], []
     while (room := k - len(tree.leaves)) > 0 and (level or next_level):
         if not level:
             level, next_level = sorted(next_level, key=lambda node: (-node.size, node.path)), []

@@ -87,7 +87,8 @@ def latent_coordinates(vectors: Vectors, rank: int, scans: int = 5, seed: int =
 def _add_gram_product(block: Block, basis: np.ndarray, totals: np.ndarray) -> None:
     rows = block.rows
     for direction, total in zip(basis, totals.reshape(basis.shape)):
-        np.add.at(total, rows.dims, rows.per_cell(rows.dot(direction)) * rows.weights)
+        amounts = rows.per_cell(rows.dot(direction)) * rows.weights
+        total += np.bincount(rows.dims, amounts, len(total))
 
 
 def _coordinates(block: Block, directions: np.ndarray) -> dict:

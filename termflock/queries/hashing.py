@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termflock.jobs.clustering import cluster_documents
+from termflock.jobs.clustering import HASHED_SEED, cluster_documents
 from termflock.operators import features, vocabulary
 from termflock.operators.centroids import centroids, heaviest_features
+from termflock.operators.kmeans import bisect, kmeans
 from termflock.operators.members import first_documents
 from termflock.operators.summaries import TOP_TERMS
 from termflock.operators.terms import name_buckets
@@ -61,13 +62,15 @@ def name_centroid_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def hashed_kmeans_centres(spark: SparkSession, folder: str) -> DataFrame:
     """The centres of randomly started k-means on hashed TF-IDF."""
-    centres = cluster_documents(inputs.reviews(spark, folder), "K", inputs.HASHED_K).fit.centres()
-    return centres.packed().withColumnRenamed("features", "buckets")
+    vectors = features.hashed_tfidf(inputs.reviews(spark, folder))
+    fit = kmeans(vectors, inputs.HASHED_K, seed=HASHED_SEED)
+    return fit.centres().packed().withColumnRenamed("features", "buckets")
 
 
 def bisecting_tree_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Every review's path in a cluster hierarchy, for browsing from coarse to fine."""
-    tree = cluster_documents(inputs.reviews(spark, folder), "B", inputs.HASHED_K).fit
+    vectors = features.hashed_tfidf(inputs.reviews(spark, folder))
+    tree = bisect(vectors, inputs.HASHED_K, seed=HASHED_SEED)
     return tree.assignments().selectExpr("doc_id AS review_id", "path", "sq_dist")
 
 

@@ -54,8 +54,11 @@ class StreamJob(ABC):
             return writer.start(checkpointLocation=f"{self.versions.folder}/_stream")
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Take in everything that has arrived, then stop."""
+        """Take in everything that has arrived, then stop. There is a result even if nothing has."""
         self.start(stream, availableNow=True).awaitTermination()
+        if "batch" not in self.versions.facts():
+            self.absorb(stream.sparkSession.createDataFrame([], self.select(stream).schema), -1)
+            self.publish()
 
     def _on_batch(self, records: DataFrame, batch: int) -> None:
         # Stateful operators must run exactly once per batch, even for a batch that is skipped.
