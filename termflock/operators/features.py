@@ -171,6 +171,11 @@ class TextVectors(Vectors):
     def fit_in_rows(self, n_bytes: int) -> bool:
         return True
 
+    def gather_unscaled(self) -> tuple[RowForm, Callable[[DataFrame], DataFrame]]:
+        if self.row_form or self.weighting.unit:
+            return super().gather_unscaled()
+        return replace(self.weighting, idf=None).row_form(self.docs), self.weighting.apply_idf
+
     def rekey(self, change: Callable[[DataFrame], DataFrame]) -> TextVectors:
         return TextVectors(change(self.docs), self.weighting)
 

@@ -1,4 +1,4 @@
-"""Two ways to bring a table of centres to a cached corpus, so that the corpus never moves."""
+"""Two ways to bring a table of centres to a cached corpus, so that no pass moves the corpus."""
 
 from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
@@ -61,7 +61,7 @@ class RoutedScan:
         self._segment = vectors.segment
         self._spherical = spherical
         self._feature = f"feature {vectors.feature_type}"
-        table, decode = vectors.gather()
+        (table, decode), scale = vectors.gather_unscaled()
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _merge_batches(batches, block_bytes):
@@ -71,7 +71,7 @@ class RoutedScan:
         packed = table.mapInArrow(pack, schema)
         blocks = checkpoint(packed.selectExpr("*", "monotonically_increasing_id() AS block"))
         routes = blocks.selectExpr("block AS target", "posexplode(names) AS (dim, name)")
-        routes = routes.select("target", "dim", "name.*")
+        routes = scale(routes.selectExpr("target", "dim", "name.*", "1D AS weight"))
         self._blocks = persist_by(blocks, "block")
         self._routes = persist_by(routes, *self._segment, "feature")
 
@@ -93,6 +93,9 @@ class RoutedScan:
         def run(packed: pa.Table, received: pa.Table) -> pa.Table:
             [block] = decode_blocks(packed.to_batches())
             names = packed["names"][0].values
+            factors = np.zeros(len(names))
+            factors[received["dim"]] = received["factor"]
+            block.rows.weights *= factors[block.rows.dims]
             model = _local_model(norms.value, received, len(names), spherical)
             return pa.table(columns(block, model, names))
 
@@ -100,7 +103,8 @@ class RoutedScan:
         by_feature = centres.cells.groupBy(*on).agg(
             F.expr("collect_list(struct(cluster, weight)) AS cells")
         )
-        sent = self._routes.join(by_feature.hint("merge"), on).select("target", "dim", "cells")
+        sent = self._routes.join(by_feature.hint("merge"), on, "left")
+        sent = sent.selectExpr("target", "dim", "weight AS factor", "cells")
         results = self._blocks.groupBy("block").cogroup(sent.groupBy("target"))
         results = results.applyInArrow(run, schema)
         return results if self._segment else results.drop("segment")

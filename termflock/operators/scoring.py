@@ -49,6 +49,7 @@ class Scorer:
     def __init__(self, centres: Vectors):
         stored = store_centres(centres)
         self.centres = Vectors.from_padded(stored.table)
+        self._small = stored.small
         self._n_clusters, self._shared = None, None
         if stored.small and stored.n_rows and not centres.segment:
             self._n_clusters = len(stored.local["cluster"].unique())
@@ -63,7 +64,7 @@ class Scorer:
         """One row per vector and ``cluster``, with their ``sq_dist``."""
         if self._can_list(vectors):
             return self._map(vectors, _to_every_centre)
-        found = by_joins.distances(vectors, self.centres)
+        found = by_joins.distances(self._for_joins(vectors), self.centres)
         return found.select(*vectors.keys, "cluster", "sq_dist")
 
     def distance_lists(self, vectors: Vectors) -> DataFrame:
@@ -79,14 +80,14 @@ class Scorer:
         """Each vector's nearest ``cluster``, the lowest on a tie, and its ``sq_dist``."""
         if self._can_map(vectors):
             return self._map(vectors, _to_nearest_centre)
-        return by_joins.assign(vectors, self.centres).drop("dot")
+        return by_joins.assign(self._for_joins(vectors), self.centres).drop("dot")
 
     def residuals(self, members: Vectors) -> DataFrame:
         """Each member's ``sq_dist`` to the centre of its own ``cluster``, nearest or not."""
         if self._can_map(members):
             found = self._map(members.rename("cluster", "own"), _to_own_centre, "own")
             return found.select(*members.keys, "sq_dist")
-        return by_joins.residuals(members, self.centres)
+        return by_joins.residuals(self._for_joins(members), self.centres)
 
     def label(self, docs: DataFrame) -> DataFrame:
         """Add ``cluster`` and ``sq_dist`` by word counts to any table with a ``text``."""
@@ -97,6 +98,10 @@ class Scorer:
         labels = self.assign(word_counts(keyed.select("_row", "text")))
         return Lookup(labels, "_row").join_even(keyed).drop("_row")
 
+    def _for_joins(self, vectors: Vectors) -> Vectors:
+        # Joining large centres reads the cells three times, so costly cells are computed first.
+        return vectors if self._small or vectors.row_form else vectors.store()
+
     def _can_map(self, vectors: Vectors) -> bool:
         return self._shared is not None and vectors.row_form is not None
 

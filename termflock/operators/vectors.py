@@ -180,6 +180,13 @@ class Vectors:
         vector = "struct(features, weights) AS vector"
         return self.row_form or RowForm(self.packed().selectExpr(*self.keys, vector), read_cells)
 
+    def gather_unscaled(self) -> tuple[RowForm, Callable[[DataFrame], DataFrame]]:
+        """Like :meth:`gather`, but may avoid its shuffle by leaving out a factor per feature.
+
+        Also returns the function that applies those factors to a table of cells.
+        """
+        return self.gather(), lambda cells: cells
+
 
 class StoredVectors(Vectors):
     """Vectors that are read straight from storage, so there is no point in storing them again."""

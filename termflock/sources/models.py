@@ -15,6 +15,7 @@ from termflock.plans.joins import Lookup
 from termflock.plans.layout import local_rows
 from termflock.sources.files import replace_table
 
+# The fields of a Weighting, in order; idf says whether the model has that table.
 WEIGHTING_SCHEMA = "n_buckets int, by_length boolean, idf boolean, unseen_idf double, unit boolean"
 
 
@@ -45,11 +46,10 @@ class Model:
     def save(self, folder: str) -> None:
         """Write the tables ``centres``, ``weighting`` and, where there is one, ``idf``."""
         write_centres(self.centres, f"{folder}/centres")
-        w = self.weighting
-        if w.idf:
-            replace_table(w.idf.table, f"{folder}/idf")
-        settings = [(w.n_buckets, w.by_length, w.idf is not None, w.unseen_idf, w.unit)]
-        table = local_rows(self.centres.rows.sparkSession, settings, WEIGHTING_SCHEMA)
+        if idf := self.weighting.idf:
+            replace_table(idf.table, f"{folder}/idf")
+        settings = vars(self.weighting) | {"idf": idf is not None}
+        table = local_rows(self.centres.rows.sparkSession, [settings.values()], WEIGHTING_SCHEMA)
         replace_table(table, f"{folder}/weighting")
 
     @classmethod

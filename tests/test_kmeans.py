@@ -3,7 +3,7 @@ import random
 import pytest
 
 from termflock.jobs.resumable import resumable_kmeans
-from termflock.operators.features import hashed_tfidf, tfidf, word_counts
+from termflock.operators.features import fit_pruned_counts, hashed_tfidf, tfidf, word_counts
 from termflock.operators.kmeans import (
     bisect,
     descend,
@@ -95,6 +95,17 @@ def test_centres_beyond_the_broadcast_limit_give_the_same_fit(spark, configure,
     assert estimate < 10**6, "size estimates that compound from pass to pass stall the planner"
 
 
+def test_pruned_terms_stay_out_of_a_fit_beyond_the_broadcast_limit(spark, configure):
+    configure(LIMIT_SETTING, 500)
+    kept = {term for term, df in bf.frequencies(BAGS).items() if 5 <= df <= len(BAGS) / 4}
+    points = bf.Points({key: {t: bag[t] for t in bag if t in kept} for key, bag in BAGS.items()})
+    docs = documents(spark, TEXTS)
+    fit = kmeans(fit_pruned_counts(docs, 5, 0.25).transform(docs), 3, max_passes=1)
+    assert isinstance(fit.latest.space.scan, RoutedScan)
+    described = points.kmeans(3, max_passes=1).described(points)
+    assert_same_rows(fit.describe().collect(), [(n, *entry) for n, entry in enumerate(described)])
+
+
 def test_runs_that_only_fit_a_few_at_a_time_take_turns(spark, configure):
     configure(LIMIT_SETTING, 8000)
     runs = [(6, seed) for seed in range(3)]
@@ -146,8 +157,9 @@ def test_bisecting_stops_when_only_copies_are_left(spark):
     assert {row.sq_dist for row in tree.assignments().collect()} == {0}
 
 
-def test_a_corpus_of_copies_is_one_leaf(spark):
-    tree = bisect(word_counts(documents(spark, ["a b", "b a"])), 2)
+@pytest.mark.parametrize("texts", [["a b", "b a"], [None, " "]])
+def test_a_corpus_of_equal_vectors_is_one_leaf(spark, texts):
+    tree = bisect(word_counts(documents(spark, texts)), 2)
     assert sorted(tree.assignments().collect()) == [(0, 0, "", 0.0), (1, 0, "", 0.0)]
 
 

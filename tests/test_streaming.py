@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from termflock.operators.summaries import unnest_report
+from termflock.plans.layout import local_rows
 from termflock.queries import inputs, streams
 from termflock.sources import versions
 from termflock.sources.tables import read_table
@@ -18,6 +19,7 @@ from termflock.streaming.replay import stream_feed
 from termflock.streaming.vocabulary import TermStatistics
 from tests import brute_force as bf
 from tests.comparing import assert_same_rows
+from tests.corpora import centres as make_centres
 
 # Overlapping deliveries with the newest events first, and ones that cut a month in two.
 BACKWARDS = ["received_at >= '2025-02-10'", "received_at < '2025-02-20'"]
@@ -134,3 +136,12 @@ def test_online_kmeans_stopped_between_two_months(centres, feed_with_crashes, fo
     found = feed_with_crashes(partial(OnlineKMeans, centres), MID_MONTH)
     found = found.select("cluster", "feature", "weight", "size")
     assert_same_rows(found.collect(), followed_centres)
+
+
+def test_a_review_from_a_closed_month_joins_the_open_one(spark, tmp_path):
+    job = OnlineKMeans(make_centres(spark, {1: {"a": 1}, 2: {"a": 9}}), str(tmp_path))
+    # Before February the centres are 2 and 9, so five a's go to the first. After it they would not.
+    for batch, arrival in enumerate([(202501, "a a"), (202502, "a " * 6), (202501, "a " * 5)]):
+        job.absorb(local_rows(spark, [arrival], "month int, text string"), batch)
+    found = job.result().select("cluster", "weight", "size")
+    assert_same_rows(found.collect(), [(1, 3.5, 2), (2, 6.0, 1)])
