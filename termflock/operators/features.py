@@ -259,17 +259,20 @@ def weigh_with_coverage(docs: DataFrame, idf: Lookup) -> DataFrame:
     )
 
 
-def pooled_tfidf(texts: DataFrame) -> Vectors:
+class PooledTfIdf(Vectors):
     """TF-IDF vectors of documents that consist of all the ``texts`` sharing a ``doc_id``.
 
     Counts are pooled per term, so a document of any size stays spread over many tasks.
     """
-    terms = explode_tokens(texts.select("doc_id", "text")).withColumnRenamed("term", "feature")
-    counts = Vectors(
-        texts.select("doc_id").distinct(),
-        terms.groupBy("doc_id", "feature").agg(F.expr("double(count(*)) AS weight")),
-    ).store()
-    frequencies = counts.cells.groupBy("feature").agg(F.expr("count(*) AS df"))
-    idf = _by_feature(with_idf(frequencies, document_count(counts.rows)))
-    lengths = Lookup(counts.sums(n_tokens="weight"), "doc_id")
-    return counts.reweigh(lengths, "weight / n_tokens").reweigh(idf, "weight * idf")
+
+    def __init__(self, texts: DataFrame):
+        ids = texts.select("doc_id").distinct()
+        counts = Vectors(ids, word_counts(texts).sum_by("doc_id")).store()
+        frequencies = counts.cells.groupBy("feature").agg(F.expr("count(*) AS df"))
+        self._idf = _by_feature(with_idf(frequencies, document_count(counts.rows)))
+        lengths = Lookup(counts.sums(n_tokens="weight"), "doc_id")
+        shares = counts.reweigh(lengths, "weight / n_tokens")
+        super().__init__(counts.rows, shares.reweigh(self._idf, "weight * idf").cells)
+
+    def used_features(self) -> Lookup:
+        return self._idf

@@ -13,11 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from termflock.functions.numeric import NOISE_FLOOR
 from termflock.operators.blocks import Blocks
 from termflock.operators.kmeans import tasks
 from termflock.operators.kmeans.protocol import NUDGE, Step
-from termflock.operators.matrices import Dimensions, segments_of
+from termflock.operators.matrices import Dimensions, keep_heaviest, segments_of
 from termflock.operators.vectors import Vectors
 from termflock.plans.joins import Lookup, broadcast_limit
 from termflock.plans.layout import local_table
@@ -106,10 +105,7 @@ class BlockCentres:
         return local_table(self.space.blocks.spark, **keys, cluster=self.clusters[slots], **columns)
 
     def vectors(self, heaviest: int | None = None) -> Vectors:
-        weights = self.weights
-        if heaviest and heaviest < weights.shape[1]:
-            lightest = np.partition(weights, -heaviest)[:, [-heaviest]]
-            weights = np.where(weights >= lightest - NOISE_FLOOR, weights, 0)
+        weights = keep_heaviest(self.weights, heaviest) if heaviest else self.weights
         cells = self.space.dims.to_cells(self.space.blocks.spark, self.clusters, weights)
         rows = self._rows()
         return Vectors(rows, cells.select(*rows.columns, "feature", "weight"))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from termflock.functions.numeric import NOISE_FLOOR
 from termflock.functions.sparse import Runs, positions, ranks
 from termflock.operators.vectors import Vectors
 from termflock.plans.joins import Lookup, broadcast_limit
@@ -30,6 +31,14 @@ def segments_of(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.zeros(len(table), np.int32)
 
 
+def keep_heaviest(matrix: np.ndarray, n: int) -> np.ndarray:
+    """Zero the entries that cannot be among their row's ``n`` largest, however ties are broken."""
+    if n >= matrix.shape[1]:
+        return matrix
+    lightest = np.partition(matrix, -n)[:, [-n]]
+    return np.where(matrix >= lightest - NOISE_FLOOR, matrix, 0)
+
+
 @dataclass(frozen=True)
 class Dimensions:
     """Numbers the features of each segment; different segments share no dimension.
@@ -58,6 +67,11 @@ class Dimensions:
             return None
         return cls(encoded.dictionary, codes, n_segments)
 
+    @classmethod
+    def of_buckets(cls, n_buckets: int) -> Dimensions:
+        """One dimension for each hash bucket, occupied or not."""
+        return cls(pa.array(np.arange(n_buckets, dtype=np.int32)), np.arange(n_buckets), 1)
+
     def __len__(self) -> int:
         return len(self.codes)
 

@@ -70,7 +70,7 @@ def latent_coordinates(vectors: Vectors, rank: int, scans: int = 5, seed: int =
     if dims is None:
         width = max(broadcast_limit(vectors.rows.sparkSession) // (8 * n_directions), 1)
         vectors = fold_features(vectors, width)
-        dims = Dimensions(pa.array(range(width), pa.int32()), np.arange(width), n_segments=1)
+        dims = Dimensions.of_buckets(width)
 
     product = dims.noise(seed, n_directions)
     with closing(Blocks.pack(vectors, dims)) as blocks:

@@ -1,20 +1,32 @@
-"""Overlapping topics, for texts that are about several things at once."""
+"""Overlapping topics, for texts that are about several things at once.
 
+This is probabilistic latent semantic analysis (Hofmann, 1999), smoothed and fitted by expectation
+maximisation. In each scan every token is shared among the topics, and the shares are summed per
+topic and word. Words are hashed, so the model's size is bounded whatever the vocabulary.
+"""
+
+from contextlib import closing
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termflock.functions.sparse import SparseRows, list_array
+from termflock.functions.text import DEFAULT_BUCKETS
+from termflock.operators.blocks import Block, Blocks
 from termflock.operators.centroids import heaviest_features
 from termflock.operators.features import word_counts
-from termflock.operators.mllib import MlCorpus
+from termflock.operators.matrices import Dimensions, keep_heaviest
 from termflock.operators.summaries import TOP_TERMS
 from termflock.operators.terms import name_buckets
+from termflock.operators.vectors import Vectors
 from termflock.plans.joins import broadcast_limit
 
-MAX_BUCKETS = 2**18
+# Pseudo-counts: one token per document spread over the topics, and this much per topic and word.
+WORD_PRIOR = 0.01
+# A document's mixture is worked out afresh in each scan, in this many steps.
+MIXTURE_STEPS = 8
 
 
 @dataclass(frozen=True)
@@ -25,19 +37,51 @@ class Topics:
     terms: DataFrame
 
 
-def fit_topics(docs: DataFrame, k: int, updates: int = 20, seed: int = 42) -> Topics:
-    """Fit latent Dirichlet allocation on hashed word counts, whose width bounds the model."""
-    n_buckets = min(MAX_BUCKETS, broadcast_limit(docs.sparkSession) // (8 * k))
-    corpus = MlCorpus(word_counts(docs, n_buckets))
-    model = LDA(k=k, maxIter=updates, seed=seed, learningOffset=1.0).fit(corpus.table)
-    # MLlib gives a document without tokens no shares at all; it has no leaning, so they are equal.
-    mixture = f"IF(array_max(shares) > 0, shares, array_repeat(1 / {k}, {k})) AS mixture"
-    shares = vector_to_array("topicDistribution").alias("shares")
-    mixtures = model.transform(corpus.table).select("doc_id", shares).selectExpr("doc_id", mixture)
-    top = heaviest_features(corpus.name_dimensions(model.topicsMatrix().toArray().T), TOP_TERMS)
+def fit_topics(docs: DataFrame, k: int, scans: int = 10, seed: int = 42) -> Topics:
+    """Learn ``k`` topics. Mixtures total 1, and a document without tokens has an even one."""
+    spark = docs.sparkSession
+    n_buckets = int(np.clip(broadcast_limit(spark) // (8 * k), 1, DEFAULT_BUCKETS))
+    counts = word_counts(docs, n_buckets)
+    dims = Dimensions.if_small(k, counts.used_features()) or Dimensions.of_buckets(n_buckets)
+
+    topics = _as_shares(np.exp(dims.noise(seed, k) / 2))
+    with closing(Blocks.pack(counts, dims)) as blocks:
+        for _ in range(scans):
+            claimed = blocks.sum(topics, _add_claims, topics.size).reshape(topics.shape)
+            topics = _as_shares(claimed + WORD_PRIOR)
+
+    cells = dims.to_cells(spark, np.arange(k, dtype=np.int32), keep_heaviest(topics, TOP_TERMS))
+    top = heaviest_features(Vectors.from_cells(cells), TOP_TERMS)
     terms = (
         name_buckets(top, docs, n_buckets)
         .groupBy("cluster")
         .agg(F.expr("sort_array(collect_list(struct(rank, term))).term AS terms"))
     )
-    return Topics(mixtures, terms)
+    return Topics(blocks.map(topics, _mixtures, "doc_id bigint, mixture array<double>"), terms)
+
+
+def _as_shares(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)
+
+
+def _share_tokens(rows: SparseRows, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that each topic claims of each cell, and of each document with its prior."""
+    likelihoods = topics.take(rows.dims, axis=1)
+    per_document = np.ones((len(topics), len(rows)))
+    for _ in range(MIXTURE_STEPS):
+        per_cell = np.repeat(per_document, rows.lengths, axis=1)
+        per_cell *= likelihoods
+        per_cell *= rows.weights / per_cell.sum(axis=0)
+        per_document = np.array([rows.row_sums(claims) for claims in per_cell]) + 1 / len(topics)
+    return per_cell, per_document
+
+
+def _add_claims(block: Block, topics: np.ndarray, totals: np.ndarray) -> None:
+    per_cell, _ = _share_tokens(block.rows, topics)
+    for claims, total in zip(per_cell, totals.reshape(topics.shape)):
+        total += np.bincount(block.rows.dims, claims, len(total))
+
+
+def _mixtures(block: Block, topics: np.ndarray) -> dict:
+    _, per_document = _share_tokens(block.rows, topics)
+    return {"doc_id": block.doc_ids, "mixture": list_array(_as_shares(per_document.T))}

@@ -121,7 +121,7 @@ def cluster_businesses(spark: SparkSession, folder: str) -> DataFrame:
     """Group businesses by what their reviews say, with all of a business's reviews as one text."""
     reviews = inputs.reviews(spark, folder, "business_id").where("business_id IS NOT NULL")
     texts = reviews.selectExpr("business_id AS doc_id", "text")
-    labels = kmeans(features.pooled_tfidf(texts), inputs.K).assignments()
+    labels = kmeans(features.PooledTfIdf(texts), inputs.K).assignments()
     return labels.join(texts.groupBy("doc_id").count().hint("merge"), "doc_id").selectExpr(
         "doc_id AS business_id", "count AS n_reviews", "cluster", "sq_dist"
     )

@@ -44,7 +44,7 @@ def member_vectors(spark: SparkSession, folder: str, reused: bool = False) -> Ve
 
 def added_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews added by the feed as documents, identified by their events."""
-    events = events_of(read_table(spark, folder, "review_feed"), "add")
+    events = events_of(spread(read_table(spark, folder, "review_feed"), "event_id"), "add")
     return events.selectExpr("event_id AS doc_id", "text")
 
 
