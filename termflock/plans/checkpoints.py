@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,16 @@ def scratch_table(table: DataFrame) -> DataFrame:
 
 def checkpoint_with(table: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Checkpoint ``table`` and evaluate SQL aggregates over it in the same job."""
+    return _store_observed(checkpoint, table, aggregates)
+
+
+def scratch_table_with(table: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Like :func:`checkpoint_with`, but stored as by :func:`scratch_table`."""
+    return _store_observed(scratch_table, table, aggregates)
+
+
+def _store_observed(store: Callable, table: DataFrame, aggregates: dict) -> tuple[DataFrame, dict]:
     observation = Observation()
     columns = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    stored = checkpoint(table.observe(observation, *columns))
+    stored = store(table.observe(observation, *columns))
     return stored, observation.get

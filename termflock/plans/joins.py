@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from termflock.plans.checkpoints import checkpoint, checkpoint_with
-from termflock.plans.layout import persist_by
+from termflock.plans.layout import persist_by, unused_name
 
 LIMIT_SETTING = "spark.termflock.broadcastBytes"
 DEFAULT_LIMIT = 256 * 2**20
@@ -29,20 +29,31 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def row_bytes(table: DataFrame, columns: list[str]) -> str:
     """SQL for the approximate in-memory size of one row's ``columns``."""
-    sizes = [f"{8 + 8 * len(columns)}L"]
-    for name in columns:
-        kind = table.schema[name].dataType
+    return _struct_bytes({f"`{name}`": table.schema[name].dataType for name in columns})
+
+
+def _struct_bytes(fields: dict[str, DataType]) -> str:
+    sizes = [f"{8 + 8 * len(fields)}L"]
+    for value, kind in fields.items():
         if isinstance(kind, (StringType, BinaryType)):
-            sizes.append(f"coalesce(octet_length(`{name}`) + 8, 0)")
+            sizes.append(f"coalesce(octet_length({value}) + 8, 0)")
+        elif isinstance(kind, StructType):
+            sizes.append(_struct_bytes({f"{value}.`{part.name}`": part.dataType for part in kind}))
+        elif isinstance(kind, ArrayType):
+            item = _struct_bytes({"item": kind.elementType})
+            sizes.append(f"coalesce(aggregate({value}, 16L, (total, item) -> total + {item}), 0)")
         elif not isinstance(kind, AtomicType):
-            raise TypeError(f"cannot measure column {name} of type {kind.simpleString()}")
+            raise TypeError(f"cannot measure {value} of type {kind.simpleString()}")
     return " + ".join(sizes)
 
 
 class Lookup:
-    """A stored, measured table with one row per key, ready to be joined to much larger ones."""
+    """A stored, measured table with one row per key, ready to be joined to much larger ones.
+
+    It is ``small`` if it takes at most the given ``share`` of the broadcast limit.
+    """
 
-    def __init__(self, table: DataFrame, *on: str):
+    def __init__(self, table: DataFrame, *on: str, share: float = 1.0):
         payload = [name for name in table.columns if name not in on]
         self.on = list(on)
         self.table, size = checkpoint_with(
@@ -53,7 +64,7 @@ class Lookup:
         )
         self.n_rows: int = size["n_rows"]
         self._payload_bytes = size["widest"]
-        self.small: bool = size["n_bytes"] <= broadcast_limit(table.sparkSession)
+        self.small: bool = size["n_bytes"] <= share * broadcast_limit(table.sparkSession)
 
     @cached_property
     def local(self) -> pa.Table:
@@ -111,10 +122,11 @@ class SkewSplit:
         bytes_per_row = broadcast_limit(rows.sparkSession) / total["n_rows"]
         is_hot = f"n_rows * {bytes_per_row}D > {row_bytes(rows, on)} + {payload_bytes}"
         hot_keys = checkpoint(demand.where(is_hot).select(*on))
-        marked = rows.join(F.broadcast(hot_keys.selectExpr("*", "true AS _hot")), on, "left")
-        is_cold = f"_hot IS NULL AND {keyed}"
+        mark = unused_name(rows, "hot")
+        marked = rows.join(F.broadcast(hot_keys.selectExpr("*", f"true AS {mark}")), on, "left")
+        is_cold = f"{mark} IS NULL AND {keyed}"
         hot, cold = marked.where(f"NOT ({is_cold})"), marked.where(is_cold)
-        return cls(on, hot_keys, hot.drop("_hot"), cold.drop("_hot"))
+        return cls(on, hot_keys, hot.drop(mark), cold.drop(mark))
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join all the rows, as the left side, to ``table``."""

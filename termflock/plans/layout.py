@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -57,3 +58,9 @@ def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataF
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``tables``, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)
+
+
+def unused_name(table: DataFrame, stem: str) -> str:
+    """A name for a helper column that none of the columns of ``table`` has."""
+    taken = {name.lower() for name in table.columns}
+    return next(name for number in count() if (name := f"_{stem}{number}") not in taken)

@@ -1,11 +1,12 @@
 """Row numbers, running totals and top-n lists that never put a whole table in one task."""
 
-import numpy as np
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflock.plans.checkpoints import checkpoint
-from termflock.plans.layout import local_table, shuffle_width
+from termflock.plans.checkpoints import scratch_table
+from termflock.plans.layout import shuffle_width
 
 # monotonically_increasing_id() keeps a row's position in its partition in this many low bits.
 POSITION_BITS = 33
@@ -31,14 +32,13 @@ def total_before(table: DataFrame, amount: str, name: str, *order) -> DataFrame:
 def _with_partition_offsets(table: DataFrame, order: tuple, amount: str) -> tuple[DataFrame, int]:
     # Range boundaries come from a sample, so the layout is fixed before anything is counted.
     ordered = table.orderBy(*order) if order else table
-    placed = checkpoint(ordered.selectExpr("*", "monotonically_increasing_id() AS _row"))
-    placed = placed.selectExpr("*", f"shiftright(_row, {POSITION_BITS}) AS _partition")
-    totals = sorted(placed.groupBy("_partition").agg(F.expr(f"sum({amount})")).collect())
-    partitions, amounts = np.array(totals, np.int64).reshape(-1, 2).T
-    offsets = local_table(
-        table.sparkSession, _partition=partitions, _offset=np.cumsum(amounts) - amounts
-    )
-    return placed.join(F.broadcast(offsets), "_partition"), int(amounts.sum())
+    placed = scratch_table(ordered.selectExpr("*", "monotonically_increasing_id() AS _row"))
+    placed = placed.selectExpr("*", f"int(shiftright(_row, {POSITION_BITS})) AS _partition")
+    totals = dict(placed.groupBy("_partition").agg(F.expr(f"sum({amount})")).collect())
+    amounts = (totals.get(partition, 0) for partition in range(max(totals, default=0) + 1))
+    *offsets, total = accumulate(amounts, initial=0)
+    listed = ", ".join(f"{offset}L" for offset in offsets)
+    return placed.selectExpr("*", f"array({listed})[_partition] AS _offset"), total
 
 
 def top_per_group(table: DataFrame, by: list[str], order: str, n: int) -> DataFrame:

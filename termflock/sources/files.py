@@ -45,6 +45,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(folder)
 
 
+def rename_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    files, source = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if files.exists(target) or not files.rename(source, target):
+        raise FileExistsError(f"could not create {new_path}; is another writer at work?")
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Create a JSON file that appears whole or not at all."""
     files, target = _locate(spark, path)
@@ -54,8 +62,7 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
         stream.write(json.dumps(note).encode())
     finally:
         stream.close()
-    if files.exists(target) or not files.rename(draft, target):
-        raise FileExistsError(f"could not create {path}; is another writer at work?")
+    rename_file(spark, draft.toString(), path)
 
 
 def read_note(spark: SparkSession, path: str) -> dict:
