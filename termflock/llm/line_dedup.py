@@ -95,7 +95,9 @@ class LineIndex:
 
     def repeated_lines(self) -> DataFrame:
         """The key, ``n_docs`` and ``keeper`` of every line that is repeated now."""
-        return self._latest("counts", KEY).where(self._is_repeated("n_docs"))
+        # Counts that stayed below the threshold, which are most, are skipped in the scan.
+        log = self._log("counts").where(self._is_repeated("n_docs") | self._is_repeated("n_before"))
+        return _latest(log.drop("n_before"), KEY).where(self._is_repeated("n_docs"))
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Drop repeated lines from ``text``, except in their keeper, and count the lines.
@@ -104,9 +106,9 @@ class LineIndex:
         columns unchanged. A null or empty text is one line and stays as it is.
         """
         suspects = scratch_table(self._screen(self._lines(docs)))
-        repeated = self._latest("counts", KEY, suspects).where(self._is_repeated("n_docs"))
         keys = {name: F.col(name) for name in KEY}
-        losers = attach(suspects, repeated, "inner", **keys).where("NOT (doc_id <=> keeper)")
+        repeated = attach(suspects, self.repeated_lines(), "inner", **keys)
+        losers = repeated.where("NOT (doc_id <=> keeper)")
         dropped, lines = unused_name(docs, "dropped"), unused_name(docs, "lines")
         drops = losers.groupBy("row_key").agg(F.collect_set("line").alias(dropped))
         marked = attach(docs, drops, row_key=_row_key())
@@ -133,18 +135,14 @@ class LineIndex:
 
     def _references(self, wanted: DataFrame) -> DataFrame:
         """The references that stand now and agree with a row of ``wanted`` in all its columns."""
-        log = self._versions.read("references", *self._versions.numbers)
-        log = log.join(wanted, wanted.columns, "left_semi")
+        log = self._log("references", wanted)
         standing = log.groupBy(*KEY, "doc_id").agg(F.sum("change").alias("change"))
         return standing.where("change > 0").drop("change")
 
-    def _latest(self, name: str, key: list[str], wanted: DataFrame | None = None) -> DataFrame:
-        """The newest row of a table for each key, or for each key among the ``wanted``."""
+    def _log(self, name: str, wanted: DataFrame | None = None) -> DataFrame:
+        """All rows ever added to a table, with their ``version``, or just the ``wanted`` ones."""
         log = self._versions.read_numbered(name, *self._versions.numbers)
-        if wanted is not None:
-            log = log.join(wanted.select(*key).distinct(), key, "left_semi")
-        values = [column for column in log.columns if column not in (*key, "version")]
-        return log.groupBy(*key).agg(*(F.max_by(value, "version").alias(value) for value in values))
+        return log if wanted is None else log.join(wanted.distinct(), wanted.columns, "left_semi")
 
     def _recount(self, changes: DataFrame) -> DataFrame:
         """For each key changed: ``n_before``, ``n_docs``, old ``keeper``, ``largest_changed``."""
@@ -152,7 +150,8 @@ class LineIndex:
             F.sum("change").alias("change"), F.max("doc_id").alias("largest_changed")
         )
         if self._versions.numbers:
-            totals = totals.join(self._latest("counts", KEY, changes), KEY, "left")
+            counts = _latest(self._log("counts", changes.select(*KEY)), KEY)
+            totals = totals.join(counts, KEY, "left")
         else:
             totals = totals.selectExpr("*", "0L AS n_docs", "bigint(NULL) AS keeper")
         before = F.coalesce("n_docs", F.lit(0))
@@ -160,11 +159,7 @@ class LineIndex:
 
     def _commit(self, changes: DataFrame, counts: DataFrame) -> None:
         counts = scratch_table(counts.select(*KEY, "n_docs", "keeper", "n_before"))
-        tables = {
-            "references": changes,
-            "counts": counts.drop("n_before"),
-            "filters": self._updated_filters(counts),
-        }
+        tables = {"references": changes, "counts": counts, "filters": self._updated_filters(counts)}
         self._versions.commit(tables, rules=asdict(self.rules), n_shards=self.n_shards)
 
     def _updated_filters(self, counts: DataFrame) -> DataFrame:
@@ -172,10 +167,11 @@ class LineIndex:
         if not self._versions.numbers:
             return _build_filters(counts.where("enters"))
         crossing = counts.where(F.col("enters") != self._is_repeated("n_before"))
+        stored = _latest(self._log("filters", crossing.select("shard")), ["shard"])
         updated, found = scratch_table_with(
             crossing.select("shard", "key_low", "enters")
             .groupBy("shard")
-            .cogroup(self._latest("filters", ["shard"], crossing).groupBy("shard"))
+            .cogroup(stored.groupBy("shard"))
             .applyInArrow(_update_filter, FILTER_SCHEMA),
             n_full="count_if(filter IS NULL)",
         )
@@ -191,7 +187,7 @@ class LineIndex:
     def _screen(self, lines: DataFrame) -> DataFrame:
         """The lines whose keys the filters may hold."""
         lines = self._sharded(lines)
-        filters = Lookup(self._latest("filters", ["shard"]), "shard", share=LOOKUP_SHARE)
+        filters = Lookup(_latest(self._log("filters"), ["shard"]), "shard", share=LOOKUP_SHARE)
         if filters.small:
             shared = filters.broadcast
             return lines.mapInArrow(lambda batches: _probe(batches, shared.value), lines.schema)
@@ -202,6 +198,11 @@ class LineIndex:
         return attach(lines, passed, "left_semi", **{name: F.col(name) for name in KEY})
 
 
+def _latest(log: DataFrame, key: list[str]) -> DataFrame:
+    values = [name for name in log.columns if name not in (*key, "version")]
+    return log.groupBy(*key).agg(*(F.max_by(name, "version").alias(name) for name in values))
+
+
 def _row_key() -> Column:
     """Tells rows apart by id and text, even if ids are missing or repeated."""
     halves = (F.lpad(F.hex(F.xxhash64(name)), 16, "0") for name in ("doc_id", "text"))
