@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -105,6 +106,18 @@ def positions(wanted: pa.Array, known: pa.Array) -> np.ndarray:
     return found[:-1]
 
 
+def feature_hashes(features: pa.Array, seed: int, n: int) -> np.ndarray:
+    """``n`` rows of 64-bit hashes, each depending only on the seed, its row and the feature."""
+    salts = np.random.default_rng(abs(seed)).integers(2**63, size=(n, 1), dtype=np.uint64)
+    salted = pd.util.hash_array(features.to_numpy(False), categorize=False) ^ salts
+    return pd.util.hash_array(salted.ravel()).reshape(salted.shape)
+
+
+def feature_noise(features: pa.Array, seed: int, n: int) -> np.ndarray:
+    """:func:`feature_hashes` as draws between -1 and 1, which any task can repeat."""
+    return feature_hashes(features, seed, n).view(np.int64) / 2.0**63
+
+
 class Nearest(NamedTuple):
     """For each row, the position of its nearest centre and how it relates to that centre."""
 

@@ -204,10 +204,10 @@ class TextVectors(Vectors):
 
 
 def _by_feature(idf: DataFrame) -> Lookup:
-    return Lookup(idf.select("feature", "idf"), "feature")
+    return Lookup(idf.select("feature", "idf", "df"), "feature", demand="df")
 
 
-def fit_counts(docs: DataFrame) -> Weighting:
+def fit_counts(docs: DataFrame, n_docs: int | None = None) -> Weighting:
     """Raw term counts, which learn nothing from ``docs``."""
     return Weighting()
 
@@ -218,14 +218,21 @@ def fit_pruned_counts(docs: DataFrame, min_docs: int, max_share: float) -> Weigh
     return Weighting(idf=_by_feature(kept.withColumn("idf", F.lit(1.0))))
 
 
-def fit_tfidf(docs: DataFrame) -> Weighting:
-    """Term shares times unsmoothed IDF, over the exact vocabulary of ``docs``."""
-    return Weighting(by_length=True, idf=_by_feature(term_idf(docs)))
+def fit_tfidf(docs: DataFrame, n_docs: int | None = None) -> Weighting:
+    """Term shares times unsmoothed IDF, over the exact vocabulary of the ``n_docs`` documents."""
+    return tfidf_weighting(document_frequencies(docs), n_docs or document_count(docs))
 
 
-def fit_hashed_tfidf(docs: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> Weighting:
+def tfidf_weighting(frequencies: DataFrame, n_docs: Column | int) -> Weighting:
+    """Like :func:`fit_tfidf`, from each ``feature`` and its ``df``."""
+    return Weighting(by_length=True, idf=_by_feature(with_idf(frequencies, n_docs)))
+
+
+def fit_hashed_tfidf(
+    docs: DataFrame, n_buckets: int = DEFAULT_BUCKETS, n_docs: int | None = None
+) -> Weighting:
     """Raw bucket counts times smoothed IDF. The width is fixed however the vocabulary grows."""
-    n_docs = docs.count()
+    n_docs = n_docs or docs.count()
     idf = with_idf(document_frequencies(docs, n_buckets), n_docs, smoothing=1)
     return Weighting(n_buckets=n_buckets, idf=_by_feature(idf), unseen_idf=log(n_docs + 1))
 

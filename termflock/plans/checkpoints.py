@@ -28,8 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine, and so see its folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _local_folder(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {FOLDER_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="termflock-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

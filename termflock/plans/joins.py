@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
-from termflock.plans.checkpoints import checkpoint, checkpoint_with
+from termflock.plans.checkpoints import checkpoint, checkpoint_with, scratch_table_with
 from termflock.plans.layout import persist_by, unused_name
 
 LIMIT_SETTING = "spark.termflock.broadcastBytes"
@@ -50,18 +50,32 @@ def _struct_bytes(fields: dict[str, DataType]) -> str:
 class Lookup:
     """A stored, measured table with one row per key, ready to be joined to much larger ones.
 
-    It is ``small`` if it takes at most the given ``share`` of the broadcast limit.
+    It is ``small`` if it takes at most the given ``share`` of the broadcast limit. If a column
+    ``demand`` already says how often each key is asked for, joins need no scan to find the frequent
+    ones. That column is not joined. A table that often has millions of rows is better stored
+    ``as_parquet``.
     """
 
-    def __init__(self, table: DataFrame, *on: str, share: float = 1.0):
-        payload = [name for name in table.columns if name not in on]
+    def __init__(
+        self,
+        table: DataFrame,
+        *on: str,
+        share: float = 1.0,
+        demand: str | None = None,
+        as_parquet: bool = False,
+    ):
+        columns = [name for name in table.columns if name != demand]
+        payload = [name for name in columns if name not in on]
         self.on = list(on)
-        self.table, size = checkpoint_with(
+        store = scratch_table_with if as_parquet else checkpoint_with
+        stored, size = store(
             table,
             n_rows="count(*)",
-            n_bytes=f"coalesce(sum({row_bytes(table, table.columns)}), 0)",
+            n_bytes=f"coalesce(sum({row_bytes(table, columns)}), 0)",
             widest=f"coalesce(max({row_bytes(table, payload)}), 0)",
         )
+        self.table = stored.drop(demand) if demand else stored
+        self._demand = stored.select(*on, F.col(demand).alias("n_rows")) if demand else None
         self.n_rows: int = size["n_rows"]
         self._payload_bytes = size["widest"]
         self.small: bool = size["n_bytes"] <= share * broadcast_limit(table.sparkSession)
@@ -87,7 +101,7 @@ class Lookup:
         """Join ``rows``, as the left side, to the table, however uneven their keys are."""
         if self.small:
             return self.join_even(rows, how)
-        return SkewSplit.of(rows, self.on, self._payload_bytes).join(self.table, how)
+        return SkewSplit.of(rows, self.on, self._payload_bytes, self._demand).join(self.table, how)
 
     def join_even(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Like :meth:`join` for ``rows`` known to have no frequent key, which saves a scan."""
@@ -108,19 +122,21 @@ class SkewSplit:
     cold: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, on: list[str], payload_bytes: int) -> SkewSplit:
+    def of(
+        cls, rows: DataFrame, on: list[str], payload_bytes: int, demand: DataFrame | None = None
+    ) -> SkewSplit:
         """Split ``rows`` for joins to tables that hold up to ``payload_bytes`` per key.
 
         A key is hot when its share of the rows exceeds its share of the broadcast limit. Shares
-        total one, so the hot keys and their payloads always fit within that limit.
+        total one, so the hot keys and their payloads always fit within that limit. Each key's
+        ``n_rows`` are counted, unless they are given as a stored ``demand``.
         """
         keyed = " AND ".join(f"`{name}` IS NOT NULL" for name in on)
-        demand, total = checkpoint_with(
-            rows.where(keyed).groupBy(*on).agg(F.expr("count(*) AS n_rows")),
-            n_rows="coalesce(sum(n_rows), 1)",
-        )
-        bytes_per_row = broadcast_limit(rows.sparkSession) / total["n_rows"]
-        is_hot = f"n_rows * {bytes_per_row}D > {row_bytes(rows, on)} + {payload_bytes}"
+        if demand is None:
+            demand = checkpoint(rows.where(keyed).groupBy(*on).agg(F.expr("count(*) AS n_rows")))
+        total = demand.selectExpr("coalesce(sum(n_rows), 1)").scalar()
+        allowance = F.col("n_rows") / total * broadcast_limit(rows.sparkSession)
+        is_hot = allowance > F.expr(row_bytes(rows, on)) + payload_bytes
         hot_keys = checkpoint(demand.where(is_hot).select(*on))
         mark = unused_name(rows, "hot")
         marked = rows.join(F.broadcast(hot_keys.selectExpr("*", f"true AS {mark}")), on, "left")

@@ -1,6 +1,6 @@
 """How work is spread over the cluster."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import count
@@ -43,6 +43,19 @@ def map_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> lis
         return [future.result() for future in started]
 
 
+def merge_batches(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Within a task, join consecutive batches until each has ``n_bytes``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= n_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def local_table(spark: SparkSession, **columns) -> DataFrame:
     """A small DataFrame from lists or numpy arrays, built without starting Python workers."""
     return spark.createDataFrame(pa.table(columns))
