@@ -13,13 +13,13 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termflock.functions.sparse import SparseRows
 from termflock.operators.matrices import Dimensions, segments_of
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint_with
 from termflock.plans.joins import broadcast_limit
-from termflock.plans.layout import shuffle_width
 from termflock.plans.shipping import share
 
 # A block travels as raw bytes, which the JVM hands over without touching its elements.
@@ -29,6 +29,7 @@ SLICE_SCHEMA = "slice int, positions binary, amounts binary"
 SLICE_LENGTH = 2**16
 BYTES_PER_SUM = 10
 MIN_BYTES_PER_TASK = 3 * 2**20
+FAN_IN = 64
 
 
 class Block(NamedTuple):
@@ -50,7 +51,8 @@ class Blocks:
         self.spark = table.sparkSession
         self._table, size = checkpoint_with(table, n_bytes="coalesce(sum(length(arrays)), 0)")
         # Every task returns totals as large as the model, so a scan has only as many as pay off.
-        self._n_tasks = min(2 + size["n_bytes"] // MIN_BYTES_PER_TASK, shuffle_width(self.spark))
+        n_cores = self.spark.sparkContext.defaultParallelism
+        self._n_tasks = min(2 + size["n_bytes"] // MIN_BYTES_PER_TASK, n_cores)
         self._per_task = self._table.persist().coalesce(self._n_tasks)
 
     @classmethod
@@ -93,8 +95,9 @@ class Blocks:
     ) -> np.ndarray:
         """Run ``add(block, model, totals)`` on all blocks and return the ``length`` totals.
 
-        Each task adds up its own blocks. Unless all the tasks' totals together are small, they
-        are then merged slice by slice on the executors, and only the final array is collected.
+        Each task adds up its own blocks. Until all the totals together are small, the executors
+        merge them in groups of ``FAN_IN``. A group has as many mergers, each for its share of the
+        slices, so a merger reads about one array however many tasks there are.
         """
         shared = share(self.spark, model)
 
@@ -107,10 +110,16 @@ class Blocks:
         def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _to_slices(_add_slices(batches, length))
 
-        slices = self._per_task.mapInArrow(add_blocks, SLICE_SCHEMA)
-        if self._n_tasks * length * BYTES_PER_SUM > broadcast_limit(self.spark):
-            mergers = min(self._n_tasks, length // SLICE_LENGTH + 1)
-            slices = slices.repartition(mergers, "slice").mapInArrow(merge, SLICE_SCHEMA)
+        slices, n_arrays = self._per_task.mapInArrow(add_blocks, SLICE_SCHEMA), self._n_tasks
+        tasks_per_array = 1
+        while n_arrays > 1 and n_arrays * length * BYTES_PER_SUM > broadcast_limit(self.spark):
+            group = f"spark_partition_id() div {tasks_per_array * FAN_IN}"
+            tasks_per_array = min(FAN_IN, n_arrays, length // SLICE_LENGTH + 1)
+            n_arrays = -(-n_arrays // FAN_IN)
+            merger = F.expr(f"int({group} * {tasks_per_array} + slice % {tasks_per_array})")
+            dealt = slices.withColumn("merger", merger)
+            dealt = dealt.repartitionById(n_arrays * tasks_per_array, "merger")
+            slices = dealt.mapInArrow(merge, SLICE_SCHEMA)
         try:
             return _add_slices(slices.toArrow().to_batches(), length)
         finally:

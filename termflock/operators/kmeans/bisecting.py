@@ -10,10 +10,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflock.functions.numeric import TIE_TOLERANCE, denoised
-from termflock.operators.kmeans.lloyd import DEFAULT_PASSES, Fit, check_passes, iterate, kmeans
+from termflock.functions.numeric import DISTANCE_DECIMALS, TIE_TOLERANCE, denoised, rank_key
+from termflock.operators.kmeans.lloyd import DEFAULT_PASSES, Fit, check_passes, iterate
+from termflock.operators.kmeans.protocol import Centres
+from termflock.operators.kmeans.spaces import open_space
 from termflock.operators.scoring import Scorer
 from termflock.operators.vectors import Vectors
+from termflock.plans.checkpoints import checkpoint
 from termflock.plans.layout import local_table, union_all
 
 
@@ -83,18 +86,20 @@ def _rename(table: DataFrame, nodes: dict[int, Node]) -> DataFrame:
 def bisect(vectors: Vectors, k: int, max_passes: int = DEFAULT_PASSES, seed: int = 42) -> Tree:
     """Split the corpus level by level, larger clusters first, into at most ``k`` leaves.
 
-    All splits of a level share their scans. Each starts from a random plane through the cluster's
-    mean and then moves its two centres up to ``max_passes`` times. A cluster of equal vectors
-    cannot be split.
+    The splits of a level share their scans, as far as their centres fit the broadcast limit. Each
+    starts from a random plane through the cluster's mean and then moves its two centres up to
+    ``max_passes`` times. Only a cluster of equal vectors cannot be split.
     """
     check_passes(max_passes)
-    root = kmeans(vectors, 1, max_passes=2, seed=seed, allow_fewer=True)
-    tree = Tree([Node("", int(root.sizes().sum()), root, 0, 0)])
+    with open_space(vectors, 2) as space:
+        [whole] = space.step([space.origin()])
+    tree = Tree([Node("", int(whole.sizes().sum()), Fit(whole.centres, whole.centres), 0, 0)])
     level, next_level = [node for node in tree.nodes if node.size > 1], []
     while (room := k - len(tree.leaves)) > 0 and (level or next_level):
         if not level:
             level, next_level = sorted(next_level, key=lambda node: (-node.size, node.path)), []
         parents = [node for node in level[:room] if node.fit is level[0].fit]
+        parents = parents[: level[0].fit.latest.space.max_splits]
         level = [node for node in level if node not in parents]
         children = _split(parents, max_passes, seed)
         tree.nodes.extend(children)
@@ -102,29 +107,50 @@ def bisect(vectors: Vectors, k: int, max_passes: int = DEFAULT_PASSES, seed: int
     return tree
 
 
-def _split(parents: list[Node], max_passes: int, seed: int) -> list[Node]:
-    """The children of those ``parents``, all from one fit, that have members on both sides."""
+def _split(parents: list[Node], max_passes: int, seed: int, retry: bool = False) -> list[Node]:
+    """The children of those ``parents``, all from one fit, that can be divided.
+
+    Very many copies and a few other members can all lie so near a plane through their mean that
+    they take the same side. Such a parent gets a ``retry`` that starts from two of its members.
+    """
     source = parents[0].fit
     places = [(node.segment, node.side) for node in parents]
     start = source.assigned_to.split(source.latest, places, seed)
     with closing(start.space):
         # The last pass only routes the members to the finished centres.
-        [fit] = iterate([Fit(start)], max_passes + 1)
-    sizes = {(row.segment, row.cluster): row.size for row in fit.totals().collect()}
-    return [
-        Node(parent.path + str(side), sizes[segment, side], fit, segment, side)
-        for segment, parent in enumerate(parents)
-        if sizes[segment, 0] and sizes[segment, 1]
-        for side in (0, 1)
-    ]
-
-
-def descend(vectors: Vectors, nodes: Vectors) -> DataFrame:
+        [fit] = iterate([Fit(_distant_members(start, seed) if retry else start)], max_passes + 1)
+    totals = {(row.segment, row.cluster): row for row in fit.totals().collect()}
+    children, undivided = [], []
+    for segment, parent in enumerate(parents):
+        halves = [totals[segment, side] for side in (0, 1)]
+        if all(half.size for half in halves):
+            for side, half in enumerate(halves):
+                children.append(Node(parent.path + str(side), half.size, fit, segment, side))
+        elif any(half.error for half in halves) and not retry:
+            undivided.append(parent)
+    return children + (_split(undivided, max_passes, seed, retry=True) if undivided else [])
+
+
+def _distant_members(start: Centres, seed: int) -> Centres:
+    """In each segment, a member drawn by hash and the member farthest from it, as centres."""
+
+    def pick(centres: Centres, cluster: int, order: str) -> DataFrame:
+        best = F.expr(f"max_by(doc_id, struct({order}, doc_id)) AS doc_id")
+        picks = centres.assignments().groupBy("segment").agg(best)
+        return checkpoint(picks.selectExpr("*", "0 AS run", f"{cluster} AS cluster"))
+
+    drawn = pick(start, 0, f"xxhash64(doc_id, {seed})")
+    [around_drawn] = start.space.seed(drawn, 1)
+    farthest = pick(around_drawn, 1, rank_key("sq_dist", DISTANCE_DECIMALS))
+    return start.space.seed(drawn.union(farthest), 1)[0]
+
+
+def descend(vectors: Vectors, nodes: Vectors, scorer: Scorer | None = None) -> DataFrame:
     """Route any vectors to the leaves of :meth:`Tree.centres`, always by the nearer child.
 
-    The leaf that is reached need not be the nearest one overall.
+    The leaf that is reached need not be the nearest one overall. Pass a ``scorer`` of the nodes if
+    there is one already.
     """
-    nodes = nodes.store()
     paths = [row.path for row in sorted(nodes.rows.select("cluster", "path").collect())]
     numbers = {path: number for number, path in enumerate(paths)}
     # Nodes go by their numbers. A leaf is its own child, so a walk that reaches one stays there.
@@ -136,7 +162,7 @@ def descend(vectors: Vectors, nodes: Vectors) -> DataFrame:
     levels = f"sequence(0, {max(map(len, paths))})"
     walk = f"aggregate({levels}, {numbers['']}, (node, level) -> IF({goes_right}, {right}, {left}))"
     return (
-        Scorer(nodes)
+        (scorer or Scorer(nodes))
         .distance_lists(vectors)
         .selectExpr("*", f"{walk} AS cluster")
         .withColumn("path", F.get(F.lit(paths), "cluster"))

@@ -13,9 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from termflock.functions.sparse import feature_noise
 from termflock.operators.blocks import Blocks
 from termflock.operators.kmeans import tasks
-from termflock.operators.kmeans.protocol import NUDGE, Step
+from termflock.operators.kmeans.protocol import NUDGE, Step, count_relabelled
 from termflock.operators.matrices import Dimensions, keep_heaviest, segments_of
 from termflock.operators.vectors import Vectors
 from termflock.plans.joins import Lookup, broadcast_limit
@@ -34,6 +35,14 @@ class BlockSpace:
     def close(self) -> None:
         self.blocks.close()
 
+    @property
+    def max_splits(self) -> int:
+        return max(broadcast_limit(self.blocks.spark) // (16 * (len(self.dims.features) + 1)), 1)
+
+    def origin(self) -> BlockCentres:
+        weights = np.zeros((1, len(self.dims)))
+        return BlockCentres(self, np.zeros(1, np.int32), np.ones((1, 1), bool), weights)
+
     def seed(self, picks: DataFrame, n_runs: int) -> list[BlockCentres]:
         picked = picks.toArrow()
         cells = self.blocks.map(picked["doc_id"].to_numpy(), tasks.cells_of, tasks.CELLS).toArrow()
@@ -117,6 +126,8 @@ class BlockCentres:
     def count_moves(self, earlier: BlockCentres) -> int:
         if len(self.clusters) <= 1:
             return 0
+        if 2 * self.weights.nbytes > broadcast_limit(self.space.blocks.spark):
+            return count_relabelled(earlier, self)
         return int(self.space.blocks.sum([earlier.model, self.model], tasks.add_moves, 1)[0])
 
     def split(self, means: BlockCentres, parents: list[tuple[int, int]], seed: int) -> BlockCentres:
@@ -129,7 +140,7 @@ class BlockCentres:
         routes[slots, segments] = np.arange(len(parents))
         blocks = space.blocks.rewrite((self.model, routes, width), tasks.regroup)
         middle = means.weights.reshape(*self.present.shape, width)[slots, segments]
-        offset = NUDGE * middle * space.dims.noise(seed, 1)
+        offset = NUDGE * middle * feature_noise(space.dims.features, seed, 1)
         return BlockCentres(
             BlockSpace(blocks, space.dims.repeated(len(parents)), ["segment"], space.spherical),
             clusters=np.arange(2, dtype=np.int32),

@@ -58,6 +58,13 @@ class Centres(Protocol):
 class Space(Protocol):
     """A cached corpus."""
 
+    @property
+    def max_splits(self) -> int:
+        """How many parents :meth:`Centres.split` may take at once."""
+
+    def origin(self) -> Centres:
+        """One centre at zero, for a corpus without segments. A pass moves it to the mean."""
+
     def seed(self, picks: DataFrame, n_runs: int) -> list[Centres]:
         """Make each picked ``doc_id`` the centre of a ``cluster`` in a ``run``, counted from 0."""
 
@@ -69,3 +76,9 @@ class Space(Protocol):
 
     def close(self) -> None:
         """Release the cache. Results stay valid, since they derive from checkpoints."""
+
+
+def count_relabelled(earlier: Centres, later: Centres) -> int:
+    """:meth:`Centres.count_moves` by a join of labels, so that no task needs both models."""
+    before = earlier.assignments().selectExpr("doc_id", "cluster AS was")
+    return later.assignments().join(before.hint("merge"), "doc_id").where("cluster != was").count()

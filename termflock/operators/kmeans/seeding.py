@@ -4,7 +4,6 @@ Every draw is a hash of the seed and the document id, so it does not depend on r
 partitioning, and a retried task draws the same again.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,7 +15,7 @@ from termflock.operators.kmeans.spaces import open_space
 from termflock.operators.scoring import Scorer
 from termflock.operators.vectors import Vectors
 from termflock.plans.joins import Lookup
-from termflock.plans.layout import local_table
+from termflock.plans.layout import local_table, union_all
 from termflock.plans.ordering import top_per_group
 
 DEFAULT_SEED = 20181031
@@ -25,18 +24,21 @@ DEFAULT_SEED = 20181031
 def draw_seeds(vectors: Vectors, runs: Sequence[tuple[int, int]]) -> DataFrame:
     """For the (k, seed) at each position ``run``, the ``doc_id`` that starts each ``cluster``."""
     segment = vectors.segment
-    by_seed = defaultdict(list)
-    for run, (k, seed) in enumerate(runs):
-        by_seed[seed].append(f"struct({run} AS run, {k} AS k)")
-    plan = ", ".join(f"'{seed}', array({', '.join(shared)})" for seed, shared in by_seed.items())
-    tickets = vectors.rows.selectExpr("doc_id", *segment, f"explode(map_keys(map({plan}))) AS seed")
-    largest = max(k for k, _ in runs)
-    return (
-        top_per_group(tickets, ["seed", *segment], "md5(concat(seed, ':', doc_id))", largest)
-        .selectExpr("*", f"inline(map({plan})[seed])")
-        .where("rank <= k")
-        .selectExpr("doc_id", "run", *segment, "rank - 1 AS cluster")
-    )
+    ids = vectors.rows.select("doc_id", *segment)
+
+    def draw(seed: int) -> DataFrame:
+        ks = {run: k for run, (k, its_seed) in enumerate(runs) if its_seed == seed}
+        ticket, most = f"md5(concat('{seed}:', doc_id))", max(ks.values())
+        contenders = ids if segment else ids.orderBy(F.expr(ticket)).limit(most)
+        plan = ", ".join(f"struct({run} AS run, {k} AS k)" for run, k in ks.items())
+        return (
+            top_per_group(contenders, segment, ticket, most)
+            .selectExpr("*", f"inline(array({plan}))")
+            .where("rank <= k")
+            .selectExpr("doc_id", "run", *segment, "rank - 1 AS cluster")
+        )
+
+    return union_all(map(draw, {seed for _, seed in runs}))
 
 
 def seed_centres(vectors: Vectors, k: int, seed: int = DEFAULT_SEED) -> Vectors:

@@ -5,6 +5,7 @@ from contextlib import AbstractContextManager, closing
 from termflock.operators.blocks import Blocks
 from termflock.operators.kmeans.block_space import BlockSpace
 from termflock.operators.kmeans.protocol import Space
+from termflock.operators.kmeans.table_scans import fit_in_blocks
 from termflock.operators.kmeans.table_space import TableSpace
 from termflock.operators.matrices import Dimensions
 from termflock.operators.vectors import Vectors
@@ -18,10 +19,11 @@ def open_space(
 
     ``starts`` are stored centres, which may hold features that the corpus lacks. Dense centres are
     broadcast if they fit within the limit, as hashed ones do for a moderate ``k`` at any corpus
-    size. An exact vocabulary outgrows it sooner or later, and the centres then stay a table.
+    size. An exact vocabulary outgrows it sooner or later, and the centres then stay a table. They
+    also do if any document is too large for one task.
     """
     vectors = vectors.keep("doc_id", "segment")
     dims = Dimensions.if_small(k, vectors.used_features(), *starts)
-    if dims is None:
+    if dims is None or not fit_in_blocks(vectors):
         return closing(TableSpace(vectors, k, spherical))
     return closing(BlockSpace(Blocks.pack(vectors, dims), dims, vectors.segment, spherical))

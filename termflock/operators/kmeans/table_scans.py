@@ -1,6 +1,6 @@
 """Two ways to bring a table of centres to a cached corpus, so that no pass moves the corpus."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from typing import Protocol
 
 import numpy as np
@@ -9,20 +9,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflock.operators.blocks import BLOCK_SCHEMA, Block, decode_blocks, encode_block
+from termflock.operators.blocks import Block
 from termflock.operators.distances import PANEL_WIDTH, assign, centre_norms
 from termflock.operators.kmeans import tasks
 from termflock.operators.matrices import segments_of
+from termflock.operators.routing import RoutedBlocks
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint
 from termflock.plans.joins import Lookup, SkewSplit, broadcast_limit
-from termflock.plans.layout import persist_by
 
 # Upper bounds on the measured size of one label and of one centre's squared length.
 LABEL_BYTES = 16
 NORM_BYTES = 32
-# The larger a block, the more of its documents share each feature that is sent to it.
-BLOCK_BYTES = 64 * 2**20
+# A document that would take more than this as one row stays spread over tasks, as cells.
+MAX_ROW_BYTES = 16 * 2**20
 
 
 class Scan(Protocol):
@@ -41,43 +41,31 @@ class Scan(Protocol):
         """Release the cache."""
 
 
+def fit_in_blocks(vectors: Vectors) -> bool:
+    """Whether every document is small enough to be handled whole by one task."""
+    return vectors.fit_in_rows(min(MAX_ROW_BYTES, broadcast_limit(vectors.rows.sparkSession)))
+
+
 def open_scan(vectors: Vectors, k: int, spherical: bool) -> Scan:
     """Route centres to blocks, unless a document or the list of centres is too large for a task."""
     limit = broadcast_limit(vectors.rows.sparkSession)
     last_segment = vectors.rows.selectExpr("max(segment)").first()[0] if vectors.segment else 0
-    if NORM_BYTES * k * ((last_segment or 0) + 1) <= limit and vectors.fit_in_rows(limit):
-        return RoutedScan(vectors, min(BLOCK_BYTES, limit // max(k, 1)), spherical)
+    if NORM_BYTES * k * ((last_segment or 0) + 1) <= limit and fit_in_blocks(vectors):
+        return RoutedScan(vectors, k, spherical)
     return JoinScan(vectors, k, spherical)
 
 
 class RoutedScan:
-    """Documents in blocks, each of which is sent the centres' weights for just its own features.
-
-    A feature travels once per block however many documents hold it, so the shuffle is a small part
-    of the corpus and even the commonest word causes no skew.
-    """
+    """Documents in blocks, each of which is sent the centres' weights for just its own features."""
 
-    def __init__(self, vectors: Vectors, block_bytes: int, spherical: bool):
+    def __init__(self, vectors: Vectors, k: int, spherical: bool):
         self._segment = vectors.segment
         self._spherical = spherical
         self._feature = f"feature {vectors.feature_type}"
-        (table, decode), scale = vectors.gather_unscaled()
-
-        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _merge_batches(batches, block_bytes):
-                yield _pack_with_own_dims(batch, decode)
-
-        schema = f"{BLOCK_SCHEMA}, names array<struct<segment int, {self._feature}>>"
-        packed = table.mapInArrow(pack, schema)
-        blocks = checkpoint(packed.selectExpr("*", "monotonically_increasing_id() AS block"))
-        routes = blocks.selectExpr("block AS target", "posexplode(names) AS (dim, name)")
-        routes = scale(routes.selectExpr("target", "dim", "name.*", "1D AS weight"))
-        self._blocks = persist_by(blocks, "block")
-        self._routes = persist_by(routes, *self._segment, "feature")
+        self._blocks = RoutedBlocks(vectors, k)
 
     def close(self) -> None:
-        self._blocks.unpersist()
-        self._routes.unpersist()
+        self._blocks.close()
 
     def labels(self, centres: Vectors) -> DataFrame:
         return self._run(centres, lambda block, model, _: tasks.label(block, model), tasks.LABELS)
@@ -90,48 +78,12 @@ class RoutedScan:
         norms = centre_norms(centres).broadcast
         spherical = self._spherical
 
-        def run(packed: pa.Table, received: pa.Table) -> pa.Table:
-            [block] = decode_blocks(packed.to_batches())
-            names = packed["names"][0].values
-            factors = np.zeros(len(names))
-            factors[received["dim"]] = received["factor"]
-            block.rows.weights *= factors[block.rows.dims]
-            model = _local_model(norms.value, received, len(names), spherical)
-            return pa.table(columns(block, model, names))
-
-        on = [*self._segment, "feature"]
-        by_feature = centres.cells.groupBy(*on).agg(
-            F.expr("collect_list(struct(cluster, weight)) AS cells")
-        )
-        sent = self._routes.join(by_feature.hint("merge"), on, "left")
-        sent = sent.selectExpr("target", "dim", "weight AS factor", "cells")
-        results = self._blocks.groupBy("block").cogroup(sent.groupBy("target"))
-        results = results.applyInArrow(run, schema)
-        return results if self._segment else results.drop("segment")
-
-
-def _merge_batches(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= n_bytes:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)
+        def run(block: Block, names: pa.StructArray, received: pa.Table):
+            return columns(block, _local_model(norms.value, received, len(names), spherical), names)
 
-
-def _pack_with_own_dims(batch: pa.RecordBatch, decode: Callable) -> pa.RecordBatch:
-    """One block, with the ``names`` (segment, feature) of the dimensions that it uses."""
-    rows, features = decode(batch["vector"])
-    segments = segments_of(batch)
-    pairs = pa.array(rows.per_cell(segments.astype(np.int64)) << 32 | rows.dims).dictionary_encode()
-    owners, places = np.divmod(pairs.dictionary.to_numpy(), 2**32)
-    fields = {"segment": owners.astype(np.int32), "feature": features.take(places)}
-    names = pa.ListArray.from_arrays([0, len(places)], pa.record_batch(fields).to_struct_array())
-    block = Block(batch["doc_id"].to_numpy(), segments, rows.renumber(pairs.indices.to_numpy()))
-    return pa.record_batch(encode_block(block) | {"names": names})
+        cells = F.expr("collect_list(struct(cluster, weight)) AS sent")
+        results = self._blocks.map(centres.cells.groupBy(*self._blocks.on).agg(cells), run, schema)
+        return results if self._segment else results.drop("segment")
 
 
 def _local_model(norms: pa.Table, received: pa.Table, n_dims: int, spherical: bool) -> tasks.Model:
@@ -139,7 +91,7 @@ def _local_model(norms: pa.Table, received: pa.Table, n_dims: int, spherical: bo
     segments = segments_of(norms)
     sq_norms = np.full((len(clusters), segments.max() + 1), np.inf)
     sq_norms[slots, segments] = 1 if spherical else norms["centre_sq_norm"]
-    lists = received["cells"].combine_chunks()
+    lists = received["sent"].combine_chunks()
     owners, values = lists.flatten().flatten()
     dims = received["dim"].take(pc.list_parent_indices(lists))
     weights = np.zeros((len(clusters), n_dims))

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflock.operators.kmeans.protocol import NUDGE, Step
+from termflock.functions.sparse import feature_noise
+from termflock.operators.kmeans.protocol import NUDGE, Step, count_relabelled
 from termflock.operators.kmeans.table_scans import open_scan
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint, checkpoint_with, scratch_table
 from termflock.plans.joins import Lookup
-from termflock.plans.layout import local_table
+from termflock.plans.layout import local_rows, local_table
 
 
 class TableSpace:
     """A corpus that is laid out to meet up to ``k`` centres per segment."""
 
+    max_splits = sys.maxsize
+
     def __init__(self, vectors: Vectors, k: int, spherical: bool):
         self.vectors = vectors
         self.spherical = spherical
@@ -28,6 +33,11 @@ class TableSpace:
     def close(self) -> None:
         self.scan.close()
 
+    def origin(self) -> TableCentres:
+        schema = f"cluster int, feature {self.vectors.feature_type}, weight double"
+        padded = local_rows(self.vectors.rows.sparkSession, [(0, None, None)], schema)
+        return TableCentres(self, Vectors.from_padded(padded))
+
     def seed(self, picks: DataFrame, n_runs: int) -> list[TableCentres]:
         seeds = self.vectors.attach(Lookup(picks.select("doc_id").distinct(), "doc_id")).store()
         seeds = seeds.attach(Lookup(picks.drop("segment"), "doc_id"))
@@ -92,8 +102,7 @@ class TableCentres:
         return Vectors(self.table.rows, moved.cells.unionByName(unmoved))
 
     def count_moves(self, earlier: TableCentres) -> int:
-        before = earlier.assignments().selectExpr("doc_id", "cluster AS was")
-        return self._labels.join(before.hint("merge"), "doc_id").where("cluster != was").count()
+        return count_relabelled(earlier, self)
 
     def split(self, means: TableCentres, parents: list[tuple[int, int]], seed: int) -> TableCentres:
         keys = self.table.keys
@@ -113,7 +122,12 @@ class TableCentres:
         members = self.space.vectors.attach(routed).rekey(as_segment).rekey(scratch_table)
         pairs = means.table.rekey(lambda table: as_segment(table.join(routes, keys)))
         pairs = pairs.with_key("cluster", "explode(array(0, 1))")
-        noise = f"xxhash64(feature, {seed}) / {2**63}D"
-        weight = F.expr(f"weight + (2 * cluster - 1) * {NUDGE}D * weight * {noise}")
+
+        @F.arrow_udf("double")
+        def noise(features: pa.Array) -> pa.Array:
+            return pa.array(feature_noise(features, seed, 1)[0])
+
+        offset = NUDGE * F.col("weight") * noise("feature")
+        weight = F.col("weight") + (2 * F.col("cluster") - 1) * offset
         start = Vectors(pairs.rows, pairs.cells.withColumn("weight", weight))
         return TableCentres(TableSpace(members, 2, self.space.spherical), start.store())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,18 +11,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from termflock.functions.numeric import NOISE_FLOOR
-from termflock.functions.sparse import Runs, positions, ranks
+from termflock.functions.sparse import Runs, positions
 from termflock.operators.vectors import Vectors
 from termflock.plans.joins import Lookup, broadcast_limit
-from termflock.plans.layout import local_table
+from termflock.plans.layout import local_table, merge_batches
+from termflock.plans.shipping import share
 
 CELLS_PER_ROW = 2**16
+FETCH_BYTES = 16 * 2**20
 
 
 def store_centres(centres: Vectors) -> Lookup:
     """Compute and measure centres, in their :meth:`Vectors.padded` form."""
     keys = [*centres.segment, "cluster"]
-    return Lookup(centres.padded().select(*keys, "feature", "weight"), *keys, "feature")
+    padded = centres.padded().select(*keys, "feature", "weight")
+    return Lookup(padded, *keys, "feature", as_parquet=True)
 
 
 def segments_of(table: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -67,11 +71,6 @@ class Dimensions:
             return None
         return cls(encoded.dictionary, codes, n_segments)
 
-    @classmethod
-    def of_buckets(cls, n_buckets: int) -> Dimensions:
-        """One dimension for each hash bucket, occupied or not."""
-        return cls(pa.array(np.arange(n_buckets, dtype=np.int32)), np.arange(n_buckets), 1)
-
     def __len__(self) -> int:
         return len(self.codes)
 
@@ -93,21 +92,35 @@ class Dimensions:
         codes = segments.astype(np.int64) * len(self.features) + places
         return np.where(places < 0, -1, np.searchsorted(self.codes, codes))
 
-    def noise(self, seed: int, n: int) -> np.ndarray:
-        """``n`` standard normal draws per feature, whatever order the features are listed in."""
-        draws = np.random.default_rng(abs(seed)).normal(size=(n, len(self.features)))
-        return draws[:, ranks(self.features)]
-
     def to_matrix(self, centres: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The ascending cluster numbers in a table of centres, and one row of weights for each."""
         clusters = np.unique(centres["cluster"].to_numpy())
         cells = centres.filter(centres["feature"].is_valid())
-        encoded = cells["feature"].combine_chunks().dictionary_encode()
-        dims = self.find(encoded.dictionary, encoded.indices.to_numpy(), segments_of(cells))
         matrix = np.zeros((len(clusters), len(self)))
-        matrix[np.searchsorted(clusters, cells["cluster"]), dims] = cells["weight"].to_numpy()
+        matrix.put(self._places(clusters, cells), cells["weight"].to_numpy())
         return clusters, matrix
 
+    def fetch_matrix(self, centres: Vectors) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`to_matrix` for centres that fit as a matrix but not as a row per cell."""
+        clusters = np.unique(centres.rows.toArrow()["cluster"].to_numpy())
+        shared = share(centres.rows.sparkSession, self)
+
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in merge_batches(batches, FETCH_BYTES):
+                places = shared.value._places(clusters, pa.table(batch))
+                weights = batch["weight"].to_numpy()
+                yield pa.record_batch({"at": [places.tobytes()], "weights": [weights.tobytes()]})
+
+        matrix = np.zeros((len(clusters), len(self)))
+        for row in centres.cells.mapInArrow(pack, "at binary, weights binary").toLocalIterator():
+            matrix.put(np.frombuffer(row.at, np.int64), np.frombuffer(row.weights))
+        return clusters, matrix
+
+    def _places(self, clusters: np.ndarray, cells: pa.Table) -> np.ndarray:
+        encoded = cells["feature"].combine_chunks().dictionary_encode()
+        dims = self.find(encoded.dictionary, encoded.indices.to_numpy(), segments_of(cells))
+        return np.searchsorted(clusters, cells["cluster"]) * len(self) + dims
+
     def to_cells(self, spark: SparkSession, clusters: np.ndarray, matrix: np.ndarray) -> DataFrame:
         """The non-zero entries of a matrix, by ``segment``, ``cluster`` and ``feature``."""
         slots, dims = np.nonzero(matrix)

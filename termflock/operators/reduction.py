@@ -1,24 +1,25 @@
 """Short dense stand-ins for long sparse vectors."""
 
 from contextlib import closing
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflock.functions.sparse import list_array
-from termflock.operators.blocks import Block, Blocks
-from termflock.operators.matrices import Dimensions
+from termflock.functions.sparse import feature_hashes, list_array
+from termflock.operators.blocks import Block
+from termflock.operators.loadings import Loadings, random_loadings
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint
-from termflock.plans.joins import broadcast_limit
 
 # A 64-bit hash gives each feature one byte per band: a sign and one of up to 128 positions.
 BANDS = 8
 # Extra directions that make the leading ones converge in a few scans.
 OVERSAMPLING = 8
+# A direction whose squared length is below this share of the longest is rounding noise.
+NEGLIGIBLE = 1e-12
 
 
 def random_projection(vectors: Vectors, width: int = 256, seed: int = 42) -> DataFrame:
@@ -33,12 +34,11 @@ def random_projection(vectors: Vectors, width: int = 256, seed: int = 42) -> Dat
         raise ValueError(f"width must be a multiple of {BANDS} up to {128 * BANDS}, not {width}")
 
     table, decode = vectors.gather()
-    salt = np.random.default_rng(abs(seed)).integers(2**63, dtype=np.uint64)
 
     @F.arrow_udf("array<double>")
     def project(column: pa.Array) -> pa.Array:
         rows, features = decode(column)
-        hashes = pd.util.hash_array(pd.util.hash_array(features.to_numpy(False)) ^ salt)
+        [hashes] = feature_hashes(features, seed, 1)
         images = np.zeros((len(rows), BANDS, band_width))
         starts = rows.per_cell(np.arange(len(rows)) * band_width)
         for band, draws in enumerate(hashes.astype("<u8").view(np.uint8).reshape(-1, BANDS).T):
@@ -51,44 +51,36 @@ def random_projection(vectors: Vectors, width: int = 256, seed: int = 42) -> Dat
     return table.select(*vectors.keys, project("vector").alias("projected"))
 
 
-def fold_features(vectors: Vectors, width: int) -> Vectors:
-    """Hash features into ``width`` dimensions, with random signs so that collisions cancel out."""
-    dimension = F.expr(f"pmod(hash(feature), {width}) AS feature")
-    signed = F.expr("sum(IF(xxhash64(feature) < 0, -weight, weight)) AS weight")
-    return Vectors(vectors.rows, vectors.cells.groupBy(*vectors.keys, dimension).agg(signed))
-
-
 def latent_coordinates(vectors: Vectors, rank: int, scans: int = 5, seed: int = 42) -> DataFrame:
     """Each document's ``coordinates`` on the corpus's ``rank`` leading singular directions.
 
     This is latent semantic analysis by randomised subspace iteration (Halko et al., 2011). Each
-    scan multiplies a thin basis by XᵀX. Features are folded first if that basis would exceed the
-    broadcast limit.
+    scan multiplies a thin basis, with a column for every feature, by XᵀX.
     """
-    n_directions = rank + OVERSAMPLING
-    dims = Dimensions.if_small(n_directions, vectors.used_features())
-    if dims is None:
-        width = max(broadcast_limit(vectors.rows.sparkSession) // (8 * n_directions), 1)
-        vectors = fold_features(vectors, width)
-        dims = Dimensions.of_buckets(width)
-
-    product = dims.noise(seed, n_directions)
-    with closing(Blocks.pack(vectors, dims)) as blocks:
+    basis = random_loadings(vectors, rank + OVERSAMPLING, seed)
+    with closing(basis):
         for _ in range(scans):
-            basis = np.ascontiguousarray(np.linalg.qr(product.T).Q.T)
-            product = blocks.sum(basis, _add_gram_product, basis.size).reshape(basis.shape)
-    rotation = np.linalg.eigh(basis @ product.T).eigenvectors[:, ::-1][:, :rank]
-    directions = np.zeros((rank, len(dims)))
-    directions[: rotation.shape[1]] = rotation.T @ basis
-    schema = "doc_id bigint, coordinates array<double>"
-    return checkpoint(blocks.map(directions, _coordinates, schema))
+            product, _ = basis.scan(_add_gram_product)
+            basis = _orthonormal(product)
+        leading = basis.change(lambda directions: directions[:rank])
+        return checkpoint(leading.map(_coordinates, "doc_id bigint, coordinates array<double>"))
+
+
+def _orthonormal(product: Loadings) -> Loadings:
+    """The singular directions of a thin matrix, strongest first, from its small Gram matrix."""
+    gram = product.total(lambda matrix: (matrix @ matrix.T).ravel())
+    values, axes = np.linalg.eigh(gram.reshape(round(len(gram) ** 0.5), -1))
+    signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(axes))])
+    lengths = np.sqrt(np.where(values > NEGLIGIBLE * values[-1], values, np.inf))
+    return product.change(partial(np.matmul, (axes * signs / lengths).T[::-1].copy()))
 
 
-def _add_gram_product(block: Block, basis: np.ndarray, totals: np.ndarray) -> None:
+def _add_gram_product(block: Block, basis: np.ndarray, totals: np.ndarray) -> float:
     rows = block.rows
-    for direction, total in zip(basis, totals.reshape(basis.shape)):
+    for direction, total in zip(basis, totals):
         amounts = rows.per_cell(rows.dot(direction)) * rows.weights
         total += np.bincount(rows.dims, amounts, len(total))
+    return 0.0
 
 
 def _coordinates(block: Block, directions: np.ndarray) -> dict:

@@ -2,7 +2,7 @@
 
 This is probabilistic latent semantic analysis (Hofmann, 1999), smoothed and fitted by expectation
 maximisation. In each scan every token is shared among the topics, and the shares are summed per
-topic and word. Words are hashed, so the model's size is bounded whatever the vocabulary.
+topic and word.
 """
 
 from contextlib import closing
@@ -13,15 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termflock.functions.sparse import SparseRows, list_array
-from termflock.functions.text import DEFAULT_BUCKETS
-from termflock.operators.blocks import Block, Blocks
+from termflock.operators.blocks import Block
 from termflock.operators.centroids import heaviest_features
 from termflock.operators.features import word_counts
-from termflock.operators.matrices import Dimensions, keep_heaviest
+from termflock.operators.loadings import Loadings, random_loadings
 from termflock.operators.summaries import TOP_TERMS
-from termflock.operators.terms import name_buckets
 from termflock.operators.vectors import Vectors
-from termflock.plans.joins import broadcast_limit
 
 # Pseudo-counts: one token per document spread over the topics, and this much per topic and word.
 WORD_PRIOR = 0.01
@@ -31,37 +28,47 @@ MIXTURE_STEPS = 8
 
 @dataclass(frozen=True)
 class Topics:
-    """Each document's ``mixture`` of the topics, and each topic's ``terms`` by ``cluster``."""
+    """Each document's ``mixture`` of the topics, and each topic's ``terms`` by ``cluster``.
+
+    ``log_likelihoods`` has the corpus's figure in each scan.
+    """
 
     mixtures: DataFrame
     terms: DataFrame
+    log_likelihoods: list[float]
 
 
-def fit_topics(docs: DataFrame, k: int, scans: int = 10, seed: int = 42) -> Topics:
-    """Learn ``k`` topics. Mixtures total 1, and a document without tokens has an even one."""
-    spark = docs.sparkSession
-    n_buckets = int(np.clip(broadcast_limit(spark) // (8 * k), 1, DEFAULT_BUCKETS))
-    counts = word_counts(docs, n_buckets)
-    dims = Dimensions.if_small(k, counts.used_features()) or Dimensions.of_buckets(n_buckets)
+def fit_topics(
+    docs: DataFrame, k: int, tolerance: float = 1e-3, max_scans: int = 100, seed: int = 42
+) -> Topics:
+    """Learn ``k`` topics. Mixtures total 1, and a document without tokens has an even one.
 
-    topics = _as_shares(np.exp(dims.noise(seed, k) / 2))
-    with closing(Blocks.pack(counts, dims)) as blocks:
-        for _ in range(scans):
-            claimed = blocks.sum(topics, _add_claims, topics.size).reshape(topics.shape)
-            topics = _as_shares(claimed + WORD_PRIOR)
+    The fit ends once scans raise the log-likelihood by less than the share ``tolerance``.
+    """
+    topics, history = _as_topics(random_loadings(word_counts(docs), k, seed).change(np.exp)), []
+    with closing(topics):
+        while len(history) < max_scans and not _has_settled(history, tolerance):
+            claimed, log_likelihood = topics.scan(_add_claims)
+            topics = _as_topics(claimed)
+            history.append(log_likelihood)
 
-    cells = dims.to_cells(spark, np.arange(k, dtype=np.int32), keep_heaviest(topics, TOP_TERMS))
-    top = heaviest_features(Vectors.from_cells(cells), TOP_TERMS)
     terms = (
-        name_buckets(top, docs, n_buckets)
+        heaviest_features(Vectors.from_cells(topics.cells(TOP_TERMS)), TOP_TERMS)
         .groupBy("cluster")
-        .agg(F.expr("sort_array(collect_list(struct(rank, term))).term AS terms"))
+        .agg(F.expr("sort_array(collect_list(struct(rank, feature))).feature AS terms"))
     )
-    return Topics(blocks.map(topics, _mixtures, "doc_id bigint, mixture array<double>"), terms)
+    return Topics(topics.map(_mixtures, "doc_id bigint, mixture array<double>"), terms, history)
+
+
+def _has_settled(history: list[float], tolerance: float) -> bool:
+    # Topics start out alike, and gains are small but growing until they have drawn apart.
+    gains = np.diff(history[-3:])
+    return len(gains) == 2 and gains[1] <= gains[0] <= tolerance * abs(history[-1])
 
 
-def _as_shares(rows: np.ndarray) -> np.ndarray:
-    return rows / rows.sum(axis=1, keepdims=True)
+def _as_topics(claimed: Loadings) -> Loadings:
+    totals = claimed.total(lambda counts: (counts + WORD_PRIOR).sum(axis=1))
+    return claimed.change(lambda counts: (counts + WORD_PRIOR) / totals[:, None])
 
 
 def _share_tokens(rows: SparseRows, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +83,18 @@ def _share_tokens(rows: SparseRows, topics: np.ndarray) -> tuple[np.ndarray, np.
     return per_cell, per_document
 
 
-def _add_claims(block: Block, topics: np.ndarray, totals: np.ndarray) -> None:
-    per_cell, _ = _share_tokens(block.rows, topics)
-    for claims, total in zip(per_cell, totals.reshape(topics.shape)):
-        total += np.bincount(block.rows.dims, claims, len(total))
+def _add_claims(block: Block, topics: np.ndarray, totals: np.ndarray) -> float:
+    """Add up the topics' claims, and return the log-likelihood of the block's tokens."""
+    rows, chances = block.rows, 0
+    per_cell, per_document = _share_tokens(rows, topics)
+    for claims, total in zip(per_cell, totals):
+        total += np.bincount(rows.dims, claims, len(total))
+    for topic, shares in zip(topics, per_document / per_document.sum(axis=0)):
+        chances += topic[rows.dims] * rows.per_cell(shares)
+    return float(np.sum(rows.weights * np.log(chances)))
 
 
 def _mixtures(block: Block, topics: np.ndarray) -> dict:
     _, per_document = _share_tokens(block.rows, topics)
-    return {"doc_id": block.doc_ids, "mixture": list_array(_as_shares(per_document.T))}
+    mixtures = (per_document / per_document.sum(axis=0)).T
+    return {"doc_id": block.doc_ids, "mixture": list_array(mixtures)}
