@@ -24,20 +24,21 @@ from termflock.operators import summaries
 from termflock.operators.features import Weighting, fit_counts, fit_hashed_tfidf, fit_tfidf
 from termflock.operators.kmeans import DEFAULT_PASSES, DEFAULT_SEED, Fit, Tree, bisect, kmeans
 from termflock.operators.kmeans.lloyd import check_k, check_passes
-from termflock.plans.joins import Lookup
-from termflock.sources.files import replace_table
+from termflock.plans.joins import Lookup, broadcast_limit
 from termflock.sources.models import Model
 from termflock.sources.reports import write_report
-from termflock.sources.text_files import read_corpus
+from termflock.sources.text_files import store_corpus
 
 HASHED_SEED = 42
+# What a row of assignments takes in a lookup.
+LABEL_BYTES = 32
 
 
 @dataclass(frozen=True)
 class Mode:
     """A choice of features and algorithm."""
 
-    fit_weighting: Callable[[DataFrame], Weighting]
+    fit_weighting: Callable[..., Weighting]
     hashed: bool = False
     bisecting: bool = False
 
@@ -65,6 +66,7 @@ class Clustering:
     """A clustered corpus."""
 
     docs: DataFrame
+    n_docs: int
     mode: Mode
     k: int
     weighting: Weighting
@@ -85,12 +87,13 @@ class Clustering:
 
     def labelled_texts(self) -> DataFrame:
         """The assignments with each document's ``text``."""
-        labels = Lookup(self.assignments, "doc_id")
-        if labels.small or not self.mode.hashed:
-            return labels.join_even(self.docs)
-        # Scoring the texts once more is far cheaper than shuffling them to meet their labels.
-        labelled = self.model().predict(self.docs.selectExpr("*", "text AS original"))
-        return labelled.withColumnRenamed("original", "text")
+        if self.mode.hashed and LABEL_BYTES * self.n_docs > broadcast_limit(self.docs.sparkSession):
+            # Scoring the texts where they lie is far cheaper than shuffling them to their labels.
+            model = self.model()
+            if model.predicts_in_place(self.docs):
+                labelled = model.predict(self.docs.selectExpr("*", "text AS original"))
+                return labelled.withColumnRenamed("original", "text")
+        return Lookup(self.assignments, "doc_id").join_even(self.docs)
 
     def describe(self, distinct_docs: bool = False) -> DataFrame:
         """The ``size``, ``error`` and ``terms`` of all ``k`` clusters.
@@ -121,8 +124,9 @@ class Clustering:
 
     def publish(self, folder: str) -> DataFrame:
         """Replace the model and the table ``assignments`` in ``folder``, and return that table."""
-        self.model().save(folder)
-        return replace_table(self.assignments, f"{folder}/assignments")
+        self.model().save(folder, assignments=self.assignments)
+        reader = self.docs.sparkSession.read.schema(self.assignments.schema)
+        return reader.parquet(f"{folder}/assignments")
 
 
 def find_mode(name: str) -> Mode:
@@ -133,19 +137,28 @@ def find_mode(name: str) -> Mode:
 
 
 def cluster_documents(
-    docs: DataFrame, mode: str, k: int, max_passes: int = DEFAULT_PASSES, seed: int | None = None
+    docs: DataFrame,
+    mode: str,
+    k: int,
+    max_passes: int = DEFAULT_PASSES,
+    seed: int | None = None,
+    n_docs: int | None = None,
 ) -> Clustering:
-    """Cluster a table of ``doc_id`` and ``text``. Bad arguments raise ``ValueError`` up front."""
+    """Cluster a table of ``doc_id`` and ``text``, which is counted unless ``n_docs`` is given.
+
+    Bad arguments raise ``ValueError`` up front.
+    """
     chosen = find_mode(mode)
     check_passes(max_passes)
     docs = docs.select("doc_id", "text")
-    check_k(k, docs.count(), chosen.least_k)
+    n_docs = n_docs or docs.count()
+    check_k(k, n_docs, chosen.least_k)
     if seed is None:
         seed = HASHED_SEED if chosen.hashed else DEFAULT_SEED
-    weighting = chosen.fit_weighting(docs)
+    weighting = chosen.fit_weighting(docs, n_docs=n_docs)
     vectors = weighting.transform_fitted(docs)
     solve = bisect if chosen.bisecting else kmeans
-    return Clustering(docs, chosen, k, weighting, solve(vectors, k, max_passes, seed))
+    return Clustering(docs, n_docs, chosen, k, weighting, solve(vectors, k, max_passes, seed))
 
 
 def cluster_text_files(
@@ -157,7 +170,8 @@ def cluster_text_files(
     """
     find_mode(mode)
     check_passes(max_passes)
-    clustering = cluster_documents(read_corpus(spark, path), mode, k, max_passes)
+    docs, n_docs = store_corpus(spark, path)
+    clustering = cluster_documents(docs, mode, k, max_passes, n_docs=n_docs)
     write_report(clustering.report(**options), f"{output}/report")
     return clustering
 

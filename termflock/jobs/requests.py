@@ -10,7 +10,7 @@ from termflock.plans.joins import Lookup
 from termflock.plans.layout import map_concurrently
 from termflock.sources.files import make_folder
 from termflock.sources.reports import read_report, write_report
-from termflock.sources.text_files import read_corpus
+from termflock.sources.text_files import store_corpus
 
 ARGUMENTS = ["mode", "k", "max_passes"]
 
@@ -38,8 +38,8 @@ def run_requests(requests: DataFrame, path: str, output: str) -> DataFrame:
     arguments share one fit.
     """
     spark = requests.sparkSession
-    docs = read_corpus(spark, path)
-    checked = validate_requests(requests, docs.count())
+    docs, n_docs = store_corpus(spark, path)
+    checked = validate_requests(requests, n_docs)
     valid = checked.where("status = 'done'")
     fits = Lookup(valid.groupBy(*ARGUMENTS).agg(F.expr("min(request_id) AS fit")), *ARGUMENTS)
     reports = fits.join(valid).join(_run_fits(docs, fits.table), "fit")

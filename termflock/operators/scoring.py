@@ -6,7 +6,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from termflock.operators.features import word_counts
 from termflock.operators.matrices import Dimensions, store_centres
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint
-from termflock.plans.joins import Lookup
+from termflock.plans.joins import Lookup, broadcast_limit
 from termflock.plans.shipping import share
 
 # A task holds a batch's distances to all the centres at once only for this many centres.
@@ -50,10 +49,10 @@ class Scorer:
         stored = store_centres(centres)
         self.centres = Vectors.from_padded(stored.table)
         self._small = stored.small
-        self._n_clusters, self._shared = None, None
-        if stored.small and stored.n_rows and not centres.segment:
-            self._n_clusters = len(stored.local["cluster"].unique())
-            self._shared = _broadcast_if_small(stored, self._n_clusters)
+        self._n_clusters, self._shared = 0, None
+        if stored.n_rows and not centres.segment and (dense := _as_matrix_if_small(stored)):
+            self._n_clusters = len(dense[1].clusters)
+            self._shared = share(stored.table.sparkSession, dense)
 
     @property
     def clusters(self) -> DataFrame:
@@ -62,14 +61,14 @@ class Scorer:
 
     def distances(self, vectors: Vectors) -> DataFrame:
         """One row per vector and ``cluster``, with their ``sq_dist``."""
-        if self._can_list(vectors):
+        if self.can_list(vectors):
             return self._map(vectors, _to_every_centre)
         found = by_joins.distances(self._for_joins(vectors), self.centres)
         return found.select(*vectors.keys, "cluster", "sq_dist")
 
     def distance_lists(self, vectors: Vectors) -> DataFrame:
         """One row per vector, with its ``sq_dists`` to all the centres in cluster order."""
-        if self._can_list(vectors):
+        if self.can_list(vectors):
             lists = self._scores(vectors, _to_every_centre)["sq_dist"]
             once = F.explode(F.array(lists)).alias("sq_dists")
             return vectors.row_form.table.select(*vectors.keys, once)
@@ -78,13 +77,13 @@ class Scorer:
 
     def assign(self, vectors: Vectors) -> DataFrame:
         """Each vector's nearest ``cluster``, the lowest on a tie, and its ``sq_dist``."""
-        if self._can_map(vectors):
+        if self.can_map(vectors):
             return self._map(vectors, _to_nearest_centre)
         return by_joins.assign(self._for_joins(vectors), self.centres).drop("dot")
 
     def residuals(self, members: Vectors) -> DataFrame:
         """Each member's ``sq_dist`` to the centre of its own ``cluster``, nearest or not."""
-        if self._can_map(members):
+        if self.can_map(members):
             found = self._map(members.rename("cluster", "own"), _to_own_centre, "own")
             return found.select(*members.keys, "sq_dist")
         return by_joins.residuals(self._for_joins(members), self.centres)
@@ -102,11 +101,13 @@ class Scorer:
         # Joining large centres reads the cells three times, so costly cells are computed first.
         return vectors if self._small or vectors.row_form else vectors.store()
 
-    def _can_map(self, vectors: Vectors) -> bool:
+    def can_map(self, vectors: Vectors) -> bool:
+        """Whether :meth:`assign` leaves the rows in place, so that they may carry large keys."""
         return self._shared is not None and vectors.row_form is not None
 
-    def _can_list(self, vectors: Vectors) -> bool:
-        return self._can_map(vectors) and self._n_clusters <= MAX_LISTED
+    def can_list(self, vectors: Vectors) -> bool:
+        """Whether :meth:`distance_lists` does."""
+        return self.can_map(vectors) and self._n_clusters <= MAX_LISTED
 
     def _map(self, vectors: Vectors, score: Callable[..., Scores], *columns: str) -> DataFrame:
         # As a generator's input the function runs once, however often its result is used.
@@ -128,13 +129,23 @@ class Scorer:
         return scores("vector", *columns)
 
 
-def _broadcast_if_small(stored: Lookup, k: int) -> Broadcast | None:
-    dims = Dimensions.if_small(k, stored)
+def _as_matrix_if_small(stored: Lookup) -> tuple[pa.Array, Matrix] | None:
+    """The centres' features and their dense matrix, if that is within the broadcast limit.
+
+    A cell takes 8 bytes there, a quarter of what it takes as a row.
+    """
+    centres = Vectors.from_padded(stored.table)
+    if stored.small:
+        dims = Dimensions.if_small(len(stored.local["cluster"].unique()), stored)
+    elif 8 * stored.n_rows <= broadcast_limit(stored.table.sparkSession):
+        dims = Dimensions.if_small(centres.rows.count(), centres.used_features())
+    else:
+        dims = None
     if dims is None:
         return None
-    clusters, weights = dims.to_matrix(stored.local)
-    matrix = Matrix(clusters, np.pad(weights, ((0, 0), (0, 1))), np.square(weights).sum(axis=1))
-    return share(stored.table.sparkSession, (dims.features, matrix))
+    clusters, weights = dims.to_matrix(stored.local) if stored.small else dims.fetch_matrix(centres)
+    sq_norms = np.square(weights).sum(axis=1)
+    return dims.features, Matrix(clusters, np.pad(weights, ((0, 0), (0, 1))), sq_norms)
 
 
 def _to_every_centre(rows: SparseRows, matrix: Matrix) -> Scores:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,7 @@ from termflock.sources.files import replace_table
 
 # The fields of a Weighting, in order; idf says whether the model has that table.
 WEIGHTING_SCHEMA = "n_buckets int, by_length boolean, idf boolean, unseen_idf double, unit boolean"
+NO_IDF_SCHEMA = "feature string, idf double"
 
 
 def write_centres(centres: Vectors, path: str) -> Vectors:
@@ -27,6 +31,30 @@ def write_centres(centres: Vectors, path: str) -> Vectors:
     return Vectors.from_padded(replace_table(centres.padded(), path))
 
 
+@contextmanager
+def publishing(spark: SparkSession, folder: str, weighting: Weighting) -> Iterator[None]:
+    """Replace a model's tables inside this block; ``idf`` and ``weighting`` follow at its end.
+
+    The one row of ``weighting`` marks a complete model. It is withdrawn first and written last, so
+    a stop midway cannot pair new tables with old ones.
+    """
+    replace_table(local_rows(spark, [], WEIGHTING_SCHEMA), f"{folder}/weighting")
+    yield
+    idf = weighting.idf
+    replace_table(idf.table if idf else local_rows(spark, [], NO_IDF_SCHEMA), f"{folder}/idf")
+    settings = vars(weighting) | {"idf": idf is not None}
+    replace_table(local_rows(spark, [settings.values()], WEIGHTING_SCHEMA), f"{folder}/weighting")
+
+
+def load_weighting(spark: SparkSession, folder: str) -> Weighting:
+    """The weighting of a published model. Raises ``ValueError`` if publishing did not finish."""
+    settings = spark.read.schema(WEIGHTING_SCHEMA).parquet(f"{folder}/weighting").first()
+    if settings is None:
+        raise ValueError(f"the model in {folder} is unfinished; publish it again")
+    idf = Lookup(spark.read.parquet(f"{folder}/idf"), "feature") if settings.idf else None
+    return Weighting(**settings.asDict() | {"idf": idf})
+
+
 @dataclass(frozen=True)
 class Model:
     """Everything needed to label new texts: how to weigh them, and the centres to compare with."""
@@ -34,28 +62,33 @@ class Model:
     weighting: Weighting
     centres: Vectors
 
+    @cached_property
+    def _scorer(self) -> Scorer:
+        return Scorer(self.centres)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Replace each document's ``text`` with its ``cluster`` and ``sq_dist``."""
         vectors = self.weighting.transform(docs)
         if "path" in self.centres.keys:
-            labels = descend(vectors, self.centres)
+            labels = descend(vectors, self.centres, self._scorer)
         else:
-            labels = Scorer(self.centres).assign(vectors)
+            labels = self._scorer.assign(vectors)
         return labels.select(*vectors.keys, "cluster", denoised("sq_dist"))
 
-    def save(self, folder: str) -> None:
-        """Write the tables ``centres``, ``weighting`` and, where there is one, ``idf``."""
-        write_centres(self.centres, f"{folder}/centres")
-        if idf := self.weighting.idf:
-            replace_table(idf.table, f"{folder}/idf")
-        settings = vars(self.weighting) | {"idf": idf is not None}
-        table = local_rows(self.centres.rows.sparkSession, [settings.values()], WEIGHTING_SCHEMA)
-        replace_table(table, f"{folder}/weighting")
+    def predicts_in_place(self, docs: DataFrame) -> bool:
+        """Whether :meth:`predict` is a map. If not, the other columns are keys of every cell."""
+        is_map = self._scorer.can_list if "path" in self.centres.keys else self._scorer.can_map
+        return is_map(self.weighting.transform(docs))
+
+    def save(self, folder: str, **beside: DataFrame) -> None:
+        """Replace the tables ``centres``, ``idf`` and ``weighting``, and any others ``beside``."""
+        with publishing(self.centres.rows.sparkSession, folder, self.weighting):
+            write_centres(self.centres, f"{folder}/centres")
+            for name, table in beside.items():
+                replace_table(table, f"{folder}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Model:
-        """Read what :meth:`save` wrote."""
-        settings = spark.read.schema(WEIGHTING_SCHEMA).parquet(f"{folder}/weighting").first()
-        idf = Lookup(spark.read.parquet(f"{folder}/idf"), "feature") if settings.idf else None
-        centres = Vectors.from_padded(spark.read.parquet(f"{folder}/centres"))
-        return cls(Weighting(**settings.asDict() | {"idf": idf}), centres)
+        """Read what :meth:`save` wrote, provided that it finished."""
+        weighting = load_weighting(spark, folder)
+        return cls(weighting, Vectors.from_padded(spark.read.parquet(f"{folder}/centres")))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termflock.plans.checkpoints import checkpoint
+from termflock.plans.checkpoints import is_local, scratch_table, scratch_table_with
 from termflock.plans.joins import Lookup
 from termflock.plans.ordering import total_before
 from termflock.sources.files import mounted_path
@@ -20,7 +20,7 @@ FILE_ID = "try_cast(regexp_extract(path, '/file_id=(-?[0-9]+)([.]txt|/[^/]*)$')
 def write_text_files(files: DataFrame, folder: str) -> None:
     """Unpack a table of ``file_id`` and ``file_text`` into ``folder``, one text file per row."""
     files = files.select("file_id", "file_text")
-    if mounted := mounted_path(files.sparkSession, folder):
+    if is_local(files.sparkSession) and (mounted := mounted_path(files.sparkSession, folder)):
         _write_directly(files, mounted)
     else:
         _write_as_partitions(files, folder)
@@ -56,7 +56,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     numbers; the lines themselves are not.
     """
     # Row numbers rise by one within a split. They are stored so that both uses below agree.
-    lines = checkpoint(
+    lines = scratch_table(
         spark.read.text(path, recursiveFileLookup=True).selectExpr(
             "value AS text",
             "_metadata.file_path AS path",
@@ -79,6 +79,13 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def store_corpus(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """The ``doc_id`` and ``text`` of :func:`read_corpus`, stored for reuse, and their count."""
+    numbered = read_corpus(spark, path).select("doc_id", "text")
+    docs, found = scratch_table_with(numbered, n="count(*)")
+    return docs, found["n"]
+
+
 def stream_corpus(spark: SparkSession, folder: str, max_files: int = 100_000) -> DataFrame:
     """Stream a folder's lines as ``file_id``, ``path`` and ``text``; batches hold whole files."""
     lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(

@@ -75,6 +75,19 @@ def test_command_line(spark, corpus_file, tmp_path, monkeypatch, capsys):
     )
 
 
+def test_a_half_published_model_is_refused_and_a_new_one_leaves_nothing_stale(spark, tmp_path):
+    docs, folder = documents(spark, SIX_TEXTS), str(tmp_path)
+    cluster_documents(docs, "T", 2).publish(folder)
+    model = cluster_documents(docs, "W", 2).model()
+    with pytest.raises(Exception, match="simulated crash"):
+        model.save(folder, assignments=docs.selectExpr("int(raise_error('simulated crash')) AS n"))
+    with pytest.raises(ValueError, match="unfinished"):
+        Model.load(spark, folder)
+    model.save(folder)
+    assert Model.load(spark, folder).weighting.idf is None
+    assert spark.read.parquet(f"{folder}/idf").isEmpty()
+
+
 def out_of_order_parts(warehouse):
     feed = read_table(warehouse.spark, warehouse.folder, "review_feed")
     return feed, [feed.where("month(received_at) >= 2"), feed.where("month(received_at) <= 2")]

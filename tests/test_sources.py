@@ -8,8 +8,9 @@ from termflock.sources import keyed_table, text_files
 from termflock.sources.files import replace_table
 from termflock.sources.keyed_table import KeyedTable
 from termflock.sources.reports import read_report, write_report
-from termflock.sources.text_files import read_corpus, write_text_files
+from termflock.sources.text_files import read_corpus, store_corpus, write_text_files
 from termflock.sources.versions import Versions
+from tests.corpora import physical_plan
 
 
 def test_plain_folders_are_numbered_in_path_order(spark, tmp_path):
@@ -29,6 +30,20 @@ def test_a_large_file_is_numbered_across_its_splits(spark, configure, tmp_path):
     assert sorted(rows) == [(n, n + 1, str(n)) for n in range(2000)]
 
 
+def test_a_stored_corpus_is_numbered_once_and_read_by_column(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("a\nb\nc\n")
+    docs, n_docs = store_corpus(spark, str(tmp_path))
+    assert (sorted(docs.collect()), n_docs) == ([(0, "a"), (1, "b"), (2, "c")], 3)
+    plan = physical_plan(docs.select("doc_id"))
+    assert "Join" not in plan and "ReadSchema: struct<doc_id:bigint>" in plan
+
+
+def test_executors_of_a_cluster_never_write_files_by_themselves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "is_local", lambda spark: False)
+    write_text_files(local_rows(spark, [(4, "x")], "file_id long, file_text string"), str(tmp_path))
+    assert (tmp_path / "_SUCCESS").exists() and (tmp_path / "file_id=4").is_dir()
+
+
 @pytest.mark.parametrize("remote", [False, True])
 def test_unpacked_files_keep_their_lines(spark, tmp_path, monkeypatch, remote):
     if remote:
