@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from termflock.functions.text import tokens
 from termflock.operators.features import explode_tokens
 from termflock.operators.summaries import TOP_TERMS, most_frequent
-from termflock.operators.vocabulary import term_counts
 from termflock.plans.checkpoints import checkpoint_with
 from termflock.plans.joins import Lookup
 
@@ -42,8 +41,8 @@ def vocabulary_growth(docs: DataFrame, period: str) -> DataFrame:
 def frequent_terms(members: DataFrame, n: int = TOP_TERMS) -> DataFrame:
     """Each cluster's ``n_tokens`` and its ``n`` most frequent terms with estimated counts.
 
-    A sketch only names terms that stand out from the rest. Clusters with too few of those are
-    counted exactly instead.
+    A sketch only names terms that stand out from the rest. Where there are too few of those, all
+    others tie within its error, so the list is filled from ``n`` of them, counted exactly.
     """
     tracked = max(n, TRACKED_TERMS)
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {n}) AS top"
@@ -57,16 +56,19 @@ def frequent_terms(members: DataFrame, n: int = TOP_TERMS) -> DataFrame:
         .selectExpr("*", f"size(top) = {n} OR {all_counted} AS complete"),
         incomplete="count_if(NOT complete)",
     )
-    estimates = (
-        sketched.where("complete")
-        .selectExpr("cluster", "n_tokens", "posexplode(top) AS (place, entry)")
-        .selectExpr("cluster", "place + 1 rank", "n_tokens", "entry.item term", "entry.count n")
-    )
-    if not found["incomplete"]:
-        return estimates
-    flat = Lookup(sketched.where("NOT complete").select("cluster", "n_tokens"), "cluster")
-    counts = term_counts(flat.join(members), "cluster", "n_tokens")
-    return estimates.unionByName(most_frequent(counts, n))
+    entries = sketched.selectExpr("cluster", "n_tokens", "inline(top)")
+    counts = entries.toDF("cluster", "n_tokens", "term", "n")
+    if found["incomplete"]:
+        flat = Lookup(sketched.where("NOT complete").drop("complete"), "cluster")
+        # Spark applies a limit on the rank before the shuffle, so only these few terms travel.
+        fillers = (
+            explode_tokens(flat.join(members))
+            .where("NOT array_contains(top.item, term)")
+            .selectExpr("*", "dense_rank() OVER (PARTITION BY cluster ORDER BY term DESC) AS place")
+            .where(f"place <= {n}")
+        )
+        counts = counts.union(fillers.groupBy("cluster", "n_tokens", "term").count())
+    return most_frequent(counts, n)
 
 
 def distance_quantiles(labelled: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:

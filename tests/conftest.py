@@ -47,6 +47,8 @@ def warehouse(spark, tmp_path_factory, pytestconfig):
 @pytest.fixture(scope="session")
 def sample(spark):
     """The smallest set of sample tables, whose texts have realistic word statistics."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001")
     return Warehouse(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

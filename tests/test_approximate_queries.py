@@ -1,10 +1,43 @@
+import random
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
 
-from termflock.queries import approximations, given_centres
+from termflock.operators.features import word_counts
+from termflock.operators.kmeans import refine
+from termflock.queries import approximations, given_centres, inputs
 from tests import brute_force as bf
+from tests.warehouse import THEMES, Warehouse, themed_text, write_tables
+
+
+@pytest.fixture(scope="module")
+def large_folder(tmp_path_factory):
+    """Enough made-up reviews and rare words that samples and sketches must leave something out."""
+    draw, reviews = random.Random(5), []
+    for number in range(24_000):
+        tail = " ".join(f"w{int(2 ** draw.uniform(0, 24))}" for _ in range(draw.randint(0, 20)))
+        text = f"{themed_text(draw, number % 3 + 1)} {tail}"
+        reviews.append((number, None, None, datetime(2024, number % 4 + 1, 1), text))
+    return write_tables(
+        tmp_path_factory.mktemp("large"),
+        reviews=reviews,
+        review_tags=[(number, number % 3 + 1) for number in range(len(reviews))],
+        topic_centres=[(topic, term, 1.25) for topic in THEMES for term in THEMES[topic]],
+    )
+
+
+@pytest.fixture
+def large(spark, configure, large_folder):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    return Warehouse(spark, large_folder)
+
+
+@pytest.fixture(params=["warehouse", "large"])
+def tables(request):
+    """Run a test on both the odd tables and the large ones."""
+    return request.getfixturevalue(request.param)
 
 
 def held_out_accuracy(clusters, topics):
@@ -21,12 +54,12 @@ def majority_share(topics):
     return Counter(topics.values()).most_common(1)[0][1] / len(topics)
 
 
-def test_vocabulary_growth(warehouse):
+def test_vocabulary_growth(tables):
     months = defaultdict(list)
-    for review in warehouse.table("reviews"):
+    for review in tables.table("reviews"):
         if review.posted_at:
             months[review.posted_at.date().replace(day=1)] += bf.tokens(review.text)
-    rows = sorted(warehouse.run(approximations.approx_vocabulary_growth))
+    rows = sorted(tables.run(approximations.approx_vocabulary_growth))
     assert [row.month_start for row in rows] == sorted(months)
     seen = set()
     for row in rows:
@@ -37,11 +70,11 @@ def test_vocabulary_growth(warehouse):
         assert row.total_terms == pytest.approx(len(seen), rel=0.05)
 
 
-def test_top_terms(warehouse):
-    texts, truth = warehouse.texts(), defaultdict(Counter)
-    for key, topic in warehouse.topics().items():
+def test_top_terms(tables):
+    texts, truth = tables.texts(), defaultdict(Counter)
+    for key, topic in tables.topics().items():
         truth[topic].update(bf.tokens(texts[key]))
-    rows = sorted(warehouse.run(approximations.approx_top_terms))
+    rows = sorted(tables.run(approximations.approx_top_terms))
     for topic, counts in truth.items():
         listed = [row for row in rows if row.topic == topic]
         slack = counts.total() / 1000
@@ -54,11 +87,11 @@ def test_top_terms(warehouse):
             assert omitted <= counts[row.term] + 2 * slack
 
 
-def test_distance_quantiles(warehouse):
+def test_distance_quantiles(tables):
     distances = defaultdict(list)
-    for row in warehouse.sql(given_centres.NEAREST_CENTRE_SQL).to_pylist():
+    for row in tables.sql(given_centres.NEAREST_CENTRE_SQL).to_pylist():
         distances[row["topic"]].append(row["sq_dist"])
-    rows = warehouse.run(approximations.approx_distance_quantiles)
+    rows = tables.run(approximations.approx_distance_quantiles)
     assert {row.topic: row.size for row in rows} == {t: len(d) for t, d in distances.items()}
     for row in rows:
         values = np.array(distances[row.topic])
@@ -80,6 +113,14 @@ def test_sampled_fit_is_nearly_as_good_as_a_full_one(warehouse):
     assert sum(found[:bulk]) == pytest.approx(sum(sorted(full)[:bulk]), rel=0.25)
 
 
+def test_a_tenth_of_a_large_corpus_costs_little_accuracy(spark, large):
+    vectors = word_counts(inputs.reviews(spark, large.folder))
+    full = refine(vectors, inputs.given_centres(spark, large.folder))
+    rows = large.run(approximations.sampled_kmeans)
+    assert len(rows) == full.sizes().sum()
+    assert 1.0001 < sum(row.sq_dist for row in rows) / full.wssse < 1.01
+
+
 def test_compact_centroids_agree_with_full_ones(sample, tmp_path):
     vectors, topics = bf.tfidf(bf.counts(sample.texts())), sample.topics()
     points = bf.Points(vectors)

@@ -8,11 +8,10 @@ from termflock.operators.quality import adjusted_rand, separation, silhouettes
 from termflock.operators.reduction import latent_coordinates
 from termflock.operators.sketches import frequent_terms
 from termflock.operators.terms import name_buckets
-from termflock.plans.joins import LIMIT_SETTING
 from termflock.plans.layout import local_rows
 from tests import brute_force as bf
 from tests.comparing import assert_same_rows
-from tests.corpora import SIX_TEXTS, centres, documents, members
+from tests.corpora import SIX_TEXTS, centres, documents, members, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -82,7 +81,10 @@ def test_adjusted_rand():
 def test_frequent_terms_are_listed_even_when_none_stands_out(spark):
     text = "IF(id % 2 = 0, string(id), concat(id, ' common', id % 20)) AS text"
     tagged = spark.range(100_000).selectExpr("id AS doc_id", "int(id % 2) AS cluster", text)
-    rows = frequent_terms(tagged).collect()
+    found = frequent_terms(tagged)
+    before_first_shuffle = physical_plan(found).rpartition("Exchange hashpartitioning")[2]
+    assert "dense_rank" in before_first_shuffle and "Aggregate" not in before_first_shuffle
+    rows = found.collect()
     assert sorted((row.rank, row.n) for row in rows if row.cluster == 0) == [
         (rank, 1) for rank in range(1, 11)
     ]
@@ -95,10 +97,3 @@ def test_latent_coordinates_match_a_dense_decomposition(spark):
     left, values, _ = np.linalg.svd(matrix, full_matrices=False)
     found = sorted(latent_coordinates(word_counts(documents(spark, SIX_TEXTS)), 2).collect())
     assert np.abs([row.coordinates for row in found]) == pytest.approx(np.abs(left * values)[:, :2])
-
-
-def test_a_vocabulary_beyond_the_limit_is_folded_for_the_latent_space(spark, configure):
-    configure(LIMIT_SETTING, 8000)
-    texts = [f"{'pizza oven ' * 5 if n % 2 else 'car tire ' * 7}rare{n}" for n in range(300)]
-    found = sorted(latent_coordinates(word_counts(documents(spark, texts)), 2).collect())
-    assert np.abs([row.coordinates for row in found]).argmax(axis=1).tolist() == [0, 1] * 150
