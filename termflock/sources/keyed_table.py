@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termflock.plans.checkpoints import checkpoint
 from termflock.plans.joins import Lookup
 from termflock.plans.ordering import top_per_group
-from termflock.sources.versions import Versions
+from termflock.sources.versions import PART, Versions
 
 # Reading slows down as changes pile up, so after this many they are merged into one.
 COMPACT_AFTER = 64
@@ -40,9 +40,11 @@ class KeyedTable:
         return self._overlay(rows, self._changed_rows(changes))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose keys occur, once each, in ``wanted``."""
+        """The current rows whose keys occur, once each, in ``wanted``; only its parts are read."""
         keys = Lookup(wanted.select(*self.key), *self.key)
         history = self.versions.read_numbered("rows", *self._live_versions())
+        if PART in wanted.columns:
+            history = history.where(F.col(PART).isin(wanted.agg(F.collect_set(PART)).first()[0]))
         return self._newest(keys.join_even(history, "left_semi"))
 
     def combine(self, partial: DataFrame, **functions: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 from termflock.sources.files import find_files, read_note, replacing_writer, write_note
 
 MARKER = "_COMMITTED"
+# A table with this column gets a folder for each of its values.
+PART = "part"
 
 
 class Versions:
@@ -36,7 +38,7 @@ class Versions:
         number = 0 if self.latest is None else self.latest + 1
         for name, table in tables.items():
             path = self.path(number, name)
-            replacing_writer(table, path).parquet(path)
+            replacing_writer(table, path, *({PART} & set(table.columns))).parquet(path)
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
         note = {"schemas": schemas, "facts": facts}
         write_note(self.spark, self.path(number, MARKER), note)

@@ -1,5 +1,8 @@
 """A cluster report of the whole corpus that follows every addition, edit and deletion."""
 
+from math import inf
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,18 +13,24 @@ from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint
 from termflock.sources.keyed_table import KeyedTable
 from termflock.sources.reports import read_report, write_report
+from termflock.sources.versions import PART
 from termflock.streaming.job import StreamJob
 
+REVIEWS_PER_PART = 1_000_000
+
 
 class LiveReport(StreamJob):
     """Keeps every review's assignment and the clusters' term counts, and reports after each batch.
 
     A batch adds the changed reviews' new texts to the counts and subtracts their old ones. No other
-    review is labelled or tokenised again.
+    review is labelled or tokenised again. Reviews are stored in ranges of their ids, so a batch
+    reads only the ranges that it touches, and it writes only the counts that it changes.
     """
 
     def __init__(self, centres: Vectors, folder: str):
-        self._reviews = KeyedTable(centres.rows.sparkSession, folder, "review_id")
+        spark = centres.rows.sparkSession
+        self._reviews = KeyedTable(spark, folder, "review_id")
+        self._tally = KeyedTable(spark, f"{folder}/tally", "cluster", "is_term", "term")
         super().__init__(self._reviews.versions)
         self._scorer = Scorer(centres)
         self._report_path = f"{folder}/report"
@@ -29,25 +38,33 @@ class LiveReport(StreamJob):
     def load(self, reviews: DataFrame) -> None:
         """Label the stored reviews that the changes apply to, unless that has been done."""
         if not self._reviews.exists:
+            n_parts = reviews.count() // REVIEWS_PER_PART + 1
+            shares = [part / n_parts for part in range(1, n_parts + 1)]
+            cuts = sorted(set(reviews.approxQuantile("review_id", shares, 0.1 / n_parts))) or [0.0]
             labelled = self._scorer.label(initial_states(reviews, "text"))
-            self._reviews.upsert(labelled, {"tally": tally(labelled)})
+            self._reviews.upsert(_in_parts(labelled, cuts).hint("rebalance", PART), cuts=cuts)
+        if not self._tally.exists:
+            self._tally.upsert(_keyed(tally(self._reviews.read())))
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.select("event_id", "review_id", "change_kind", "changed_at", "text")
 
     def absorb(self, records: DataFrame, batch: int) -> None:
-        incoming = checkpoint(self._scorer.label(latest_states(records, "text")))
+        labelled = self._scorer.label(latest_states(records, "text"))
+        incoming = checkpoint(_in_parts(labelled, self.versions.facts(0)["cuts"]))
         changes = Changes.between(self._reviews.read_matching(incoming), incoming)
-        counted = (
-            self.versions.read("tally")
-            .unionByName(tally(changes.signed(), n="sign"))
-            .groupBy("cluster", "term")
-            .agg(F.expr("sum(n) AS n"), F.expr("greatest(sum(error), 0) AS error"))
-        )
-        self._reviews.upsert(changes.states, {"tally": counted.where("n > 0")}, batch=batch)
+        # The counts are saved first. After a stop in between, only the reviews are left to save.
+        if self._tally.versions.facts().get("batch") != batch:
+            change = _keyed(tally(changes.signed(), n="sign")).where("n != 0 OR error != 0")
+            counted = self._tally.combine(change, n="sum", error="sum")
+            error = F.expr("IF(n > 0, greatest(error, 0), 0)")
+            self._tally.upsert(counted.withColumn("error", error), batch=batch)
+        self._reviews.upsert(changes.states.hint("rebalance", PART), batch=batch)
 
     def publish(self) -> None:
-        described = describe_tally(self.versions.read("tally"), self._scorer.clusters)
+        term = F.when(F.col("is_term"), F.col("term"))
+        counted = self._tally.read().where("n > 0").withColumn("term", term).drop("is_term")
+        described = describe_tally(counted, self._scorer.clusters)
         write_report(nest_report(described, "K-Means"), self._report_path)
 
     def assignments(self) -> DataFrame:
@@ -56,3 +73,14 @@ class LiveReport(StreamJob):
 
     def result(self) -> DataFrame:
         return read_report(self.versions.spark, self._report_path)
+
+
+def _in_parts(states: DataFrame, cuts: list[float]) -> DataFrame:
+    """Add the number of each review's range. Ids beyond the first load share the last one."""
+    ranges = Bucketizer(splits=[-inf, *cuts, inf], inputCol="review_id", outputCol=PART)
+    return ranges.transform(states).withColumn(PART, F.col(PART).cast("int"))
+
+
+def _keyed(counted: DataFrame) -> DataFrame:
+    """A tally without null terms, which would not match as keys."""
+    return counted.withColumn("is_term", F.isnotnull("term")).fillna("", ["term"])

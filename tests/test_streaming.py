@@ -12,6 +12,7 @@ from termflock.queries import inputs, streams
 from termflock.sources import versions
 from termflock.sources.tables import read_table
 from termflock.sources.text_files import stream_corpus, write_text_files
+from termflock.streaming import live_report
 from termflock.streaming.labels import DailyVolume, LabelEvents, SummariseFiles
 from termflock.streaming.live_report import LiveReport
 from termflock.streaming.online_kmeans import OnlineKMeans
@@ -93,6 +94,28 @@ def test_live_report(spark, warehouse, centres, feed_with_crashes):
     assert_same_rows(found.collect(), expected)
 
 
+def test_a_small_batch_reads_one_range_and_writes_only_what_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_report, "REVIEWS_PER_PART", 100)
+    job = LiveReport(make_centres(spark, {1: {"a": 1}}), str(tmp_path))
+    job.load(spark.range(1000).selectExpr("id AS review_id", "concat('a word', id) AS text"))
+    [_, *later_parts] = sorted((tmp_path / "version=0" / "rows").glob("part=*"))
+    assert len(later_parts) >= 9
+    # Made-up damage, which would fail the batch if it opened any other range.
+    for file in (file for part in later_parts for file in part.glob("part-*")):
+        file.write_text("unreadable")
+
+    edit = spark.sql(
+        "SELECT 1L event_id, 7L review_id, 'edit' change_kind, "
+        "TIMESTAMP_NTZ '2025-01-01 00:00:00' changed_at, 'a zebra' text"
+    )
+    job.absorb(edit, batch=0)
+    written = spark.read.parquet(f"{tmp_path}/tally/version=1/rows")
+    assert sorted(written.select("term", "n").collect()) == [("word7", 0), ("zebra", 1)]
+    job.publish()
+    [entry] = job.result().first().clusters
+    assert (entry.size, entry.error, entry.terms[:2]) == (1000, 1000, ["a", "zebra"])
+
+
 def test_files_are_summarised_once(spark, warehouse, centres, tmp_path, crash):
     inbox, state = str(tmp_path / "inbox"), str(tmp_path / "state")
     write_text_files(read_table(spark, warehouse.folder, "review_files"), inbox)
