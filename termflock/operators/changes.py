@@ -12,7 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflock.plans.checkpoints import checkpoint_with
+from termflock.plans.checkpoints import checkpoint, checkpoint_with
+from termflock.plans.joins import Lookup
+from termflock.plans.layout import union_all
 from termflock.plans.ordering import top_per_group
 
 CHANGE_KINDS = ("add", "edit", "delete")
@@ -53,6 +55,14 @@ def latest_states(feed: DataFrame, *columns: str) -> DataFrame:
     return newest(states)
 
 
+def apply_feed(reviews: DataFrame, feed: DataFrame, *columns: str) -> DataFrame:
+    """The reviews as the feed leaves them. They are not shuffled unless the changes are many."""
+    changed = checkpoint(latest_states(feed, *columns))
+    untouched = Lookup(changed.select("review_id"), "review_id").join_even(reviews, "left_anti")
+    parts = (untouched, changed.where("NOT deleted"))
+    return union_all(part.select("review_id", *columns) for part in parts)
+
+
 def newest(states: DataFrame) -> DataFrame:
     """The newest state of each review."""
     return top_per_group(states, ["review_id"], NEWEST_FIRST, 1).drop("rank")

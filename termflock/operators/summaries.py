@@ -31,8 +31,9 @@ def with_wssse(totals: DataFrame, error: str = "error") -> DataFrame:
 
 
 def error_ledger(totals: DataFrame) -> DataFrame:
-    """Add the ``running_error`` in cluster order, which ends at ``wssse``."""
-    return with_wssse(totals.selectExpr("*", "sum(error) OVER (ORDER BY cluster) AS running_error"))
+    """Add the ``running_error`` in cluster order, and its end as ``wssse`` unless that is given."""
+    ledger = totals.selectExpr("*", "sum(error) OVER (ORDER BY cluster) AS running_error")
+    return ledger if "wssse" in totals.columns else with_wssse(ledger)
 
 
 def error_shares(totals: DataFrame, total: int = SHARE_TOTAL) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termflock.operators import features, tuning
+from termflock.operators.explanations import explain
 from termflock.operators.kmeans import (
     DEFAULT_SEED,
     kmeans,
@@ -14,6 +15,7 @@ from termflock.operators.kmeans import (
 )
 from termflock.operators.members import largest_cluster, members_of
 from termflock.operators.quality import agreement
+from termflock.operators.validation import cross_validate
 from termflock.operators.vectors import DenseVectors
 from termflock.plans.checkpoints import checkpoint
 from termflock.plans.joins import Lookup
@@ -149,3 +151,15 @@ def feature_mode_agreement(spark: SparkSession, folder: str) -> DataFrame:
     )
     table = agreement(by_counts, by_tfidf, inputs.K)
     return table.withColumnsRenamed({"first": "count_cluster", "second": "tfidf_cluster"})
+
+
+def cross_validate_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether TF-IDF clusters hold on unseen reviews, with each fifth held out in turn."""
+    return cross_validate(inputs.reviews(spark, folder), inputs.K)
+
+
+def explain_review_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review's fitted cluster, the one that came second, and the words that decided."""
+    vectors = features.tfidf(inputs.reviews(spark, folder))
+    explained = explain(vectors, kmeans(vectors, inputs.K).centres())
+    return explained.withColumnRenamed("doc_id", "review_id")

@@ -10,11 +10,13 @@ from termflock.operators.members import first_documents
 from termflock.operators.summaries import TOP_TERMS
 from termflock.operators.terms import name_buckets
 from termflock.operators.vectors import Vectors
+from termflock.plans.checkpoints import checkpoint
 from termflock.queries import inputs
 from termflock.sources.models import Model
 
 AUDITED_WIDTHS = (12, 14, 16, 18, 20)
 PREVIEW_SIZE = 5
+LABELLED_PREVIEW_SIZE = 10
 
 
 def hashed_term_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +69,15 @@ def hashed_kmeans_centres(spark: SparkSession, folder: str) -> DataFrame:
     return fit.centres().packed().withColumnRenamed("features", "buckets")
 
 
+def preview_labelled_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first reviews' vectors with their hashed k-means labels, as a check after a fit."""
+    docs = inputs.reviews(spark, folder)
+    model = cluster_documents(docs, "K", inputs.HASHED_K).model()
+    first = checkpoint(first_documents(docs, LABELLED_PREVIEW_SIZE))
+    labels = model.predict(first).withColumnRenamed("doc_id", "review_id")
+    return labels.join(_as_arrays(model.weighting.transform(first)), "review_id")
+
+
 def bisecting_tree_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Every review's path in a cluster hierarchy, for browsing from coarse to fine."""
     vectors = features.hashed_tfidf(inputs.reviews(spark, folder))

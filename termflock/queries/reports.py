@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termflock.jobs.clustering import cluster_documents, cluster_table, cluster_text_files
+from termflock.jobs.refit import publish_renumbered
 from termflock.jobs.requests import run_requests
 from termflock.jobs.resumable import resumable_kmeans
+from termflock.operators.changes import apply_feed
 from termflock.operators.features import word_counts
-from termflock.operators.kmeans import DEFAULT_PASSES
-from termflock.operators.summaries import unnest_report
+from termflock.operators.kmeans import DEFAULT_PASSES, DEFAULT_SEED
+from termflock.operators.summaries import error_ledger, unnest_report
+from termflock.plans.checkpoints import scratch_table
 from termflock.plans.layout import spread
 from termflock.queries import inputs
+from termflock.sources.files import replace_table
 from termflock.sources.reports import read_report
 from termflock.sources.tables import read_table
+from termflock.sources.text_files import store_corpus
 
 PASSES_BEFORE_STOP = 3
 
@@ -75,6 +80,17 @@ def distinct_hashed_kmeans_report(
     return entries
 
 
+def fitted_error_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Running errors of hashed k-means over the distinct lines of the review files.
+
+    They stop short of ``wssse`` by the error of the repeated lines.
+    """
+    docs, n_docs = store_corpus(spark, inputs.unpacked_files(spark, folder))
+    clustering = cluster_documents(docs, "K", inputs.HASHED_K, n_docs=n_docs)
+    ledger = error_ledger(clustering.describe(distinct_docs=True))
+    return ledger.selectExpr("cluster + 1 AS id", "size", "error", "running_error", "wssse")
+
+
 def run_requested_jobs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate the typed requests, and write a report on the review files for each valid one."""
     requests = read_table(spark, folder, "run_requests")
@@ -99,6 +115,18 @@ def publish_review_clusters(
     return published.withColumnRenamed("doc_id", "review_id")
 
 
+def refit_with_stable_ids(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Refit after the feed's changes, keep the old cluster numbers, and show what moved."""
+    output = inputs.output_folder(spark, output)
+    before = cluster_documents(inputs.reviews(spark, folder), "T", inputs.K)
+    old = replace_table(before.assignments, f"{output}/old_assignments")
+    stored = before.docs.withColumnRenamed("doc_id", "review_id")
+    current = apply_feed(stored, read_table(spark, folder, "review_feed"), "text")
+    docs = scratch_table(current.withColumnRenamed("review_id", "doc_id"))
+    after = cluster_documents(docs, "T", inputs.K, seed=DEFAULT_SEED + 1)
+    return publish_renumbered(after, old, output).withColumnRenamed("doc_id", "review_id")
+
+
 def resume_kmeans_after_stop(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
