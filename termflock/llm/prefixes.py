@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from termflock.llm.kernels import arrays
 from termflock.llm.kernels.shingles import ShingleSets
+from termflock.plans.layout import shuffle_width
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -61,8 +62,12 @@ def find_prefixes(texts: DataFrame, n_bytes: int, similarity: Similarity) -> Dat
     Returns ``text_key``, ``first_id``, ``n_shingles``, ``prefix`` and, unless the prefix is empty,
     the set's ``signature``.
     """
-    n_blocks = n_bytes // BLOCK_BYTES + texts.sparkSession.sparkContext.defaultParallelism
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("text_key"), F.lit(n_blocks)))
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_blocks = n_bytes // BLOCK_BYTES + n_cores
+    # Numbers are dealt to the tasks in turn. Hashing so few keys would load some tasks twice over.
+    n_tasks = min(n_blocks, shuffle_width(texts.sparkSession))
+    block = F.pmod(F.xxhash64("text_key"), F.lit(n_blocks)).cast("int")
+    blocks = texts.withColumn("block", block).repartitionById(n_tasks, "block")
 
     def count(block: pa.Table) -> pa.Table:
         return _count_block(_distinct(block), similarity.width, n_buckets=n_blocks)
@@ -72,9 +77,11 @@ def find_prefixes(texts: DataFrame, n_bytes: int, similarity: Similarity) -> Dat
 
     answers = (
         blocks.groupBy("block")
-        .applyInArrow(count, "sender long, bucket long, tags binary, counts binary")
+        .applyInArrow(count, "sender int, bucket int, tags binary, counts binary")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_answer_bucket, "sender long, bucket long, commonness binary")
+        .applyInArrow(_answer_bucket, "sender int, bucket int, commonness binary")
+        .repartitionById(n_tasks, "sender")
     )
     schema = "text_key binary, first_id long, n_shingles long, prefix array<long>, signature binary"
     return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(describe, schema)
@@ -93,7 +100,7 @@ def _count_block(block: pa.Table, width: int, n_buckets: int) -> pa.Table:
     """
     sets = ShingleSets.of(block["text"], width)
     counts = np.minimum(np.bincount(sets.members), 255).astype(np.uint8)
-    buckets = ((sets.distinct >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
+    buckets = ((sets.distinct >> 32) * np.uint64(n_buckets) >> 32).astype(np.int32)
     firsts = np.flatnonzero(arrays.run_heads(buckets))
     bounds = np.append(firsts, len(buckets))
     return pa.table(
