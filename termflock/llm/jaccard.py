@@ -110,7 +110,7 @@ class JaccardJoin:
         families = connected_components(self._links(_chain_tiles(cells), spanning=True))
         cells, _ = _slice(_settle(cells, families))
         links = self._links(_tiles(cells), spanning=True)
-        return label_components(self._nodes, links.select("a", "b").union(families))
+        return label_components(self._nodes, links.union(families))
 
     def _homes(self) -> DataFrame:
         """The nodes that share a prefix shingle with another, each with the key of its cell."""
@@ -130,7 +130,7 @@ class JaccardJoin:
         )
 
     def _links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
-        """The links ``(a, b, jaccard)`` in the tiles; if ``spanning``, only a forest of them."""
+        """The links ``(a, b, jaccard)`` in the tiles; if ``spanning``, a star per group."""
         signed = tiles.join(self._nodes.where("length(signature) > 0"), "node")
         passed = _map_tiles(
             signed.select("tile", "side", "node", "text_key", "n_shingles", "signature"),
@@ -148,7 +148,7 @@ class JaccardJoin:
         return _map_tiles(
             sets.select(F.inline("seats"), "node", "n_shingles", "signature", "shingles"),
             partial(_verify_tile, self.similarity, spanning),
-            "a long, b long, jaccard double",
+            "a long, b long" if spanning else "a long, b long, jaccard double",
         )
 
 
@@ -241,7 +241,8 @@ def _screen_tile(similarity: Similarity, tile: list[dict]) -> Iterator[dict]:
 def _verify_tile(similarity: Similarity, spanning: bool, tile: list[dict]) -> Iterator[dict]:
     left, right, needed, excess = _bound_tile(similarity, tile)
     sets = [np.frombuffer(row["shingles"], np.uint64) for row in tile]
-    group = np.arange(len(tile))
+    nodes = np.array([row["node"] for row in tile])
+    group = nodes.copy()
     for row, ours in enumerate(left):
         columns = np.flatnonzero((excess[row] >= 0) & (group[right] != group[ours]))
         columns = columns[np.argsort(-excess[row, columns])]
@@ -251,11 +252,15 @@ def _verify_tile(similarity: Similarity, spanning: bool, tile: list[dict]) -> It
             shared = overlap(sets[ours], sets[theirs])
             if shared < needed[row, column]:
                 continue
-            jaccard = shared / (len(sets[ours]) + len(sets[theirs]) - shared)
-            yield {"a": tile[ours]["node"], "b": tile[theirs]["node"], "jaccard": jaccard}
             if spanning:
-                group[group == group[theirs]] = group[ours]
-                columns = columns[group[right[columns]] != group[ours]]
+                low, high = sorted(group[[ours, theirs]])
+                group[group == high] = low
+                columns = columns[group[right[columns]] != low]
+            else:
+                jaccard = shared / (len(sets[ours]) + len(sets[theirs]) - shared)
+                yield {"a": nodes[ours], "b": nodes[theirs], "jaccard": jaccard}
+    for node, lowest in zip(nodes[group != nodes], group[group != nodes]):
+        yield {"a": node, "b": lowest}
 
 
 def _add_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
