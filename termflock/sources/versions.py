@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from termflock.plans.layout import union_all
 from termflock.sources.files import find_files, read_note, replacing_writer, write_note
 
 MARKER = "_COMMITTED"
@@ -61,6 +62,10 @@ class Versions:
         numbers = numbers or (self.latest,)
         schema = StructType.fromJson(self._note(numbers[-1])["schemas"][name])
         paths = [self.path(number, name) for number in numbers]
+        if PART in schema.names:
+            # Spark finds one run of partition folders, but not two with a plain folder between.
+            tables = (self.spark.read.schema(schema).parquet(path) for path in paths)
+            return union_all(t.selectExpr("*", f"{n}L AS version") for t, n in zip(tables, numbers))
         reader = self.spark.read.schema(schema.add("version", "long"))
         return reader.option("basePath", self.folder).parquet(*paths)
 
