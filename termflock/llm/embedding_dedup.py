@@ -179,7 +179,8 @@ def _join_cells(placed: DataFrame, space: _Space) -> DataFrame:
     )
 
     def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(space, tile.combine_chunks())
+        # In this order each group's root is its lowest node, so links leave many nodes, not one.
+        return _join_tile(space, tile.sort_by("node").combine_chunks())
 
     compared = tiles.groupBy("length", "cell", "low", "high").applyInArrow(
         join_tile, "node long, n_links long, partner long"
