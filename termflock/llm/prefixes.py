@@ -5,9 +5,9 @@ of the first ``n - ceil(t n) + 1`` shingles of each, its prefix (Bayardo et al.,
 Pairs Similarity Search"). Shingles that occur in a single text are left out of the result, so most
 texts end up with an empty prefix, and boilerplate is too common to enter any.
 
-Frequencies are counted over the whole corpus, at about five shuffled bytes per shingle. Texts are
-dealt into blocks by content. A block sends its own counts to the buckets that own the shingles,
-packed into one row per bucket, and gets back a byte per shingle in the same order.
+Frequencies are counted over the whole corpus, whose texts are dealt into blocks by content (see
+:mod:`~termflock.llm.commonness`). Rough counts only shift the order from rare to common, and any
+order is valid as long as all texts use the same.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termflock.llm.commonness import REQUEST_SCHEMA, Route, read_answers
 from termflock.llm.kernels import arrays
 from termflock.llm.kernels.shingles import ShingleSets
-from termflock.plans.layout import shuffle_width
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -63,28 +63,20 @@ def find_prefixes(texts: DataFrame, n_bytes: int, similarity: Similarity) -> Dat
     the set's ``signature``.
     """
     n_cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_blocks = n_bytes // BLOCK_BYTES + n_cores
-    # Numbers are dealt to the tasks in turn. Hashing so few keys would load some tasks twice over.
-    n_tasks = min(n_blocks, shuffle_width(texts.sparkSession))
-    block = F.pmod(F.xxhash64("text_key"), F.lit(n_blocks)).cast("int")
-    blocks = texts.withColumn("block", block).repartitionById(n_tasks, "block")
+    route = Route.among(n_bytes // BLOCK_BYTES + n_cores)
+    block = F.pmod(F.xxhash64("text_key"), F.lit(route.n_blocks)).cast("int")
+    blocks = route.group(texts.withColumn("block", block), "block")
 
     def count(block: pa.Table) -> pa.Table:
-        return _count_block(_distinct(block), similarity.width, n_buckets=n_blocks)
+        sets = ShingleSets.of(_distinct(block)["text"], similarity.width)
+        return route.ask(block["block"][0].as_py(), sets.distinct, np.bincount(sets.members))
 
     def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _describe_block(_distinct(block), answers, similarity)
-
-    answers = (
-        blocks.groupBy("block")
-        .applyInArrow(count, "sender int, bucket int, tags binary, counts binary")
-        .repartitionById(n_tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_answer_bucket, "sender int, bucket int, commonness binary")
-        .repartitionById(n_tasks, "sender")
-    )
+        return _describe_block(_distinct(block), read_answers(answers), similarity)
+
+    answers = route.answer(blocks.applyInArrow(count, REQUEST_SCHEMA))
     schema = "text_key binary, first_id long, n_shingles long, prefix array<long>, signature binary"
-    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(describe, schema)
+    return blocks.cogroup(answers).applyInArrow(describe, schema)
 
 
 def _distinct(block: pa.Table) -> pa.Table:
@@ -92,41 +84,8 @@ def _distinct(block: pa.Table) -> pa.Table:
     return block.take(np.unique(keys, return_index=True)[1])
 
 
-def _count_block(block: pa.Table, width: int, n_buckets: int) -> pa.Table:
-    """The high half of a hash picks the bucket, and the low half tells its shingles apart.
-
-    Shingles that collide there, and counts beyond a byte, only shift the order from rare to common.
-    Any order is valid, as long as all texts use the same.
-    """
-    sets = ShingleSets.of(block["text"], width)
-    counts = np.minimum(np.bincount(sets.members), 255).astype(np.uint8)
-    buckets = ((sets.distinct >> 32) * np.uint64(n_buckets) >> 32).astype(np.int32)
-    firsts = np.flatnonzero(arrays.run_heads(buckets))
-    bounds = np.append(firsts, len(buckets))
-    return pa.table(
-        {
-            "sender": pa.repeat(block["block"][0], len(firsts)),
-            "bucket": buckets[firsts],
-            "tags": arrays.pack(sets.distinct.astype(np.uint32), bounds),
-            "counts": arrays.pack(counts, bounds),
-        }
-    )
-
-
-def _answer_bucket(bucket: pa.Table) -> pa.Table:
-    """Answer each tag with the rounded-up logarithm of its total count, which is 0 only for 1."""
-    tags, bounds = arrays.unpack(bucket["tags"], np.uint32)
-    _, shingles = np.unique(tags, return_inverse=True)
-    totals = np.bincount(shingles, arrays.unpack(bucket["counts"])[0])
-    commonness = np.ceil(np.log2(totals)).astype(np.uint8)[shingles]
-    return bucket.select(["sender", "bucket"]).append_column(
-        "commonness", arrays.pack(commonness, bounds)
-    )
-
-
-def _describe_block(block: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.Table:
+def _describe_block(block: pa.Table, commonness: np.ndarray, similarity: Similarity) -> pa.Table:
     sets = ShingleSets.of(block["text"], similarity.width)
-    commonness, _ = arrays.unpack(answers.sort_by("bucket")["commonness"])
     n_unique = arrays.row_sums(commonness[sets.members] == 0, sets.bounds)
     n_shared = np.maximum(similarity.prefix_length(sets.sizes) - n_unique, 0)
     hopeful = sets.only(n_shared > 0)
