@@ -1,7 +1,6 @@
 """The byte layout of WARC 1.1 records (ISO 28500) and of chunked HTTP bodies (RFC 9112)."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -10,7 +9,9 @@ import zlib
 from collections.abc import Iterator
 
 CRLF = b"\r\n"
-GZIP_MAGIC = b"\x1f\x8b"
+GZIP_MAGIC = b"\x1f\x8b\x08"
+GZIP_WINDOW = zlib.MAX_WBITS | 16
+PADDING = re.compile(rb"\x00*")
 CHUNK_SIZE_LINE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
 HEAD_END = re.compile(rb"\r?\n\r?\n")
 IS_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
@@ -57,11 +58,49 @@ def format_segments(fields: dict, block: bytes, segment_bytes: int) -> Iterator[
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | None]]:
     """The fields, by lower-case name, and the block of each record of a plain or gzipped file.
 
-    The block is None where the file is damaged. Reading goes on at the next record if it can.
+    The block is None where the file is damaged. Reading goes on at the next record, or at the next
+    gzip member if the compression is broken.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+    if not archive.startswith(GZIP_MAGIC):
+        yield from _parse_stream(io.BytesIO(archive))
+        return
+    start = 0
+    while start >= 0:
+        members = _GzipMembers(archive, start)
+        yield from _parse_stream(io.BufferedReader(members, 2**16))
+        start = archive.find(GZIP_MAGIC, members.latest_start + 1)
+
+
+class _GzipMembers(io.RawIOBase):
+    """Unlike ``gzip.GzipFile``, this tells at which member it failed."""
+
+    def __init__(self, archive: bytes, start: int):
+        self._archive = memoryview(archive)
+        self._member = zlib.decompressobj(GZIP_WINDOW)
+        self._position = self.latest_start = start
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        content = b""
+        while not content:
+            if self._member.eof:
+                self.latest_start = PADDING.match(self._archive, self._position).end()
+                if self.latest_start == len(self._archive):
+                    break
+                self._member, self._position = zlib.decompressobj(GZIP_WINDOW), self.latest_start
+            given = self._archive[self._position : self._position + 2**14]
+            if not given:
+                raise EOFError("the file ends within a gzip member")
+            content = self._member.decompress(given, len(buffer))
+            left = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
+            self._position += len(given) - len(left)
+        buffer[: len(content)] = content
+        return len(content)
+
+
+def _parse_stream(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes | None]]:
     fields, in_damage = {}, False
     try:
         for line in stream:
@@ -75,7 +114,7 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | None
             elif line.strip() and not in_damage:
                 in_damage = True
                 yield {}, None
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except (EOFError, zlib.error):
         yield fields, None
 
 
