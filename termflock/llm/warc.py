@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from termflock.llm.frames import attach, text_key
 from termflock.llm.kernels import warc_records
 from termflock.llm.kernels.arrays import SLICE_BYTES, text_slices
-from termflock.plans.checkpoints import scratch_table
+from termflock.plans.checkpoints import scratch_table_with
 from termflock.sources.files import find_files, rename_file
 
 HTTP_HEAD = (
@@ -45,6 +45,7 @@ RECORDS = pa.schema(
         "total_length": pa.int64(),
         "block": pa.binary(),
         "n_segments": pa.int64(),
+        "n_copies": pa.int64(),
         "payload": pa.binary(),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
@@ -53,6 +54,7 @@ RECORDS = pa.schema(
 )
 PAYLOAD = ["payload", "payload_bytes", "payload_digest"]
 PAGE = ["archive", "record_id", "record_type", "page_id", "url", "n_segments"]
+NAMES_NO_ORIGINAL = "(record_type <=> 'revisit' AND refers_to_record IS NULL)"
 
 
 @dataclass(frozen=True)
@@ -107,27 +109,46 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per response or revisit in the WARC files at ``path``, with its decoded ``payload``.
 
     Segments may lie in any files and any order, and only they are shuffled. A revisit gets the
-    payload of its response, and that response's page id as ``refers_to``. A task holds one file
-    in memory at a time.
+    payload of its response, and that response's page id as ``refers_to``. If it names no record,
+    its response is the one with its digest and the largest page id. A task holds one file in memory
+    at a time.
 
     Nothing is dropped silently: a ``status`` other than ``ok`` says why a row has no payload. It
     is ``unreadable``, ``missing_segment``, ``wrong_length``, ``bad_framing``, ``wrong_digest`` or
     ``missing_original``. Repeated records give repeated rows; repeated segments count once.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    schema = from_arrow_schema(RECORDS)
-    records = scratch_table(files.select("path", "content").mapInArrow(_parse_archives, schema))
-    joined = _reassemble(records.where("origin_id IS NOT NULL")).mapInArrow(_decode_joined, schema)
-    return _resolve_revisits(records.where("origin_id IS NULL").union(scratch_table(joined)))
+    records, found = scratch_table_with(
+        files.select("path", "content").mapInArrow(_parse_archives, from_arrow_schema(RECORDS)),
+        n_unnamed=f"count_if({NAMES_NO_ORIGINAL})",
+    )
+    joined = _join_segments(records.where("origin_id IS NOT NULL"))
+    whole = records.where("origin_id IS NULL").unionByName(joined)
+    return _resolve_revisits(_refer_by_digest(whole) if found["n_unnamed"] else whole)
+
+
+def _join_segments(segments: DataFrame) -> DataFrame:
+    """The records of ``segments``. A repeated one is decoded once, and handed to its copies."""
+    joined, found = scratch_table_with(
+        _reassemble(segments).mapInArrow(_decode_joined, from_arrow_schema(RECORDS)),
+        n_repeated="count_if(n_copies > 1)",
+    )
+    if not found["n_repeated"]:
+        return joined
+    repeated = joined.where("n_copies > 1").select("origin_id", "n_segments", *PAYLOAD, "status")
+    heads = segments.where("segment_number = 1")
+    copies = attach(heads, repeated, "inner", origin_id=F.col("origin_id"))
+    return joined.where("n_copies <= 1").unionByName(copies)
 
 
 def _reassemble(segments: DataFrame) -> DataFrame:
-    """Each first segment with its record's whole block, or with the reason why there is none."""
+    """One row per origin with its record's whole block, or with the reason why there is none."""
     head = F.when(F.col("segment_number") == 1, F.struct(*PAGE, "stated_digest"))
     parts = segments.groupBy("origin_id").agg(
-        F.expr("array_sort(array_distinct(collect_list(struct(segment_number, block)))) AS parts"),
+        F.expr("array_sort(collect_set(struct(segment_number, block))) AS parts"),
         F.max("total_length").alias("stated_length"),
-        F.collect_list(head).alias("heads"),
+        F.min(head).alias("head"),
+        F.count(head).alias("n_copies"),
     )
     status = """CASE
         WHEN parts.segment_number != sequence(1L, size(parts)) OR stated_length IS NULL
@@ -135,10 +156,18 @@ def _reassemble(segments: DataFrame) -> DataFrame:
         WHEN aggregate(parts, 0L, (total, part) -> total + length(part.block)) != stated_length
             THEN 'wrong_length'
         ELSE 'ok' END AS status"""
-    checked = parts.selectExpr("origin_id", "inline_outer(heads)", "parts.block AS blocks", status)
+    checked = parts.selectExpr("origin_id", "head.*", "n_copies", "parts.block AS blocks", status)
     return checked.withColumns({"record_id": F.col("origin_id"), "n_segments": F.size("blocks")})
 
 
+def _refer_by_digest(records: DataFrame) -> DataFrame:
+    last = F.max(F.struct("page_id", "record_id"))["record_id"].alias("refers_to_record")
+    originals = records.where("payload_digest IS NOT NULL").groupBy("payload_digest").agg(last)
+    digest = F.substring_index(F.upper("stated_digest"), ":", -1)
+    referred = attach(records.where(NAMES_NO_ORIGINAL), originals, payload_digest=digest)
+    return records.where(f"NOT {NAMES_NO_ORIGINAL}").unionByName(referred)
+
+
 def _resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = F.expr("record_type <=> 'revisit' AND status = 'ok'")
     revisits, responses = records.where(is_revisit), records.where(~is_revisit)
@@ -167,7 +196,7 @@ def _format_pages(
 def _gzip(record: bytes) -> bytes:
     if len(record) >= 2**24:
         raise ValueError("the header of a record is too long")
-    compressor = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=zlib.MAX_WBITS | 16)
+    compressor = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=warc_records.GZIP_WINDOW)
     return compressor.compress(record) + compressor.flush()
 
 

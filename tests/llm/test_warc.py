@@ -76,3 +76,36 @@ def test_damage_is_reported_and_spares_other_records(spark, tmp_path):
     expected = [(name, status, None) for name, status in faults.items()]
     expected += [("shuffled", "ok", b"hello, archive!")]
     assert_same_rows(read.collect(), expected)
+
+
+def test_a_much_repeated_record_is_reassembled_once(spark, tmp_path, monkeypatch):
+    reassembled, reassemble = [], warc._reassemble
+
+    def watch(segments):
+        reassembled.append(reassemble(segments))
+        return reassembled[-1]
+
+    monkeypatch.setattr(warc, "_reassemble", watch)
+    pages = spark.range(900).selectExpr("least(id, 2) AS page_id", "'u' AS url")
+    pages = pages.selectExpr("*", "repeat(string(page_id), 250) AS html")
+    layout = warc.Layout(segment_bytes=100, archive_bytes=50_000)
+    warc.write_archives(pages, f"{tmp_path}/crawl", layout)
+    read = warc.read_archives(spark, f"{tmp_path}/crawl").groupBy("page_id", "payload", "status")
+    expected = [(0, b"0" * 250, "ok", 1), (1, b"1" * 250, "ok", 1), (2, b"2" * 250, "ok", 898)]
+    assert_same_rows(read.count().collect(), expected)
+    assert [len(row.blocks) for row in reassembled[0].collect()] == [4, 4, 4]
+
+
+def test_a_revisit_that_names_no_record_is_resolved_by_its_digest(spark, tmp_path):
+    def record(kind, page_id, payload):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<{page_id}>", "WARC-Page-ID": page_id}
+        fields["WARC-Payload-Digest"] = f"sha1:{digest(payload)}"
+        return format_record(fields, b"HTTP/1.1 200 OK\r\n\r\n" + payload * (kind == "response"))
+
+    pages = [("response", 1, b"a"), ("response", 2, b"a")]
+    pages += [("revisit", 3, b"a"), ("revisit", 4, b"b")]
+    (tmp_path / "a.warc").write_bytes(b"".join(record(*page) for page in pages))
+    read = warc.read_archives(spark, str(tmp_path))
+    expected = [(1, None, b"a", "ok"), (2, None, b"a", "ok"), (3, 2, b"a", "ok")]
+    expected += [(4, None, None, "missing_original")]
+    assert_same_rows(read.select("page_id", "refers_to", "payload", "status").collect(), expected)
