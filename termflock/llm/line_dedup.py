@@ -9,6 +9,7 @@ exactly the lines that they had caused to be dropped. Each update adds to three
 
 Keys enter and leave a filter as their counts cross the threshold. Lines are first held against the
 filters, which take a few bytes per repeated key, and only those that pass meet the exact counts.
+Now and then the updates are folded into a snapshot, so reading does not slow down with age.
 """
 
 from collections.abc import Iterator
@@ -34,6 +35,7 @@ from termflock.sources.versions import Versions
 # The halves of a line's 128-bit hash. The first picks the shard, and the second goes in its filter.
 KEY = ["key_high", "key_low"]
 FILTER_SCHEMA = "shard long, filter binary"
+UPDATES_PER_SNAPSHOT = 64
 
 
 @dataclass(frozen=True)
@@ -93,6 +95,21 @@ class LineIndex:
         keeper = F.expr("if(keeper = largest_changed, heir, keeper)")
         self._commit(changes, counts.join(heirs, KEY, "left").withColumn("keeper", keeper))
 
+    def compact(self) -> None:
+        """Fold all updates into a snapshot that holds nothing of deleted documents.
+
+        No result changes. Earlier versions are not read again, so their folders may be expired.
+        """
+        if len(self._live_versions()) < 2:
+            return
+        counts = _latest(self._log("counts"), KEY).where("n_docs > 0")
+        tables = {
+            "references": self._references().withColumn("change", F.lit(1)),
+            "counts": counts.withColumn("n_before", F.col("n_docs")),
+            "filters": _latest(self._log("filters"), ["shard"]),
+        }
+        self._save(tables, snapshot=self._versions.latest + 1)
+
     def repeated_lines(self) -> DataFrame:
         """The key, ``n_docs`` and ``keeper`` of every line that is repeated now."""
         # Counts that stayed below the threshold, which are most, are skipped in the scan.
@@ -133,17 +150,23 @@ class LineIndex:
     def _is_repeated(self, count: str) -> Column:
         return F.col(count) >= max(self.rules.min_documents, 1)
 
-    def _references(self, wanted: DataFrame) -> DataFrame:
-        """The references that stand now and agree with a row of ``wanted`` in all its columns."""
+    def _references(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The references that stand now, or those that agree with a whole row of ``wanted``."""
         log = self._log("references", wanted)
         standing = log.groupBy(*KEY, "doc_id").agg(F.sum("change").alias("change"))
         return standing.where("change > 0").drop("change")
 
     def _log(self, name: str, wanted: DataFrame | None = None) -> DataFrame:
-        """All rows ever added to a table, with their ``version``, or just the ``wanted`` ones."""
-        log = self._versions.read_numbered(name, *self._versions.numbers)
+        """A table's rows from the snapshot on, with their ``version``, or just ``wanted`` ones."""
+        log = self._versions.read_numbered(name, *self._live_versions())
         return log if wanted is None else log.join(wanted.distinct(), wanted.columns, "left_semi")
 
+    def _live_versions(self) -> list[int]:
+        return [number for number in self._versions.numbers if number >= self._snapshot()]
+
+    def _snapshot(self) -> int:
+        return self._versions.facts().get("snapshot", 0)
+
     def _recount(self, changes: DataFrame) -> DataFrame:
         """For each key changed: ``n_before``, ``n_docs``, old ``keeper``, ``largest_changed``."""
         totals = changes.groupBy(*KEY).agg(
@@ -160,7 +183,13 @@ class LineIndex:
     def _commit(self, changes: DataFrame, counts: DataFrame) -> None:
         counts = scratch_table(counts.select(*KEY, "n_docs", "keeper", "n_before"))
         tables = {"references": changes, "counts": counts, "filters": self._updated_filters(counts)}
-        self._versions.commit(tables, rules=asdict(self.rules), n_shards=self.n_shards)
+        self._save(tables, self._snapshot())
+        if len(self._live_versions()) > UPDATES_PER_SNAPSHOT:
+            self.compact()
+
+    def _save(self, tables: dict[str, DataFrame], snapshot: int) -> None:
+        rules = asdict(self.rules)
+        self._versions.commit(tables, rules=rules, n_shards=self.n_shards, snapshot=snapshot)
 
     def _updated_filters(self, counts: DataFrame) -> DataFrame:
         counts = self._sharded(counts).withColumn("enters", self._is_repeated("n_docs"))

@@ -1,5 +1,7 @@
 import random
+import shutil
 
+from termflock.llm import line_dedup
 from termflock.llm.line_dedup import LineIndex, LineRules
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import deduplicated_lines
@@ -28,6 +30,25 @@ def test_any_history_ends_like_indexing_what_is_left(spark, tmp_path):
     check([])
 
 
+def test_a_snapshot_stands_alone_and_stays_reversible(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_dedup, "UPDATES_PER_SNAPSHOT", 1)
+    rows = [(number, f"{FOOTER}\nthe line of every {number % 2} document") for number in range(6)]
+    index = LineIndex(spark, f"{tmp_path}/old", n_shards=2)
+    index.insert(documents(spark, rows))
+    index.delete(documents(spark, rows[5:]))
+    monkeypatch.undo()
+
+    snapshot = shutil.copytree(tmp_path / "old/version=2", tmp_path / "new/version=2")
+    holders = {row.doc_id for row in spark.read.parquet(f"{snapshot}/references").collect()}
+    assert holders == {0, 1, 2, 3, 4}
+    index = LineIndex(spark, f"{tmp_path}/new")
+    found = index.deduplicate(documents(spark, rows)).collect()
+    assert_same_rows(found, deduplicated_lines(rows, rows[:5], 20, 3))
+    index.delete(documents(spark, rows[4:5]))
+    found = index.deduplicate(documents(spark, rows)).collect()
+    assert_same_rows(found, deduplicated_lines(rows, rows[:4], 20, 3))
+
+
 def test_odd_rows(spark, tmp_path, either_plan):
     edge, short = "é" * 20, "🙂" * 19
     rows = [(number, f"{edge}\n{short}\n\t{FOOTER.upper()}\r\n") for number in (1, 2)]
