@@ -128,7 +128,7 @@ def kmeans_runs(
     picks, drawn = checkpoint_with(draw_seeds(vectors, runs), n="coalesce(max(cluster) + 1, 0)")
     if not allow_fewer:
         check_k(max(ks), drawn["n"])
-    with open_space(vectors, drawn["n"], spherical=spherical) as space:
+    with open_space(vectors, drawn["n"], spherical=spherical, k_of_all_runs=sum(ks)) as space:
         starts = space.seed(picks, len(runs))
         return iterate([Fit(start) for start in starts], max_passes, after_pass)
 

@@ -13,9 +13,9 @@ from termflock.plans.joins import Lookup
 
 
 def open_space(
-    vectors: Vectors, k: int, *starts: Lookup, spherical: bool = False
+    vectors: Vectors, k: int, *starts: Lookup, spherical: bool = False, k_of_all_runs: int = 0
 ) -> AbstractContextManager[Space]:
-    """Cache ``vectors`` for passes with up to ``k`` centres.
+    """Cache ``vectors`` for passes with up to ``k`` centres in each run that shares a scan.
 
     ``starts`` are stored centres, which may hold features that the corpus lacks. Dense centres are
     broadcast if they fit within the limit, as hashed ones do for a moderate ``k`` at any corpus
@@ -25,5 +25,5 @@ def open_space(
     vectors = vectors.keep("doc_id", "segment")
     dims = Dimensions.if_small(k, vectors.used_features(), *starts)
     if dims is None or not fit_in_blocks(vectors):
-        return closing(TableSpace(vectors, k, spherical))
+        return closing(TableSpace(vectors, max(k, k_of_all_runs), spherical))
     return closing(BlockSpace(Blocks.pack(vectors, dims), dims, vectors.segment, spherical))

@@ -1,6 +1,6 @@
 """Two ways to bring a table of centres to a cached corpus, so that no pass moves the corpus."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -17,6 +17,7 @@ from termflock.operators.routing import RoutedBlocks
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint
 from termflock.plans.joins import Lookup, SkewSplit, broadcast_limit
+from termflock.plans.layout import union_all
 
 # Upper bounds on the measured size of one label and of one centre's squared length.
 LABEL_BYTES = 16
@@ -31,8 +32,8 @@ class Scan(Protocol):
     def labels(self, centres: Vectors) -> DataFrame:
         """Each ``doc_id`` with its nearest ``cluster``, ``sq_dist`` and ``dot``."""
 
-    def partial_sums(self, centres: Vectors) -> DataFrame:
-        """Rows that add up to the members' ``weight`` per centre and ``feature``.
+    def partial_sums(self, runs: list[Vectors]) -> DataFrame:
+        """Rows that add up to the members' ``weight`` per ``run``, centre and ``feature``.
 
         Those with a null feature add up to the centre's ``size`` and ``error``.
         """
@@ -41,6 +42,11 @@ class Scan(Protocol):
         """Release the cache."""
 
 
+def stack_runs(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``tables``, each with the number of its table as ``run``."""
+    return union_all(table.withColumn("run", F.lit(run)) for run, table in enumerate(tables))
+
+
 def fit_in_blocks(vectors: Vectors) -> bool:
     """Whether every document is small enough to be handled whole by one task."""
     return vectors.fit_in_rows(min(MAX_ROW_BYTES, broadcast_limit(vectors.rows.sparkSession)))
@@ -68,37 +74,58 @@ class RoutedScan:
         self._blocks.close()
 
     def labels(self, centres: Vectors) -> DataFrame:
-        return self._run(centres, lambda block, model, _: tasks.label(block, model), tasks.LABELS)
+        def label(block: Block, models: Iterator[tasks.Model], names: pa.StructArray) -> dict:
+            return tasks.label(block, next(models))
+
+        return self._run([centres], label, tasks.LABELS)
 
-    def partial_sums(self, centres: Vectors) -> DataFrame:
-        figures = "weight double, size bigint, error double"
-        return self._run(centres, _sums, f"segment int, cluster int, {self._feature}, {figures}")
+    def partial_sums(self, runs: list[Vectors]) -> DataFrame:
+        keys = f"segment int, cluster int, {self._feature}"
+        schema = f"{keys}, weight double, size bigint, error double, run int"
+        return self._run(runs, _sums_by_run, schema)
 
-    def _run(self, centres: Vectors, columns: Callable, schema: str) -> DataFrame:
-        norms = centre_norms(centres).broadcast
+    def _run(self, runs: list[Vectors], columns: Callable, schema: str) -> DataFrame:
+        norms = [centre_norms(centres).broadcast for centres in runs]
         spherical = self._spherical
 
-        def run(block: Block, names: pa.StructArray, received: pa.Table):
-            return columns(block, _local_model(norms.value, received, len(names), spherical), names)
+        def apply(block: Block, names: pa.StructArray, received: pa.Table):
+            models = (
+                _local_model(shared.value, _cells_of(run, received), len(names), spherical)
+                for run, shared in enumerate(norms)
+            )
+            return columns(block, models, names)
 
-        cells = F.expr("collect_list(struct(cluster, weight)) AS sent")
-        results = self._blocks.map(centres.cells.groupBy(*self._blocks.on).agg(cells), run, schema)
+        cells = stack_runs(centres.cells for centres in runs).groupBy(*self._blocks.on)
+        sent = F.expr("collect_list(struct(run, cluster, weight)) AS sent")
+        results = self._blocks.map(cells.agg(sent), apply, schema)
         return results if self._segment else results.drop("segment")
 
 
-def _local_model(norms: pa.Table, received: pa.Table, n_dims: int, spherical: bool) -> tasks.Model:
+def _cells_of(run: int, received: pa.Table) -> pa.Table:
+    lists = received["sent"].combine_chunks()
+    runs, clusters, weights = lists.flatten().flatten()
+    dims = received["dim"].take(pc.list_parent_indices(lists))
+    cells = pa.table({"cluster": clusters, "dim": dims, "weight": weights})
+    return cells.filter(pc.equal(runs, run))
+
+
+def _local_model(norms: pa.Table, cells: pa.Table, n_dims: int, spherical: bool) -> tasks.Model:
     clusters, slots = np.unique(norms["cluster"].to_numpy(), return_inverse=True)
     segments = segments_of(norms)
     sq_norms = np.full((len(clusters), segments.max() + 1), np.inf)
     sq_norms[slots, segments] = 1 if spherical else norms["centre_sq_norm"]
-    lists = received["sent"].combine_chunks()
-    owners, values = lists.flatten().flatten()
-    dims = received["dim"].take(pc.list_parent_indices(lists))
     weights = np.zeros((len(clusters), n_dims))
-    weights[np.searchsorted(clusters, owners), dims] = values
+    weights[np.searchsorted(clusters, cells["cluster"]), cells["dim"]] = cells["weight"]
     return tasks.Model(clusters, weights, sq_norms)
 
 
+def _sums_by_run(block: Block, models: Iterator[tasks.Model], names: pa.StructArray) -> pa.Table:
+    tables = enumerate(_sums(block, model, names) for model in models)
+    return pa.concat_tables(
+        sums.append_column("run", pa.repeat(np.int32(run), len(sums))) for run, sums in tables
+    )
+
+
 def _sums(block: Block, model: tasks.Model, names: pa.StructArray) -> pa.Table:
     totals = np.zeros(model.n_totals)
     tasks.add_members(block, [model], totals)
@@ -142,7 +169,10 @@ class JoinScan:
     def labels(self, centres: Vectors) -> DataFrame:
         return assign(self.vectors, centres, by_dot=self._spherical)
 
-    def partial_sums(self, centres: Vectors) -> DataFrame:
+    def partial_sums(self, runs: list[Vectors]) -> DataFrame:
+        return stack_runs(map(self._member_sums, runs))
+
+    def _member_sums(self, centres: Vectors) -> DataFrame:
         labels = checkpoint(self.labels(centres))
         cells = self.vectors.join_cells(Lookup(labels.select("doc_id", "cluster"), "doc_id"))
         figures = labels.selectExpr(*centres.keys, "1L AS size", "sq_dist AS error")

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from termflock.functions.sparse import feature_noise
 from termflock.operators.kmeans.protocol import NUDGE, Step, count_relabelled
-from termflock.operators.kmeans.table_scans import open_scan
+from termflock.operators.kmeans.table_scans import open_scan, stack_runs
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint, checkpoint_with, scratch_table
 from termflock.plans.joins import Lookup
-from termflock.plans.layout import local_rows, local_table
+from termflock.plans.layout import local_rows, local_table, map_concurrently
 
 
 class TableSpace:
-    """A corpus that is laid out to meet up to ``k`` centres per segment."""
+    """A corpus that is laid out for up to ``k`` centres per segment, in all runs together."""
 
     max_splits = sys.maxsize
 
@@ -48,7 +48,18 @@ class TableSpace:
         return TableCentres(self, Vectors.from_padded(stored.table))
 
     def step(self, runs: list[TableCentres]) -> list[Step]:
-        return [centres.step() for centres in runs]
+        tables = [centres.table for centres in runs]
+        sums = checkpoint(
+            self.scan.partial_sums(tables)
+            .unionByName(stack_runs(table.rows for table in tables), allowMissingColumns=True)
+            .groupBy("run", *tables[0].keys, "feature")
+            .agg(*(F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in ("weight", "size", "error")))
+        )
+
+        def finish(run: int) -> Step:
+            return runs[run].step_by(sums.where(f"run = {run}").drop("run"))
+
+        return map_concurrently(sums.sparkSession, finish, range(len(runs)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,15 +79,9 @@ class TableCentres:
     def assignments(self) -> DataFrame:
         return self._labels
 
-    def step(self) -> Step:
-        """Assign the documents and move the centres."""
+    def step_by(self, sums: DataFrame) -> Step:
+        """Move the centres by the stored ``sums`` of their members."""
         keys = self.table.keys
-        sums = checkpoint(
-            self.space.scan.partial_sums(self.table)
-            .unionByName(self.table.rows, allowMissingColumns=True)
-            .groupBy(*keys, "feature")
-            .agg(*(F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in ("weight", "size", "error")))
-        )
         totals, overall = checkpoint_with(
             sums.where("feature IS NULL").select(*keys, "size", "error"),
             wssse="coalesce(sum(error), 0)",

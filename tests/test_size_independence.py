@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 
 from termflock.jobs.clustering import cluster_documents
 from termflock.operators import blocks, features
-from termflock.operators.kmeans import bisect, kmeans, table_scans
+from termflock.operators.kmeans import bisect, kmeans, kmeans_runs, table_scans
 from termflock.operators.kmeans.block_space import BlockSpace
 from termflock.operators.kmeans.table_space import TableSpace
 from termflock.operators.reduction import latent_coordinates
@@ -150,3 +150,24 @@ def test_frequent_terms_are_known_without_another_scan(spark, configure):
     unreadable = spark.range(1).selectExpr("id AS doc_id", "string(raise_error('read')) AS text")
     plan = physical_plan(weighting.transform(unreadable).cells)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+
+
+def test_runs_share_each_scan_beyond_the_limit(spark, assert_same_under, monkeypatch):
+    scans, partial_sums = [], table_scans.RoutedScan.partial_sums
+
+    def watch(scan, runs):
+        sums = partial_sums(scan, runs)
+        scans.append((len(runs), physical_plan(sums).count("FlatMapCoGroupsInArrow")))
+        return sums
+
+    def centres():
+        vectors = features.word_counts(documents(spark, TEXTS))
+        fits = enumerate(kmeans_runs(vectors, [(2, 1), (4, 2), (3, 3)], max_passes=2))
+        return [(run, *cell, fit.wssse) for run, fit in fits for cell in cells_of(fit)]
+
+    def cells_of(fit):
+        return fit.centres().cells.select("cluster", "feature", "weight").collect()
+
+    monkeypatch.setattr(table_scans.RoutedScan, "partial_sums", watch)
+    assert_same_under(LIMIT_SETTING, [DEFAULT_LIMIT, 1000], centres)
+    assert scans == [(3, 1), (3, 1)]
