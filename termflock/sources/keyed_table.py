@@ -9,11 +9,12 @@ from termflock.plans.ordering import top_per_group
 from termflock.sources.versions import PART, Versions
 
 # Reading slows down as changes pile up, so after this many they are merged into one.
+# Once they hold twice the rows of the base, they are merged with it into a new base.
 COMPACT_AFTER = 64
 
 
 class KeyedTable:
-    """A table kept as its first version and the rows changed since; a key's newest row wins."""
+    """A table kept as a base version and the rows changed since; a key's newest row wins."""
 
     def __init__(self, spark: SparkSession, folder: str, *key: str):
         self.versions = Versions(spark, folder)
@@ -26,15 +27,19 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, beside: dict[str, DataFrame] | None = None, **facts) -> None:
         """Insert or replace ``rows``, one per key, in one commit with other tables and facts."""
-        _, *changes = self._live_versions()
+        base, *changes = self._live_versions()
         if len(changes) >= COMPACT_AFTER:
-            rows, changes = self._overlay(self._changed_rows(changes), rows), []
-        self.versions.commit({"rows": rows, **(beside or {})}, builds_on=changes, **facts)
+            older = self._changed_rows(changes)
+            if self._n_rows(*changes) >= 2 * self._n_rows(base):
+                older, base = self.read(), self.versions.latest + 1
+            rows, changes = self._overlay(older, rows), []
+        tables = {"rows": rows, **(beside or {})}
+        self.versions.commit(tables, base=base, builds_on=changes, **facts)
 
     def read(self) -> DataFrame:
-        """The current rows. The first version is shuffled only if the changes are very many."""
-        first, *changes = self._live_versions()
-        rows = self.versions.read("rows", first)
+        """The current rows. The base is shuffled only if the changes are very many."""
+        base, *changes = self._live_versions()
+        rows = self.versions.read("rows", base)
         if not changes:
             return rows
         return self._overlay(rows, self._changed_rows(changes))
@@ -56,9 +61,12 @@ class KeyedTable:
         return self.read_matching(partial).unionByName(partial).groupBy(*self.key).agg(*merged)
 
     def _live_versions(self) -> list[int]:
-        if not self.versions.latest:
-            return [0]
-        return [0, *self.versions.facts()["builds_on"], self.versions.latest]
+        facts = self.versions.facts()
+        latest = self.versions.latest or 0
+        return sorted({facts.get("base", 0), *facts.get("builds_on", []), latest})
+
+    def _n_rows(self, *versions: int) -> int:
+        return self.versions.read("rows", *versions).count()
 
     def _changed_rows(self, changes: list[int]) -> DataFrame:
         return self._newest(self.versions.read_numbered("rows", *changes))

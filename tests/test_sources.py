@@ -91,6 +91,17 @@ def test_upserts_survive_reopening_and_compaction(spark, tmp_path, monkeypatch):
     assert table.read_matching(wanted).collect() == [(1, "e")]
 
 
+def test_changes_that_outgrow_the_base_replace_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 1)
+    for change in ({1: "a"}, {2: "b", 3: "b"}, {3: "c"}, {2: "d"}):
+        table = KeyedTable(spark, str(tmp_path), "key")
+        table.upsert(local_rows(spark, change.items(), "key int, value string"))
+    assert sorted(table.versions.read("rows", 2).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    current = table.read()
+    assert sorted(current.collect()) == [(1, "a"), (2, "d"), (3, "c")]
+    assert {file.split("/")[-3] for file in current.inputFiles()} == {"version=2", "version=3"}
+
+
 def test_nothing_can_be_read_before_the_first_commit(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Versions(spark, str(tmp_path)).read("rows")
