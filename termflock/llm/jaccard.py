@@ -53,16 +53,16 @@ class JaccardJoin:
             keyed.selectExpr("doc_id", "text_key", "coalesce(octet_length(text), 0) + 64L AS size"),
             size="coalesce(sum(size), 0)",
         )
-        self._repeated = scratch_table(
+        self._repeated, repeated = scratch_table_with(
             self._rows.groupBy("text_key")
             .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
-            .where("n_rows > 1")
-        )
-        self._texts = (
-            attach(keyed, self._repeated, text_key=F.col("text_key"))
-            .where("n_rows IS NULL OR doc_id <=> first_id")
-            .selectExpr("text_key", "doc_id AS first_id", "text")
+            .where("n_rows > 1"),
+            n_texts="count(*)",
         )
+        self._texts = self._with_least_id(keyed).selectExpr("text_key", "doc_id first_id", "text")
+        # Copies that share the least id must be merged too, or they would all meet in one tile.
+        if self._with_least_id(self._rows).where("n_rows > 1").count() > repeated["n_texts"]:
+            self._texts = scratch_table(self._texts.distinct())
         described = find_prefixes(self._texts, total["size"], similarity)
         self._nodes = scratch_table(described.withColumn("node", F.monotonically_increasing_id()))
 
@@ -101,6 +101,11 @@ class JaccardJoin:
         kept = marked.where(f"{group} IS NULL").union(winners.dropDuplicates([group]))
         return kept.drop(group, keeper)
 
+    def _with_least_id(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id is the least among those with their text."""
+        marked = attach(rows, self._repeated, text_key=F.col("text_key"))
+        return marked.where("n_rows IS NULL OR doc_id <=> first_id")
+
     def _components(self) -> DataFrame:
         cells, crowded = _slice(self._homes())
         if not crowded:

@@ -64,3 +64,11 @@ def test_odd_rows_and_a_tie_at_the_threshold(spark):
     kept = kept.collect()
     assert Counter(row.doc_id for row in kept) == Counter([1, 2, 3, 4, None, 5, 7, 8, 9, 9, 10, 12])
     assert_clashing_columns_kept(kept)
+
+
+def test_a_much_repeated_row_enters_its_tile_once(spark):
+    text = " ".join(f"w{number}" for number in range(30))
+    repeats = spark.range(200_000).selectExpr("5L AS doc_id", f"'{text}' AS text")
+    docs = repeats.union(documents(spark, [(3, text + " more"), (9, text), (4, "something else")]))
+    found = JaccardJoin(docs).groups().groupBy("doc_id", "component_id").count().collect()
+    assert_same_rows(found, [(3, 3, 1), (4, 4, 1), (5, 3, 200_000), (9, 3, 1)])
