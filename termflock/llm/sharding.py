@@ -69,8 +69,10 @@ def assign_shards(rows: DataFrame, n_shards: int) -> DataFrame:
         raise ValueError("n_shards must be at least 1")
     oversized = _oversized_groups(rows, n_shards)
     wrapped = rows.drop("shard", "slot").select(F.struct("*").alias("row"))
-    is_ordinary = ~F.col("row.group_key").isin(oversized)
-    numbered, n_rows = number_rows(wrapped, "number", is_ordinary, "row.group_key", "row.doc_id")
+    # A range sort cannot divide equal keys, so repeats of a row are told apart by where they lay.
+    wrapped = wrapped.withColumn("origin", F.spark_partition_id())
+    order = [~F.col("row.group_key").isin(oversized), "row.group_key", "row.doc_id", "origin"]
+    numbered, n_rows = number_rows(wrapped, "number", *order)
     groups = scratch_table(
         numbered.groupBy("row.group_key").agg(
             F.min("number").alias("first_row"), F.sum("row.size").alias("size")

@@ -55,3 +55,11 @@ def test_odd_documents_are_written_once_each(spark, tmp_path):
     assert len({(row.text, row.shard) for row in written}) == 4
     assert len({(row.shard, row.slot) for row in written}) == len(rows)
     assert_clashing_columns_kept(written)
+
+
+def test_a_much_repeated_row_is_numbered_by_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = spark.range(0, 600, 1, 6).selectExpr("1L AS doc_id", "'same' AS text")
+    sharded = sharding.shard_documents(docs, 4)
+    assert sorted(sharded.select("shard", "slot").collect()) == [(0, slot) for slot in range(600)]
+    assert len(sharded.inputFiles()) == 3
