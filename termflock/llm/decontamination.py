@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from termflock.llm.frames import LOOKUP_SHARE, attach, text_key
 from termflock.llm.kernels import arrays
 from termflock.llm.kernels.fm_index import FmIndex
+from termflock.llm.kernels.memory import ScratchMemory
 from termflock.llm.kernels.words import NOT_ALPHANUMERIC, Words, split_words, window_counts
 from termflock.plans.checkpoints import scratch_table, scratch_table_with
 from termflock.plans.joins import broadcast_limit
@@ -35,11 +36,12 @@ SPANS_TYPE = "array<struct<start: long, end: long>>"
 HITS_SCHEMA = f"doc_id long, text_key binary, n_words long, spans {SPANS_TYPE}, items array<string>"
 WORD = re.compile(b"[^" + re.escape(NOT_ALPHANUMERIC) + b"]+")
 
+SHARD_BYTES = 4 * 2**20
 # A search holds several arrays per benchmark word, so a block takes far more memory than its text.
 MEMORY_PER_BENCHMARK_BYTE = 8
 
 
-def index_corpus(docs: DataFrame, shard_bytes: int = arrays.SLICE_BYTES) -> DataFrame:
+def index_corpus(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """One row per shard of whole documents, holding its FM-index."""
     rows = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     return rows.mapInArrow(
@@ -163,6 +165,7 @@ def _search_shards(
             yield _search_shard(batch.slice(row, 1), words, item_ids, window)
 
 
+@ScratchMemory()
 def _search_shard(shard: pa.RecordBatch, items: Words, item_ids: list, window: int):
     def field(name: str, dtype) -> np.ndarray:
         return arrays.unpack(shard[name], dtype)[0]

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from termflock.llm.components import connected_components, label_components
 from termflock.llm.frames import attach, text_key
 from termflock.llm.kernels import arrays
+from termflock.llm.kernels.memory import ScratchMemory
 from termflock.llm.kernels.shingles import ShingleSets, differing_bits, overlap
 from termflock.llm.prefixes import Similarity, find_prefixes
 from termflock.plans.checkpoints import scratch_table, scratch_table_with
@@ -215,8 +216,9 @@ def _map_tiles(seated: DataFrame, work: Callable, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         results = (out for _, tile in groupby(rows, itemgetter("tile")) for out in work(list(tile)))
-        while some := list(islice(results, 10_000)):
-            yield pa.RecordBatch.from_pylist(some)
+        with ScratchMemory():
+            while some := list(islice(results, 10_000)):
+                yield pa.RecordBatch.from_pylist(some)
 
     return seated.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, schema)
 

@@ -7,7 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 * 2**20
+from termflock.llm.kernels.memory import ScratchMemory
+
+# Working on text takes some 25 times its size in scratch arrays.
+SLICE_BYTES = 2**20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -75,4 +78,6 @@ def text_slices(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text``, which bounds the memory that a task needs."""
-    return (batch[rows] for batch in batches for rows in slices_of(batch["text"], limit))
+    for batch in batches:
+        with ScratchMemory():
+            yield from (batch[rows] for rows in slices_of(batch["text"], limit))

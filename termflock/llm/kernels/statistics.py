@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from termflock.llm.kernels.arrays import owners_of, row_sums, run_heads, slices_of, unpack
+from termflock.llm.kernels.memory import ScratchMemory
 from termflock.llm.kernels.words import LINE_END, WHITESPACE, Words, split_words
 
 BYTE_CLASSES = {
@@ -32,6 +33,7 @@ STATISTICS = (
 )
 
 
+@ScratchMemory()
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of :data:`STATISTICS` per whole text; all zero for a null or empty one."""
     parts = [_statistics(texts[rows]) for rows in slices_of(texts)]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from termflock.llm.commonness import REQUEST_SCHEMA, Route, read_answers
 from termflock.llm.kernels import arrays
+from termflock.llm.kernels.memory import ScratchMemory
 from termflock.llm.kernels.shingles import ShingleSets
 
 BLOCK_BYTES = 4 * 2**20
@@ -68,8 +69,7 @@ def find_prefixes(texts: DataFrame, n_bytes: int, similarity: Similarity) -> Dat
     blocks = route.group(texts.withColumn("block", block), "block")
 
     def count(block: pa.Table) -> pa.Table:
-        sets = ShingleSets.of(_distinct(block)["text"], similarity.width)
-        return route.ask(block["block"][0].as_py(), sets.distinct, np.bincount(sets.members))
+        return _count_block(_distinct(block), route, similarity.width)
 
     def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _describe_block(_distinct(block), read_answers(answers), similarity)
@@ -84,6 +84,13 @@ def _distinct(block: pa.Table) -> pa.Table:
     return block.take(np.unique(keys, return_index=True)[1])
 
 
+@ScratchMemory()
+def _count_block(block: pa.Table, route: Route, width: int) -> pa.Table:
+    sets = ShingleSets.of(block["text"], width)
+    return route.ask(block["block"][0].as_py(), sets.distinct, np.bincount(sets.members))
+
+
+@ScratchMemory()
 def _describe_block(block: pa.Table, commonness: np.ndarray, similarity: Similarity) -> pa.Table:
     sets = ShingleSets.of(block["text"], similarity.width)
     n_unique = arrays.row_sums(commonness[sets.members] == 0, sets.bounds)
