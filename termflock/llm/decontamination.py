@@ -7,7 +7,7 @@ Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -43,10 +43,7 @@ MEMORY_PER_BENCHMARK_BYTE = 8
 
 def index_corpus(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """One row per shard of whole documents, holding its FM-index."""
-    rows = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
-    return rows.mapInArrow(
-        lambda batches: map(_index_shard, arrays.text_slices(batches, shard_bytes)), INDEX_SCHEMA
-    )
+    return _keyed(docs).mapInArrow(partial(_index_shards, shard_bytes), INDEX_SCHEMA)
 
 
 def find_overlaps(indexes: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -60,15 +57,29 @@ def find_overlaps(indexes: DataFrame, benchmark: DataFrame, window: int = 10) ->
     without an id is searched but not listed, and items that share an id are listed once.
     A benchmark that is too large to broadcast is searched block by block.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
     blocks = _benchmark_blocks(benchmark)
-    if len(blocks) == 1:
-        overlaps = _search(indexes, blocks[0], window)
-    else:
-        overlaps = _search_in_turn(scratch_table(indexes), blocks, window)
-    n_hit = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"
-    return overlaps.withColumns({"n_hit": F.expr(n_hit), "items": F.array_sort("items")})
+    if len(blocks) > 1:
+        return _totalled(_search_in_turn(indexes, blocks, window))
+    return _totalled(indexes.mapInArrow(_searcher(blocks[0], window), HITS_SCHEMA))
+
+
+def scan_overlaps(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """What :func:`find_overlaps` returns, for documents whose indexes need not be kept.
+
+    An index is searched by the worker that built it, so a task needs one Python process, not two.
+    Only a benchmark of several blocks makes the indexes worth storing.
+    """
+    blocks = _benchmark_blocks(benchmark)
+    if len(blocks) > 1:
+        return _totalled(_search_in_turn(index_corpus(docs, shard_bytes), blocks, window))
+    search = _searcher(blocks[0], window)
+
+    def index_and_search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return search(_index_shards(shard_bytes, batches))
+
+    return _totalled(_keyed(docs).mapInArrow(index_and_search, HITS_SCHEMA))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -87,10 +98,19 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 
 def _spans_by_text(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    overlaps = find_overlaps(index_corpus(docs), benchmark, window)
+    overlaps = scan_overlaps(docs, benchmark, window)
     return overlaps.where("n_hit > 0").select("text_key", "spans").distinct()
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
+
+
+def _totalled(hits: DataFrame) -> DataFrame:
+    n_hit = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"
+    return hits.withColumns({"n_hit": F.expr(n_hit), "items": F.array_sort("items")})
+
+
 def _benchmark_blocks(benchmark: DataFrame) -> list[DataFrame]:
     """The items, in blocks that exceed the memory allowed for one by at most one item."""
     items = benchmark.where("text IS NOT NULL").selectExpr(
@@ -108,16 +128,20 @@ def _benchmark_blocks(benchmark: DataFrame) -> list[DataFrame]:
     return [placed.where(F.col("block") == number) for (number,) in numbers]
 
 
-def _search(indexes: DataFrame, block: DataFrame, window: int) -> DataFrame:
+def _searcher(block: DataFrame, window: int) -> Callable:
+    """Broadcast a block, and return the step that turns a task's indexes into their hits."""
+    if window < 1:
+        raise ValueError("window must be at least 1")
     items = block.select("item_id", "text").toArrow()
-    shared = indexes.sparkSession.sparkContext.broadcast(items)
-    return indexes.mapInArrow(partial(_search_shards, shared, window), HITS_SCHEMA)
+    return partial(_search_shards, block.sparkSession.sparkContext.broadcast(items), window)
 
 
 def _search_in_turn(indexes: DataFrame, blocks: list[DataFrame], window: int) -> DataFrame:
+    indexes = scratch_table(indexes)
+
     def hits(block: DataFrame) -> DataFrame:
-        found = _search(indexes, block, window).select("text_key", "spans", "items")
-        return scratch_table(found.where("size(spans) > 0").distinct())
+        found = indexes.mapInArrow(_searcher(block, window), HITS_SCHEMA).where("size(spans) > 0")
+        return scratch_table(found.select("text_key", "spans", "items").distinct())
 
     merged = (
         union_all(map(hits, blocks))
@@ -135,6 +159,10 @@ def _search_in_turn(indexes: DataFrame, blocks: list[DataFrame], window: int) ->
     )
 
 
+def _index_shards(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(_index_shard, arrays.text_slices(batches, shard_bytes))
+
+
 def _index_shard(docs: pa.RecordBatch) -> pa.RecordBatch:
     """Each document ends in a symbol of its own, so no match can run on into the next one."""
     words = split_words(docs["text"], NOT_ALPHANUMERIC)

@@ -102,9 +102,8 @@ SELECT doc_id, n_shingles, min(other) AS component_id FROM reach GROUP BY ALL
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Count the words of every document that lie in ten-word passages of the benchmark."""
-    indexes = decontamination.index_corpus(_documents(spark, folder))
-    benchmark = read_table(spark, folder, "benchmark")
-    return decontamination.find_overlaps(indexes, benchmark, BENCHMARK_WINDOW).selectExpr(
+    docs, benchmark = _documents(spark, folder), read_table(spark, folder, "benchmark")
+    return decontamination.scan_overlaps(docs, benchmark, BENCHMARK_WINDOW).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",

@@ -36,6 +36,15 @@ def test_overlaps_match_a_plain_scan(spark, configure, tmp_path, limit):
         [(row.doc_id, row.n_words, hit, row["items"]) for row, hit in zip(found, hits)],
         brute_force.overlaps(rows, items, 6),
     )
+    scanned = decontamination.scan_overlaps(documents(spark, rows), benchmark(spark, items), 6, 500)
+    assert sorted(map(repr, scanned.collect())) == sorted(map(repr, found))
+
+
+def test_a_scan_is_one_python_step_without_a_shuffle(spark, capsys):
+    docs, items = documents(spark, [(1, "a b c")]), benchmark(spark, [(1, "b c")])
+    decontamination.scan_overlaps(docs, items).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
 
 
 def test_leaks_are_cut_or_dropped_and_never_span_documents(spark):
