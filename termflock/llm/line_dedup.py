@@ -12,9 +12,8 @@ filters, which take a few bytes per repeated key, and only those that pass meet
 Now and then the updates are folded into a snapshot, so reading does not slow down with age.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -122,7 +121,7 @@ class LineIndex:
         Every row is returned, with ``n_lines`` and ``n_dropped`` added or replaced, and its other
         columns unchanged. A null or empty text is one line and stays as it is.
         """
-        suspects = scratch_table(self._screen(self._lines(docs)))
+        suspects = scratch_table(self._suspects(docs))
         keys = {name: F.col(name) for name in KEY}
         repeated = attach(suspects, self.repeated_lines(), "inner", **keys)
         losers = repeated.where("NOT (doc_id <=> keeper)")
@@ -139,10 +138,12 @@ class LineIndex:
         split = F.split(F.coalesce("text", F.lit("")), "\n")
         return marked.withColumn(lines, split).withColumns(results).drop(lines, dropped)
 
-    def _lines(self, docs: DataFrame) -> DataFrame:
+    def _lines(self, docs: DataFrame, screen: Callable = iter) -> DataFrame:
+        """The keys of the long lines. ``screen`` thins them out before they leave the worker."""
+        min_length = self.rules.min_length
         rows = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row_key"), "text")
         schema = "doc_id long, row_key binary, line int, key_high long, key_low long"
-        return rows.mapInArrow(partial(_hash_lines, self.rules.min_length), schema)
+        return rows.mapInArrow(lambda batches: screen(_hash_lines(min_length, batches)), schema)
 
     def _sharded(self, keyed: DataFrame) -> DataFrame:
         return keyed.withColumn("shard", F.pmod("key_high", F.lit(self.n_shards)))
@@ -213,17 +214,21 @@ class LineIndex:
         rebuilt = _build_filters(members.join(full, "shard", "left_semi"))
         return updated.where("filter IS NOT NULL").union(rebuilt)
 
-    def _screen(self, lines: DataFrame) -> DataFrame:
+    def _suspects(self, docs: DataFrame) -> DataFrame:
         """The lines whose keys the filters may hold."""
-        lines = self._sharded(lines)
+        n_shards = self.n_shards
         filters = Lookup(_latest(self._log("filters"), ["shard"]), "shard", share=LOOKUP_SHARE)
         if filters.small:
             shared = filters.broadcast
-            return lines.mapInArrow(lambda batches: _probe(batches, shared.value), lines.schema)
-        lines = scratch_table(lines)
-        keys = lines.select("shard", *KEY).distinct()
+            return self._lines(docs, lambda batches: _probe(batches, shared.value, n_shards))
+
+        def probe_shard(keys: pa.Table, held: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(_probe(keys.to_batches(), held, n_shards), keys.schema)
+
+        lines = scratch_table(self._lines(docs))
+        keys = self._sharded(lines.select(*KEY).distinct())
         passed = keys.groupBy("shard").cogroup(filters.table.groupBy("shard"))
-        passed = passed.applyInArrow(_probe_shard, keys.schema).drop("shard")
+        passed = passed.applyInArrow(probe_shard, keys.schema).drop("shard")
         return attach(lines, passed, "left_semi", **{name: F.col(name) for name in KEY})
 
 
@@ -279,16 +284,14 @@ def _filter_row(shard: pa.Table, held: CuckooFilter | None) -> pa.Table:
     return pa.table({"shard": shard["shard"][:1], "filter": stored})
 
 
-def _probe(batches: Iterator[pa.RecordBatch], filters: pa.Table) -> Iterator[pa.RecordBatch]:
+def _probe(
+    batches: Iterator[pa.RecordBatch], filters: pa.Table, n_shards: int
+) -> Iterator[pa.RecordBatch]:
     held = {row["shard"]: CuckooFilter(row["filter"]) for row in filters.to_pylist()}
     for lines in batches:
-        shards, keys = lines["shard"].to_numpy(), lines["key_low"].to_numpy()
+        shards, keys = lines["key_high"].to_numpy() % n_shards, lines["key_low"].to_numpy()
         order, passed = np.argsort(shards), np.zeros(len(lines), bool)
         for rows in np.split(order, np.flatnonzero(arrays.run_heads(shards[order])))[1:]:
             if shard_filter := held.get(shards[rows[0]]):
                 passed[rows] = shard_filter.contains(keys[rows])
         yield lines.filter(passed)
-
-
-def _probe_shard(keys: pa.Table, filters: pa.Table) -> pa.Table:
-    return pa.Table.from_batches(_probe(keys.to_batches(), filters), keys.schema)
