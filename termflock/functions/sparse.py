@@ -55,6 +55,11 @@ class SparseRows(Runs):
         """Each row's squared Euclidean length."""
         return self.row_sums(self.weights * self.weights)
 
+    def scale_to_unit(self) -> None:
+        """Scale each row to length 1, in place; zero rows stay zero."""
+        lengths = np.sqrt(self.sq_norms())
+        self.weights /= self.per_cell(np.where(lengths > 0, lengths, 1))
+
     def renumber(self, dims: np.ndarray) -> SparseRows:
         """Give each cell a new dimension, and drop the cells whose new one is negative."""
         kept = dims >= 0

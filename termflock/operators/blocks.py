@@ -6,7 +6,6 @@ documents never move, and nothing is kept between scans that a lost executor cou
 
 from __future__ import annotations
 
-import io
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, NamedTuple
 
@@ -15,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termflock.functions.packing import narrowed, pack_arrays
 from termflock.functions.sparse import SparseRows
 from termflock.operators.matrices import Dimensions, segments_of
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint_with
-from termflock.plans.joins import broadcast_limit
+from termflock.plans.joins import broadcast_limit, collect_limit
 from termflock.plans.shipping import share
 
 # A block travels as raw bytes, which the JVM hands over without touching its elements.
@@ -30,6 +30,8 @@ SLICE_LENGTH = 2**16
 BYTES_PER_SUM = 10
 MIN_BYTES_PER_TASK = 3 * 2**20
 FAN_IN = 64
+# A merge is a stage of its own, and pays once the totals are this many times the collect limit.
+UNMERGED_MODELS = 4
 
 
 class Block(NamedTuple):
@@ -112,7 +114,8 @@ class Blocks:
 
         slices, n_arrays = self._per_task.mapInArrow(add_blocks, SLICE_SCHEMA), self._n_tasks
         tasks_per_array = 1
-        while n_arrays > 1 and n_arrays * length * BYTES_PER_SUM > broadcast_limit(self.spark):
+        limit = min(broadcast_limit(self.spark), UNMERGED_MODELS * collect_limit(self.spark))
+        while n_arrays > 1 and n_arrays * length * BYTES_PER_SUM > limit:
             group = f"spark_partition_id() div {tasks_per_array * FAN_IN}"
             tasks_per_array = min(FAN_IN, n_arrays, length // SLICE_LENGTH + 1)
             n_arrays = -(-n_arrays // FAN_IN)
@@ -128,10 +131,9 @@ class Blocks:
 
 def encode_block(block: Block) -> dict[str, list[bytes]]:
     """A block as the column of one row."""
-    rows, buffer = block.rows, io.BytesIO()
-    for array in (block.doc_ids, block.segments, rows.lengths, rows.dims, rows.weights):
-        np.save(buffer, _narrowed(array))
-    return {"arrays": [buffer.getvalue()]}
+    rows = block.rows
+    arrays = (block.doc_ids, block.segments, rows.lengths, rows.dims, rows.weights)
+    return {"arrays": [pack_arrays(*map(narrowed, arrays))]}
 
 
 def decode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -146,16 +148,6 @@ def decode_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             yield Block(doc_ids, segments, SparseRows(*cells))
 
 
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    """The same values in the smallest type that holds them exactly."""
-    for kind in (np.uint8, np.uint16, np.uint32, np.float32):
-        with np.errstate(invalid="ignore", over="ignore"):
-            narrow = values.astype(kind)
-            if np.array_equal(narrow.astype(values.dtype), values):
-                return narrow
-    return values
-
-
 def _to_slices(totals: np.ndarray) -> pa.RecordBatch:
     parts = np.split(totals, range(SLICE_LENGTH, len(totals), SLICE_LENGTH))
     filled = [np.flatnonzero(part != 0) for part in parts]

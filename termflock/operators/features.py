@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from math import log
 
 import numpy as np
@@ -114,11 +114,18 @@ class Weighting:
         cells = self.apply_idf(counted)
         return Vectors(rows, cells).unit_length().cells if self.unit else cells
 
-    def apply_idf(self, cells: DataFrame) -> DataFrame:
-        """Multiply each ``weight`` by the IDF of its ``feature``."""
+    def apply_idf(self, cells: DataFrame, shuffle: bool = False) -> DataFrame:
+        """Multiply each ``weight`` by the IDF of its ``feature``.
+
+        Cells that have no frequent feature may ``shuffle``, so that the IDF is not collected.
+        """
         if self.idf is None:
             return cells
-        joined = self.idf.join(cells, "inner" if self.unseen_idf is None else "left")
+        how = "inner" if self.unseen_idf is None else "left"
+        if shuffle:
+            joined = cells.join(self.idf.table.hint("merge"), "feature", how)
+        else:
+            joined = self.idf.join(cells, how)
         weight = F.expr(f"weight * coalesce(idf, {self.unseen_idf or 0}D)")
         return joined.withColumn("weight", weight).select(*cells.columns)
 
@@ -139,8 +146,7 @@ class Weighting:
                 if unseen_idf is None:
                     rows = rows.renumber(np.where(found >= 0, rows.dims, -1))
             if unit:
-                lengths = np.sqrt(rows.sq_norms())
-                rows.weights /= rows.per_cell(np.where(lengths > 0, lengths, 1))
+                rows.scale_to_unit()
             return rows, features
 
         # Whole texts reach Python about twice as fast as lists of their tokens.
@@ -171,10 +177,9 @@ class TextVectors(Vectors):
     def fit_in_rows(self, n_bytes: int) -> bool:
         return True
 
-    def gather_unscaled(self) -> tuple[RowForm, Callable[[DataFrame], DataFrame]]:
-        if self.row_form or self.weighting.unit:
-            return super().gather_unscaled()
-        return replace(self.weighting, idf=None).row_form(self.docs), self.weighting.apply_idf
+    def gather_unscaled(self) -> tuple[RowForm, Callable[[DataFrame], DataFrame], bool]:
+        unscaled = replace(self.weighting, idf=None, unit=False).row_form(self.docs)
+        return unscaled, partial(self.weighting.apply_idf, shuffle=True), self.weighting.unit
 
     def rekey(self, change: Callable[[DataFrame], DataFrame]) -> TextVectors:
         return TextVectors(change(self.docs), self.weighting)

@@ -1,4 +1,4 @@
-"""K-means passes for centres that fit within the broadcast limit.
+"""K-means passes for centres that are small enough to be collected and broadcast each time.
 
 A pass is one scan: each task assigns its documents and adds them to per-cluster sums.
 """
@@ -19,7 +19,7 @@ from termflock.operators.kmeans import tasks
 from termflock.operators.kmeans.protocol import NUDGE, Step, count_relabelled
 from termflock.operators.matrices import Dimensions, keep_heaviest, segments_of
 from termflock.operators.vectors import Vectors
-from termflock.plans.joins import Lookup, broadcast_limit
+from termflock.plans.joins import Lookup, broadcast_limit, collect_limit
 from termflock.plans.layout import local_table
 
 
@@ -37,7 +37,8 @@ class BlockSpace:
 
     @property
     def max_splits(self) -> int:
-        return max(broadcast_limit(self.blocks.spark) // (16 * (len(self.dims.features) + 1)), 1)
+        limit = min(broadcast_limit(self.blocks.spark), collect_limit(self.blocks.spark))
+        return max(limit // (16 * (len(self.dims.features) + 1)), 1)
 
     def origin(self) -> BlockCentres:
         weights = np.zeros((1, len(self.dims)))

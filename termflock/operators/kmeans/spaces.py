@@ -5,8 +5,9 @@ from contextlib import AbstractContextManager, closing
 from termflock.operators.blocks import Blocks
 from termflock.operators.kmeans.block_space import BlockSpace
 from termflock.operators.kmeans.protocol import Space
-from termflock.operators.kmeans.table_scans import fit_in_blocks
-from termflock.operators.kmeans.table_space import TableSpace
+from termflock.operators.kmeans.routed_space import RoutedSpace
+from termflock.operators.kmeans.table_scans import can_list_centres, fit_in_blocks
+from termflock.operators.kmeans.table_space import JoinSpace
 from termflock.operators.matrices import Dimensions
 from termflock.operators.vectors import Vectors
 from termflock.plans.joins import Lookup
@@ -18,12 +19,15 @@ def open_space(
     """Cache ``vectors`` for passes with up to ``k`` centres in each run that shares a scan.
 
     ``starts`` are stored centres, which may hold features that the corpus lacks. Dense centres are
-    broadcast if they fit within the limit, as hashed ones do for a moderate ``k`` at any corpus
-    size. An exact vocabulary outgrows it sooner or later, and the centres then stay a table. They
-    also do if any document is too large for one task.
+    broadcast and collected in every pass while those of all runs are within the collect limit. A
+    growing vocabulary soon exceeds it, and the centres then stay on the executors, in shards. They
+    are a table of cells if a document or the list of centres is too large for one task.
     """
-    vectors = vectors.keep("doc_id", "segment")
-    dims = Dimensions.if_small(k, vectors.used_features(), *starts)
-    if dims is None or not fit_in_blocks(vectors):
-        return closing(TableSpace(vectors, max(k, k_of_all_runs), spherical))
-    return closing(BlockSpace(Blocks.pack(vectors, dims), dims, vectors.segment, spherical))
+    vectors, k_per_pass = vectors.keep("doc_id", "segment"), max(k, k_of_all_runs)
+    if fit_in_blocks(vectors):
+        dims = Dimensions.if_collectable(k, k_per_pass, vectors.used_features(), *starts)
+        if dims is not None:
+            return closing(BlockSpace(Blocks.pack(vectors, dims), dims, vectors.segment, spherical))
+        if can_list_centres(vectors, k_per_pass):
+            return closing(RoutedSpace.pack(vectors, k_per_pass, *starts, spherical=spherical))
+    return closing(JoinSpace(vectors, k_per_pass, spherical))

@@ -1,19 +1,16 @@
 """Two ways to bring a table of centres to a cached corpus, so that no pass moves the corpus."""
 
-from collections.abc import Callable, Iterable, Iterator
-from typing import Protocol
+from collections.abc import Iterable
+from typing import NamedTuple, Protocol
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflock.operators.blocks import Block
-from termflock.operators.distances import PANEL_WIDTH, assign, centre_norms
+from termflock.operators.distances import PANEL_WIDTH, assign
 from termflock.operators.kmeans import tasks
-from termflock.operators.matrices import segments_of
-from termflock.operators.routing import RoutedBlocks
+from termflock.operators.routed_parts import Bundle
+from termflock.operators.routing import RoutedBlocks, Sharded
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint
 from termflock.plans.joins import Lookup, SkewSplit, broadcast_limit
@@ -26,22 +23,6 @@ NORM_BYTES = 32
 MAX_ROW_BYTES = 16 * 2**20
 
 
-class Scan(Protocol):
-    """A cached corpus that can be compared with a table of centres."""
-
-    def labels(self, centres: Vectors) -> DataFrame:
-        """Each ``doc_id`` with its nearest ``cluster``, ``sq_dist`` and ``dot``."""
-
-    def partial_sums(self, runs: list[Vectors]) -> DataFrame:
-        """Rows that add up to the members' ``weight`` per ``run``, centre and ``feature``.
-
-        Those with a null feature add up to the centre's ``size`` and ``error``.
-        """
-
-    def close(self) -> None:
-        """Release the cache."""
-
-
 def stack_runs(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``tables``, each with the number of its table as ``run``."""
     return union_all(table.withColumn("run", F.lit(run)) for run, table in enumerate(tables))
@@ -52,92 +33,77 @@ def fit_in_blocks(vectors: Vectors) -> bool:
     return vectors.fit_in_rows(min(MAX_ROW_BYTES, broadcast_limit(vectors.rows.sparkSession)))
 
 
-def open_scan(vectors: Vectors, k: int, spherical: bool) -> Scan:
-    """Route centres to blocks, unless a document or the list of centres is too large for a task."""
-    limit = broadcast_limit(vectors.rows.sparkSession)
+def can_list_centres(vectors: Vectors, k: int) -> bool:
+    """Whether a task can hold a few figures for ``k`` centres in every segment."""
     last_segment = vectors.rows.selectExpr("max(segment)").first()[0] if vectors.segment else 0
-    if NORM_BYTES * k * ((last_segment or 0) + 1) <= limit and fit_in_blocks(vectors):
-        return RoutedScan(vectors, k, spherical)
-    return JoinScan(vectors, k, spherical)
+    return NORM_BYTES * k * ((last_segment or 0) + 1) <= broadcast_limit(vectors.rows.sparkSession)
+
+
+class Outline(NamedTuple):
+    """A :class:`tasks.Model` without its weights. These are sums, divided by ``scales``.
+
+    ``scales`` has a row for each row of the sums, and a column for each segment that owns columns.
+    """
+
+    clusters: np.ndarray
+    scales: np.ndarray
+    sq_norms: np.ndarray
+
+    def model(self, bundle: Bundle, number: int = 0) -> tasks.Model:
+        """The model whose sums a bundle was sent under that ``number``."""
+        return self.fill(bundle.matrix(len(self.scales), number), bundle.owners)
+
+    def fill(self, sums: np.ndarray, owners: np.ndarray) -> tasks.Model:
+        """Turn ``sums`` into the model's weights, in place."""
+        for row, scales in zip(sums, self.scales):
+            row /= scales[owners]
+        shape = len(self.clusters), sums.size // max(len(self.clusters), 1)
+        return tasks.Model(self.clusters, sums.reshape(shape), self.sq_norms)
+
+
+class RoutedRun(Protocol):
+    """One set of centres, as some ``rows`` of stored ``sums``."""
+
+    sums: Sharded
+    rows: np.ndarray
+    outline: Outline
+
+
+def stacked(runs: list[RoutedRun]) -> Sharded:
+    """Just the rows of these runs, which share their stored sums."""
+    rows = np.concatenate([run.rows for run in runs])
+    return runs[0].sums.change(lambda matrix, owners: matrix.T.take(rows, axis=1).T)
 
 
 class RoutedScan:
-    """Documents in blocks, each of which is sent the centres' weights for just its own features."""
+    """Documents in bundles, each of which is sent the centres for just its own features."""
 
-    def __init__(self, vectors: Vectors, k: int, spherical: bool):
-        self._segment = vectors.segment
-        self._spherical = spherical
-        self._feature = f"feature {vectors.feature_type}"
-        self._blocks = RoutedBlocks(vectors, k)
+    def __init__(self, blocks: RoutedBlocks):
+        self._blocks = blocks
 
     def close(self) -> None:
         self._blocks.close()
 
-    def labels(self, centres: Vectors) -> DataFrame:
-        def label(block: Block, models: Iterator[tasks.Model], names: pa.StructArray) -> dict:
-            return tasks.label(block, next(models))
+    def partial_sums(self, runs: list[RoutedRun]) -> DataFrame:
+        """Each bundle's sums of members in all runs, for :meth:`RoutedBlocks.merge`.
 
-        return self._run([centres], label, tasks.LABELS)
+        The figures are all the sizes, all the errors, and as many zeros for the merge to fill in.
+        """
+        outlines = [run.outline for run in runs]
+        stops = np.cumsum([0, *(len(outline.scales) for outline in outlines)])
+        spans = list(map(slice, stops, stops[1:]))
 
-    def partial_sums(self, runs: list[Vectors]) -> DataFrame:
-        keys = f"segment int, cluster int, {self._feature}"
-        schema = f"{keys}, weight double, size bigint, error double, run int"
-        return self._run(runs, _sums_by_run, schema)
-
-    def _run(self, runs: list[Vectors], columns: Callable, schema: str) -> DataFrame:
-        norms = [centre_norms(centres).broadcast for centres in runs]
-        spherical = self._spherical
-
-        def apply(block: Block, names: pa.StructArray, received: pa.Table):
-            models = (
-                _local_model(shared.value, _cells_of(run, received), len(names), spherical)
-                for run, shared in enumerate(norms)
-            )
-            return columns(block, models, names)
-
-        cells = stack_runs(centres.cells for centres in runs).groupBy(*self._blocks.on)
-        sent = F.expr("collect_list(struct(run, cluster, weight)) AS sent")
-        results = self._blocks.map(cells.agg(sent), apply, schema)
-        return results if self._segment else results.drop("segment")
-
-
-def _cells_of(run: int, received: pa.Table) -> pa.Table:
-    lists = received["sent"].combine_chunks()
-    runs, clusters, weights = lists.flatten().flatten()
-    dims = received["dim"].take(pc.list_parent_indices(lists))
-    cells = pa.table({"cluster": clusters, "dim": dims, "weight": weights})
-    return cells.filter(pc.equal(runs, run))
-
-
-def _local_model(norms: pa.Table, cells: pa.Table, n_dims: int, spherical: bool) -> tasks.Model:
-    clusters, slots = np.unique(norms["cluster"].to_numpy(), return_inverse=True)
-    segments = segments_of(norms)
-    sq_norms = np.full((len(clusters), segments.max() + 1), np.inf)
-    sq_norms[slots, segments] = 1 if spherical else norms["centre_sq_norm"]
-    weights = np.zeros((len(clusters), n_dims))
-    weights[np.searchsorted(clusters, cells["cluster"]), cells["dim"]] = cells["weight"]
-    return tasks.Model(clusters, weights, sq_norms)
-
-
-def _sums_by_run(block: Block, models: Iterator[tasks.Model], names: pa.StructArray) -> pa.Table:
-    tables = enumerate(_sums(block, model, names) for model in models)
-    return pa.concat_tables(
-        sums.append_column("run", pa.repeat(np.int32(run), len(sums))) for run, sums in tables
-    )
-
-
-def _sums(block: Block, model: tasks.Model, names: pa.StructArray) -> pa.Table:
-    totals = np.zeros(model.n_totals)
-    tasks.add_members(block, [model], totals)
-    [(sums, sizes, errors)] = tasks.divide(totals, [model])
-    slots, dims = np.nonzero(sums)
-    segment, feature = names.take(dims).flatten()
-    cells = {"segment": segment, "cluster": model.clusters[slots], "feature": feature}
-    slots, segments = np.nonzero(sizes)
-    centres = {"segment": segments.astype(np.int32), "cluster": model.clusters[slots]}
-    figures = {"size": sizes[sizes != 0].astype(np.int64), "error": errors[sizes != 0]}
-    parts = [pa.table(cells | {"weight": sums[sums != 0]}), pa.table(centres | figures)]
-    return pa.concat_tables(parts, promote_options="default")
+        def add(bundle: Bundle) -> tuple[np.ndarray, np.ndarray]:
+            sent = bundle.matrix(stops[-1])
+            models = [run.fill(sent[span], bundle.owners) for run, span in zip(outlines, spans)]
+            sums = np.zeros(sent.shape)
+            sizes, errors, _ = figures = np.zeros((3, stops[-1], outlines[0].scales.shape[1]))
+            for block in bundle:
+                for model, span in zip(models, spans):
+                    tasks.add_to_nearest(block, model, sums[span], sizes[span], errors[span])
+            return sums, figures
+
+        return self._blocks.partial_sums([stacked(runs)], add)
 
 
 class PinnedVectors(Vectors):
@@ -167,9 +133,14 @@ class JoinScan:
         self.vectors.by_document.unpersist()
 
     def labels(self, centres: Vectors) -> DataFrame:
+        """Each ``doc_id`` with its nearest ``cluster``, ``sq_dist`` and ``dot``."""
         return assign(self.vectors, centres, by_dot=self._spherical)
 
     def partial_sums(self, runs: list[Vectors]) -> DataFrame:
+        """Rows that add up to the members' ``weight`` per ``run``, centre and ``feature``.
+
+        Those with a null feature add up to the centre's ``size`` and ``error``.
+        """
         return stack_runs(map(self._member_sums, runs))
 
     def _member_sums(self, centres: Vectors) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termflock.functions.sparse import feature_noise
 from termflock.operators.kmeans.protocol import NUDGE, Step, count_relabelled
-from termflock.operators.kmeans.table_scans import open_scan, stack_runs
+from termflock.operators.kmeans.table_scans import JoinScan, RoutedScan, stack_runs
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint, checkpoint_with, scratch_table
 from termflock.plans.joins import Lookup
@@ -21,18 +21,25 @@ from termflock.plans.layout import local_rows, local_table, map_concurrently
 
 
 class TableSpace:
-    """A corpus that is laid out for up to ``k`` centres per segment, in all runs together."""
+    """A corpus whose centres are never collected. Its ``scan`` brings them to the documents."""
 
-    max_splits = sys.maxsize
-
-    def __init__(self, vectors: Vectors, k: int, spherical: bool):
-        self.vectors = vectors
+    def __init__(self, scan: JoinScan | RoutedScan, spherical: bool):
+        self.scan = scan
         self.spherical = spherical
-        self.scan = open_scan(vectors, k, spherical)
 
     def close(self) -> None:
         self.scan.close()
 
+
+class JoinSpace(TableSpace):
+    """A corpus of cells that is laid out for up to ``k`` centres per segment."""
+
+    max_splits = sys.maxsize
+
+    def __init__(self, vectors: Vectors, k: int, spherical: bool):
+        super().__init__(JoinScan(vectors, k, spherical), spherical)
+        self.vectors = vectors
+
     def origin(self) -> TableCentres:
         schema = f"cluster int, feature {self.vectors.feature_type}, weight double"
         padded = local_rows(self.vectors.rows.sparkSession, [(0, None, None)], schema)
@@ -66,7 +73,7 @@ class TableSpace:
 class TableCentres:
     """Centres as a stored table."""
 
-    space: TableSpace
+    space: JoinSpace
     table: Vectors
 
     @cached_property
@@ -135,4 +142,4 @@ class TableCentres:
         offset = NUDGE * F.col("weight") * noise("feature")
         weight = F.col("weight") + (2 * F.col("cluster") - 1) * offset
         start = Vectors(pairs.rows, pairs.cells.withColumn("weight", weight))
-        return TableCentres(TableSpace(members, 2, self.space.spherical), start.store())
+        return TableCentres(JoinSpace(members, 2, self.space.spherical), start.store())

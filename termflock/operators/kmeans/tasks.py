@@ -31,6 +31,12 @@ class Model(NamedTuple):
         """Each document's nearest centre within its segment."""
         return nearest(block.rows, self.weights, (row[block.segments] for row in self.sq_norms))
 
+    def sq_dists(self, block: Block) -> np.ndarray:
+        """A row for each document, with its squared distance to the centre in every slot."""
+        dots = np.column_stack([block.rows.dot(centre) for centre in self.weights])
+        lengths = block.rows.sq_norms()[:, None] + self.sq_norms.T[block.segments]
+        return np.maximum(lengths - 2 * dots, 0)
+
 
 def divide(totals: np.ndarray, models: list[Model]) -> list[tuple]:
     """Each model's sums, sizes and errors, as views of the flat array of a scan's totals."""
@@ -42,14 +48,20 @@ def divide(totals: np.ndarray, models: list[Model]) -> list[tuple]:
 
 def add_members(block: Block, models: list[Model], totals: np.ndarray) -> None:
     """Add each document to the totals of its nearest centre in every model."""
-    rows = block.rows
-    for model, (sums, sizes, errors) in zip(models, divide(totals, models)):
-        found = model.nearest(block)
-        cells = rows.per_cell(found.slot * sums.shape[1]) + rows.dims
-        np.add.at(sums.reshape(-1), cells, rows.weights)
-        centres = found.slot * sizes.shape[1] + block.segments
-        np.add.at(sizes.reshape(-1), centres, 1.0)
-        np.add.at(errors.reshape(-1), centres, found.sq_dist)
+    for model, parts in zip(models, divide(totals, models)):
+        add_to_nearest(block, model, *parts)
+
+
+def add_to_nearest(
+    block: Block, model: Model, sums: np.ndarray, sizes: np.ndarray, errors: np.ndarray
+) -> None:
+    """Add each document to the totals of its nearest centre, which must be contiguous arrays."""
+    rows, found = block.rows, model.nearest(block)
+    cells = rows.per_cell(found.slot * model.weights.shape[1]) + rows.dims
+    np.add.at(sums.reshape(-1), cells, rows.weights)
+    centres = found.slot * model.sq_norms.shape[1] + block.segments
+    np.add.at(sizes.reshape(-1), centres, 1.0)
+    np.add.at(errors.reshape(-1), centres, found.sq_dist)
 
 
 def add_moves(block: Block, models: list[Model], totals: np.ndarray) -> None:

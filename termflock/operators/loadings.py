@@ -1,26 +1,24 @@
 """Models that give each feature a weight in a few components, and are refined by scans.
 
 A model is a dense matrix with a row per component if that fits the broadcast limit, and otherwise a
-table with a row per feature. Tasks see a matrix either way, and the results are the same.
+table with a row per shard. Tasks see a matrix either way, and the results are the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from termflock.functions.sparse import feature_noise, list_array
+from termflock.functions.sparse import feature_noise
 from termflock.operators.blocks import Block, Blocks
 from termflock.operators.matrices import Dimensions, keep_heaviest
-from termflock.operators.routing import RoutedBlocks
+from termflock.operators.routed_parts import Bundle
+from termflock.operators.routing import RoutedBlocks, Sharded
 from termflock.operators.vectors import Vectors
-from termflock.plans.checkpoints import scratch_table, scratch_table_with
 
 # Adds a block's share to totals that are shaped like the model, and returns a score to be summed.
 Add = Callable[[Block, np.ndarray, np.ndarray], float]
@@ -51,17 +49,12 @@ class Loadings(Protocol):
 
 def random_loadings(vectors: Vectors, width: int, seed: int) -> Loadings:
     """Cache ``vectors``, and draw ``width`` numbers between -1 and 1 for each of their features."""
-    used = vectors.used_features()
-    if (dims := Dimensions.if_small(width, used)) is not None:
+    if (dims := Dimensions.if_small(width, vectors.used_features())) is not None:
         matrix = feature_noise(dims.features, seed, width)
         return DenseLoadings(Blocks.pack(vectors, dims), dims, matrix)
-
-    @F.arrow_udf("array<double>")
-    def noise(features: pa.Array) -> pa.Array:
-        return list_array(feature_noise(features, seed, width).T)
-
-    table = used.table.dropna(subset="feature").select("feature", noise("feature").alias("sent"))
-    return TableLoadings(RoutedBlocks(vectors.keep("doc_id"), width), scratch_table(table), width)
+    blocks = RoutedBlocks(vectors.keep("doc_id"), width)
+    noise = blocks.from_features(lambda features: feature_noise(features, seed, width))
+    return TableLoadings(blocks, noise, width)
 
 
 @dataclass(frozen=True)
@@ -99,71 +92,44 @@ class DenseLoadings:
 
 @dataclass(frozen=True)
 class TableLoadings:
-    """A table of each ``feature`` and its weights, which are ``sent`` to blocks that hold it."""
+    """A matrix that stays on the executors. Each bundle is sent the columns that it uses."""
 
     blocks: RoutedBlocks
-    table: DataFrame
+    matrix: Sharded
     width: int
 
     def change(self, function: MatrixFunction) -> TableLoadings:
-        width = self.width
-
-        @F.arrow_udf("array<double>")
-        def changed(lists: pa.Array) -> pa.Array:
-            return list_array(function(_as_matrix(lists, width)).T)
-
-        new_width = len(function(np.zeros((width, 0))))
-        return TableLoadings(self.blocks, self.table.withColumn("sent", changed("sent")), new_width)
+        changed = self.matrix.change(lambda matrix, owners: function(matrix))
+        return TableLoadings(self.blocks, changed, len(function(np.zeros((self.width, 0)))))
 
     def total(self, function: MatrixFunction) -> np.ndarray:
-        width, nothing = self.width, function(np.zeros((self.width, 0)))
-
-        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part = sum((function(_as_matrix(batch["sent"], width)) for batch in batches), nothing)
-            yield pa.record_batch({"place": np.arange(len(part)), "part": part})
-
-        parts = self.table.select("sent").mapInArrow(add_up, "place bigint, part double")
-        totals = dict(parts.groupBy("place").sum("part").collect())
-        return np.array([totals.get(place, 0.0) for place in range(len(nothing))])
+        length = len(function(np.zeros((self.width, 0))))
+        return self.matrix.total(lambda matrix, owners: function(matrix), length)
 
     def scan(self, add: Add) -> tuple[TableLoadings, float]:
         width = self.width
 
-        # A block's score travels in the row of a null feature.
-        def run(block: Block, names: pa.StructArray, received: pa.Table) -> dict:
-            totals, features = np.zeros((width, len(names) + 1)), names.field("feature")
-            totals[0, -1] = add(block, _local_matrix(received, width, len(names)), totals[:, :-1])
-            features = pa.concat_arrays([features, pa.nulls(1, features.type)])
-            return {"feature": features, "sent": list_array(totals.T)}
-
-        schema = f"feature {self.blocks.feature_type}, sent array<double>"
-        sums = F.array(*(F.sum(F.col("sent")[row]) for row in range(width))).alias("sent")
-        table, found = scratch_table_with(
-            self.blocks.map(self.table, run, schema).groupBy("feature").agg(sums),
-            score="coalesce(sum(IF(feature IS NULL, sent[0], 0)), 0)",
-        )
-        return replace(self, table=table.dropna(subset="feature")), found["score"]
+        def add_blocks(bundle: Bundle) -> tuple[np.ndarray, float]:
+            matrix = bundle.matrix(width)
+            totals = np.zeros(matrix.shape)
+            return totals, sum(add(block, matrix, totals) for block in bundle)
+
+        parts = self.blocks.partial_sums([self.matrix], add_blocks)
+        totals, [score] = self.blocks.merge(parts, width, n_figures=1)
+        return replace(self, matrix=totals), score
 
     def map(self, columns: Callable[[Block, np.ndarray], dict], schema: str) -> DataFrame:
         width = self.width
 
-        def run(block: Block, names: pa.StructArray, received: pa.Table) -> dict:
-            return columns(block, _local_matrix(received, width, len(names)))
+        def results(bundle: Bundle) -> Iterator[dict]:
+            matrix = bundle.matrix(width)
+            return (columns(block, matrix) for block in bundle)
 
-        return self.blocks.map(self.table, run, schema)
+        return self.blocks.map([self.matrix], results, schema)
 
     def cells(self, heaviest: int) -> DataFrame:
-        return self.table.selectExpr("feature", "posexplode(sent) AS (cluster, weight)")
+        kept = self.matrix.change(lambda matrix, owners: keep_heaviest(matrix, heaviest))
+        return self.blocks.cells(kept, np.arange(self.width, dtype=np.int32)).drop("segment")
 
     def close(self) -> None:
         self.blocks.close()
-
-
-def _as_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(-1, width).T
-
-
-def _local_matrix(received: pa.Table, width: int, n_dims: int) -> np.ndarray:
-    known, matrix = received.drop_null(), np.zeros((width, n_dims))
-    matrix[:, known["dim"].to_numpy()] = _as_matrix(known["sent"].combine_chunks(), width)
-    return matrix

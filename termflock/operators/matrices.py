@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termflock.functions.numeric import NOISE_FLOOR
 from termflock.functions.sparse import Runs, positions
 from termflock.operators.vectors import Vectors
-from termflock.plans.joins import Lookup, broadcast_limit
+from termflock.plans.joins import Lookup, broadcast_limit, collect_limit
 from termflock.plans.layout import local_table, merge_batches
 from termflock.plans.shipping import share
 
@@ -71,6 +71,17 @@ class Dimensions:
             return None
         return cls(encoded.dictionary, codes, n_segments)
 
+    @classmethod
+    def if_collectable(
+        cls, k: int, k_per_pass: int, used: Lookup, *starts: Lookup
+    ) -> Dimensions | None:
+        """Like :meth:`if_small`, unless ``k_per_pass`` dense vectors exceed the collect limit."""
+        most = collect_limit(used.table.sparkSession) // 8
+        if max([k_per_pass * used.n_rows, *(start.n_rows for start in starts)]) > most:
+            return None
+        dims = cls.if_small(k, used, *starts)
+        return dims if dims is not None and k_per_pass * len(dims) <= most else None
+
     def __len__(self) -> int:
         return len(self.codes)
 

@@ -1,79 +1,350 @@
-"""Bring a table with a row per feature to blocks of documents, when it is too large to broadcast.
+"""Scan documents with a model that has a column per feature, and that no process holds whole.
 
-A feature travels once per block however many documents hold it, so the shuffle is a small part of
-the corpus and even the commonest word causes no skew.
+Documents are packed into bundles, and features are dealt over shards. In a scan each shard sends
+each bundle one row with the columns that it uses, and gets the bundle's totals back the same way. A
+feature travels once per bundle however many documents hold it, so even the commonest word causes
+no skew, and a task's memory is bounded by the size of a bundle or a shard.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from copy import copy
+from functools import reduce
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termflock.operators.blocks import BLOCK_SCHEMA, Block, decode_blocks, encode_block
+from termflock.functions.packing import pack_matrix, unpack_matrix
+from termflock.functions.sparse import list_array
 from termflock.operators.matrices import segments_of
+from termflock.operators.routed_parts import (
+    BLOCK,
+    FIGURES,
+    LINK,
+    MATRIX,
+    NAMES,
+    PARCELS,
+    ROUTES,
+    Bundle,
+    Shard,
+    link_shard,
+    names_of,
+    number_names,
+    pack_bundles,
+    parcels,
+    parts_of,
+)
 from termflock.operators.vectors import Vectors
-from termflock.plans.checkpoints import checkpoint
+from termflock.plans.checkpoints import checkpoint, checkpoint_with, scratch_table
 from termflock.plans.joins import broadcast_limit
-from termflock.plans.layout import merge_batches, persist_by
 
-# The larger a block, the more of its documents share each feature that is sent to it.
-BLOCK_BYTES = 64 * 2**20
+# The larger a bundle, the more of its documents share each feature that is sent to it.
+BUNDLE_CELLS = 24 * 2**20
+BUNDLE_DIMS = 3 * 2**19
+# What a shard may receive in a scan, and what it needs to be worth a core of its own.
+SHARD_BYTES = 48 * 2**20
+MIN_SHARD_BYTES = 2 * 2**20
+NAME_BYTES = 64
+
+SHARDS = "target int, routes binary, matrix binary, places array<bigint>, amounts array<double>"
+
+# Turns a shard's matrix, and the segment that owns each of its columns, into another array.
+ShardFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+class Sharded(NamedTuple):
+    """A matrix that is stored as a table with a row per shard, and read through ``view``."""
+
+    table: DataFrame
+    view: ShardFunction = lambda matrix, owners: matrix
+
+    def change(self, function: ShardFunction) -> Sharded:
+        """Apply a function that treats each column on its own, whenever the matrix is read."""
+        view = self.view
+        return Sharded(self.table, lambda matrix, owners: function(view(matrix, owners), owners))
+
+    def total(self, function: ShardFunction, length: int) -> np.ndarray:
+        """Evaluate a function whose ``length`` results are sums over the columns."""
+        view = self.change(function).view
+
+        def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, _, figures in _read_shards(batches, view):
+                yield pa.record_batch(_figure_columns(figures))
+
+        measured = self.table.mapInArrow(measure, "places array<bigint>, amounts array<double>")
+        return _add_figures(measured, length)
+
+    def send(self, number: int) -> DataFrame:
+        """The parcels that bring each bundle its columns, as its model of that ``number``."""
+        view = self.view
+
+        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for source, shard, matrix in _read_shards(batches, view):
+                columns = np.ascontiguousarray(matrix.T)
+                for bundle in shard.bundles:
+                    sent = pack_matrix(columns.take(shard.places(bundle), axis=0).T)
+                    yield parcels([(bundle, MATRIX + number, source, sent)])
+
+        return self.table.select("target", "routes", "matrix").mapInArrow(send, PARCELS)
 
 
 class RoutedBlocks:
-    """Cached blocks, sized to receive ``width`` numbers for each of their own features."""
+    """Cached bundles, sized to receive ``width`` numbers for each of their own features.
+
+    Matrices also have columns for those features of the ``extra`` tables that no document holds.
+    """
 
-    def __init__(self, vectors: Vectors, width: int):
-        self.on = [*vectors.segment, "feature"]
-        self.feature_type = vectors.feature_type
-        (table, decode), scale = vectors.gather_unscaled()
-        block_bytes = min(BLOCK_BYTES, broadcast_limit(table.sparkSession) // max(width, 1))
+    def __init__(self, vectors: Vectors, width: int, *extra: DataFrame):
+        self.spark = vectors.rows.sparkSession
+        self._segment, self._feature_type = vectors.segment, vectors.feature_type
+        (table, decode), scale, self._unit = vectors.gather_unscaled()
+        n_cores = self.spark.sparkContext.defaultParallelism
+        bounds = BUNDLE_CELLS, min(BUNDLE_DIMS, broadcast_limit(self.spark) // (8 * max(width, 1)))
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in merge_batches(batches, block_bytes):
-                yield _pack_with_own_dims(batch, decode)
+            numbers = count(TaskContext.get().partitionId(), n_cores)
+            return pack_bundles(batches, decode, numbers, *bounds)
+
+        schema = f"{PARCELS}, segments array<int>, features array<{self._feature_type}>"
+        packed, size = checkpoint_with(
+            table.coalesce(n_cores).mapInArrow(pack, schema),
+            n_bundles="coalesce(max(target), 0) + 1",
+            n_segments="coalesce(max(array_max(segments)), 0) + 1",
+            n_uses="coalesce(sum(array_size(features)), 0)",
+        )
+        self._n_bundles, self.n_segments = size["n_bundles"], size["n_segments"]
+        n_bytes = size["n_uses"] * (8 * width + NAME_BYTES)
+        self._n_shards = max(n_bytes // SHARD_BYTES, min(n_bytes // MIN_SHARD_BYTES, n_cores), 1)
+
+        self._bundle_names = packed.where(f"kind = {NAMES}")
+        listed = "posexplode(arrays_zip(segments, features))"
+        names = "col.segments AS segment", "col.features AS feature"
+        uses = self._bundle_names.selectExpr("target AS bundle", "part", listed)
+        uses = scale(uses.selectExpr("bundle", "part + pos AS dim", *names, "1D AS weight"))
+        for others in extra:
+            uses = _append(uses, self._typed(others).select(*self._segment, "feature").distinct())
+            if self._segment:
+                [last] = others.selectExpr("coalesce(max(segment), 0)").first()
+                self.n_segments = max(self.n_segments, last + 1)
+        every_shard = self.spark.range(0, self._n_shards, 1, 1).selectExpr("int(id) AS target")
+        uses = _append(self._with_shard(uses.fillna(0, "segment")), every_shard)
+        by_shard = _deal(uses, self._n_shards).groupBy("target")
+        linked = checkpoint(by_shard.applyInArrow(link_shard, schema))
 
-        schema = f"{BLOCK_SCHEMA}, names array<struct<segment int, feature {self.feature_type}>>"
-        packed = table.mapInArrow(pack, schema)
-        blocks = checkpoint(packed.selectExpr("*", "monotonically_increasing_id() AS block"))
-        routes = blocks.selectExpr("block AS target", "posexplode(names) AS (dim, name)")
-        routes = scale(routes.selectExpr("target", "dim", "name.*", "1D AS weight"))
-        self._blocks = persist_by(blocks, "block")
-        self._routes = persist_by(routes, *self.on)
+        self._shard_names = linked.where(f"kind = {NAMES}")
+        packed, linked = (table.drop("segments", "features") for table in (packed, linked))
+        self._stored = packed.where(f"kind = {BLOCK}").union(linked.where(f"kind = {LINK}"))
+        self._routes = linked.where(f"kind = {ROUTES}")
+        self._cache(self._stored)
+
+    def _cache(self, bundles: DataFrame) -> None:
+        self._bundles = _deal(bundles, self._n_bundles).persist()
+        self._shards = _deal(self._routes, self._n_shards).persist()
+        # Until a cache is filled, Spark does not know its layout and would shuffle it again.
+        self._bundles.select("target").union(self._shards.select("target")).count()
+
+    def _typed(self, table: DataFrame) -> DataFrame:
+        kinds = {"feature": self._feature_type} | dict.fromkeys(self._segment, "int")
+        return table.withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
+
+    def _with_shard(self, table: DataFrame) -> DataFrame:
+        name = ", ".join([*self._segment, "feature"])
+        return table.selectExpr("*", f"int(pmod(xxhash64({name}), {self._n_shards})) AS target")
 
     def close(self) -> None:
-        """Release the cache. The blocks stay usable, from their checkpoint."""
-        self._blocks.unpersist()
-        self._routes.unpersist()
+        """Release the cache. The bundles stay usable, from their checkpoint."""
+        self._bundles.unpersist()
+        self._shards.unpersist()
 
-    def map(self, by_feature: DataFrame, columns: Callable, schema: str) -> DataFrame:
-        """A lazy table of what ``columns(block, names, received)`` returns for each block.
+    def map(
+        self,
+        models: Sequence[Sharded],
+        results: Callable[[Bundle], Iterable],
+        schema: str,
+        named: bool = False,
+    ) -> DataFrame:
+        """A lazy table of the sets of columns that ``results(bundle)`` yields for each bundle.
 
-        ``names`` gives the segment and feature of the block's dimensions, and ``received`` has for
-        each ``dim`` the column ``sent`` of ``by_feature``, or null.
+        A bundle is sent its part of the ``models``, and its features' names if it is ``named``.
         """
+        unit = self._unit
+
+        def run(stored: pa.Table, received: pa.Table) -> pa.Table:
+            return pa.concat_tables(map(pa.table, results(Bundle(stored, received, unit))))
+
+        def run_alone(stored: pa.Table) -> pa.Table:
+            return run(stored, stored.slice(0, 0))
+
+        sent = [model.send(number) for number, model in enumerate(models)]
+        if named:
+            sent.append(self._bundle_names)
+        if not sent:
+            return self._bundles.groupBy("target").applyInArrow(run_alone, schema)
+        return _meet(self._bundles, _deal(reduce(_append, sent), self._n_bundles), run, schema)
+
+    def with_lanes(self, model: Sharded, chooser: Callable[[Bundle], Callable]) -> RoutedBlocks:
+        """The same bundles, with each document in the lane ``chooser(bundle)(block)``."""
+
+        def lanes(bundle: Bundle) -> list[pa.RecordBatch]:
+            return [parcels(bundle.new_lanes(chooser(bundle)))]
+
+        changed = copy(self)
+        changed._cache(self._stored.union(scratch_table(self.map([model], lanes, PARCELS))))
+        return changed
+
+    def partial_sums(self, models: Sequence[Sharded], add: Callable[[Bundle], tuple]) -> DataFrame:
+        """Parcels of what ``add(bundle)`` returns: a matrix of totals, and a few other figures."""
+        n_shards = self._n_shards
+
+        def results(bundle: Bundle) -> Iterator[pa.RecordBatch]:
+            totals, figures = add(bundle)
+            packed = pack_matrix(np.reshape(figures, (1, -1)))
+            yield parcels([(bundle.number % n_shards, FIGURES, bundle.number, packed)])
+            yield from (parcels([row]) for row in bundle.to_shards(totals))
+
+        return self.map(models, results, PARCELS)
+
+    def merge(
+        self,
+        partial_sums: DataFrame,
+        height: int,
+        n_figures: int,
+        measure: ShardFunction | None = None,
+        combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+    ) -> tuple[Sharded, np.ndarray]:
+        """Store the total of all matrices. Add up the figures, and each shard's ``measure``."""
+
+        def run(stored: pa.Table, received: pa.Table) -> pa.Table:
+            shard = Shard(stored["arrays"][0])
+            columns = np.zeros((len(shard.owners), height))
+            for bundle, sent in parts_of(received, MATRIX).items():
+                places = shard.places(bundle)
+                columns[places] = combine(columns.take(places, axis=0), unpack_matrix(sent).T)
+            figures = measure(columns.T, shard.owners).ravel() if measure else np.zeros(n_figures)
+            for sent in parts_of(received, FIGURES).values():
+                figures += unpack_matrix(sent)[0]
+            return _new_shard(stored, columns.T, figures)
+
+        dealt = _deal(partial_sums, self._n_shards)
+        stored = scratch_table(_meet(self._shards, dealt, run, SHARDS))
+        return Sharded(stored), _add_figures(stored, n_figures)
+
+    def from_features(self, columns: Callable[[pa.Array], np.ndarray]) -> Sharded:
+        """Store the matrix that ``columns(features)`` gives for any features."""
+
+        def run(stored: pa.Table) -> pa.Table:
+            return _new_shard(stored, columns(names_of(stored)[1]))
+
+        by_shard = self._named_shards().groupBy("target")
+        return Sharded(scratch_table(by_shard.applyInArrow(run, SHARDS)))
+
+    def from_cells(self, cells: DataFrame, clusters: np.ndarray) -> Sharded:
+        """Store ``cells`` of known features as a matrix with a row per ascending cluster."""
+
+        def run(stored: pa.Table, cells: pa.Table) -> pa.Table:
+            segments, features = names_of(stored)
+            dims, _, _ = number_names(
+                np.append(segments, segments_of(cells)),
+                pa.concat_arrays([features, *cells["feature"].chunks]),
+            )
+            matrix = np.zeros((len(clusters), len(features)))
+            slots = np.searchsorted(clusters, cells["cluster"].to_numpy())
+            matrix[slots, dims[len(features) :]] = cells["weight"].to_numpy()
+            return _new_shard(stored, matrix)
+
+        cells = _deal(self._with_shard(self._typed(cells)), self._n_shards)
+        return Sharded(scratch_table(_meet(self._named_shards(), cells, run, SHARDS)))
+
+    def add(self, first: Sharded, second: Sharded) -> Sharded:
+        """Store the sum of two matrices."""
+        views = first.view, second.view
+
+        def run(left: pa.Table, right: pa.Table) -> pa.Table:
+            matrix = sum(map(_only_matrix, (left, right), views))
+            return _shard_row(left["target"][0], left["routes"][0], matrix)
+
+        tables = (_deal(model.table, self._n_shards) for model in (first, second))
+        return Sharded(scratch_table(_meet(*tables, run, SHARDS)))
+
+    def rewrite(self, model: Sharded, change: Callable[..., np.ndarray]) -> Sharded:
+        """Store the matrix that ``change(features, matrix)`` gives for any columns of ``model``."""
+        view = model.view
+
+        def run(named: pa.Table, stored: pa.Table) -> pa.Table:
+            return _new_shard(named, change(names_of(named)[1], _only_matrix(stored, view)))
+
+        stored = _deal(model.table, self._n_shards)
+        return Sharded(scratch_table(_meet(self._named_shards(), stored, run, SHARDS)))
+
+    def cells(self, model: Sharded, clusters: np.ndarray, n_lanes: int = 1) -> DataFrame:
+        """The non-zero entries of a matrix that has ``n_lanes`` rows for each of ``clusters``."""
+        view = model.view
+
+        def run(named: pa.Table, stored: pa.Table) -> pa.Table:
+            (owners, features), matrix = names_of(named), _only_matrix(stored, view)
+            rows, dims = np.nonzero(matrix)
+            slots, lanes = np.divmod(rows.astype(np.int32), n_lanes)
+            keys = {"segment": owners[dims] + lanes, "cluster": clusters[slots]}
+            return pa.table(keys | {"feature": features.take(dims), "weight": matrix[rows, dims]})
+
+        schema = f"segment int, cluster int, feature {self._feature_type}, weight double"
+        return _meet(self._named_shards(), _deal(model.table, self._n_shards), run, schema)
+
+    def _named_shards(self) -> DataFrame:
+        return _deal(_append(self._shard_names, self._routes), self._n_shards)
+
+
+def _append(table: DataFrame, other: DataFrame) -> DataFrame:
+    return table.unionByName(other, allowMissingColumns=True)
+
+
+def _deal(table: DataFrame, n_targets: int) -> DataFrame:
+    """One partition per ``target``. A hash would give some tasks several and others none."""
+    return table.repartitionById(n_targets, "target").sortWithinPartitions("target")
+
+
+def _meet(left: DataFrame, right: DataFrame, run: Callable, schema: str) -> DataFrame:
+    return left.groupBy("target").cogroup(right.groupBy("target")).applyInArrow(run, schema)
+
+
+def _read_shards(batches: Iterable[pa.RecordBatch], view: ShardFunction) -> Iterator[tuple]:
+    for batch in batches:
+        for number, routes, matrix in zip(batch["target"], batch["routes"], batch["matrix"]):
+            shard = Shard(routes)
+            yield number.as_py(), shard, view(unpack_matrix(matrix), shard.owners)
+
+
+def _only_matrix(stored: pa.Table, view: ShardFunction) -> np.ndarray:
+    [(_, _, matrix)] = _read_shards(stored.to_batches(), view)
+    return matrix
+
+
+def _new_shard(stored: pa.Table, matrix: np.ndarray, figures: Sequence[float] = ()) -> pa.Table:
+    return _shard_row(stored["target"][0], parts_of(stored, ROUTES)[0], matrix, figures)
+
+
+def _shard_row(
+    number: pa.Scalar, routes: pa.Scalar, matrix: np.ndarray, figures: Sequence[float] = ()
+) -> pa.Table:
+    # A matrix carries its routes, so that sending it takes no join.
+    columns = {"target": [number], "routes": [routes], "matrix": [pack_matrix(matrix)]}
+    return pa.table(columns | _figure_columns(figures))
+
+
+def _figure_columns(figures: Sequence[float]) -> dict:
+    places = np.flatnonzero(figures)[None]
+    return {"places": list_array(places), "amounts": list_array(np.ravel(figures)[places])}
+
 
-        def run(packed: pa.Table, received: pa.Table) -> pa.Table:
-            [block] = decode_blocks(packed.to_batches())
-            names = packed["names"][0].values
-            factors = np.zeros(len(names))
-            factors[received["dim"]] = received["factor"]
-            block.rows.weights *= factors[block.rows.dims]
-            return pa.table(columns(block, names, received))
-
-        sent = self._routes.join(by_feature.hint("merge"), self.on, "left")
-        sent = sent.selectExpr("target", "dim", "weight AS factor", "sent").groupBy("target")
-        return self._blocks.groupBy("block").cogroup(sent).applyInArrow(run, schema)
-
-
-def _pack_with_own_dims(batch: pa.RecordBatch, decode: Callable) -> pa.RecordBatch:
-    """One block, with the ``names`` (segment, feature) of the dimensions that it uses."""
-    rows, features = decode(batch["vector"])
-    segments = segments_of(batch)
-    pairs = pa.array(rows.per_cell(segments.astype(np.int64)) << 32 | rows.dims).dictionary_encode()
-    owners, places = np.divmod(pairs.dictionary.to_numpy(), 2**32)
-    fields = {"segment": owners.astype(np.int32), "feature": features.take(places)}
-    names = pa.ListArray.from_arrays([0, len(places)], pa.record_batch(fields).to_struct_array())
-    block = Block(batch["doc_id"].to_numpy(), segments, rows.renumber(pairs.indices.to_numpy()))
-    return pa.record_batch(encode_block(block) | {"names": names})
+def _add_figures(table: DataFrame, length: int) -> np.ndarray:
+    listed = table.selectExpr("inline(arrays_zip(places, amounts))")
+    found = listed.groupBy("places").agg(F.expr("sum(amounts) AS amounts")).toArrow()
+    totals = np.zeros(length)
+    totals[found["places"].to_numpy()] = found["amounts"].to_numpy()
+    return totals

@@ -1,12 +1,19 @@
 """Test whether clusters hold on documents that the fit has not seen."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termflock.functions.sparse import list_array
 from termflock.functions.text import tokens
+from termflock.operators.blocks import Block
 from termflock.operators.features import tfidf_weighting
 from termflock.operators.kmeans import Fit, kmeans
-from termflock.operators.scoring import Scorer
+from termflock.operators.kmeans.routed_space import RoutedSpace
+from termflock.operators.kmeans.tasks import Model
+from termflock.operators.matrices import store_centres
+from termflock.operators.routed_parts import Bundle
 from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import scratch_table
 from termflock.plans.layout import local_rows, map_concurrently
@@ -24,7 +31,8 @@ def cross_validate(docs: DataFrame, k: int, n_folds: int = 5) -> DataFrame:
     A document's fold is the first byte of the MD5 of ``fold:<doc_id>``, modulo ``n_folds``.
     """
     draw = "int(conv(left(md5(concat('fold:', doc_id)), 2), 16, 10))"
-    folded = docs.selectExpr("doc_id", f"{draw} % {n_folds} AS fold", "text")
+    own_fold = f"{draw} % {n_folds} AS fold"
+    folded = docs.selectExpr("doc_id", own_fold, "text")
     sizes = dict(folded.groupBy("fold").count().collect())
     # One scan counts the holders of each term in each fold, which gives every fit its IDF.
     held = folded.select("fold", F.explode(F.array_distinct(tokens())).alias("feature"))
@@ -35,15 +43,22 @@ def cross_validate(docs: DataFrame, k: int, n_folds: int = 5) -> DataFrame:
         frequencies = holders.where(trains).groupBy("feature").agg(F.sum("count").alias("df"))
         weighting = tfidf_weighting(frequencies, sum(sizes.values()) - n_held_out)
         fit = kmeans(weighting.transform(folded.where(trains)), k)
-        scored = Scorer(_with_mean(fit, number=k)).distance_lists(weighting.transform(folded))
+        centres = store_centres(_with_mean(fit, number=k))
         nearest, to_mean = F.array_min(F.slice("sq_dists", 1, k)), F.col("sq_dists")[k]
         figures = [(trains, nearest), (~trains, nearest), (~trains, to_mean)]
-        return fold, n_held_out, *scored.agg(*(F.avg(F.when(*pair)) for pair in figures)).first()
+        with closing(RoutedSpace.pack(weighting.transform(folded), k + 1, centres)) as space:
+            scored = space.place(centres).map(_distances, "doc_id bigint, sq_dists array<double>")
+            means = (F.avg(F.when(*pair)) for pair in figures)
+            return fold, n_held_out, *scored.selectExpr(own_fold, "sq_dists").agg(*means).first()
 
     spark = docs.sparkSession
     return local_rows(spark, map_concurrently(spark, validate, range(n_folds)), FOLD_SCHEMA)
 
 
+def _distances(block: Block, model: Model, bundle: Bundle) -> dict:
+    return {"doc_id": block.doc_ids, "sq_dists": list_array(model.sq_dists(block))}
+
+
 def _with_mean(fit: Fit, number: int) -> Vectors:
     """The fitted centres and, as cluster ``number``, the mean of all their members."""
     centres = fit.centres()

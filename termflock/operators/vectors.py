@@ -180,12 +180,13 @@ class Vectors:
         vector = "struct(features, weights) AS vector"
         return self.row_form or RowForm(self.packed().selectExpr(*self.keys, vector), read_cells)
 
-    def gather_unscaled(self) -> tuple[RowForm, Callable[[DataFrame], DataFrame]]:
-        """Like :meth:`gather`, but may avoid its shuffle by leaving out a factor per feature.
+    def gather_unscaled(self) -> tuple[RowForm, Callable[[DataFrame], DataFrame], bool]:
+        """Like :meth:`gather`, but may leave out a factor per feature and a scaling to length 1.
 
-        Also returns the function that applies those factors to a table of cells.
+        Also returns the function that applies those factors to cells that have no frequent feature,
+        and whether the vectors must then be scaled to length 1.
         """
-        return self.gather(), lambda cells: cells
+        return self.gather(), lambda cells: cells, False
 
 
 class StoredVectors(Vectors):

@@ -20,6 +20,8 @@ from termflock.plans.layout import persist_by, unused_name
 
 LIMIT_SETTING = "spark.termflock.broadcastBytes"
 DEFAULT_LIMIT = 256 * 2**20
+COLLECT_SETTING = "spark.termflock.collectBytes"
+DEFAULT_COLLECT_LIMIT = 4 * 2**20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -27,6 +29,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(LIMIT_SETTING, str(DEFAULT_LIMIT)))
 
 
+def collect_limit(spark: SparkSession) -> int:
+    """The most bytes that a model may take if it is to be collected and sent out in every pass."""
+    return int(spark.conf.get(COLLECT_SETTING, str(DEFAULT_COLLECT_LIMIT)))
+
+
 def row_bytes(table: DataFrame, columns: list[str]) -> str:
     """SQL for the approximate in-memory size of one row's ``columns``."""
     return _struct_bytes({f"`{name}`": table.schema[name].dataType for name in columns})
