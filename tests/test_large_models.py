@@ -29,6 +29,7 @@ TABLES = {
 }
 QUERIES = [
     fits.cross_validate_kmeans,
+    fits.elbow_sweep,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
