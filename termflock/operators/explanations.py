@@ -1,22 +1,78 @@
 """Why each document is in its cluster rather than in the next best."""
 
+from contextlib import closing
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termflock.functions.numeric import TIE_TOLERANCE, WEIGHT_DECIMALS, denoised, rank_key
-from termflock.operators.scoring import Scorer
+from termflock.functions.sparse import Runs
+from termflock.operators.blocks import Block
+from termflock.operators.kmeans.routed_space import RoutedSpace
+from termflock.operators.kmeans.table_scans import can_list_centres, fit_in_blocks
+from termflock.operators.kmeans.tasks import Model
+from termflock.operators.matrices import store_centres
+from termflock.operators.routed_parts import Bundle
+from termflock.operators.scoring import MAX_LISTED, Scorer
 from termflock.operators.vectors import Vectors
+from termflock.plans.checkpoints import scratch_table
 from termflock.plans.joins import Lookup
 from termflock.plans.ordering import top_per_group
 
+CONTEST = "doc_id bigint, cluster int, runner_up int, sq_dist double, runner_up_sq_dist double"
+
 
 def explain(vectors: Vectors, centres: Vectors, n_terms: int = 3) -> DataFrame:
     """Each ``doc_id`` with its nearest ``cluster``, the ``runner_up``, and the deciding ``terms``.
 
     There must be two or more centres, numbered from 0; the lowest wins a tie. A term's pull is its
     weight in the document times its lead in the nearest centre. Those with the greatest positive
-    pull are listed, and later terms win ties. Only the listed terms are shuffled by document.
+    pull are listed, and later terms win ties. Each task is sent the centres' weights for just the
+    terms of its own documents.
     """
+    stored = store_centres(centres)
+    centres = Vectors.from_padded(stored.table)
+    k = centres.rows.count()
+    if not (k <= MAX_LISTED and can_list_centres(vectors, k) and fit_in_blocks(vectors)):
+        return _explain_by_joins(vectors, centres, n_terms)
+    schema = f"{CONTEST}, terms array<{vectors.feature_type}>"
+    with closing(RoutedSpace.pack(vectors, k, stored)) as space:
+        columns = partial(_explain_block, n_terms=n_terms)
+        explained = scratch_table(space.place(stored).map(columns, schema, named=True))
+    return explained.withColumns({c: denoised(c) for c in ("sq_dist", "runner_up_sq_dist")})
+
+
+def _explain_block(block: Block, model: Model, bundle: Bundle, n_terms: int) -> dict:
+    rows, docs, sq_dists = block.rows, np.arange(len(block.rows)), model.sq_dists(block)
+
+    def take_nearest() -> tuple[np.ndarray, np.ndarray]:
+        least = sq_dists.min(axis=1, keepdims=True)
+        slots = np.argmax(sq_dists <= least * (1 + TIE_TOLERANCE), axis=1)
+        found = sq_dists[docs, slots]
+        sq_dists[docs, slots] = np.inf
+        return slots.astype(np.int32), found
+
+    (cluster, sq_dist), (runner_up, runner_up_sq_dist) = take_nearest(), take_nearest()
+    own, rival = (model.weights[rows.per_cell(slots), rows.dims] for slots in (cluster, runner_up))
+    pulls = np.rint(rows.weights * (own - rival) * 10.0**WEIGHT_DECIMALS)
+    owners, dims, pulls = (values[pulls > 0] for values in (rows.per_cell(docs), rows.dims, pulls))
+    dims = dims[np.lexsort((-bundle.feature_ranks[dims], -pulls, owners))]
+    counts = np.bincount(owners, minlength=len(docs))
+    listed = dims[np.arange(len(dims)) - (counts.cumsum() - counts)[owners] < n_terms]
+    return {
+        "doc_id": block.doc_ids,
+        "cluster": cluster,
+        "runner_up": runner_up,
+        "sq_dist": sq_dist,
+        "runner_up_sq_dist": runner_up_sq_dist,
+        "terms": Runs(np.minimum(counts, n_terms)).lists(bundle.features.take(listed)),
+    }
+
+
+def _explain_by_joins(vectors: Vectors, centres: Vectors, n_terms: int) -> DataFrame:
+    """The same result if a document, or its distances to all centres, would overfill a task."""
     scorer = Scorer(centres)
     others = "transform(sq_dists, (sq_dist, number) -> IF(number = cluster, NULL, sq_dist))"
     ranked = Lookup(

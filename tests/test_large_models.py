@@ -30,6 +30,7 @@ TABLES = {
 QUERIES = [
     fits.cross_validate_kmeans,
     fits.elbow_sweep,
+    fits.explain_review_clusters,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
