@@ -1,6 +1,6 @@
 """Models that give each feature a weight in a few components, and are refined by scans.
 
-A model is a dense matrix with a row per component if that fits the broadcast limit, and otherwise a
+A model is a dense matrix with a row per component if that fits the collect limit, and otherwise a
 table with a row per shard. Tasks see a matrix either way, and the results are the same.
 """
 
@@ -49,7 +49,7 @@ class Loadings(Protocol):
 
 def random_loadings(vectors: Vectors, width: int, seed: int) -> Loadings:
     """Cache ``vectors``, and draw ``width`` numbers between -1 and 1 for each of their features."""
-    if (dims := Dimensions.if_small(width, vectors.used_features())) is not None:
+    if (dims := Dimensions.if_collectable(width, width, vectors.used_features())) is not None:
         matrix = feature_noise(dims.features, seed, width)
         return DenseLoadings(Blocks.pack(vectors, dims), dims, matrix)
     blocks = RoutedBlocks(vectors.keep("doc_id"), width)

@@ -8,7 +8,7 @@ import pytest
 from termflock.operators.blocks import Blocks
 from termflock.plans.joins import COLLECT_SETTING, Lookup
 from termflock.plans.layout import local_rows
-from termflock.queries import fits
+from termflock.queries import approximations, fits
 from termflock.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows
 from tests.warehouse import themed_text
@@ -31,6 +31,7 @@ QUERIES = [
     fits.cross_validate_kmeans,
     fits.elbow_sweep,
     fits.explain_review_clusters,
+    approximations.soft_topic_mixtures,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
