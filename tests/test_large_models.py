@@ -32,6 +32,7 @@ QUERIES = [
     fits.elbow_sweep,
     fits.explain_review_clusters,
     approximations.soft_topic_mixtures,
+    fits.best_of_restarts,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
