@@ -19,6 +19,9 @@ from termflock.operators.vectors import Vectors
 from termflock.plans.checkpoints import checkpoint
 from termflock.plans.layout import local_table, union_all
 
+# The corpus is laid out for at most this many splits at a time.
+SPLITS_PER_SCAN = 16
+
 
 @dataclass(frozen=True)
 class Node:
@@ -86,12 +89,12 @@ def _rename(table: DataFrame, nodes: dict[int, Node]) -> DataFrame:
 def bisect(vectors: Vectors, k: int, max_passes: int = DEFAULT_PASSES, seed: int = 42) -> Tree:
     """Split the corpus level by level, larger clusters first, into at most ``k`` leaves.
 
-    The splits of a level share their scans, as far as their centres fit the broadcast limit. Each
+    The splits of a level share their scans, as far as a task has room for their centres. Each
     starts from a random plane through the cluster's mean and then moves its two centres up to
     ``max_passes`` times. Only a cluster of equal vectors cannot be split.
     """
     check_passes(max_passes)
-    with open_space(vectors, 2) as space:
+    with open_space(vectors, 2, k_of_all_runs=min(k, 2 * SPLITS_PER_SCAN)) as space:
         [whole] = space.step([space.origin()])
     tree = Tree([Node("", int(whole.sizes().sum()), Fit(whole.centres, whole.centres), 0, 0)])
     level, next_level = [node for node in tree.nodes if node.size > 1], []
