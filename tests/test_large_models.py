@@ -34,6 +34,7 @@ QUERIES = [
     approximations.soft_topic_mixtures,
     fits.best_of_restarts,
     hashing.saved_tree_predict,
+    hashing.bisecting_tree_paths,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
