@@ -35,6 +35,7 @@ QUERIES = [
     fits.best_of_restarts,
     hashing.saved_tree_predict,
     hashing.bisecting_tree_paths,
+    fits.kmeans_per_category,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
