@@ -36,6 +36,7 @@ QUERIES = [
     hashing.saved_tree_predict,
     hashing.bisecting_tree_paths,
     fits.kmeans_per_category,
+    fits.kmeans_convergence_trace,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
