@@ -8,7 +8,7 @@ import pytest
 from termflock.operators.blocks import Blocks
 from termflock.plans.joins import COLLECT_SETTING, Lookup
 from termflock.plans.layout import local_rows
-from termflock.queries import approximations, fits, hashing
+from termflock.queries import approximations, fits, hashing, reports
 from termflock.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows
 from tests.warehouse import themed_text
@@ -37,6 +37,7 @@ QUERIES = [
     hashing.bisecting_tree_paths,
     fits.kmeans_per_category,
     fits.kmeans_convergence_trace,
+    reports.hashed_bisecting_report,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
