@@ -39,6 +39,7 @@ QUERIES = [
     fits.kmeans_convergence_trace,
     reports.hashed_bisecting_report,
     reports.refit_with_stable_ids,
+    reports.document_table_report,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
