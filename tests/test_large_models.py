@@ -40,6 +40,7 @@ QUERIES = [
     reports.hashed_bisecting_report,
     reports.refit_with_stable_ids,
     reports.document_table_report,
+    fits.warm_start_kmeans,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
