@@ -41,6 +41,7 @@ QUERIES = [
     reports.refit_with_stable_ids,
     reports.document_table_report,
     fits.warm_start_kmeans,
+    fits.feature_mode_agreement,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
