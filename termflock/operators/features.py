@@ -285,6 +285,14 @@ class PooledTfIdf(Vectors):
         lengths = Lookup(counts.sums(n_tokens="weight"), "doc_id")
         shares = counts.reweigh(lengths, "weight / n_tokens")
         super().__init__(counts.rows, shares.reweigh(self._idf, "weight * idf").cells)
+        self._counts, self._shares = counts, shares
+
+    def fit_in_rows(self, n_bytes: int) -> bool:
+        return self._counts.fit_in_rows(n_bytes)
+
+    def gather_unscaled(self) -> tuple[RowForm, Callable[[DataFrame], DataFrame], bool]:
+        scale = partial(Weighting(idf=self._idf).apply_idf, shuffle=True)
+        return self._shares.gather(), scale, False
 
     def used_features(self) -> Lookup:
         return self._idf

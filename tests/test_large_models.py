@@ -42,6 +42,7 @@ QUERIES = [
     reports.document_table_report,
     fits.warm_start_kmeans,
     fits.feature_mode_agreement,
+    fits.cluster_businesses,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
