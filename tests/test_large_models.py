@@ -43,6 +43,7 @@ QUERIES = [
     fits.warm_start_kmeans,
     fits.feature_mode_agreement,
     fits.cluster_businesses,
+    fits.pruned_vocabulary_kmeans,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
