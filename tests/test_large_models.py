@@ -44,6 +44,7 @@ QUERIES = [
     fits.feature_mode_agreement,
     fits.cluster_businesses,
     fits.pruned_vocabulary_kmeans,
+    reports.resume_kmeans_after_stop,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
