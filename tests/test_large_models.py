@@ -45,6 +45,7 @@ QUERIES = [
     fits.cluster_businesses,
     fits.pruned_vocabulary_kmeans,
     reports.resume_kmeans_after_stop,
+    reports.publish_review_clusters,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
