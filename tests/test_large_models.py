@@ -46,6 +46,7 @@ QUERIES = [
     fits.pruned_vocabulary_kmeans,
     reports.resume_kmeans_after_stop,
     reports.publish_review_clusters,
+    fits.spread_seed_selection,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
