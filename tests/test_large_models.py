@@ -47,6 +47,7 @@ QUERIES = [
     reports.resume_kmeans_after_stop,
     reports.publish_review_clusters,
     fits.spread_seed_selection,
+    reports.tfidf_kmeans_report,
 ]
 # These end by broadcasting a finished model or an IDF, once.
 SERVING = {"saved_tree_predict", "spread_seed_selection"}
