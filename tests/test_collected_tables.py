@@ -4,8 +4,10 @@ import pytest
 
 from termflock.operators import features
 from termflock.operators.mllib import MlCorpus
+from termflock.operators.scoring import Scorer
 from termflock.plans.joins import Lookup
 from termflock.sources.ml_models import MlModel
+from tests.comparing import assert_same_rows
 from tests.corpora import documents
 
 # Made up for the test: two themes, and five words of its own for every text.
@@ -40,3 +42,12 @@ def test_an_estimators_labels_stay_on_the_executors(docs, collected):
     labels = ml_model(docs, MlCorpus.fit_bisecting).predict(docs)
     assert sorted(row.doc_id for row in labels.collect()) == list(range(62))
     assert not [lookup for lookup in collected if "doc_id" in lookup.on]
+
+
+def test_an_estimators_centres_are_not_collected_again(docs, collected):
+    model = ml_model(docs, MlCorpus.fit_kmeans)
+    labels = model.predict(docs).collect()
+    assert not [lookup for lookup in collected if "cluster" in lookup.on]
+    distances = Scorer(model.centres()).distances(model.weighting.transform(docs)).collect()
+    own = {row[:2] for row in labels}
+    assert_same_rows(labels, [row for row in distances if row[:2] in own])
