@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from termflock.functions.sparse import SparseRows, count_items, positions
 from termflock.functions.text import DEFAULT_BUCKETS, SEPARATOR, bucket, tokens, trimmed
 from termflock.operators.vectors import RowForm, Vectors
+from termflock.plans.checkpoints import checkpoint
 from termflock.plans.joins import Lookup
 
 
@@ -184,6 +185,14 @@ class TextVectors(Vectors):
     def rekey(self, change: Callable[[DataFrame], DataFrame]) -> TextVectors:
         return TextVectors(change(self.docs), self.weighting)
 
+    def detach(self) -> TextVectors:
+        if self.weighting.idf is None:
+            return self
+        docs = checkpoint(self.docs)
+        held = word_counts(docs.select("text"), self.weighting.n_buckets).used_features()
+        idf = Lookup(held.join_even(self.weighting.idf.table, "left_semi"), "feature")
+        return TextVectors(docs, replace(self.weighting, idf=idf))
+
     def unit_length(self) -> TextVectors:
         return TextVectors(self.docs, replace(self.weighting, unit=True))
 

@@ -82,7 +82,7 @@ def _numbered(vectors: Vectors, doc_ids: list[int]) -> DataFrame:
 
 def _as_centres(vectors: Vectors, doc_ids: list[int]) -> Vectors:
     picks = F.broadcast(_numbered(vectors, doc_ids))
-    return vectors.rekey(lambda table: table.join(picks, "doc_id"))
+    return vectors.rekey(lambda table: table.join(picks, "doc_id")).detach()
 
 
 def _draw_by_distance(labels: DataFrame, n: int, seed: int) -> list[int]:

@@ -104,6 +104,10 @@ class Vectors:
         """Compute the rows and cells once, for repeated use."""
         return StoredVectors(scratch_table(self.rows), scratch_table(self.cells))
 
+    def detach(self) -> Vectors:
+        """A few vectors, cut loose from their corpus, so that using them collects none of it."""
+        return self
+
     def union(self, other: Vectors) -> Vectors:
         """These vectors and the others."""
         return Vectors(self.rows.unionByName(other.rows), self.cells.unionByName(other.cells))

@@ -3,9 +3,10 @@
 import pytest
 
 from termflock.operators import features
+from termflock.operators.kmeans import spread_seeds
 from termflock.operators.mllib import MlCorpus
 from termflock.operators.scoring import Scorer
-from termflock.plans.joins import Lookup
+from termflock.plans.joins import COLLECT_SETTING, Lookup
 from termflock.sources.ml_models import MlModel
 from tests.comparing import assert_same_rows
 from tests.corpora import documents
@@ -51,3 +52,14 @@ def test_an_estimators_centres_are_not_collected_again(docs, collected):
     distances = Scorer(model.centres()).distances(model.weighting.transform(docs)).collect()
     own = {row[:2] for row in labels}
     assert_same_rows(labels, [row for row in distances if row[:2] in own])
+
+
+def test_spread_seeds_collect_only_the_idf_of_their_candidates(docs, configure, collected):
+    configure(COLLECT_SETTING, 8)
+    vectors = features.tfidf(docs)
+    seeds = spread_seeds(vectors, 2, scans=1).packed().drop("cluster").collect()
+    sizes = [lookup.n_rows for lookup in collected if "idf" in lookup.table.columns]
+    assert max(sizes) <= 5 * 5 + 2
+    picked = {row.doc_id for row in seeds}
+    assert len(picked) == 2
+    assert_same_rows(seeds, [row for row in vectors.packed().collect() if row.doc_id in picked])
