@@ -26,12 +26,32 @@ def pack_arrays(*arrays: np.ndarray) -> bytes:
 
 def unpack_arrays(value: pa.BinaryScalar) -> list[np.ndarray]:
     """The inverse of :func:`pack_arrays`."""
-    reader, arrays = pa.BufferReader(value.as_buffer()), []
+    return _read_arrays(value.as_buffer())
+
+
+def _read_arrays(buffer: pa.Buffer) -> list[np.ndarray]:
+    reader, arrays = pa.BufferReader(buffer), []
     while reader.tell() < reader.size():
         arrays.append(np.load(reader))
     return arrays
 
 
+def compress_arrays(*arrays: np.ndarray) -> np.ndarray:
+    """The arrays as one array of compressed bytes."""
+    packed = pack_arrays(*arrays)
+    # Most numbers take two bytes, and the high ones compress far better apart from the low ones.
+    compressed = pa.compress(packed[0::2] + packed[1::2], "zstd", asbytes=True)
+    return np.frombuffer(len(packed).to_bytes(8, "little") + compressed, np.uint8)
+
+
+def expand_arrays(compressed: np.ndarray) -> list[np.ndarray]:
+    """The inverse of :func:`compress_arrays`."""
+    packed = np.empty(int.from_bytes(compressed[:8].tobytes(), "little"), np.uint8)
+    halves = np.frombuffer(pa.decompress(compressed[8:], len(packed), "zstd"), np.uint8)
+    packed[0::2], packed[1::2] = np.array_split(halves, 2)
+    return _read_arrays(pa.py_buffer(packed))
+
+
 def pack_matrix(matrix: np.ndarray) -> bytes:
     """A matrix column by column, with one bit for each zero."""
     filled = matrix.T != 0

@@ -52,7 +52,7 @@ class RoutedSpace(TableSpace):
     ) -> RoutedSpace:
         """Cache documents of bounded size, with dimensions for the features of ``starts`` too."""
         vectors = vectors.keep("doc_id", "segment")
-        blocks = RoutedBlocks(vectors, k, *(start.table for start in starts))
+        blocks = RoutedBlocks(vectors, k, *(start.table for start in starts), sparse=True)
         return cls(blocks, k, vectors.segment, spherical)
 
     def origin(self) -> RoutedCentres:

@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from termflock.functions.packing import (
+    compress_arrays,
+    expand_arrays,
     narrowed,
     pack_arrays,
     pack_matrix,
@@ -79,9 +81,9 @@ def number_names(segments: np.ndarray, features: pa.Array) -> tuple:
 
 
 class _Packed(NamedTuple):
-    """A packed block, and the names of the dimensions that it uses."""
+    """A compressed block, and the names of the dimensions that it uses."""
 
-    arrays: bytes
+    arrays: np.ndarray
     n_cells: int
     segments: np.ndarray
     features: pa.Array
@@ -99,7 +101,7 @@ def _pack_blocks(batches: Iterable[pa.RecordBatch], decode: Callable) -> Iterato
             if len(coded.dictionary) <= 2**16:
                 weights = [coded.dictionary.to_numpy(), coded.indices.to_numpy()]
             arrays = (batch["doc_id"].to_numpy(), segments, rows.lengths, dims, *weights)
-            yield _Packed(pack_arrays(*map(narrowed, arrays)), len(dims), *names)
+            yield _Packed(compress_arrays(*map(narrowed, arrays)), len(dims), *names)
 
 
 def pack_bundles(
@@ -124,7 +126,7 @@ def pack_bundles(
         )
         by_block = np.split(dims, np.cumsum([len(block.features) for block in held]))
         for part, (block, own) in enumerate(zip(held, by_block)):
-            yield parcels([(number, BLOCK, part, pack_arrays(own) + block.arrays)], features.type)
+            yield parcels([(number, BLOCK, part, pack_arrays(own, block.arrays))], features.type)
         yield from _name_parcels(number, segments, features)
         pa.default_memory_pool().release_unused()
 
@@ -201,7 +203,8 @@ class Bundle:
         return map(self._block, self._blocks)
 
     def _block(self, part: int) -> Block:
-        own, doc_ids, segments, lengths, picks, weights, *codes = unpack_arrays(self._blocks[part])
+        own, compressed = unpack_arrays(self._blocks[part])
+        doc_ids, segments, lengths, picks, weights, *codes = expand_arrays(compressed)
         weights = weights.astype(float, copy=False)
         dims = self._dims.take(own, mode="clip").take(picks)
         rows = SparseRows(lengths.astype(np.intp), dims, weights.take(*codes) if codes else weights)

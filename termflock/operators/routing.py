@@ -47,6 +47,8 @@ from termflock.plans.joins import broadcast_limit
 # The larger a bundle, the more of its documents share each feature that is sent to it.
 BUNDLE_CELLS = 24 * 2**20
 BUNDLE_DIMS = 3 * 2**19
+# A sparse model is cheap to send but dense inside a task, so a large bundle only costs memory.
+SPARSE_BUNDLE_CELLS = 8 * 2**20
 # What a shard may receive in a scan, and what it needs to be worth a core of its own.
 SHARD_BYTES = 48 * 2**20
 MIN_SHARD_BYTES = 2 * 2**20
@@ -98,14 +100,16 @@ class RoutedBlocks:
     """Cached bundles, sized to receive ``width`` numbers for each of their own features.
 
     Matrices also have columns for those features of the ``extra`` tables that no document holds.
+    They are ``sparse`` if most of their entries are zero.
     """
 
-    def __init__(self, vectors: Vectors, width: int, *extra: DataFrame):
+    def __init__(self, vectors: Vectors, width: int, *extra: DataFrame, sparse: bool = False):
         self.spark = vectors.rows.sparkSession
         self._segment, self._feature_type = vectors.segment, vectors.feature_type
         (table, decode), scale, self._unit = vectors.gather_unscaled()
         n_cores = self.spark.sparkContext.defaultParallelism
-        bounds = BUNDLE_CELLS, min(BUNDLE_DIMS, broadcast_limit(self.spark) // (8 * max(width, 1)))
+        max_cells = SPARSE_BUNDLE_CELLS if sparse else BUNDLE_CELLS
+        bounds = max_cells, min(BUNDLE_DIMS, broadcast_limit(self.spark) // (8 * max(width, 1)))
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers = count(TaskContext.get().partitionId(), n_cores)
@@ -176,6 +180,8 @@ class RoutedBlocks:
         unit = self._unit
 
         def run(stored: pa.Table, received: pa.Table) -> pa.Table:
+            # Workers are reused, and Arrow keeps the pages that their earlier tasks have freed.
+            pa.default_memory_pool().release_unused()
             return pa.concat_tables(map(pa.table, results(Bundle(stored, received, unit))))
 
         def run_alone(stored: pa.Table) -> pa.Table:
