@@ -57,7 +57,7 @@ class RoutedSpace(TableSpace):
 
     def origin(self) -> RoutedCentres:
         clusters = np.zeros(1, np.int32)
-        sums = self.blocks.from_features(lambda features: np.zeros((1, len(features))))
+        sums = self.blocks.from_features(lambda features: np.zeros((1, len(features)))).store()
         return self.centres_at(sums, clusters, np.ones((1, 1), bool))
 
     def seed(self, picks: DataFrame, n_runs: int) -> list[RoutedCentres]:

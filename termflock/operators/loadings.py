@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from termflock.functions.sparse import feature_noise
@@ -19,6 +21,7 @@ from termflock.operators.matrices import Dimensions, keep_heaviest
 from termflock.operators.routed_parts import Bundle
 from termflock.operators.routing import RoutedBlocks, Sharded
 from termflock.operators.vectors import Vectors
+from termflock.plans.checkpoints import RollingCache
 
 # Adds a block's share to totals that are shaped like the model, and returns a score to be summed.
 Add = Callable[[Block, np.ndarray, np.ndarray], float]
@@ -43,6 +46,9 @@ class Loadings(Protocol):
     def cells(self, heaviest: int) -> DataFrame:
         """``cluster``, ``feature`` and ``weight`` of at least each component's ``heaviest``."""
 
+    def store(self) -> Loadings:
+        """The same model in a form that takes no scan to use after :meth:`close`."""
+
     def close(self) -> None:
         """Release the cache. Results stay valid."""
 
@@ -53,8 +59,8 @@ def random_loadings(vectors: Vectors, width: int, seed: int) -> Loadings:
         matrix = feature_noise(dims.features, seed, width)
         return DenseLoadings(Blocks.pack(vectors, dims), dims, matrix)
     blocks = RoutedBlocks(vectors.keep("doc_id"), width)
-    noise = blocks.from_features(lambda features: feature_noise(features, seed, width))
-    return TableLoadings(blocks, noise, width)
+    noise = partial(feature_noise, seed=seed, n=width)
+    return TableLoadings(blocks, RollingCache(), blocks.from_features(noise), width, noise)
 
 
 @dataclass(frozen=True)
@@ -86,37 +92,51 @@ class DenseLoadings:
         matrix = keep_heaviest(self.matrix, heaviest)
         return self.dims.to_cells(self.blocks.spark, clusters, matrix).drop("segment")
 
+    def store(self) -> DenseLoadings:
+        return self
+
     def close(self) -> None:
         self.blocks.close()
 
 
 @dataclass(frozen=True)
 class TableLoadings:
-    """A matrix that stays on the executors. Each bundle is sent the columns that it uses."""
+    """A matrix that stays on the executors. Each bundle is sent the columns that it uses.
+
+    If a ``formula`` gives the columns from the features' names, a scan sends just the names.
+    """
 
     blocks: RoutedBlocks
+    cache: RollingCache
     matrix: Sharded
     width: int
+    formula: Callable[[pa.Array], np.ndarray] | None = None
 
     def change(self, function: MatrixFunction) -> TableLoadings:
-        changed = self.matrix.change(lambda matrix, owners: function(matrix))
-        return TableLoadings(self.blocks, changed, len(function(np.zeros((self.width, 0)))))
+        formula = self.formula
+        return replace(
+            self,
+            matrix=self.matrix.change(lambda matrix, owners: function(matrix)),
+            width=len(function(np.zeros((self.width, 0)))),
+            formula=formula and (lambda features: function(formula(features))),
+        )
 
     def total(self, function: MatrixFunction) -> np.ndarray:
         length = len(function(np.zeros((self.width, 0))))
         return self.matrix.total(lambda matrix, owners: function(matrix), length)
 
     def scan(self, add: Add) -> tuple[TableLoadings, float]:
-        width = self.width
+        width, formula = self.width, self.formula
 
         def add_blocks(bundle: Bundle) -> tuple[np.ndarray, float]:
-            matrix = bundle.matrix(width)
+            matrix = bundle.matrix_from(width, formula) if formula else bundle.matrix(width)
             totals = np.zeros(matrix.shape)
             return totals, sum(add(block, matrix, totals) for block in bundle)
 
-        parts = self.blocks.partial_sums([self.matrix], add_blocks)
-        totals, [score] = self.blocks.merge(parts, width, n_figures=1)
-        return replace(self, matrix=totals), score
+        sent = [] if formula else [self.matrix]
+        parts = self.blocks.partial_sums(sent, add_blocks, named=not sent)
+        totals, [score] = self.blocks.merge(parts, width, n_figures=1, store=self.cache.advance)
+        return replace(self, matrix=totals, formula=None), score
 
     def map(self, columns: Callable[[Block, np.ndarray], dict], schema: str) -> DataFrame:
         width = self.width
@@ -131,5 +151,9 @@ class TableLoadings:
         kept = self.matrix.change(lambda matrix, owners: keep_heaviest(matrix, heaviest))
         return self.blocks.cells(kept, np.arange(self.width, dtype=np.int32)).drop("segment")
 
+    def store(self) -> TableLoadings:
+        return replace(self, matrix=self.matrix.store())
+
     def close(self) -> None:
+        self.cache.close()
         self.blocks.close()

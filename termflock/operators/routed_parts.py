@@ -199,6 +199,14 @@ class Bundle:
             matrix[:, self._spans[shard]] = unpack_matrix(sent)
         return matrix
 
+    def matrix_from(self, height: int, columns: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+        """The matrix that ``columns(features)`` gives for this bundle, if names were sent."""
+        matrix = np.zeros((height, len(self.owners)))
+        for start in range(0, len(self.owners), NAMES_PER_ROW):
+            span = slice(start, start + NAMES_PER_ROW)
+            matrix[:, span] = columns(self.features[span])
+        return matrix
+
     def __iter__(self) -> Iterator[Block]:
         return map(self._block, self._blocks)
 

@@ -61,7 +61,7 @@ ShardFunction = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Sharded(NamedTuple):
-    """A matrix that is stored as a table with a row per shard, and read through ``view``."""
+    """A matrix that is held as a table with a row per shard, and read through ``view``."""
 
     table: DataFrame
     view: ShardFunction = lambda matrix, owners: matrix
@@ -71,6 +71,10 @@ class Sharded(NamedTuple):
         view = self.view
         return Sharded(self.table, lambda matrix, owners: function(view(matrix, owners), owners))
 
+    def store(self) -> Sharded:
+        """Write the table, so that it outlasts any cache."""
+        return Sharded(scratch_table(self.table), self.view)
+
     def total(self, function: ShardFunction, length: int) -> np.ndarray:
         """Evaluate a function whose ``length`` results are sums over the columns."""
         view = self.change(function).view
@@ -204,7 +208,9 @@ class RoutedBlocks:
         changed._cache(self._stored.union(scratch_table(self.map([model], lanes, PARCELS))))
         return changed
 
-    def partial_sums(self, models: Sequence[Sharded], add: Callable[[Bundle], tuple]) -> DataFrame:
+    def partial_sums(
+        self, models: Sequence[Sharded], add: Callable[[Bundle], tuple], named: bool = False
+    ) -> DataFrame:
         """Parcels of what ``add(bundle)`` returns: a matrix of totals, and a few other figures."""
         n_shards = self._n_shards
 
@@ -214,7 +220,7 @@ class RoutedBlocks:
             yield parcels([(bundle.number % n_shards, FIGURES, bundle.number, packed)])
             yield from (parcels([row]) for row in bundle.to_shards(totals))
 
-        return self.map(models, results, PARCELS)
+        return self.map(models, results, PARCELS, named)
 
     def merge(
         self,
@@ -223,6 +229,7 @@ class RoutedBlocks:
         n_figures: int,
         measure: ShardFunction | None = None,
         combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+        store: Callable[[DataFrame], DataFrame] = scratch_table,
     ) -> tuple[Sharded, np.ndarray]:
         """Store the total of all matrices. Add up the figures, and each shard's ``measure``."""
 
@@ -238,17 +245,17 @@ class RoutedBlocks:
             return _new_shard(stored, columns.T, figures)
 
         dealt = _deal(partial_sums, self._n_shards)
-        stored = scratch_table(_meet(self._shards, dealt, run, SHARDS))
+        stored = store(_meet(self._shards, dealt, run, SHARDS))
         return Sharded(stored), _add_figures(stored, n_figures)
 
     def from_features(self, columns: Callable[[pa.Array], np.ndarray]) -> Sharded:
-        """Store the matrix that ``columns(features)`` gives for any features."""
+        """The lazy matrix that ``columns(features)`` gives for any features."""
 
         def run(stored: pa.Table) -> pa.Table:
             return _new_shard(stored, columns(names_of(stored)[1]))
 
         by_shard = self._named_shards().groupBy("target")
-        return Sharded(scratch_table(by_shard.applyInArrow(run, SHARDS)))
+        return Sharded(by_shard.applyInArrow(run, SHARDS))
 
     def from_cells(self, cells: DataFrame, clusters: np.ndarray) -> Sharded:
         """Store ``cells`` of known features as a matrix with a row per ascending cluster."""

@@ -51,6 +51,7 @@ def fit_topics(
             claimed, log_likelihood = topics.scan(_add_claims)
             topics = _as_topics(claimed)
             history.append(log_likelihood)
+        topics = topics.store()
 
     terms = (
         heaviest_features(Vectors.from_cells(topics.cells(TOP_TERMS)), TOP_TERMS)

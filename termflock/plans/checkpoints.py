@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 FOLDER_SETTING = "spark.checkpoint.dir"
+# Bounds the depth of a loop's plans, and the steps that are repeated if an executor is lost.
+MAX_UNWRITTEN = 5
 
 _choosing_folder = threading.Lock()
 
@@ -63,6 +65,34 @@ def scratch_table(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+class RollingCache:
+    """Holds the latest of a series of tables that each derive from the one before.
+
+    Most are only cached, and computed again if they are lost. After ``MAX_UNWRITTEN`` of these, one
+    is written as a :func:`scratch_table`.
+    """
+
+    def __init__(self):
+        self._cached: DataFrame | None = None
+        self._n_unwritten = 0
+
+    def advance(self, table: DataFrame) -> DataFrame:
+        """Compute ``table``, and then release the one before."""
+        if self._n_unwritten >= MAX_UNWRITTEN:
+            table, cached, self._n_unwritten = scratch_table(table), None, 0
+        else:
+            cached, self._n_unwritten = table.persist(), self._n_unwritten + 1
+            cached.count()
+        self.close()
+        self._cached = cached
+        return table
+
+    def close(self) -> None:
+        """Release the cache."""
+        if self._cached is not None:
+            self._cached.unpersist()
+
+
 def checkpoint_with(table: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Checkpoint ``table`` and evaluate SQL aggregates over it in the same job."""
     return _store_observed(checkpoint, table, aggregates)
