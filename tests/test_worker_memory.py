@@ -11,7 +11,7 @@ from termflock.functions.sparse import count_items
 from termflock.operators import routed_parts, routing
 from termflock.plans.joins import COLLECT_SETTING
 from termflock.plans.layout import local_rows
-from termflock.queries import fits
+from termflock.queries import fits, reports
 from termflock.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows
 from tests.warehouse import themed_text
@@ -24,6 +24,7 @@ TABLES = {
 }
 QUERIES = [
     fits.kmeans_convergence_trace,
+    reports.publish_review_clusters,
 ]
 
 
