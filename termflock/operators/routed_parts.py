@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cached_property
 from itertools import chain
 from typing import NamedTuple
@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from termflock.functions.memory import release_freed_memory
 from termflock.functions.packing import (
     compress_arrays,
     expand_arrays,
@@ -20,7 +21,7 @@ from termflock.functions.packing import (
     unpack_arrays,
     unpack_matrix,
 )
-from termflock.functions.sparse import SparseRows, ranks
+from termflock.functions.sparse import SparseRows, positions, ranks
 from termflock.operators.blocks import Block
 from termflock.operators.matrices import segments_of
 
@@ -53,11 +54,27 @@ def _name_parcels(target: int, segments: np.ndarray, features: pa.Array) -> Iter
         yield batch
 
 
-def parts_of(table: pa.Table, kind: int) -> dict[int, pa.BinaryScalar]:
-    """The parcels of one kind by ascending ``part``, without a copy of their bytes."""
+class _Parts(Mapping):
+    """Arrow copies the bytes of a value that is looked up, so each waits until it is needed."""
+
+    def __init__(self, arrays: pa.ChunkedArray, rows: dict[int, int]):
+        self._arrays, self._rows = arrays, rows
+
+    def __getitem__(self, part: int) -> pa.BinaryScalar:
+        return self._arrays[self._rows[part]]
+
+    def __iter__(self) -> Iterator[int]:
+        return iter(self._rows)
+
+    def __len__(self) -> int:
+        return len(self._rows)
+
+
+def parts_of(table: pa.Table, kind: int) -> Mapping[int, pa.BinaryScalar]:
+    """The parcels of one kind by ascending ``part``."""
     listed = enumerate(zip(table["kind"].to_pylist(), table["part"].to_pylist()))
     found = sorted((part, row) for row, (its_kind, part) in listed if its_kind == kind)
-    return {part: table["arrays"][row] for part, row in found}
+    return _Parts(table["arrays"], dict(found))
 
 
 def names_of(table: pa.Table) -> tuple[np.ndarray, pa.Array]:
@@ -70,14 +87,49 @@ def names_of(table: pa.Table) -> tuple[np.ndarray, pa.Array]:
 def _number(segments: np.ndarray, picks: np.ndarray, features: pa.Array) -> tuple:
     """Number the distinct pairs of a segment and ``features[picks]``, and list both halves."""
     pairs = pa.array(segments.astype(np.int64) << 32 | picks).dictionary_encode()
-    owners, places = np.divmod(pairs.dictionary.to_numpy(), 2**32)
-    return pairs.indices.to_numpy(), owners.astype(np.int32), features.take(places)
+    return pairs.indices.to_numpy(), *_split_pairs(pairs.dictionary, features)
+
+
+def _split_pairs(pairs: pa.Array, features: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    owners, places = np.divmod(pairs.to_numpy(), 2**32)
+    return owners.astype(np.int32), features.take(places)
 
 
 def number_names(segments: np.ndarray, features: pa.Array) -> tuple:
     """Number pairs of segment and feature in order of appearance, and list the distinct ones."""
     encoded = features.dictionary_encode()
-    return _number(segments, encoded.indices.to_numpy(), encoded.dictionary)
+    picks, distinct = encoded.indices.to_numpy(), encoded.dictionary
+    release_freed_memory()
+    if not segments.any():
+        return picks, np.zeros(len(distinct), np.int32), distinct
+    return _number(segments, picks, distinct)
+
+
+def _extend(known: pa.Array, distinct: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Append the new ones among a few ``distinct`` values, and find where each of them stands."""
+    places = positions(distinct, known)
+    new = np.flatnonzero(places < 0)
+    places[new] = len(known) + np.arange(len(new))
+    return pa.concat_arrays([known, distinct.take(new)]), places
+
+
+class _Numbering:
+    """Like :func:`number_names`, a block at a time. Only the block's names fill a hash table."""
+
+    def __init__(self, feature_type: pa.DataType):
+        self._features, self._pairs = pa.array([], feature_type), pa.array([], pa.int64())
+
+    def add(self, segments: np.ndarray, features: pa.Array) -> np.ndarray:
+        """The numbers of some distinct pairs of segment and feature."""
+        encoded = features.dictionary_encode()
+        self._features, places = _extend(self._features, encoded.dictionary)
+        pairs = segments.astype(np.int64) << 32 | places[encoded.indices.to_numpy()]
+        self._pairs, dims = _extend(self._pairs, pa.array(pairs))
+        return dims.astype(np.int32)
+
+    def names(self) -> tuple[np.ndarray, pa.Array]:
+        """The segment and the feature that each number stands for."""
+        return _split_pairs(self._pairs, self._features)
 
 
 class _Packed(NamedTuple):
@@ -92,16 +144,20 @@ class _Packed(NamedTuple):
 def _pack_blocks(batches: Iterable[pa.RecordBatch], decode: Callable) -> Iterator[_Packed]:
     for whole in batches:
         step = len(whole) // (whole.nbytes // BLOCK_BYTES + 1) + 1
-        for batch in (whole.slice(start, step) for start in range(0, len(whole), step)):
-            (rows, features), segments = decode(batch["vector"]), segments_of(batch)
-            dims, *names = _number(rows.per_cell(segments), rows.dims, features)
-            # Counts and shares take few values, so a short code stands for each.
-            coded = pa.array(rows.weights).dictionary_encode()
-            weights = [rows.weights]
-            if len(coded.dictionary) <= 2**16:
-                weights = [coded.dictionary.to_numpy(), coded.indices.to_numpy()]
-            arrays = (batch["doc_id"].to_numpy(), segments, rows.lengths, dims, *weights)
-            yield _Packed(compress_arrays(*map(narrowed, arrays)), len(dims), *names)
+        for start in range(0, len(whole), step):
+            yield _pack_block(whole.slice(start, step), decode)
+
+
+def _pack_block(batch: pa.RecordBatch, decode: Callable) -> _Packed:
+    (rows, features), segments = decode(batch["vector"]), segments_of(batch)
+    dims, *names = _number(rows.per_cell(segments), rows.dims, features)
+    # Counts and shares take few values, so a short code stands for each.
+    coded = pa.array(rows.weights).dictionary_encode()
+    weights = [rows.weights]
+    if len(coded.dictionary) <= 2**16:
+        weights = [coded.dictionary.to_numpy(), coded.indices.to_numpy()]
+    arrays = (batch["doc_id"].to_numpy(), segments, rows.lengths, dims, *weights)
+    return _Packed(compress_arrays(*map(narrowed, arrays)), len(dims), *names)
 
 
 def pack_bundles(
@@ -111,32 +167,35 @@ def pack_bundles(
     max_cells: int,
     max_dims: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Cut documents into bundles: blocks that share one numbering of their dimensions."""
+    """Cut documents into bundles: blocks that share one numbering of their dimensions.
+
+    Each block leaves as soon as it is packed, so a task keeps only the bundle's distinct names.
+    """
     blocks = _pack_blocks(batches, decode)
     for number, first in zip(numbers, blocks):
-        held, n_cells, n_dims = [], 0, 0
-        for block in chain([first], blocks):
-            held.append(block)
+        kind = first.features.type
+        numbering, n_cells, n_dims = _Numbering(kind), 0, 0
+        for part, block in enumerate(chain([first], blocks)):
+            own = numbering.add(block.segments, block.features)
+            yield parcels([(number, BLOCK, part, pack_arrays(own, block.arrays))], kind)
             n_cells, n_dims = n_cells + block.n_cells, n_dims + len(block.features)
             if n_cells >= max_cells or n_dims >= max_dims:
                 break
-        dims, segments, features = number_names(
-            np.concatenate([block.segments for block in held]),
-            pa.concat_arrays([block.features for block in held]),
-        )
-        by_block = np.split(dims, np.cumsum([len(block.features) for block in held]))
-        for part, (block, own) in enumerate(zip(held, by_block)):
-            yield parcels([(number, BLOCK, part, pack_arrays(own, block.arrays))], features.type)
-        yield from _name_parcels(number, segments, features)
-        pa.default_memory_pool().release_unused()
+        yield from _name_parcels(number, *numbering.names())
+        release_freed_memory()
 
 
 def link_shard(uses: pa.Table) -> pa.Table:
     """Number a shard's dimensions, and tell it and each bundle which of them they exchange."""
     shard = uses["target"][0].as_py()
-    uses = uses.filter(uses["feature"].is_valid())
-    places, segments, features = number_names(segments_of(uses), uses["feature"].combine_chunks())
-    bundles, dims, factors = (uses[c].fill_null(-1).to_numpy() for c in ("bundle", "dim", "weight"))
+    named = uses["feature"].is_valid().to_numpy()
+    places, segments, features = number_names(
+        segments_of(uses)[named], uses["feature"].drop_null().combine_chunks()
+    )
+    bundles, dims, factors = (
+        uses[name].fill_null(-1).to_numpy()[named] for name in ("bundle", "dim", "weight")
+    )
+    release_freed_memory()
     order = np.argsort(bundles.astype(np.int64) << 32 | places)[np.count_nonzero(bundles < 0) :]
     targets, counts = np.unique(bundles[order], return_counts=True)
     links, gaps = [], []
@@ -162,16 +221,25 @@ class Shard:
         return self._gaps[bundle].cumsum(dtype=np.intp)
 
 
+def _cut(lengths: np.ndarray, n_cells: int) -> Iterator[tuple[slice, slice]]:
+    """Spans of whole documents with about ``n_cells`` cells, and the spans of those cells."""
+    starts = np.append(0, lengths.cumsum())
+    edges = np.r_[0, np.flatnonzero(np.diff(starts[:-1] // n_cells)) + 1, len(lengths)]
+    for first, stop in zip(edges, edges[1:]):
+        yield slice(first, stop), slice(starts[first], starts[stop])
+
+
 class Bundle:
     """Blocks with shared dimensions, and what the shards have sent for these.
 
-    Blocks are unpacked one at a time. If the documents have been put into lanes, a document's lane
-    is its segment, and every lane has a copy of all the dimensions.
+    Blocks are unpacked one at a time, in pieces of about ``piece_cells`` cells. If the documents
+    have been put into lanes, a document's lane is its segment, and every lane has a copy of all the
+    dimensions.
     """
 
-    def __init__(self, stored: pa.Table, received: pa.Table, unit: bool):
+    def __init__(self, stored: pa.Table, received: pa.Table, unit: bool, piece_cells: int):
         self.number = stored["target"][0].as_py()
-        self._received, self._unit = received, unit
+        self._received, self._unit, self._piece_cells = received, unit, piece_cells
         self._blocks, self._lanes = parts_of(stored, BLOCK), parts_of(stored, LANES)
         links = {shard: unpack_arrays(link) for shard, link in parts_of(stored, LINK).items()}
         stops = np.cumsum([0, *(len(link[0]) for link in links.values())])
@@ -208,30 +276,35 @@ class Bundle:
         return matrix
 
     def __iter__(self) -> Iterator[Block]:
-        return map(self._block, self._blocks)
+        return chain.from_iterable(map(self._pieces, self._blocks))
 
-    def _block(self, part: int) -> Block:
+    def _pieces(self, part: int) -> Iterator[Block]:
         own, compressed = unpack_arrays(self._blocks[part])
         doc_ids, segments, lengths, picks, weights, *codes = expand_arrays(compressed)
-        weights = weights.astype(float, copy=False)
-        dims = self._dims.take(own, mode="clip").take(picks)
-        rows = SparseRows(lengths.astype(np.intp), dims, weights.take(*codes) if codes else weights)
-        rows = rows.renumber(dims)
-        rows.weights *= self._factors.take(rows.dims)
-        if self._unit:
-            rows.scale_to_unit()
-        block = Block(doc_ids.astype(np.int64), segments.astype(np.int32), rows)
-        if not self._lanes:
-            return block
-        [lanes] = unpack_arrays(self._lanes[part])
-        doc_ids, lanes, rows = block._replace(segments=lanes.astype(np.int32) - 1).take(lanes > 0)
+        lengths, weights = lengths.astype(np.intp), weights.astype(float, copy=False)
+        doc_ids, segments = doc_ids.astype(np.int64), segments.astype(np.int32)
+        if self._lanes:
+            segments = unpack_arrays(self._lanes[part])[0].astype(np.int32) - 1
+        own = self._dims.take(own, mode="clip")
+        for docs, cells in _cut(lengths, self._piece_cells):
+            dims = own.take(picks[cells])
+            values = weights.take(codes[0][cells]) if codes else weights[cells]
+            rows = SparseRows(lengths[docs], dims, values).renumber(dims)
+            rows.weights *= self._factors.take(rows.dims)
+            if self._unit:
+                rows.scale_to_unit()
+            block = Block(doc_ids[docs], segments[docs], rows)
+            yield self._in_lanes(block) if self._lanes else block
+
+    def _in_lanes(self, block: Block) -> Block:
+        doc_ids, lanes, rows = block.take(block.segments >= 0)
         rows.dims += rows.per_cell(lanes.astype(np.intp) * len(self.owners))
         return Block(doc_ids, lanes, rows)
 
     def new_lanes(self, choose: Callable[[Block], np.ndarray]) -> Iterator[tuple]:
         """Parcels that put each document into the lane ``choose(block)``; -1 leaves it out."""
-        for part, block in zip(self._blocks, self):
-            lanes = chosen = choose(block) + 1
+        for part in self._blocks:
+            lanes = chosen = np.concatenate([choose(block) for block in self._pieces(part)]) + 1
             if self._lanes:
                 lanes = unpack_arrays(self._lanes[part])[0].astype(np.intp)
                 lanes[lanes > 0] = chosen

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termflock.functions.memory import release_freed_memory
 from termflock.functions.packing import pack_matrix, unpack_matrix
 from termflock.functions.sparse import list_array
 from termflock.operators.matrices import segments_of
@@ -49,6 +50,8 @@ BUNDLE_CELLS = 24 * 2**20
 BUNDLE_DIMS = 3 * 2**19
 # A sparse model is cheap to send but dense inside a task, so a large bundle only costs memory.
 SPARSE_BUNDLE_CELLS = 8 * 2**20
+# A cell takes some fifty bytes while it is being worked on, so only this many are at a time.
+SPARSE_PIECE_CELLS = 2**16
 # What a shard may receive in a scan, and what it needs to be worth a core of its own.
 SHARD_BYTES = 48 * 2**20
 MIN_SHARD_BYTES = 2 * 2**20
@@ -113,6 +116,7 @@ class RoutedBlocks:
         (table, decode), scale, self._unit = vectors.gather_unscaled()
         n_cores = self.spark.sparkContext.defaultParallelism
         max_cells = SPARSE_BUNDLE_CELLS if sparse else BUNDLE_CELLS
+        self._piece_cells = SPARSE_PIECE_CELLS if sparse else BUNDLE_CELLS
         bounds = max_cells, min(BUNDLE_DIMS, broadcast_limit(self.spark) // (8 * max(width, 1)))
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,8 +146,7 @@ class RoutedBlocks:
                 self.n_segments = max(self.n_segments, last + 1)
         every_shard = self.spark.range(0, self._n_shards, 1, 1).selectExpr("int(id) AS target")
         uses = _append(self._with_shard(uses.fillna(0, "segment")), every_shard)
-        by_shard = _deal(uses, self._n_shards).groupBy("target")
-        linked = checkpoint(by_shard.applyInArrow(link_shard, schema))
+        linked = checkpoint(_each(_deal(uses, self._n_shards), link_shard, schema))
 
         self._shard_names = linked.where(f"kind = {NAMES}")
         packed, linked = (table.drop("segments", "features") for table in (packed, linked))
@@ -181,12 +184,10 @@ class RoutedBlocks:
 
         A bundle is sent its part of the ``models``, and its features' names if it is ``named``.
         """
-        unit = self._unit
+        options = self._unit, self._piece_cells
 
         def run(stored: pa.Table, received: pa.Table) -> pa.Table:
-            # Workers are reused, and Arrow keeps the pages that their earlier tasks have freed.
-            pa.default_memory_pool().release_unused()
-            return pa.concat_tables(map(pa.table, results(Bundle(stored, received, unit))))
+            return pa.concat_tables(map(pa.table, results(Bundle(stored, received, *options))))
 
         def run_alone(stored: pa.Table) -> pa.Table:
             return run(stored, stored.slice(0, 0))
@@ -195,7 +196,7 @@ class RoutedBlocks:
         if named:
             sent.append(self._bundle_names)
         if not sent:
-            return self._bundles.groupBy("target").applyInArrow(run_alone, schema)
+            return _each(self._bundles, run_alone, schema)
         return _meet(self._bundles, _deal(reduce(_append, sent), self._n_bundles), run, schema)
 
     def with_lanes(self, model: Sharded, chooser: Callable[[Bundle], Callable]) -> RoutedBlocks:
@@ -254,8 +255,7 @@ class RoutedBlocks:
         def run(stored: pa.Table) -> pa.Table:
             return _new_shard(stored, columns(names_of(stored)[1]))
 
-        by_shard = self._named_shards().groupBy("target")
-        return Sharded(by_shard.applyInArrow(run, SHARDS))
+        return Sharded(_each(self._named_shards(), run, SHARDS))
 
     def from_cells(self, cells: DataFrame, clusters: np.ndarray) -> Sharded:
         """Store ``cells`` of known features as a matrix with a row per ascending cluster."""
@@ -322,8 +322,21 @@ def _deal(table: DataFrame, n_targets: int) -> DataFrame:
     return table.repartitionById(n_targets, "target").sortWithinPartitions("target")
 
 
+def _each(table: DataFrame, run: Callable, schema: str) -> DataFrame:
+    return table.groupBy("target").applyInArrow(lambda rows: _run_tidily(run, rows), schema)
+
+
 def _meet(left: DataFrame, right: DataFrame, run: Callable, schema: str) -> DataFrame:
-    return left.groupBy("target").cogroup(right.groupBy("target")).applyInArrow(run, schema)
+    groups = left.groupBy("target").cogroup(right.groupBy("target"))
+    return groups.applyInArrow(lambda first, second: _run_tidily(run, first, second), schema)
+
+
+def _run_tidily(run: Callable, *tables: pa.Table) -> pa.Table:
+    # Workers are reused, so the pages that one task has freed would add to the next one's peak.
+    release_freed_memory()
+    result = run(*tables)
+    release_freed_memory()
+    return result
 
 
 def _read_shards(batches: Iterable[pa.RecordBatch], view: ShardFunction) -> Iterator[tuple]:
