@@ -197,8 +197,12 @@ class RoutedCentres:
         scales, n_lanes = self.outline.scales, self.space.n_lanes
 
         def weights(sums: np.ndarray, owners: np.ndarray) -> np.ndarray:
-            means = sums / scales[:, owners]
-            return keep_heaviest(means, heaviest) if heaviest else means
+            # Row by row and in place, so that no step copies the whole shard.
+            for row, its_scales in zip(sums, scales):
+                row /= its_scales[owners]
+                if heaviest:
+                    row[:] = keep_heaviest(row[None], heaviest)[0]
+            return sums
 
         matrix = stacked([self]).change(weights)
         cells, rows = self.space.blocks.cells(matrix, self.clusters, n_lanes), self.listed()

@@ -9,7 +9,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from termflock.functions.memory import release_freed_memory
 from termflock.functions.packing import (
@@ -72,14 +71,18 @@ class _Parts(Mapping):
 
 def parts_of(table: pa.Table, kind: int) -> Mapping[int, pa.BinaryScalar]:
     """The parcels of one kind by ascending ``part``."""
+    return _Parts(table["arrays"], _rows_by_part(table, kind))
+
+
+def _rows_by_part(table: pa.Table, kind: int) -> dict[int, int]:
     listed = enumerate(zip(table["kind"].to_pylist(), table["part"].to_pylist()))
-    found = sorted((part, row) for row, (its_kind, part) in listed if its_kind == kind)
-    return _Parts(table["arrays"], dict(found))
+    return dict(sorted((part, row) for row, (its_kind, part) in listed if its_kind == kind))
 
 
 def names_of(table: pa.Table) -> tuple[np.ndarray, pa.Array]:
     """The segment and the feature of each dimension that the ``NAMES`` parcels list."""
-    named = table.filter(pc.equal(table["kind"], NAMES)).sort_by("part")
+    rows = (table.slice(row, 1) for row in _rows_by_part(table, NAMES).values())
+    named = pa.concat_tables([table.slice(0, 0), *rows])
     segments, features = (named[c].combine_chunks().flatten() for c in ("segments", "features"))
     return segments.to_numpy(), features
 

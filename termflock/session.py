@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -14,3 +17,16 @@ def create_session(name: str = "termflock", settings: dict[str, str] | None = No
     """Start or reuse a session. The master and the resources are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Inside this block, apply those of the ``settings`` that the session has not set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from termflock.plans.checkpoints import is_local, scratch_table, scratch_table_with
 from termflock.plans.joins import Lookup
 from termflock.plans.ordering import total_before
+from termflock.session import default_settings
 from termflock.sources.files import mounted_path
 
 # A file has an id if it is named file_id=<number>.txt or lies in a folder named file_id=<number>.
 FILE_ID = "try_cast(regexp_extract(path, '/file_id=(-?[0-9]+)([.]txt|/[^/]*)$') AS bigint) file_id"
+# A row is a whole file, so Spark's usual batches would bring a worker 64 MiB of them at a time.
+UNPACK_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def write_text_files(files: DataFrame, folder: str) -> None:
@@ -37,7 +40,8 @@ def _write_directly(files: DataFrame, folder: Path) -> None:
             yield batch.select(["file_id"])
 
     folder.mkdir(parents=True, exist_ok=True)
-    files.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+    with default_settings(files.sparkSession, UNPACK_DEFAULTS):
+        files.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
 
 
 def _write_as_partitions(files: DataFrame, folder: str) -> None:

@@ -1,13 +1,12 @@
 """The frame of a streaming job that takes in every record exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from termflock.plans.checkpoints import checkpoint
+from termflock.session import default_settings
 from termflock.sources.versions import Versions
 
 STREAM_DEFAULTS = {
@@ -50,7 +49,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or restart the job in the background, with the given Spark trigger."""
         writer = self.select(stream).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        with _defaults(stream.sparkSession, STREAM_DEFAULTS):
+        with default_settings(stream.sparkSession, STREAM_DEFAULTS):
             return writer.start(checkpointLocation=f"{self.versions.folder}/_stream")
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -66,15 +65,3 @@ class StreamJob(ABC):
         if batch > self.versions.facts().get("batch", -1):
             self.absorb(records, batch)
         self.publish()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -55,6 +55,25 @@ def test_unpacked_files_keep_their_lines(spark, tmp_path, monkeypatch, remote):
     assert [(row.file_id, row.text) for row in rows] == expected
 
 
+def test_a_worker_unpacks_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    files = spark.range(0, 30, 1, 1).selectExpr("id AS file_id", "repeat('a', 1000000) file_text")
+    map_in_arrow, n_large = type(files).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def watch(batch):
+        n_large.add(int(batch.nbytes > 6_000_000))
+        return batch
+
+    def watched(table, write, schema):
+        return map_in_arrow(table, lambda batches: write(map(watch, batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", watched)
+    settings = spark.conf.getAll
+    write_text_files(files, str(tmp_path))
+    assert [path.stat().st_size for path in tmp_path.iterdir()] == [1_000_000] * 30
+    assert n_large.value == 0
+    assert spark.conf.getAll == settings
+
+
 def test_a_report_is_one_escaped_object_that_replaces_the_last(spark, tmp_path):
     schema = (
         "algorithm string, wssse double, "
